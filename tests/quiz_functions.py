@@ -1,0 +1,21 @@
+"""The quiz service's jobs and reports by name."""
+
+import importlib
+import inspect
+import pkgutil
+
+from millrace.quiz import jobs, reports
+
+
+def _takes_only_the_tables(function) -> bool:
+    parameters = inspect.signature(function).parameters.values()
+    return [p.name for p in parameters if p.default is p.empty] == ["spark", "data_dir"]
+
+
+QUIZ_FUNCTIONS = {
+    name: function
+    for package in (jobs, reports)
+    for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction)
+    if not name.startswith("_") and _takes_only_the_tables(function)
+}
