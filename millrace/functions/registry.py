@@ -10,7 +10,6 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.functions import ArrowUDFType
 from pyspark.sql.pandas.types import to_arrow_type
 
 from millrace.functions import builtin
@@ -138,18 +137,21 @@ def _arrow_function(entry: FunctionEntry, implementation: Callable):
     """A Python implementation as a function that Spark feeds with Arrow batches."""
     arrow_type = to_arrow_type(entry.data_type)
 
-    def on_each_row(*columns):
+    def scalar(*columns: pa.Array) -> pa.Array:
         texts = [column.cast(pa.string()).to_pylist() for column in columns]
         results = [implementation(*row) for row in zip(*texts)]
         if pa.types.is_null(arrow_type):
             return pa.nulls(len(results))
         return pa.array(results).cast(arrow_type)
 
-    def on_arrays(*columns):
+    def vectorized(*columns: pa.Array) -> pa.Array:
         return implementation(*columns)
 
-    call = on_each_row if entry.kind == "scalar" else on_arrays
-    style = ArrowUDFType.GROUPED_AGG if entry.kind == "aggregate" else ArrowUDFType.SCALAR
-    function = F.arrow_udf(call, entry.data_type, style)
+    def aggregate(*columns: pa.Array) -> object:
+        return implementation(*columns)
+
+    # Spark tells the kind of function from the type hints.
+    call = {"scalar": scalar, "vectorized": vectorized, "aggregate": aggregate}[entry.kind]
+    function = F.arrow_udf(call, entry.data_type)
     deterministic = getattr(implementation, "deterministic", True)
     return function if deterministic else function.asNondeterministic()

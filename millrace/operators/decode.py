@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.operators import conversions, marked_json
-from millrace.sqltext import identifier, let, literal
+from millrace.sqltext import computed_once, identifier, let, literal
 
 EMPTY = "empty"
 MALFORMED = "malformed"
@@ -48,13 +48,13 @@ def decode(messages: DataFrame, schema: T.StructType) -> DataFrame:
         for index, (field, shortcut) in enumerate(zip(schema, shortcuts))
     )
     parsed = _plain_parse(schema, shortcuts)
-    # Each parse ends in a one-row generator. Without it, Catalyst would copy the parse into
-    # every filter that it pushes down, and run it once per copy.
+    # Each parse is a projection, so that it is compiled, and ends in a generator of one row, so
+    # that later filters don't repeat it.
     return (
         messages.selectExpr("*", f"{parsed} AS _plain")
         .selectExpr("*", f"inline_outer(array(_plain)) AS ({', '.join(slots)}, _ended, _error)")
         .selectExpr("*", f"{exact} AS _reading")
-        .selectExpr("*", "explode_outer(array(_reading)) AS _exact")
+        .selectExpr("*", f"{computed_once('_reading')} AS _exact")
         .selectExpr(
             *map(identifier, messages.columns),
             f"named_struct({record}) AS record",

@@ -38,7 +38,7 @@ class LogisticModel:
         determine the likelihood, so the iterations that follow never touch the rows again.
         """
         names = [f"x{index}" for index in range(len(inputs))]
-        known = rows.dropna(subset=label).selectExpr(
+        known = rows.where(F.col(label).isNotNull()).selectExpr(
             *(f"{_finite(column)} AS {name}" for column, name in zip(inputs, names)), label
         )
         ranges = [q or [0.0, 0.0] for q in known.approxQuantile(names, _CLIP_QUANTILES, 1e-4)]

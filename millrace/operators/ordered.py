@@ -17,11 +17,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.operators.sizing import shuffle_partitions
-from millrace.sqltext import identifier, let, literal
+from millrace.sqltext import computed_once, identifier, literal
 
 BLOCK = "_block"
 
-_BLOCKS_PER_PARTITION = 4
+_BLOCKS_PER_PARTITION = 2
 _SAMPLED_ROWS_PER_BLOCK = 32
 _CUT_OPTIONS = "map('timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
 
@@ -158,22 +158,25 @@ class OrderedGroups:
         point = f"named_struct('key', {_tuple(keys)}, 'position', {_tuple(order)})"
         cuts, cut_count = _choose_cuts(rows, point)
         self.has_hot_groups = cut_count > 0
-        block = _block(point, cuts, cut_count) if self.has_hot_groups else "int(NULL)"
-        self.rows = rows.withColumn(BLOCK, F.expr(block))
+        if self.has_hot_groups:
+            self.rows = _with_block(rows, point, cuts, cut_count)
+        else:
+            self.rows = rows.selectExpr("*", f"int(NULL) AS {BLOCK}")
 
     def fold(self, **folds: Fold) -> DataFrame:
         """The rows with one more column for each of the named folds."""
-        rows = self.rows
         in_block = self._windows([*self._keys, BLOCK], self._order)
-        columns = {name: fold.over_rows(in_block[fold.span]) for name, fold in folds.items()}
+        local = {f"_local_{name}": fold.over_rows(in_block[fold.span]) for name, fold in folds.items()}
         carried = {f"_carried_{name}": fold for name, fold in folds.items()}
+        rows = self.rows.withColumns(local)
+        results = dict(zip(folds, map(F.col, local)))
         if self.has_hot_groups:
             for depth in dict.fromkeys(fold.depth for fold in folds.values()):
                 alike = {name: fold for name, fold in carried.items() if fold.depth == depth}
                 rows = rows.join(F.broadcast(self._carries(alike, depth)), BLOCK, "left")
             for name, carry in zip(folds, carried):
-                columns[name] = folds[name].combine(F.col(carry), columns[name])
-        return rows.withColumns(columns).drop(BLOCK, *carried)
+                results[name] = folds[name].combine(F.col(carry), results[name])
+        return rows.withColumns(results).drop(BLOCK, *local, *carried)
 
     def _carries(self, folds: Mapping[str, Fold], depth: int | None) -> DataFrame:
         """For each block, the folds over its group's other blocks: at most two rows per cut."""
@@ -223,12 +226,14 @@ def _choose_cuts(rows: DataFrame, point: str) -> tuple[str, int]:
     return f"sort_array(from_json({literal(text)}, {literal(array_type)}, {_CUT_OPTIONS}))", count
 
 
-def _block(point: str, cuts: str, cut_count: int) -> str:
-    """A row's block, by binary search. Between two cuts lie the ends of at most two hot groups."""
-    steps = ", ".join(str(1 << bit) for bit in reversed(range(cut_count.bit_length())))
-    search = f"""aggregate(
-        array({steps}), 0,
-        (passed, step) -> IF(get(_cuts, passed + step - 1) <= _point, passed + step, passed),
-        passed -> CASE _point.key WHEN get(_cuts, passed - 1).key THEN 2 * passed
-                                  WHEN get(_cuts, passed).key THEN 2 * passed + 1 END)"""
-    return let("_point", point, let("_cuts", cuts, search))
+def _with_block(rows: DataFrame, point: str, cuts: str, cut_count: int) -> DataFrame:
+    """Find each row's block by a binary search, unrolled so that it stays in generated code."""
+    kept = [*map(identifier, rows.columns), "_point", "_cuts"]
+    search = rows.selectExpr("*", f"{point} AS _point", f"{cuts} AS _cuts", "0 AS _passed")
+    for step in (1 << bit for bit in reversed(range(cut_count.bit_length()))):
+        passed = f"_passed + IF(get(_cuts, _passed + {step - 1}) <= _point, {step}, 0)"
+        search = search.selectExpr(*kept, f"{passed} AS _passed")
+    # Between two cuts, one hot group may end and another begin.
+    block = """CASE _point.key WHEN get(_cuts, _passed - 1).key THEN 2 * _passed
+                               WHEN get(_cuts, _passed).key THEN 2 * _passed + 1 END"""
+    return search.selectExpr(*kept[:-2], f"{computed_once(block)} AS {BLOCK}")

@@ -22,8 +22,8 @@ class CountMin:
 
         Tables of one shape can be merged by adding their counts per cell.
         """
-        cells = rows.dropna(subset=key).select(F.explode(F.array(*self._cells(key))).alias("cell"))
-        return cells.groupBy("cell").count()
+        cell = F.explode(F.array(*self._cells(key))).alias("cell")
+        return rows.where(F.col(key).isNotNull()).select(cell).groupBy("cell").count()
 
     def total(self, sketch: DataFrame) -> Column:
         """The exact number of values that were counted."""

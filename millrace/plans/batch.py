@@ -1,7 +1,7 @@
 """The path of one bounded batch: decode, screen, look up, run the statement, write."""
 
 from collections.abc import Iterable, Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, contextmanager, nullcontext
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -10,13 +10,14 @@ from pyspark.sql import types as T
 from millrace.operators.decode import decode
 from millrace.operators.encode import encode
 from millrace.operators.enrich import enrich
+from millrace.operators.sizing import spread
 from millrace.operators.timestamps import MICROS_PER_SECOND, SECONDS_PER_DAY, floor_time
 from millrace.plans.job import Job
 from millrace.plans.spec import OnInvalid, Scope
 from millrace.plans.statement import BATCH_START
 from millrace.sinks.base import Sink
 from millrace.sinks.folders import ParquetFolder
-from millrace.sources.base import MESSAGE
+from millrace.sources.base import MESSAGE, Source, batches_needed
 from millrace.storage import Folder, scratch_folder
 
 # A message that was set aside, with the reason and the first offending field.
@@ -46,18 +47,24 @@ class BatchProcessor:
 
     With ``archived``, a call may bring many intervals at once, which a job of interval scope
     tells apart by arrival time. Otherwise all messages of a call are one batch.
+
+    Screening and the statement each take a pass over the decoded messages. Without ``cache``,
+    they are decoded for each, which suits an input too large for the executors to hold.
     """
 
-    def __init__(self, job: Job, sink: Sink, side_outputs: SideOutputs, archived: bool):
+    def __init__(
+        self, job: Job, sink: Sink, side_outputs: SideOutputs, archived: bool, cache: bool = True
+    ):
         self._job = job
         self._spec = job.spec
         self._sink = sink
         self._side_outputs = side_outputs
+        self._hold = cached if cache else nullcontext
         self._by_arrival = archived and job.spec.scope == Scope.INTERVAL
 
     def __call__(self, messages: DataFrame, batch_id: int) -> None:
         with ExitStack() as cleanup:
-            messages, batches = self._assign_batches(messages)
+            messages, batches = self._assign_batches(spread(messages))
             decoded = decode(messages, self._job.source_schema)
             passed, batches = self._screen(decoded, batches, batch_id, cleanup)
             keys = [BATCH_START] if self._spec.scope == Scope.INTERVAL else []
@@ -94,13 +101,13 @@ class BatchProcessor:
         if policy == OnInvalid.DROP:
             return decoded.where("reason IS NULL"), batches
         if policy == OnInvalid.SKIP_BATCH:
-            return self._skip_failed(cleanup.enter_context(cached(decoded)), batches, batch_id)
+            return self._skip_failed(cleanup.enter_context(self._hold(decoded)), batches, batch_id)
 
         # Two passes follow. Only the invalid messages have to be kept whole for them.
         needed = [c for c in decoded.columns if c in (BATCH_START, *self._spec.message_columns)]
         rejected = F.expr(f"IF(reason IS NULL, NULL, struct({', '.join(QUARANTINED.names)}))")
         split = decoded.select(*needed, "record", rejected.alias("rejected"))
-        split = cleanup.enter_context(cached(split))
+        split = cleanup.enter_context(self._hold(split))
         invalid = split.where("rejected IS NOT NULL").select("rejected.*")
         if policy == OnInvalid.QUARANTINE:
             self._side_outputs.quarantine.write(invalid, batch_id)
@@ -118,13 +125,21 @@ class BatchProcessor:
             F.expr("min(message_id) FILTER (WHERE reason IS NOT NULL) AS first_invalid_id"),
         )
         reports.write(report, batch_id)
-        stored = decoded.sparkSession.read.schema(BATCH_REPORT)
-        failed = stored.parquet(reports.batch(batch_id).path).where("invalid > 0")
+        failed = reports.read(BATCH_REPORT, batch_id).where("invalid > 0")
         held_back = decoded.join(failed, BATCH_START, "semi").fillna({"reason": FAILED_BATCH})
         self._side_outputs.quarantine.write(held_back.select(QUARANTINED.names), batch_id)
         return decoded.join(failed, BATCH_START, "anti"), batches.join(failed, BATCH_START, "anti")
 
 
+def run_batch(job: Job, source: Source, sink: Sink, folder: Folder) -> None:
+    """Process all that ``source`` holds as one bounded table, with side outputs in ``folder``."""
+    if job.spec.scope == Scope.STREAM:
+        raise ValueError("a job of stream scope can't run on a bounded table")
+    fits = batches_needed(job.session, source) == 1
+    process = BatchProcessor(job, sink, SideOutputs(folder), archived=True, cache=fits)
+    process(source.read(job.session), 0)
+
+
 def deliver(rows: DataFrame, batch_id: int, sink: Sink, echo: bool) -> None:
     """Write a batch's rows and, with ``echo``, print the very records that were written."""
     if not echo:

@@ -25,14 +25,15 @@ _TUNING = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One store for each partition of a stream-stream join, instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 
 def job_session(spark: SparkSession, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the settings of ``spark`` but with views and functions of its own."""
     session = spark.newSession()
-    initial = session.conf.getAll
     for key, value in {**_TUNING, **spark.conf.getAll, **_SEMANTICS, **(settings or {})}.items():
-        if initial.get(key) != value:
+        if session.conf.get(key, None) != value:
             session.conf.set(key, value)
     return session

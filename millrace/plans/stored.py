@@ -1,15 +1,35 @@
-"""Checking and running many stored job configurations together."""
+"""Checking and running a table of job configurations."""
 
 import logging
-from collections.abc import Callable, Collection, Iterable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import replace
+from urllib.parse import quote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
+from millrace.concurrency import side_by_side
+from millrace.plans.batch import run_batch
 from millrace.plans.job import Job, compile_job
 from millrace.plans.spec import JobSpec, SpecError
+from millrace.sinks.folders import JsonFolder, ParquetFolder
+from millrace.sources.base import Source
+from millrace.storage import Folder
 
-_JOBS_AT_ONCE = 8
+# The attributes of JobSpec that a stored configuration has.
+STORED_COLUMNS = (
+    "job_name",
+    "batch_seconds",
+    "source_servers",
+    "sink_servers",
+    "consumer_group",
+    "source_topic",
+    "sink_topic",
+    "source_schema",
+    "sink_schema",
+    "function_info",
+    "sql_text",
+)
 
 log = logging.getLogger(__name__)
 
@@ -21,8 +41,8 @@ def compile_stored(
 ) -> dict[str, Job | SpecError]:
     """By job name, the compiled job or the reason for refusing it; refusals are also logged.
 
-    The columns of ``specs`` are attributes of :class:`JobSpec`. A configuration becomes a query
-    plan, so the table is read here rather than in tasks; it has one row per job, not per message.
+    A configuration becomes a query plan, which no task can build, so ``specs`` is collected. It
+    has one row per job and doesn't grow with the topics.
     """
 
     def attempt(spec: JobSpec) -> Job | SpecError:
@@ -32,12 +52,41 @@ def compile_stored(
             log.warning("job %s is refused: %s", spec.job_name, error)
             return error
 
-    configured = [JobSpec(**row.asDict()) for row in specs.collect()]
+    configured = [JobSpec(**row.asDict()) for row in specs.select(*STORED_COLUMNS).collect()]
     return dict(zip((spec.job_name for spec in configured), side_by_side(attempt, configured)))
 
 
-def side_by_side(work: Callable, items: Iterable) -> list:
-    """Do independent Spark work concurrently. A failure is raised once all the rest is done."""
-    with ThreadPoolExecutor(_JOBS_AT_ONCE) as threads:
-        pending = [threads.submit(work, item) for item in items]
-    return [future.result() for future in pending]
+def run_stored(
+    jobs: Sequence[Job], source_of: Callable[[str], Source], folder: Folder
+) -> list[JsonFolder]:
+    """Run each job over its whole topic as one batch; returns their outputs, in the same order.
+
+    Decoding is most of the work, so it is done once for all the jobs that read the same topic
+    under the same schema. Their statements then scan only the typed columns they need.
+    """
+
+    def input_of(job: Job) -> tuple[str, str]:
+        return job.spec.source_topic, job.source_schema.json()
+
+    def decode_input(job: Job) -> str:
+        own = folder.fresh("input")
+        typed = ParquetFolder(own / "records")
+        spec = replace(job.spec, sql_text="SELECT * FROM source")
+        copier = replace(job, spec=spec, sink_schema=job.source_schema)
+        run_batch(copier, source_of(spec.source_topic), typed, own)
+        return typed.batch(0).path
+
+    def run(job: Job) -> JsonFolder:
+        output = JsonFolder(folder / f"job-{quote(job.spec.job_name, safe='')}")
+        records = job.session.read.schema(job.source_schema).parquet(inputs[input_of(job)])
+        try:
+            rows = job.sink_rows(records)
+        except AnalysisException as error:
+            log.warning("job %s is refused: sink: %s", job.spec.job_name, error)
+        else:
+            output.write(rows, 0)
+        return output
+
+    readers = {input_of(job): job for job in jobs}
+    inputs = dict(zip(readers, side_by_side(decode_input, readers.values())))
+    return side_by_side(run, jobs)

@@ -1,27 +1,20 @@
 """The jobs whose configurations are kept in the table job_specs."""
 
-import logging
-from functools import reduce
-from urllib.parse import quote
+from functools import partial, reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.builtin import CLASSES
 from millrace.plans.job import Job
 from millrace.plans.spec import SpecError
-from millrace.plans.stored import compile_stored, side_by_side
+from millrace.plans.stored import compile_stored, run_stored
 from millrace.quiz.tables import TOPIC_SCHEMAS, archive, table
-from millrace.sinks.folders import JsonFolder
-from millrace.storage import Folder, run_folder
-from millrace.streaming.runner import run_batch
+from millrace.storage import run_folder
 
-# Anyone may edit the table, so its rows can't load code; they choose among these classes.
+# A row of a table must not be able to load code, so it chooses among these classes.
 _ALLOWED_CLASSES = {name: CLASSES[name] for name in ("fn.Glue", "fn.Size")}
 
-log = logging.getLogger(__name__)
-
 
 def job_spec_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for each stored configuration whether it may start, and if not, its first fault.
@@ -42,25 +35,15 @@ def configured_jobs_run(spark: SparkSession, data_dir: str) -> DataFrame:
     Refused jobs are logged. The others run side by side, each with a session and an output of
     its own, so none can see another's functions or source table.
     """
-    folder = run_folder(spark, "stored_jobs")
     jobs = [job for job in _compile_all(spark, data_dir).values() if isinstance(job, Job)]
-    outputs = side_by_side(lambda job: _run(job, data_dir, folder), jobs)
+    outputs = run_stored(jobs, partial(archive, data_dir), run_folder(spark, "stored_jobs"))
+    listed = (
+        output.lines().select(F.lit(job.spec.job_name), F.lit(job.spec.sink_topic), "value")
+        for job, output in zip(jobs, outputs)
+    )
     nothing = spark.range(0).selectExpr("'' AS job_name", "'' AS sink_topic", "'' AS record")
-    return reduce(DataFrame.union, outputs, nothing)
+    return reduce(DataFrame.union, listed, nothing)
 
 
 def _compile_all(spark: SparkSession, data_dir: str) -> dict[str, Job | SpecError]:
     return compile_stored(table(spark, data_dir, "job_specs"), TOPIC_SCHEMAS, _ALLOWED_CLASSES)
-
-
-def _run(job: Job, data_dir: str, parent: Folder) -> DataFrame:
-    spec = job.spec
-    folder = parent / f"job-{quote(spec.job_name, safe='')}"
-    sink = JsonFolder(folder / "records")
-    try:
-        run_batch(job, archive(data_dir, spec.source_topic), sink, folder)
-    except AnalysisException as error:
-        if not error.getCondition().startswith("DATATYPE_MISMATCH"):
-            raise
-        log.warning("job %s is refused: its result doesn't fit its sink: %s", spec.job_name, error)
-    return sink.lines().select(F.lit(spec.job_name), F.lit(spec.sink_topic), "value")

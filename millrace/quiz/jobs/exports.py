@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.concurrency import side_by_side
 from millrace.operators.encode import conform
 from millrace.operators.sizing import shuffle_partitions
 from millrace.operators.skew import lookup
-from millrace.plans.stored import side_by_side
 from millrace.quiz.tables import ACTIVITY, TABLE_SCHEMAS, records, table
 from millrace.schema import parse_schema
 from millrace.sinks.exports import export_clustered, export_sorted
@@ -50,9 +50,9 @@ def file_format_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
     forms, attempts, courses = side_by_side(exchange, EXCHANGE_FORMATS)
     attempts = attempts.select("attempt_id", "course", "mark", "fee", "started_at")
-    titled = lookup(attempts, courses.select("course", "title"), "course")
-    joined = lookup(forms.select("form_id", "attempt_id", "body"), titled, "attempt_id")
-    return joined.select("form_id", "attempt_id", "body", "mark", "fee", "started_at", "title")
+    matched = lookup(forms.select("form_id", "attempt_id", "body"), attempts, "attempt_id")
+    titled = lookup(matched, courses.select("course", "title"), "course")
+    return titled.select("form_id", "attempt_id", "body", "mark", "fee", "started_at", "title")
 
 
 def sorted_attempt_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,20 +5,20 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.concurrency import side_by_side
 from millrace.operators.decode import decode
 from millrace.operators.sizing import spread
-from millrace.plans.batch import QUARANTINED, SideOutputs
+from millrace.plans.batch import QUARANTINED, SideOutputs, run_batch
 from millrace.plans.job import compile_job
 from millrace.plans.session import job_session
 from millrace.plans.spec import JobSpec
-from millrace.plans.stored import side_by_side
 from millrace.quiz.tables import ACTIVITY, PROFILES, TOPIC_SCHEMAS, archive, profile_changes, table
 from millrace.schema import parse_schema
 from millrace.sinks.folders import JsonFolder, PartitionedTable
 from millrace.sinks.keyed_table import KeyedTable
 from millrace.storage import run_folder
 from millrace.streaming.drain import batch_writer, drain
-from millrace.streaming.runner import run_archive, run_batch
+from millrace.streaming.runner import run_archive
 
 DATED_ACTIVITY = JobSpec(
     job_name="land_activity",

@@ -11,7 +11,7 @@ from millrace.storage import run_folder
 from millrace.streaming.runner import run_archive
 
 # Stateful jobs take even a small archive in this many steps, each from the last one's checkpoint.
-REPLAY_SLICES = 3
+REPLAY_SLICES = 2
 
 
 def stream_to_json(

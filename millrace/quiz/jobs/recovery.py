@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.plans.job import compile_job
 from millrace.plans.spec import JobSpec
-from millrace.quiz.jobs.launch import REPLAY_SLICES
 from millrace.quiz.tables import SCORES, TOPIC_SCHEMAS, archive
 from millrace.sinks.base import Sink
 from millrace.sinks.folders import JsonFolder
@@ -26,6 +25,9 @@ SCORE_COPY = JobSpec(
     sql_text="SELECT * FROM source",
 )
 
+# One batch before the first stop, one for the second stop to fall into, and one after both.
+_BATCHES = 3
+
 
 class _FirstSliceOnly(Replay):
     """Ends a run in good order, between the first batch and the second."""
@@ -56,7 +58,7 @@ def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     job = compile_job(spark, SCORE_COPY)
     folder = run_folder(spark, job.spec.job_name)
     sink = JsonFolder(folder / job.spec.sink_topic)
-    replay = (archive(data_dir, SCORES), folder / "replay", REPLAY_SLICES)
+    replay = (archive(data_dir, SCORES), folder / "replay", _BATCHES)
 
     run_stream(job, _FirstSliceOnly(*replay), sink, folder)
     interrupting = _StopAfterWriting(sink)

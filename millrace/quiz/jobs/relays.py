@@ -5,6 +5,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.plans.batch import run_batch
 from millrace.plans.job import compile_job
 from millrace.plans.spec import JobSpec
 from millrace.quiz.jobs.launch import stream_to_json
@@ -16,7 +17,7 @@ from millrace.sources.kafka import KafkaTopics
 from millrace.sources.remote import RecordedTransport
 from millrace.storage import run_folder
 from millrace.streaming.brokers import start_on_brokers
-from millrace.streaming.runner import run_archive, run_batch, start_live
+from millrace.streaming.runner import run_archive, start_live
 
 PROFILE_RELAY = JobSpec(
     job_name="relay_profiles",

@@ -4,13 +4,13 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.plans.batch import run_batch
 from millrace.plans.job import compile_job
 from millrace.plans.spec import JobSpec
 from millrace.quiz.jobs.launch import stream_to_json
 from millrace.quiz.tables import SCORES, TOPIC_SCHEMAS, archive
 from millrace.sinks.folders import JsonSnapshots
 from millrace.storage import Folder, run_folder
-from millrace.streaming.runner import run_batch
 
 _MOREFIELD = {"funcName": "morefield", "inParams": "string", "returnType": "string"}
 

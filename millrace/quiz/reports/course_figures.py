@@ -81,7 +81,7 @@ def course_mark_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 def course_mark_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each course's exact quartiles and 95th percentile of marks, from a count per mark."""
     histogram = (
-        table(spark, data_dir, "attempts").dropna(subset="mark").groupBy("course", "mark").count()
+        table(spark, data_dir, "attempts").where("mark IS NOT NULL").groupBy("course", "mark").count()
     )
     points = F.percentile("mark", [0.25, 0.5, 0.75, 0.95], F.col("count"))
     return (
@@ -97,7 +97,9 @@ def learner_course_history(spark: SparkSession, data_dir: str) -> DataFrame:
     A very long history is sorted in blocks by many tasks, and only its bare marks meet in one row.
     """
     keys = ["name", "course"]
-    attempts = table(spark, data_dir, "attempts").dropna(subset=[*keys, "started_at"])
+    attempts = table(spark, data_dir, "attempts").where(
+        "name IS NOT NULL AND course IS NOT NULL AND started_at IS NOT NULL"
+    )
     groups = OrderedGroups(attempts, keys, ["started_at", "attempt_id"])
     dated_marks = "collect_list(struct(started_at, attempt_id, mark)) FILTER (WHERE mark IS NOT NULL)"
     histories = groups.rows.groupBy(*keys, BLOCK).agg(

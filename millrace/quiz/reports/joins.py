@@ -71,7 +71,7 @@ def province_subject_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learner_attempt_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every learner with their attempts, fees, last start and feedback forms, even if none."""
-    attempts = table(spark, data_dir, "attempts").dropna(subset="name")
+    attempts = table(spark, data_dir, "attempts").where("name IS NOT NULL")
     effort = attempts.groupBy("name").agg(
         F.count("*").alias("attempts"),
         F.sum("fee").alias("fees"),
@@ -113,7 +113,7 @@ def topic_archive_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def course_day_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each course's attempts and fees for every day of the months in use, zero where idle."""
-    attempts = table(spark, data_dir, "attempts").dropna(subset="started_at")
+    attempts = table(spark, data_dir, "attempts").where("started_at IS NOT NULL")
     daily = attempts.groupBy("course", F.to_date("started_at").alias("day")).agg(
         F.count("*").alias("attempts"), F.sum("fee").alias("fees")
     )

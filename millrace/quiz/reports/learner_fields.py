@@ -53,7 +53,7 @@ def attempt_local_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     known = F.array_contains(F.split(F.lit(" ".join(_zone_names(spark))), " "), F.col("time_zone"))
     zones = table(spark, data_dir, "cities").where(known).select("city", "time_zone")
     learners = table(spark, data_dir, "learners").select("name", "city", "joined_at")
-    located = lookup(lookup(attempts.dropna(subset="started_at"), learners, "name"), zones, "city")
+    located = lookup(lookup(attempts.where("started_at IS NOT NULL"), learners, "name"), zones, "city")
     return (
         located.withColumn("zone", F.expr("coalesce(time_zone, 'UTC')"))
         .withColumn("local_time", F.expr("convert_timezone('UTC', zone, started_at)"))

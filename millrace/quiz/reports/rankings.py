@@ -19,7 +19,8 @@ def course_mark_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     marks, which goes by attempt_id, takes a pass over the attempts.
     """
     keys = ["course", "mark"]
-    marked = table(spark, data_dir, "attempts").select("attempt_id", *keys).dropna()
+    attempts = table(spark, data_dir, "attempts").select("attempt_id", *keys)
+    marked = attempts.where("course IS NOT NULL AND mark IS NOT NULL")
     downwards = "OVER (PARTITION BY course ORDER BY mark DESC)"
     standings = (
         marked.groupBy(keys)
@@ -50,7 +51,7 @@ def course_mark_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attempt_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each person's attempts in time: marks around each, fees so far, mean of the last 5."""
-    attempts = table(spark, data_dir, "attempts").dropna(subset=["name", "started_at"])
+    attempts = table(spark, data_dir, "attempts").where("name IS NOT NULL AND started_at IS NOT NULL")
     mark_or_null = F.struct("mark")
     followed = OrderedGroups(attempts, ["name"], ["started_at", "attempt_id"]).fold(
         previous=Nearest(mark_or_null, Span.BEFORE),
@@ -74,7 +75,7 @@ def attempt_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trailing_hour_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each attempt, the attempts and fees of its course in the hour up to its start."""
-    attempts = table(spark, data_dir, "attempts").dropna(subset=["course", "started_at"])
+    attempts = table(spark, data_dir, "attempts").where("course IS NOT NULL AND started_at IS NOT NULL")
     sums = {"attempts_last_hour": F.lit(1), "fees_last_hour": F.expr("coalesce(fee, 0.00)")}
     load = trailing_sums(attempts, "course", "started_at", "attempt_id", 3600, sums)
     return load.withColumn("fees_last_hour", F.col("fees_last_hour").cast("decimal(20,2)"))
@@ -90,7 +91,7 @@ def course_top_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     return (
         table(spark, data_dir, "attempts")
-        .dropna(subset=["course", "mark"])
+        .where("course IS NOT NULL AND mark IS NOT NULL")
         .withColumn("place", F.row_number().over(best_first))
         .where("place <= 3")
         .select("course", "place", "attempt_id", "name", "mark")

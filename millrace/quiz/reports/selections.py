@@ -44,7 +44,7 @@ def attempt_review_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def above_course_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registered learners' attempts that beat their course's mean mark and drew feedback."""
-    marked = table(spark, data_dir, "attempts").dropna(subset=["course", "mark"])
+    marked = table(spark, data_dir, "attempts").where("course IS NOT NULL AND mark IS NOT NULL")
     marked = marked.select("attempt_id", "name", "course", "mark")
     totals = marked.groupBy("course").agg(F.sum("mark").alias("total"), F.count("*").alias("n"))
     # Few attempts draw feedback, so that test comes first. It needs no salt: ids are unique.

@@ -4,7 +4,9 @@ A batch is written under a hidden name and then renamed into place, so readers n
 one. A batch that is already in place is left as it is: nothing is overwritten or removed.
 """
 
-from pyspark.sql import DataFrame
+from abc import abstractmethod
+
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import types as T
 
 from millrace.operators.encode import JSON_OPTIONS, encode
@@ -14,8 +16,8 @@ from millrace.storage import Folder
 _PREFIX = "batch-"
 
 
-class ParquetFolder(Sink):
-    """Typed rows, in one subfolder per batch."""
+class BatchFolder(Sink):
+    """One subfolder per batch, in a format that subclasses choose."""
 
     def __init__(self, folder: Folder):
         self.folder = folder
@@ -30,39 +32,51 @@ class ParquetFolder(Sink):
 
     def batch(self, batch_id: int) -> Folder:
         """The subfolder of one batch."""
-        return self.folder / _batch_name(batch_id)
+        return self.folder / f"{_PREFIX}{batch_id:012}"
 
     def batch_ids(self) -> list[int]:
         """The batches in place, in ascending order."""
         names = self.folder.names()
         return [int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX)]
 
-    def read(self, schema: T.StructType | str) -> DataFrame:
-        """The rows written so far."""
-        return self._reader().schema(schema).parquet(self._readable_path())
+    @abstractmethod
+    def read(self, schema: T.StructType | str, batch_id: int | None = None) -> DataFrame:
+        """The rows written so far, or those of one batch."""
 
+    @abstractmethod
     def _save(self, rows: DataFrame, path: str) -> None:
-        rows.write.parquet(path)
+        """Write ``rows`` to a new folder."""
 
-    def _reader(self):
+    def _reader(self) -> DataFrameReader:
         return self.folder.spark.read.option("recursiveFileLookup", True)
 
-    def _readable_path(self) -> str:
+    def _path(self, batch_id: int | None = None) -> str:
+        if batch_id is not None:
+            return self.batch(batch_id).path
         self.folder.create()
         return self.folder.path
 
 
-class JsonFolder(ParquetFolder):
-    """JSON records, one per line, in one subfolder per batch."""
+class ParquetFolder(BatchFolder):
+    """Typed rows."""
+
+    def read(self, schema: T.StructType | str, batch_id: int | None = None) -> DataFrame:
+        return self._reader().schema(schema).parquet(self._path(batch_id))
+
+    def _save(self, rows: DataFrame, path: str) -> None:
+        rows.write.parquet(path)
+
+
+class JsonFolder(BatchFolder):
+    """JSON records, one per line. Read back, a field that was left out is null."""
 
-    def read(self, schema: T.StructType | str) -> DataFrame:
-        """The records written so far, parsed; a field that was left out is null."""
+    def read(self, schema: T.StructType | str, batch_id: int | None = None) -> DataFrame:
         reader = self._reader().schema(schema).options(mode="FAILFAST", **JSON_OPTIONS)
-        return reader.json(self._readable_path())
+        return reader.json(self._path(batch_id))
 
     def lines(self) -> DataFrame:
         """The records written so far, as the text column ``value``."""
-        return self._reader().text(self._readable_path())
+        return self._reader().text(self._path())
 
     def _save(self, rows: DataFrame, path: str) -> None:
         encode(rows).write.text(path)
@@ -78,9 +92,8 @@ class JsonSnapshots(JsonFolder):
     def write(self, rows: DataFrame, batch_id: int) -> None:
         super().write(rows, max(self.batch_ids(), default=-1) + 1)
 
-    def _readable_path(self) -> str:
-        written = self.batch_ids()
-        return self.batch(written[-1]).path if written else super()._readable_path()
+    def _path(self, batch_id: int | None = None) -> str:
+        return super()._path(max(self.batch_ids(), default=None) if batch_id is None else batch_id)
 
 
 class PartitionedTable(Sink):
@@ -109,10 +122,6 @@ class PartitionedTable(Sink):
         return self.folder.spark.read.schema(schema).parquet(self.folder.path).select(schema.names)
 
 
-def _batch_name(batch_id: int) -> str:
-    return f"{_PREFIX}{batch_id:012}"
-
-
 def _discard(rows: DataFrame) -> None:
     """Compute rows without keeping them; a stateful stream only commits state that way."""
     rows.write.format("noop").mode("append").save()

@@ -1,5 +1,6 @@
 """What all message sources have in common."""
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 
@@ -7,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamReader
 
+from millrace.operators.sizing import estimated_bytes
+
 # A message as a topic table stores it. Rows with equal message_id are copies of one message.
 STORED_MESSAGE = T.StructType(
     [
@@ -21,7 +24,7 @@ STORED_MESSAGE = T.StructType(
 # A message as every source delivers it.
 MESSAGE = T.StructType([T.StructField("topic", T.StringType()), *STORED_MESSAGE])
 
-_BATCH_BYTES_PER_CORE = 512 * 1024**2
+_BATCH_BYTES_PER_CORE = 256 * 1024**2
 
 
 class Source(ABC):
@@ -45,6 +48,11 @@ def batch_bytes(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
 
 
+def batches_needed(spark: SparkSession, source: Source) -> int:
+    """How many micro-batches it takes this cluster to get through all that ``source`` holds."""
+    return max(1, math.ceil(estimated_bytes(source.read(spark)) / batch_bytes(spark)))
+
+
 def file_stream(spark: SparkSession) -> DataStreamReader:
     """A file stream reader that skips no file for being old, as Spark's does by default."""
     return spark.readStream.option("maxFileAge", "36500d")

@@ -5,26 +5,20 @@ order. A replay therefore lays the messages out in slices of consecutive arrival
 pass without a shuffle, and hands the stream one slice at a time.
 """
 
-import math
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators.sizing import estimated_bytes, spread
+from millrace.operators.sizing import spread
 from millrace.operators.timestamps import MICROS_PER_SECOND, epoch_micros
-from millrace.sources.base import MESSAGE, Source, batch_bytes, file_stream
+from millrace.sources.base import MESSAGE, Source, batches_needed, file_stream
 from millrace.storage import Folder
 
 # The arrival time of the control message that ends a replay; later than any record can name.
 END_OF_INPUT = "TIMESTAMP_NTZ '+20000-01-01 00:00:00'"
 
 
-def slices_needed(spark: SparkSession, archive: Source) -> int:
-    """How many micro-batches it takes this cluster to get through ``archive``."""
-    return max(1, math.ceil(estimated_bytes(archive.read(spark)) / batch_bytes(spark)))
-
-
 class Replay(Source):
     """The messages of ``archive`` in at least ``min_slices`` deliveries of about equal size.
 
@@ -71,7 +65,7 @@ class Replay(Source):
 
     def _lay_out(self) -> None:
         spark = self._folder.spark
-        slices = max(self._min_slices, slices_needed(spark, self._archive))
+        slices = max(self._min_slices, batches_needed(spark, self._archive))
         messages = self._archive.read(spark)
         step = F.floor(epoch_micros("arrived_at") / (self._align_seconds * MICROS_PER_SECOND))
         fractions = [index / slices for index in range(1, slices)]

@@ -25,3 +25,12 @@ def column(name: str) -> Column:
 def let(name: str, value: str, body: str) -> str:
     """SQL that evaluates ``value`` once and ``body`` with ``name`` bound to the outcome."""
     return f"transform(array({value}), {name} -> {body})[0]"
+
+
+def computed_once(value: str) -> str:
+    """A select item for a costly ``value``, as a generator of exactly one row.
+
+    Catalyst copies the definition of a plain column into every filter that it pushes down, and
+    each copy is then evaluated on its own. It pushes no filter through a generator.
+    """
+    return f"explode_outer(array({value}))"

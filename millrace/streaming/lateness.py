@@ -7,7 +7,6 @@ from pyspark.sql import types as T
 from millrace.operators.ordered import Max, OrderedGroups, Span
 from millrace.operators.skew import lookup
 from millrace.operators.timestamps import floor_time
-from millrace.plans.batch import cached
 from millrace.sinks.base import Sink
 from millrace.sinks.folders import ParquetFolder
 from millrace.storage import Folder, materialize, scratch_folder
@@ -42,16 +41,16 @@ class LateRecordSplitter(Sink):
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         timed = rows.withColumn("batch_start", floor_time("arrived_at", self._interval_seconds))
-        with cached(timed), scratch_folder(rows.sparkSession) as scratch:
+        with scratch_folder(rows.sparkSession) as scratch:
+            timed = materialize(timed, scratch)
             peaks = timed.groupBy("batch_start").agg(F.max(self._event_time).alias("latest"))
             if batch_id > 0:
                 # With a null batch_start, the stored clock sorts before every interval.
-                path = self._clocks.batch(batch_id - 1).path
-                clock = rows.sparkSession.read.schema(_CLOCK).parquet(path)
+                clock = self._clocks.read(_CLOCK, batch_id - 1)
                 peaks = peaks.unionByName(clock, allowMissingColumns=True)
             peaks = materialize(peaks, scratch)
 
-            marked = lookup(timed, self._watermarks(peaks), "batch_start")
+            marked = lookup(timed, materialize(self._watermarks(peaks), scratch), "batch_start")
             is_late = F.coalesce(F.col(self._event_time) < F.col("watermark"), F.lit(False))
             self._late.write(marked.where(is_late), batch_id)
             self._timely.write(marked.where(~is_late), batch_id)

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.ordered import Max, OrderedGroups, Span, Sum
-from millrace.operators.skew import lookup
 from millrace.sinks.base import Sink
 from millrace.sinks.keyed_table import KeyedTable
 from millrace.storage import Folder, materialize, scratch_folder
@@ -19,9 +18,9 @@ from millrace.storage import Folder, materialize, scratch_folder
 class NewHighs(Sink):
     """Passes on to ``alerts`` each row whose ``value`` is above all earlier ones of its ``key``.
 
-    An alert gains previous_best, null for a key's first row, and records_before. Rows must come
-    in ``order`` from batch to batch, and may come in any order within one. A row that comes
-    again, in the same or a later batch, is ignored.
+    An alert has the key, order and value columns, previous_best (null for a key's first row) and
+    records_before. Rows must come in ``order`` from batch to batch, and may come in any order
+    within one. Copies of a row count once, also if a batch ends between them.
     """
 
     def __init__(self, alerts: Sink, state: Folder, key: str, order: Sequence[str], value: str):
@@ -32,29 +31,36 @@ class NewHighs(Sink):
         self._value = value
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        key, value, position = self._key, self._value, F.struct(*self._order)
-        blank = rows.select(key, F.col(value).alias("_best"), F.lit(0).cast("long").alias("_seen"))
-        schema = blank.schema.add("_position", rows.select(position).schema[0].dataType)
-        state = KeyedTable(self._state, schema, [key])
-
+        key, order, value = self._key, self._order, self._value
+        # A key's state is its latest row, standing in for all its rows and holding their best.
+        fresh = rows.selectExpr(key, *order, value, "1L AS _rows", "true AS _fresh")
+        state = KeyedTable(self._state, fresh.schema, [key])
+        merged = (
+            fresh.unionByName(state.read(before=batch_id))
+            .groupBy(key, *order)
+            .agg(
+                F.max(value).alias(value),
+                F.max("_rows").alias("_rows"),
+                F.bool_and("_fresh").alias("_fresh"),
+            )
+        )
         with scratch_folder(rows.sparkSession) as scratch:
-            joined = lookup(rows.distinct(), state.read(before=batch_id), key)
-            unseen = F.col("_position").isNull() | (position > F.col("_position"))
-            news = materialize(joined.where(unseen), scratch)
+            timeline = materialize(merged, scratch)
+            self._alerts.write(self._highs(timeline), batch_id)
+            state.write(self._changed_states(timeline), batch_id)
 
-            swept = OrderedGroups(news, [key], self._order).fold(
-                _batch_best=Max(value, Span.BEFORE), _batch_seen=Sum(F.lit(1), Span.BEFORE)
-            )
-            compared = swept.select(
-                *rows.columns,
-                F.expr("greatest(_best, _batch_best) AS previous_best"),
-                F.expr("coalesce(_seen, 0) + coalesce(_batch_seen, 0) AS records_before"),
-            )
-            self._alerts.write(compared.where(f"coalesce({value} > previous_best, true)"), batch_id)
+    def _highs(self, timeline: DataFrame) -> DataFrame:
+        swept = OrderedGroups(timeline, [self._key], self._order).fold(
+            previous_best=Max(self._value, Span.BEFORE), records_before=Sum("_rows", Span.BEFORE)
+        )
+        highs = swept.where(f"_fresh AND (previous_best IS NULL OR {self._value} > previous_best)")
+        return highs.drop("_rows", "_fresh").fillna({"records_before": 0})
 
-            advanced = news.groupBy(key).agg(
-                F.greatest(F.max("_best"), F.max(value)).alias("_best"),
-                F.expr("coalesce(max(_seen), 0) + count(*) AS _seen"),
-                F.max(position).alias("_position"),
-            )
-            state.write(advanced, batch_id)
+    def _changed_states(self, timeline: DataFrame) -> DataFrame:
+        states = timeline.groupBy(self._key).agg(
+            F.max(F.struct(*self._order)).alias("_latest"),
+            F.max(self._value).alias(self._value),
+            F.sum("_rows").alias("_rows"),
+            F.bool_or("_fresh").alias("_changed"),
+        )
+        return states.where("_changed").selectExpr("*", "_latest.*", "false AS _fresh")

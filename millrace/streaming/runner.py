@@ -1,29 +1,31 @@
-"""The ways to run a compiled job.
+"""The ways to run a compiled job as a stream.
 
 Each takes the job's own ``folder`` on the shared file system, where progress and side outputs
-are kept. Running a streaming job again with the same folder resumes it.
+are kept. Running a job again with the same folder resumes it.
 """
 
 import math
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from millrace.operators.decode import decode
-from millrace.operators.sizing import spread
+from millrace.operators.sizing import estimated_bytes, shuffle_partitions
 from millrace.operators.timestamps import SECONDS_PER_DAY
 from millrace.plans.batch import QUARANTINED, BatchProcessor, SideOutputs, deliver
 from millrace.plans.job import Job
 from millrace.plans.spec import OnInvalid, Scope
 from millrace.sinks.base import Sink
-from millrace.sources.base import Source
-from millrace.sources.replay import Replay, slices_needed
+from millrace.sources.base import Source, batches_needed
+from millrace.sources.replay import Replay
 from millrace.storage import Folder
 from millrace.streaming.drain import batch_writer, drain
 from millrace.streaming.event_time import flag_off_time, with_watermark
 
+_MIN_BYTES_PER_STATE_PARTITION = 512 * 1024
+
 
 def start_live(job: Job, source: Source, sink: Sink, folder: Folder) -> list[StreamingQuery]:
     """Start processing a batch every ``batch_seconds``, until the returned queries are stopped."""
@@ -48,8 +50,10 @@ def run_archive(job: Job, archive: Source, sink: Sink, folder: Folder, min_slice
     large for one micro-batch, the archive is replayed; so it is if ``min_slices`` asks for it.
     """
     spec = job.spec
+    if spec.event_time or spec.revise_results:
+        _fit_state_partitions(job.session, archive)
     by_interval = spec.scope == Scope.INTERVAL
-    if spec.event_time or min_slices > 1 or by_interval and slices_needed(job.session, archive) > 1:
+    if spec.event_time or min_slices > 1 or by_interval and batches_needed(job.session, archive) > 1:
         align = spec.batch_seconds if by_interval else 1
         if by_interval and spec.run_idle:
             align = math.lcm(align, SECONDS_PER_DAY)
@@ -57,12 +61,10 @@ def run_archive(job: Job, archive: Source, sink: Sink, folder: Folder, min_slice
     run_stream(job, archive, sink, folder)
 
 
-def run_batch(job: Job, source: Source, sink: Sink, folder: Folder) -> None:
-    """Process all that ``source`` holds as one bounded table, without recording progress."""
-    if job.spec.scope == Scope.STREAM:
-        raise ValueError("a job of stream scope can't run on a bounded table")
-    process = BatchProcessor(job, sink, SideOutputs(folder), archived=True)
-    process(spread(source.read(job.session)), 0)
+def _fit_state_partitions(session: SparkSession, archive: Source) -> None:
+    """Use fewer partitions for a small archive: each one checkpoints its state in every batch."""
+    useful = 1 + estimated_bytes(archive.read(session)) // _MIN_BYTES_PER_STATE_PARTITION
+    session.conf.set("spark.sql.shuffle.partitions", min(useful, shuffle_partitions(session)))
 
 
 def _writers(
@@ -72,8 +74,7 @@ def _writers(
     if job.spec.scope == Scope.STREAM:
         return _unbounded_writers(job, messages, sink, side_outputs, folder)
     process = BatchProcessor(job, sink, side_outputs, archived)
-    writer = batch_writer(messages, lambda rows, n: process(spread(rows), n), folder / "progress")
-    return [writer.queryName(job.spec.job_name)]
+    return [batch_writer(messages, process, folder / "progress").queryName(job.spec.job_name)]
 
 
 def _unbounded_writers(
