@@ -19,6 +19,8 @@ _TIMESTAMP = _DATE + r" \d\d:\d\d:\d\d"
 _VANISHING = r"\A(?:-?0(?:\.0+)?[eE].*|.*[eE]-0*[1-9]\d{3,})\z"
 # A double reproduces any decimal number of up to this many digits.
 _DOUBLE_DIGITS = 15
+# How the text of a value can begin that from_json may have respelled.
+_JSON_STARTS = '{["-0123456789'
 
 
 def exact(value: str, data_type: T.DataType) -> str:
@@ -95,6 +97,10 @@ def shortcut(parsed: str, data_type: T.DataType) -> Shortcut:
     match data_type:
         case T.NullType():
             return Shortcut(T.StringType(), "true", "NULL")
+        case T.StringType():
+            sent_as_string = f"NOT contains({literal(_JSON_STARTS)}, left({parsed}, 1))"
+            applies = f"({sent_as_string} OR {_parsed_exactly(parsed, data_type)})"
+            return Shortcut(data_type, applies, parsed)
         case T.IntegerType():
             return from_text(_up_to_digits(9))
         case T.LongType():

@@ -23,8 +23,6 @@ MALFORMED = "malformed"
 MISSING = "missing"
 WRONG_TYPE = "wrong_type"
 
-_TRIMMED_PAYLOAD = f"rtrim({literal(marked_json.WHITE_SPACE)}, payload)"
-_END_FIELD = "\x7f end of record"
 _ERROR_FIELD = "\x7f parse error"
 
 
@@ -81,16 +79,10 @@ def may_mention(words: Sequence[str]) -> Column:
 
 
 def _plain_parse(schema: T.StructType, shortcuts: Sequence[conversions.Shortcut]) -> str:
-    """Parse the payload with one more field put before its last character.
-
-    That field is only seen if the last character is the one that closes the object.
-    """
+    """One ``from_json`` of the payload: its fields, the field that seals it, and any error."""
     fields = [T.StructField(name, way.parsed_type) for name, way in zip(schema.names, shortcuts)]
-    fields.append(T.StructField(_END_FIELD, T.BooleanType()))
-    text = f"IF(endswith(payload, '}}'), payload, {_TRIMMED_PAYLOAD})"
-    ending = literal(f',"{_END_FIELD}":true')
-    sealed = f"string(overlay(binary({text}), binary({ending}), octet_length({text}), 0))"
-    return marked_json.parse_strictly(sealed, T.StructType(fields), _ERROR_FIELD)
+    sealed = T.StructType(fields).add(marked_json.END_FIELD, T.BooleanType())
+    return marked_json.parse_strictly(marked_json.sealed("payload"), sealed, _ERROR_FIELD)
 
 
 def _exact(schema: T.StructType) -> str:
@@ -99,7 +91,8 @@ def _exact(schema: T.StructType) -> str:
     def fault(reason: str, field: str) -> str:
         return f"named_struct('reason', {reason}, 'field', string({field}))"
 
-    not_a_record = f"IF({_TRIMMED_PAYLOAD} <> '', '{MALFORMED}', '{EMPTY}')"
+    content = marked_json.without_trailing_space("payload")
+    not_a_record = f"IF({content} <> '', '{MALFORMED}', '{EMPTY}')"
     checks = [f"WHEN sent IS NULL THEN {fault(not_a_record, 'NULL')}"]
     values = []
     for index, field in enumerate(schema):

@@ -19,10 +19,11 @@ from pyspark.sql import types as T
 from millrace.sqltext import let, literal
 
 MARK = "~"
-WHITE_SPACE = " \t\n\r"
+END_FIELD = "\x7f end of record"
 INTEGER = r"-?+(?:0|[1-9]\d*+)"
 NUMBER = INTEGER + r"(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 
+_WHITE_SPACE = " \t\n\r"
 _STRING_CONTENT = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 # An unclosed string runs to the end of the text, and a number in a key's place is left bare, so
 # marking takes linear time and never repairs a broken document.
@@ -31,6 +32,22 @@ _MARKED = rf'("){MARK}({_STRING_CONTENT}")|"({NUMBER}){MARK}"'
 _SURROGATE_PAIR = r"\\uD[89AB][0-9A-F]{2}\\uD[C-F][0-9A-F]{2}"
 
 
+def without_trailing_space(text: str) -> str:
+    """``text`` without the white space that JSON allows after a value."""
+    return f"rtrim({literal(_WHITE_SPACE)}, {text})"
+
+
+def sealed(text: str) -> str:
+    """``text`` with the field :data:`END_FIELD` put before its last character.
+
+    A parser only sees that field if the last character is the one that closes the object, which
+    shows that nothing trails the object without the cost of marking it.
+    """
+    trimmed = f"IF(endswith({text}, '}}'), {text}, {without_trailing_space(text)})"
+    ending = literal(f',"{END_FIELD}":true')
+    return f"string(overlay(binary({trimmed}), binary({ending}), octet_length({trimmed}), 0))"
+
+
 def parse_strictly(text: str, fields: T.StructType, error_field: str) -> str:
     """``from_json`` without Spark's extensions to JSON; any error fills ``error_field``."""
     schema = T.StructType([*fields, T.StructField(error_field, T.StringType())])
@@ -51,12 +68,6 @@ def members(text: str, names: Sequence[str]) -> str:
     return _by_position(_sole_object(text, shape), len(shape))
 
 
-def nested_members(value: str, names: Sequence[str]) -> str:
-    """Like :func:`members`, for a marked value; null unless that is an object."""
-    parsed = f"from_json({value}, {literal(_member_struct(names).json())})"
-    return _by_position(f"IF(startswith({value}, '{{'), {parsed}, NULL)", len(names))
-
-
 def all_members(text: str) -> str:
     """The (key, marked value) entries of ``text``; null unless it is exactly one JSON object."""
     return _last_entries(_sole_object(text, T.MapType(T.StringType(), T.StringType())))

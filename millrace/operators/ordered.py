@@ -166,7 +166,9 @@ class OrderedGroups:
     def fold(self, **folds: Fold) -> DataFrame:
         """The rows with one more column for each of the named folds."""
         in_block = self._windows([*self._keys, BLOCK], self._order)
-        local = {f"_local_{name}": fold.over_rows(in_block[fold.span]) for name, fold in folds.items()}
+        local = {
+            f"_local_{name}": fold.over_rows(in_block[fold.span]) for name, fold in folds.items()
+        }
         carried = {f"_carried_{name}": fold for name, fold in folds.items()}
         rows = self.rows.withColumns(local)
         results = dict(zip(folds, map(F.col, local)))
@@ -189,10 +191,10 @@ class OrderedGroups:
             *(fold.summary(position).alias(name) for name, fold in folds.items())
         )
         in_group = self._windows(self._keys, [BLOCK])
-        return summaries.select(
-            BLOCK,
-            *(f.over_blocks(F.col(name), in_group[f.span]).alias(name) for name, f in folds.items()),
-        )
+        carried = {
+            name: fold.over_blocks(F.col(name), in_group[fold.span]) for name, fold in folds.items()
+        }
+        return summaries.withColumns(carried).select(BLOCK, *folds)
 
     @staticmethod
     def _windows(keys: Sequence[str], order: Sequence[str]) -> dict[Span, WindowSpec]:

@@ -57,7 +57,8 @@ def _tally_values(rows: DataFrame, keys: Sequence[str], owner: str, value: str)
 def _counts(cells: DataFrame, keys: Sequence[str], value: str, prefix: str) -> DataFrame:
     """Add how many rows share the keys, and how many of them have a lower value."""
     ranked = Window.partitionBy(*keys).orderBy(value)
-    size = F.sum("_n").over(ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    whole = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    size = F.sum("_n").over(whole)
     lower = F.sum("_n").over(ranked.rangeBetween(Window.unboundedPreceding, -1))
     return cells.withColumns({f"{prefix}_size": size, f"{prefix}_lower": F.zeroifnull(lower)})
 

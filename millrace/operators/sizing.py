@@ -20,12 +20,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal out a freshly read table that has too few splits to keep half the cores busy.
 
     Meant to precede costly per-row work. A large table has splits enough and is never shuffled.
+    Rows are dealt by ``keys`` if any are given, which spares a later grouping its own shuffle.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if estimated_bytes(rows) < _WORTH_SPREADING_BYTES or rows.rdd.getNumPartitions() * 2 > cores:
         return rows
-    return rows.repartition(cores)
+    return rows.repartition(cores, *keys)

@@ -27,7 +27,8 @@ class CountMin:
 
     def total(self, sketch: DataFrame) -> Column:
         """The exact number of values that were counted."""
-        return sketch.where(F.col("cell") < self.width).select(F.zeroifnull(F.sum("count"))).scalar()
+        first_layer = sketch.where(F.col("cell") < self.width)
+        return first_layer.select(F.zeroifnull(F.sum("count"))).scalar()
 
     def estimate(self, sketch: DataFrame, rows: DataFrame, key: str, into: str) -> DataFrame:
         """Add to each row how often its ``key`` was counted, by the sketch."""

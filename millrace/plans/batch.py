@@ -1,7 +1,7 @@
 """The path of one bounded batch: decode, screen, look up, run the statement, write."""
 
-from collections.abc import Iterable, Iterator
-from contextlib import ExitStack, contextmanager, nullcontext
+from collections.abc import Iterable
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from millrace.plans.statement import BATCH_START
 from millrace.sinks.base import Sink
 from millrace.sinks.folders import ParquetFolder
 from millrace.sources.base import MESSAGE, Source, batches_needed
-from millrace.storage import Folder, scratch_folder
+from millrace.storage import Folder, cached, scratch_folder, stored
 
 # A message that was set aside, with the reason and the first offending field.
 QUARANTINED = T.StructType([*MESSAGE]).add("reason", "string").add("field", "string")
@@ -48,8 +48,8 @@ class BatchProcessor:
     With ``archived``, a call may bring many intervals at once, which a job of interval scope
     tells apart by arrival time. Otherwise all messages of a call are one batch.
 
-    Screening and the statement each take a pass over the decoded messages. Without ``cache``,
-    they are decoded for each, which suits an input too large for the executors to hold.
+    Messages are decoded once for both screening and the statement. In between they are cached
+    or, without ``cache``, stored in the shared folder, which suits more than executors can hold.
     """
 
     def __init__(
@@ -59,7 +59,7 @@ class BatchProcessor:
         self._spec = job.spec
         self._sink = sink
         self._side_outputs = side_outputs
-        self._hold = cached if cache else nullcontext
+        self._hold = cached if cache else stored
         self._by_arrival = archived and job.spec.scope == Scope.INTERVAL
 
     def __call__(self, messages: DataFrame, batch_id: int) -> None:
@@ -150,15 +150,6 @@ def deliver(rows: DataFrame, batch_id: int, sink: Sink, echo: bool) -> None:
         encode(rows).foreachPartition(_print_records)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` on the executors for the ``with`` block. Lost blocks are recomputed."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def _print_records(records: Iterable[Row]) -> None:
     for record in records:
         print(record.value, flush=True)

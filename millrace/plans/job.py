@@ -64,12 +64,14 @@ def compile_job(
     topics: Collection[str] | None = None,
     classes: Mapping[str, object] | None = None,
     transport: Transport | None = None,
+    check_types: bool = True,
 ) -> Job:
     """Check ``spec`` and raise :class:`SpecError` at its first fault.
 
     No message is read, no statement is run and ``spark`` is left as it was. ``topics`` and
     ``classes``, if given, are the only source topics and function classes allowed.
-    ``transport`` carries the requests of a remote lookup, in place of real HTTP.
+    ``transport`` carries the requests of a remote lookup, in place of real HTTP. With
+    ``check_types``, each result column must also be convertible to its sink field's type.
     """
     with _blame("interval"):
         if not isinstance(spec.batch_seconds, int) or spec.batch_seconds < 1:
@@ -101,6 +103,8 @@ def compile_job(
     with _blame("sink"):
         if missing := missing_fields(result, sink_schema):
             raise ValueError(f"the result has no column for {', '.join(missing)}")
+        if check_types:
+            conform(result, sink_schema)
     return job
 
 

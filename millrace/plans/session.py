@@ -27,6 +27,8 @@ _TUNING = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # One store for each partition of a stream-stream join, instead of four.
     "spark.sql.streaming.join.stateFormatVersion": "3",
+    # Jobs add no jars or files of their own, so they can share Python workers and compiled code.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from enum import StrEnum
@@ -109,7 +110,19 @@ class JobSpec:
 
     settings: Mapping[str, str] = field(default_factory=dict)
 
+    @classmethod
+    def from_json(cls, text: str) -> JobSpec:
+        """The configuration that a JSON object with these attributes as its keys describes."""
+        try:
+            return cls(**json.loads(text))
+        except (json.JSONDecodeError, TypeError) as error:
+            raise SpecError("option", f"not a job configuration: {error}") from error
+
     @property
     def source_topics(self) -> list[str]:
-        """The distinct names in ``source_topic``."""
-        return list(dict.fromkeys(name.strip() for name in (self.source_topic or "").split(",")))
+        return split_topics(self.source_topic or "")
+
+
+def split_topics(setting: str) -> list[str]:
+    """The distinct names in a comma-separated list of topics."""
+    return list(dict.fromkeys(name.strip() for name in setting.split(",")))

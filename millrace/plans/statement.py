@@ -38,7 +38,7 @@ def apply_per_batch(sql_text: str, records: DataFrame, batches: DataFrame) -> Da
     query = sql_text.rstrip("; \t\r\n")
     return records.sparkSession.sql(f"""
         SELECT _batches.{BATCH_START}, _result.*
-        FROM _batches, LATERAL (
+        FROM _batches JOIN LATERAL (
             WITH {SOURCE} AS (
                 SELECT {fields} FROM _records WHERE _records.{BATCH_START} = _batches.{BATCH_START}
             )

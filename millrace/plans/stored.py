@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import replace
-from urllib.parse import quote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -42,12 +41,13 @@ def compile_stored(
     """By job name, the compiled job or the reason for refusing it; refusals are also logged.
 
     A configuration becomes a query plan, which no task can build, so ``specs`` is collected. It
-    has one row per job and doesn't grow with the topics.
+    has one row per job and doesn't grow with the topics. Sink fields are matched by name here;
+    their types are checked by :func:`run_stored`.
     """
 
     def attempt(spec: JobSpec) -> Job | SpecError:
         try:
-            return compile_job(specs.sparkSession, spec, topics, classes)
+            return compile_job(specs.sparkSession, spec, topics, classes, check_types=False)
         except SpecError as error:
             log.warning("job %s is refused: %s", spec.job_name, error)
             return error
@@ -77,7 +77,7 @@ def run_stored(
         return typed.batch(0).path
 
     def run(job: Job) -> JsonFolder:
-        output = JsonFolder(folder / f"job-{quote(job.spec.job_name, safe='')}")
+        output = JsonFolder(folder.named("job", job.spec.job_name))
         records = job.session.read.schema(job.source_schema).parquet(inputs[input_of(job)])
         try:
             rows = job.sink_rows(records)

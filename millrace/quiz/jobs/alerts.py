@@ -53,7 +53,8 @@ def stream_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
     splitter = LateRecordSplitter(
         late, timely, folder / "state", "event_time", spec.batch_seconds, spec.tolerance_seconds
     )
-    replay = Replay(archive(data_dir, ACTIVITY), folder / "replay", REPLAY_SLICES, spec.batch_seconds)
+    activity = archive(data_dir, ACTIVITY)
+    replay = Replay(activity, folder / "replay", REPLAY_SLICES, spec.batch_seconds)
     run_stream(compile_job(spark, spec), replay, splitter, folder)
     diverted = late.read(
         "message_id BIGINT, batch_start TIMESTAMP_NTZ, event_time TIMESTAMP_NTZ, "

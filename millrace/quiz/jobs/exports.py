@@ -12,7 +12,7 @@ from millrace.schema import parse_schema
 from millrace.sinks.exports import export_clustered, export_sorted
 from millrace.sinks.folders import JsonFolder
 from millrace.sources.tables import FileTable
-from millrace.storage import materialize, run_folder, scratch_folder
+from millrace.storage import materialize, run_folder, stored
 
 ATTEMPT_RECORD = """{"attempt_id": "long", "name": "string", "day": "date", "mark": "long",
                      "passed": "boolean", "points": "array<int>"}"""
@@ -69,15 +69,10 @@ def clustered_activity_export(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns each event's step in its person's history, its bucket and its slot there.
     """
     events = records(spark, data_dir, ACTIVITY).select("message_id", "name", "event_time")
-    with scratch_folder(spark) as scratch:
-        # Range partitioning reads its input twice, which shouldn't mean decoding twice.
-        exported = export_clustered(
-            materialize(events.distinct(), scratch),
-            "name",
-            ["event_time", "message_id"],
-            shuffle_partitions(spark),
-            run_folder(spark, "clustered_activity"),
-        )
+    folder, buckets = run_folder(spark, "clustered_activity"), shuffle_partitions(spark)
+    # Range partitioning reads its input twice, which shouldn't mean decoding twice.
+    with stored(events.distinct()) as once:
+        exported = export_clustered(once, "name", ["event_time", "message_id"], buckets, folder)
     firsts = exported.groupBy("name").agg(F.min("slot").alias("first_slot"))
     return lookup(exported, materialize(firsts), "name").selectExpr(
         "message_id", "name", "event_time", "slot - first_slot + 1 AS step", "bucket", "slot"

@@ -89,7 +89,7 @@ def score_runs_table_function(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = entry("runs", functions.ScoreRuns, "array<int>", columns, kind="table", options=options)
     session = _session_with(spark, [runs])
     source = records(session, data_dir, SCORES).select("message_id", "score").distinct()
-    statement = "SELECT message_id, run.* FROM source, LATERAL runs(score) AS run"
+    statement = "SELECT message_id, run.* FROM source JOIN LATERAL runs(score) AS run"
     return _written(spark, apply_statement(statement, source), "score_runs")
 
 

@@ -80,9 +80,8 @@ def course_mark_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def course_mark_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each course's exact quartiles and 95th percentile of marks, from a count per mark."""
-    histogram = (
-        table(spark, data_dir, "attempts").where("mark IS NOT NULL").groupBy("course", "mark").count()
-    )
+    marked = table(spark, data_dir, "attempts").where("mark IS NOT NULL")
+    histogram = marked.groupBy("course", "mark").count()
     points = F.percentile("mark", [0.25, 0.5, 0.75, 0.95], F.col("count"))
     return (
         histogram.groupBy("course")
@@ -101,7 +100,7 @@ def learner_course_history(spark: SparkSession, data_dir: str) -> DataFrame:
         "name IS NOT NULL AND course IS NOT NULL AND started_at IS NOT NULL"
     )
     groups = OrderedGroups(attempts, keys, ["started_at", "attempt_id"])
-    dated_marks = "collect_list(struct(started_at, attempt_id, mark)) FILTER (WHERE mark IS NOT NULL)"
+    dated_marks = "collect_list(IF(mark IS NULL, NULL, struct(started_at, attempt_id, mark)))"
     histories = groups.rows.groupBy(*keys, BLOCK).agg(
         F.expr(f"sort_array({dated_marks}).mark AS marks"),
         F.collect_set("channel").alias("channels"),

@@ -9,12 +9,17 @@ from xml.parsers import expat
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_type
 
-from millrace.operators import marked_json
+from millrace.operators.decode import decode
+from millrace.operators.sizing import spread
 from millrace.operators.urls import http_url_parts
 from millrace.quiz.tables import table
-from millrace.sqltext import let
+
+# What is read from a reply. Any JSON value fits a text, so only the containers can be unfit.
+_REPLY_FIELDS = """name STRING, city STRING, error STRING,
+    school MAP<STRING, STRING>, badges ARRAY<STRING>"""
 
 _CLIENT_REPORT = pa.struct(
     {
@@ -30,25 +35,15 @@ _CLIENT_REPORT = pa.struct(
 
 def reply_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name, city, error, school code and badges in each reply of the directory service."""
-    members = marked_json.members("body", ["name", "city", "error", "school", "badges"])
-    text = marked_json.text_of("marked")
-    replies = table(spark, data_dir, "lookup_replies").selectExpr("name", f"{members} AS reply")
-    unpacked = replies.selectExpr(
-        "*",
-        f"{marked_json.nested_members('reply.m3', ['code'])} AS school",
-        f"{marked_json.elements('reply.m4')} AS badges",
-    )
-    texts = {
-        "reply_name": "reply.m0",
-        "city": "reply.m1",
-        "error": "reply.m2",
-        "school_code": "school.m0",
-        "first_badge": "get(badges, 0)",
-    }
-    return unpacked.selectExpr(
+    replies = spread(table(spark, data_dir, "lookup_replies")).selectExpr("name", "body AS payload")
+    return decode(replies, T.StructType.fromDDL(_REPLY_FIELDS)).selectExpr(
         "name",
-        *(f"{let('marked', value, text)} AS {name}" for name, value in texts.items()),
-        "array_size(badges) AS badges",
+        "record.name AS reply_name",
+        "record.city",
+        "record.error",
+        "record.school['code'] AS school_code",
+        "get(record.badges, 0) AS first_badge",
+        "array_size(record.badges) AS badges",
     )
 
 

@@ -117,7 +117,7 @@ def course_day_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = attempts.groupBy("course", F.to_date("started_at").alias("day")).agg(
         F.count("*").alias("attempts"), F.sum("fee").alias("fees")
     )
-    # The calendar bounds the months, so they fit one array, from which each course unfolds its days.
+    # The calendar bounds the months, so they fit one array, which each course unfolds into days.
     months = attempts.selectExpr("collect_set(trunc(date(started_at), 'month'))").scalar()
     grid = (
         table(spark, data_dir, "courses")

@@ -53,7 +53,8 @@ def attempt_local_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     known = F.array_contains(F.split(F.lit(" ".join(_zone_names(spark))), " "), F.col("time_zone"))
     zones = table(spark, data_dir, "cities").where(known).select("city", "time_zone")
     learners = table(spark, data_dir, "learners").select("name", "city", "joined_at")
-    located = lookup(lookup(attempts.where("started_at IS NOT NULL"), learners, "name"), zones, "city")
+    started = attempts.where("started_at IS NOT NULL")
+    located = lookup(lookup(started, learners, "name"), zones, "city")
     return (
         located.withColumn("zone", F.expr("coalesce(time_zone, 'UTC')"))
         .withColumn("local_time", F.expr("convert_timezone('UTC', zone, started_at)"))
@@ -71,7 +72,7 @@ def attempt_local_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _zone_names(spark: SparkSession) -> list[str]:
-    """The IANA zone names that this Spark can convert to. It would also take offsets and aliases."""
+    """The IANA zone names that Spark can convert to, without its offsets and aliases."""
     regions = getattr(spark._jvm, "java.time.ZoneId").getAvailableZoneIds().toString()
     convertible = set(regions.strip("[]").split(", ")) | _UNLISTED_ZONES
     return sorted(name for name in convertible if not name.startswith("SystemV/"))

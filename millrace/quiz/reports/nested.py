@@ -27,7 +27,7 @@ def unpivot_profile_measures(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     measures = """concat(
         map_entries(map('age', age, 'points', points, 'tags', tags)),
-        transform(counters, c -> named_struct('key', 'counters.' || c.key, 'value', bigint(c.value)))
+        transform(counters, c -> struct('counters.' || c.key AS key, bigint(c.value) AS value))
     )"""
     return profiles.distinct().selectExpr("message_id", f"inline({measures}) AS (measure, value)")
 
@@ -56,8 +56,8 @@ def profile_map_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     entries = (
         profiles.distinct()
-        .selectExpr("message_id", "size(maps) AS maps", "posexplode_outer(maps) AS (layer, entries)")
-        .selectExpr("message_id", "layer", "layer = maps - 1 AS is_label", "inline(entries)")
+        .selectExpr("message_id", "size(maps) AS layers", "posexplode_outer(maps) (layer, pairs)")
+        .selectExpr("message_id", "layer", "layer = layers - 1 AS is_label", "inline(pairs)")
         .where("value IS NOT NULL")
     )
     return entries.groupBy("message_id", F.col("key").alias("property")).agg(

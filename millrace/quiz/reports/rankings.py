@@ -51,7 +51,9 @@ def course_mark_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def attempt_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow each person's attempts in time: marks around each, fees so far, mean of the last 5."""
-    attempts = table(spark, data_dir, "attempts").where("name IS NOT NULL AND started_at IS NOT NULL")
+    attempts = table(spark, data_dir, "attempts").where(
+        "name IS NOT NULL AND started_at IS NOT NULL"
+    )
     mark_or_null = F.struct("mark")
     followed = OrderedGroups(attempts, ["name"], ["started_at", "attempt_id"]).fold(
         previous=Nearest(mark_or_null, Span.BEFORE),
@@ -75,7 +77,9 @@ def attempt_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trailing_hour_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each attempt, the attempts and fees of its course in the hour up to its start."""
-    attempts = table(spark, data_dir, "attempts").where("course IS NOT NULL AND started_at IS NOT NULL")
+    attempts = table(spark, data_dir, "attempts").where(
+        "course IS NOT NULL AND started_at IS NOT NULL"
+    )
     sums = {"attempts_last_hour": F.lit(1), "fees_last_hour": F.expr("coalesce(fee, 0.00)")}
     load = trailing_sums(attempts, "course", "started_at", "attempt_id", 3600, sums)
     return load.withColumn("fees_last_hour", F.col("fees_last_hour").cast("decimal(20,2)"))

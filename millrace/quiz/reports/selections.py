@@ -13,6 +13,7 @@ from millrace.storage import materialize
 def attempt_computed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each attempt's setting, duration, outcome, fee due and marks per hour of study."""
     duration = seconds_between("started_at", "finished_at")
+    has_hours = F.expr(is_finite("study_hours"))
     return table(spark, data_dir, "attempts").select(
         "attempt_id",
         F.expr("""coalesce(
@@ -24,7 +25,7 @@ def attempt_computed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
                        WHEN mark >= 60 THEN 'high'
                        ELSE 'low' END AS outcome"""),
         F.expr("coalesce(fee, 0.00) AS fee_due"),
-        F.expr(f"IF({is_finite('study_hours')}, try_divide(mark, study_hours), NULL) mark_per_hour"),
+        F.when(has_hours, F.try_divide("mark", "study_hours")).alias("mark_per_hour"),
     )
 
 

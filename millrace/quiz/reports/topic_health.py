@@ -5,11 +5,18 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.operators import marked_json
 from millrace.operators.decode import EMPTY, MALFORMED
 from millrace.operators.gaps import measure_gaps
-from millrace.operators.sizing import spread
-from millrace.quiz.tables import SCORE_TOTAL, SCORES, TOPIC_SCHEMAS, archive, decoded, messages
+from millrace.operators.shapes import field_kinds
+from millrace.quiz.tables import (
+    SCORE_TOTAL,
+    SCORES,
+    TOPIC_SCHEMAS,
+    archive,
+    decoded,
+    messages,
+    spread_messages,
+)
 
 SAMPLE_SHARE = 0.1
 
@@ -64,28 +71,12 @@ def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every top-level field that senders use, by JSON kind, and whether the schema declares it."""
-    stored = (spread(messages(spark, data_dir, topic)) for topic in TOPIC_SCHEMAS)
-    field = f"named_struct('field', member.key, 'kind', {marked_json.kind('member.value')})"
-    shape = f"transform({marked_json.all_members('payload')}, member -> {field}) AS shape"
-    shaped = reduce(DataFrame.union, stored).selectExpr("topic", "message_id", "arrived_at", shape)
-    # Most messages share a few shapes, so fields are unpacked per shape and not per message.
-    shapes = (
-        shaped.distinct()
-        .groupBy("topic", "shape")
-        .agg(F.expr("count(*) n"), F.expr("min(arrived_at) first"), F.expr("max(arrived_at) last"))
-    )
+    stored = (spread_messages(spark, data_dir, topic) for topic in TOPIC_SCHEMAS)
     declared = F.lit(False)
     for topic, schema in TOPIC_SCHEMAS.items():
         declared |= (F.col("topic") == topic) & F.col("field").isin(*schema)
-    return (
-        shapes.selectExpr("*", "inline_outer(shape)")
-        .where("kind IS NOT NULL")
-        .groupBy("topic", "field", "kind", declared.alias("declared"))
-        .agg(
-            F.sum("n").alias("messages"),
-            F.min("first").alias("first_seen"),
-            F.max("last").alias("last_seen"),
-        )
+    return field_kinds(reduce(DataFrame.union, stored), ["topic"]).select(
+        "topic", "field", "kind", declared.alias("declared"), "messages", "first_seen", "last_seen"
     )
 
 
@@ -101,7 +92,7 @@ def message_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def message_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of each score message's payload and key, for comparison with other systems."""
-    digests = spread(messages(spark, data_dir, SCORES)).selectExpr(
+    digests = spread_messages(spark, data_dir, SCORES).selectExpr(
         "message_id",
         "sha2(payload, 256) AS payload_sha256",
         "crc32(payload) AS payload_crc32",

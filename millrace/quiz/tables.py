@@ -92,9 +92,14 @@ def messages(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
     return archive(data_dir, topic).read(spark)
 
 
+def spread_messages(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
+    """:func:`messages` for costly work on each payload, in enough tasks to use the cores."""
+    return spread(messages(spark, data_dir, topic), "message_id")
+
+
 def decoded(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
     """All stored messages of a topic, decoded under its schema."""
-    return decode(spread(messages(spark, data_dir, topic)), parse_schema(TOPIC_SCHEMAS[topic]))
+    return decode(spread_messages(spark, data_dir, topic), parse_schema(TOPIC_SCHEMAS[topic]))
 
 
 def records(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
@@ -103,7 +108,7 @@ def records(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
     To count a redelivered message once, select message_id with the fields needed and call
     ``distinct``, which is cheaper than removing copies of whole payloads.
     """
-    return _records(spread(messages(spark, data_dir, topic)), topic)
+    return _records(spread_messages(spark, data_dir, topic), topic)
 
 
 def sampled_records(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
@@ -113,7 +118,7 @@ def sampled_records(spark: SparkSession, data_dir: str, topic: str) -> DataFrame
 
 def actions(spark: SparkSession, data_dir: str, names: Sequence[str]) -> DataFrame:
     """The :func:`records` of the activity topic whose action is exactly one of ``names``."""
-    candidates = spread(messages(spark, data_dir, ACTIVITY)).where(may_mention(names))
+    candidates = spread_messages(spark, data_dir, ACTIVITY).where(may_mention(names))
     return _records(candidates, ACTIVITY).where(F.col("action").isin(*names))
 
 

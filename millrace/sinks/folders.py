@@ -92,8 +92,12 @@ class JsonSnapshots(JsonFolder):
     def write(self, rows: DataFrame, batch_id: int) -> None:
         super().write(rows, max(self.batch_ids(), default=-1) + 1)
 
+    def current(self) -> Folder:
+        """The subfolder that is in force."""
+        return self.batch(max(self.batch_ids(), default=0))
+
     def _path(self, batch_id: int | None = None) -> str:
-        return super()._path(max(self.batch_ids(), default=None) if batch_id is None else batch_id)
+        return (self.current() if batch_id is None else self.batch(batch_id)).path
 
 
 class PartitionedTable(Sink):

@@ -29,9 +29,10 @@ class KeyedTable(Sink):
     ):
         self._spark = folder.spark
         self._changes = ParquetFolder(folder / "changes")
+        # Snapshot n holds the table as it stands before batch n.
         self._snapshots = ParquetFolder(folder / "snapshots")
         self._schema = schema
-        self._keys = keys
+        self._keys = list(keys)
         self._version = version
         self._snapshot_every = snapshot_every
 
@@ -44,27 +45,37 @@ class KeyedTable(Sink):
         """Merge a batch. Without ``version`` columns it must hold each key only once."""
         changes = self._stamped(rows, batch_id)
         self._changes.write(self._newest(changes) if self._version else changes, batch_id)
-        # Snapshot n holds the table as it stands before batch n.
         upcoming = batch_id + 1
-        if upcoming % self._snapshot_every == 0:
-            self._snapshots.write(self._merged(before=upcoming), upcoming)
+        if upcoming % self._snapshot_every == 0 and not self._snapshots.batch(upcoming).exists():
+            self._snapshots.write(self._merged(upcoming), upcoming)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it stands now, or as it stood before the batch with the given number."""
-        return self._merged(before).drop("_batch")
+    def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
+        """The table as it stands now, or as it stood before the batch with the given number.
 
-    def _merged(self, before: int | None) -> DataFrame:
-        batches = self._changes.batch_ids()
+        With ``among``, only the keys that occur there are merged and returned.
+        """
         if before is None:
-            before = max(batches, default=-1) + 1
-        base = max((n for n in self._snapshots.batch_ids() if n <= before), default=None)
-        parts = [self._changes.batch(n) for n in batches if (base or 0) <= n < before]
-        if base is not None:
-            parts.append(self._snapshots.batch(base))
+            before = max(self._changes.batch_ids(), default=-1) + 1
+        return self._merged(before, among).drop("_batch")
+
+    def _merged(self, before: int, among: DataFrame | None = None) -> DataFrame:
+        parts = self._parts(before)
         stored = T.StructType([*self._schema, T.StructField("_batch", T.LongType())])
         rows = self._spark.read.schema(stored).parquet(*(part.path for part in parts))
+        if among is not None and parts:
+            rows = rows.join(among.select(self._keys).distinct(), self._keys, "semi")
         return self._newest(rows) if len(parts) > 1 else rows
 
+    def _parts(self, before: int) -> list[Folder]:
+        """The batches since the last snapshot, and that snapshot; older ones aren't looked at."""
+        parts = []
+        for number in range(before, -1, -1):
+            if number < before and self._changes.batch(number).exists():
+                parts.append(self._changes.batch(number))
+            if self._snapshots.batch(number).exists():
+                return [*parts, self._snapshots.batch(number)]
+        return parts
+
     def _stamped(self, rows: DataFrame, batch_id: int) -> DataFrame:
         return rows.select(*self._schema.names, F.lit(batch_id).cast("long").alias("_batch"))
 

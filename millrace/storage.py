@@ -13,6 +13,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,6 +34,10 @@ class Folder:
         """A child that nobody has used before."""
         return self / f"{label}-{uuid.uuid4().hex}"
 
+    def named(self, label: str, name: str) -> Folder:
+        """The child that belongs to ``name``, which may hold any characters."""
+        return self / f"{label}-{quote(name, safe='')}"
+
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
 
@@ -104,3 +109,19 @@ def materialize(rows: DataFrame, parent: Folder | None = None) -> DataFrame:
     table = (parent or shared_folder(spark)).fresh("table")
     rows.write.parquet(table.path)
     return spark.read.schema(rows.schema).parquet(table.path)
+
+
+@contextmanager
+def stored(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` in a table for the ``with`` block; for any amount of data."""
+    with scratch_folder(rows.sparkSession) as scratch:
+        yield materialize(rows, scratch)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep a micro-batch on the executors for the ``with`` block. Lost blocks are recomputed."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -1,10 +1,10 @@
-"""Running streaming queries until their input is used up."""
+"""Running streaming queries until their input is used up, or until they are stopped."""
 
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from millrace.sources.base import Source
 from millrace.storage import Folder
@@ -32,3 +32,12 @@ def drain(session: SparkSession, source: Source, writers: Sequence[DataStreamWri
                 running.callback(queries[-1].stop)
             for query in queries:
                 query.awaitTermination()
+
+
+def await_first_stop(session: SparkSession, queries: Sequence[StreamingQuery]) -> None:
+    """Block until one of a job's live queries stops or fails, and then stop the others."""
+    try:
+        session.streams.awaitAnyTermination()
+    finally:
+        for query in queries:
+            query.stop()

@@ -1,62 +1,57 @@
 """Diverting late records to an output of their own, which Spark's watermarks can't do."""
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from millrace.operators.ordered import Max, OrderedGroups, Span
 from millrace.operators.skew import lookup
 from millrace.operators.timestamps import floor_time
 from millrace.sinks.base import Sink
 from millrace.sinks.folders import ParquetFolder
-from millrace.storage import Folder, materialize, scratch_folder
+from millrace.storage import Folder, cached
 
-_CLOCK = T.StructType().add("latest", T.TimestampNTZType())
+# For each interval, the greatest event time in it and the greatest in all earlier ones.
+_CLOCK = "batch_start TIMESTAMP_NTZ, latest TIMESTAMP_NTZ, earlier TIMESTAMP_NTZ"
 
 
+@dataclass(frozen=True)
 class LateRecordSplitter(Sink):
     """Sends each record to ``late`` or ``timely``, adding its batch_start and watermark.
 
     Records are cut into intervals by ``arrived_at``. An interval's watermark is the greatest
     ``event_time`` of all earlier intervals, less the allowance; the first has none. A record is
     late if its event time is before its watermark. Micro-batches must bring whole intervals, in
-    order. The greatest event time is stored in ``state`` with each of them.
+    order. Each stores its clock in ``state``, from where the next one takes it up.
     """
 
-    def __init__(
-        self,
-        late: Sink,
-        timely: Sink,
-        state: Folder,
-        event_time: str,
-        interval_seconds: int,
-        allowance_seconds: int,
-    ):
-        self._late = late
-        self._timely = timely
-        self._clocks = ParquetFolder(state)
-        self._event_time = event_time
-        self._interval_seconds = interval_seconds
-        self._allowance_seconds = allowance_seconds
+    late: Sink
+    timely: Sink
+    state: Folder
+    event_time: str
+    interval_seconds: int
+    allowance_seconds: int
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        timed = rows.withColumn("batch_start", floor_time("arrived_at", self._interval_seconds))
-        with scratch_folder(rows.sparkSession) as scratch:
-            timed = materialize(timed, scratch)
-            peaks = timed.groupBy("batch_start").agg(F.max(self._event_time).alias("latest"))
-            if batch_id > 0:
-                # With a null batch_start, the stored clock sorts before every interval.
-                clock = self._clocks.read(_CLOCK, batch_id - 1)
-                peaks = peaks.unionByName(clock, allowMissingColumns=True)
-            peaks = materialize(peaks, scratch)
-
-            marked = lookup(timed, materialize(self._watermarks(peaks), scratch), "batch_start")
-            is_late = F.coalesce(F.col(self._event_time) < F.col("watermark"), F.lit(False))
-            self._late.write(marked.where(is_late), batch_id)
-            self._timely.write(marked.where(~is_late), batch_id)
-            self._clocks.write(peaks.select(F.max("latest").alias("latest")), batch_id)
-
-    def _watermarks(self, peaks: DataFrame) -> DataFrame:
-        swept = OrderedGroups(peaks, [], ["batch_start"]).fold(earlier=Max("latest", Span.BEFORE))
-        allowance = f"INTERVAL '{self._allowance_seconds}' SECOND"
-        return swept.selectExpr("batch_start", f"earlier - {allowance} AS watermark")
+        clocks = ParquetFolder(self.state)
+        start = floor_time("arrived_at", self.interval_seconds)
+        with cached(rows.withColumn("batch_start", start)) as timed:
+            previous = clocks.read(_CLOCK, batch_id - 1) if batch_id > 0 else None
+            clocks.write(self._advance(previous, timed), batch_id)
+            watermarks = clocks.read(_CLOCK, batch_id).selectExpr(
+                "batch_start", f"earlier - INTERVAL '{self.allowance_seconds}' SECOND AS watermark"
+            )
+            marked = lookup(timed, watermarks, "batch_start")
+            is_late = F.coalesce(F.col(self.event_time) < F.col("watermark"), F.lit(False))
+            self.late.write(marked.where(is_late), batch_id)
+            self.timely.write(marked.where(~is_late), batch_id)
+
+    def _advance(self, previous: DataFrame | None, timed: DataFrame) -> DataFrame:
+        peaks = timed.groupBy("batch_start").agg(F.max(self.event_time).alias("latest"))
+        if previous is not None:
+            # With a null batch_start, what has been seen so far sorts before every interval.
+            so_far = previous.selectExpr("max(latest) AS latest")
+            peaks = peaks.unionByName(so_far, allowMissingColumns=True)
+        # This window has one row per interval of the micro-batch, however heavy the traffic.
+        before = Window.orderBy("batch_start").rowsBetween(Window.unboundedPreceding, -1)
+        return peaks.withColumn("earlier", F.max("latest").over(before))

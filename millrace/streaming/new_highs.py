@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from millrace.operators.ordered import Max, OrderedGroups, Span, Sum
 from millrace.sinks.base import Sink
 from millrace.sinks.keyed_table import KeyedTable
-from millrace.storage import Folder, materialize, scratch_folder
+from millrace.storage import Folder, cached, stored
 
 
 class NewHighs(Sink):
@@ -31,23 +31,21 @@ class NewHighs(Sink):
         self._value = value
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        key, order, value = self._key, self._order, self._value
         # A key's state is its latest row, standing in for all its rows and holding their best.
-        fresh = rows.selectExpr(key, *order, value, "1L AS _rows", "true AS _fresh")
-        state = KeyedTable(self._state, fresh.schema, [key])
-        merged = (
-            fresh.unionByName(state.read(before=batch_id))
-            .groupBy(key, *order)
-            .agg(
-                F.max(value).alias(value),
-                F.max("_rows").alias("_rows"),
-                F.bool_and("_fresh").alias("_fresh"),
-            )
+        fresh = rows.selectExpr(self._key, *self._order, self._value, "1L _rows", "true _fresh")
+        state = KeyedTable(self._state, fresh.schema, [self._key])
+        with cached(fresh):
+            known = state.read(before=batch_id, among=fresh)
+            with stored(self._without_copies(fresh.unionByName(known))) as timeline:
+                self._alerts.write(self._highs(timeline), batch_id)
+                state.write(self._next_states(timeline), batch_id)
+
+    def _without_copies(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(self._key, *self._order).agg(
+            F.max(self._value).alias(self._value),
+            F.max("_rows").alias("_rows"),
+            F.bool_and("_fresh").alias("_fresh"),
         )
-        with scratch_folder(rows.sparkSession) as scratch:
-            timeline = materialize(merged, scratch)
-            self._alerts.write(self._highs(timeline), batch_id)
-            state.write(self._changed_states(timeline), batch_id)
 
     def _highs(self, timeline: DataFrame) -> DataFrame:
         swept = OrderedGroups(timeline, [self._key], self._order).fold(
@@ -56,11 +54,10 @@ class NewHighs(Sink):
         highs = swept.where(f"_fresh AND (previous_best IS NULL OR {self._value} > previous_best)")
         return highs.drop("_rows", "_fresh").fillna({"records_before": 0})
 
-    def _changed_states(self, timeline: DataFrame) -> DataFrame:
+    def _next_states(self, timeline: DataFrame) -> DataFrame:
         states = timeline.groupBy(self._key).agg(
             F.max(F.struct(*self._order)).alias("_latest"),
             F.max(self._value).alias(self._value),
             F.sum("_rows").alias("_rows"),
-            F.bool_or("_fresh").alias("_changed"),
         )
-        return states.where("_changed").selectExpr("*", "_latest.*", "false AS _fresh")
+        return states.selectExpr("*", "_latest.*", "false AS _fresh")

@@ -53,7 +53,8 @@ def run_archive(job: Job, archive: Source, sink: Sink, folder: Folder, min_slice
     if spec.event_time or spec.revise_results:
         _fit_state_partitions(job.session, archive)
     by_interval = spec.scope == Scope.INTERVAL
-    if spec.event_time or min_slices > 1 or by_interval and batches_needed(job.session, archive) > 1:
+    cuts_intervals = by_interval and batches_needed(job.session, archive) > 1
+    if spec.event_time or cuts_intervals or min_slices > 1:
         align = spec.batch_seconds if by_interval else 1
         if by_interval and spec.run_idle:
             align = math.lcm(align, SECONDS_PER_DAY)

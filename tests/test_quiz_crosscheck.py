@@ -2,9 +2,9 @@
 
 import pytest
 
+from millrace.quiz.catalog import catalog
 from millrace.quiz.crosscheck import crosscheck_statements
 from tests.compare import assert_matches_sql
-from tests.quiz_functions import QUIZ_FUNCTIONS
 
 STATEMENTS = crosscheck_statements()
 
@@ -12,4 +12,4 @@ STATEMENTS = crosscheck_statements()
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_the_sample_tables(spark, data_root, name):
     data_dir = data_root / "sf0.01"
-    assert_matches_sql(QUIZ_FUNCTIONS[name](spark, str(data_dir)), STATEMENTS[name], data_dir)
+    assert_matches_sql(catalog()[name](spark, str(data_dir)), STATEMENTS[name], data_dir)
