@@ -10,8 +10,9 @@ from abc import ABC, abstractmethod
 class SqlFunction(ABC):
     """A scalar function of texts.
 
-    Spark can't inline a function in a generator, a lambda or an ORDER BY. To be callable there
-    too, a subclass defines ``__call__`` as the same function in Python.
+    Spark can't inline a function in a generator or an ORDER BY. To be callable there too, a
+    subclass defines ``__call__`` as the same function in Python. On a lambda's variable, Spark
+    allows only JVM functions.
     """
 
     @abstractmethod

@@ -33,6 +33,8 @@ class Function:
     def register(self, session: SparkSession, inline: bool = True) -> None:
         """Make it callable in ``session``; without ``inline``, as Python if it has that form."""
         entry, implementation = self.entry, self.implementation
+        # Spark lets a Python function take the name of a built-in one, but not a SQL function.
+        inline = inline and not session.catalog.functionExists(identifier(entry.name))
         if implementation is None:
             _register_jvm(session, entry)
         elif isinstance(implementation, SqlTableFunction):
@@ -104,6 +106,8 @@ def _register_jvm(session: SparkSession, entry: FunctionEntry) -> None:
         session.udf.registerJavaUDAF(entry.name, entry.main_class)
     else:
         session.udf.registerJavaFunction(entry.name, entry.main_class, entry.data_type)
+    # Spark only compares the number of arguments when it analyses a call.
+    session.sql(f"SELECT {identifier(entry.name)}({', '.join(['NULL'] * entry.argument_count)})")
 
 
 def _register_sql(session: SparkSession, entry: FunctionEntry, function: SqlFunction) -> None:

@@ -1,11 +1,4 @@
-"""How JSON values become typed values, for every type that a schema can declare.
-
-Each type has two readings, both SQL text. The *exact* one defines what fits the type. The
-*shortcut* is one plain ``from_json`` plus a test that none of the exact reading's finer points
-can matter; where that test holds, the two agree.
-"""
-
-from dataclasses import dataclass
+"""Which JSON values fit each declarable type, and what they become; all as SQL text."""
 
 from pyspark.sql import types as T
 
@@ -17,10 +10,6 @@ _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _TIMESTAMP = _DATE + r" \d\d:\d\d:\d\d"
 # Numbers that are zero at any decimal scale. Rescaling 1e-999999999 would stall a task.
 _VANISHING = r"\A(?:-?0(?:\.0+)?[eE].*|.*[eE]-0*[1-9]\d{3,})\z"
-# A double reproduces any decimal number of up to this many digits.
-_DOUBLE_DIGITS = 15
-# How the text of a value can begin that from_json may have respelled.
-_JSON_STARTS = '{["-0123456789'
 
 
 def exact(value: str, data_type: T.DataType) -> str:
@@ -75,72 +64,3 @@ def _all_exact(items: str, item_type: T.DataType) -> str:
         return typed
     unfit = f"zip_with({items}, typed, (sent, kept) -> sent IS NOT NULL AND kept IS NULL)"
     return let("typed", typed, f"IF(array_contains({unfit}, true), NULL, typed)")
-
-
-@dataclass(frozen=True)
-class Shortcut:
-    """Parse a field as ``parsed_type``; where ``applies`` is true, its value is ``value``."""
-
-    parsed_type: T.DataType
-    applies: str
-    value: str
-
-
-def shortcut(parsed: str, data_type: T.DataType) -> Shortcut:
-    """The shortcut to ``data_type`` from the non-null column ``parsed``."""
-    cast = f"try_cast({parsed} AS {data_type.simpleString()})"
-
-    def from_text(pattern: str, check: str = "true") -> Shortcut:
-        matches = f"{parsed} RLIKE " + literal(rf"\A(?:{pattern})\z")
-        return Shortcut(T.StringType(), f"{matches} AND {check}", cast)
-
-    match data_type:
-        case T.NullType():
-            return Shortcut(T.StringType(), "true", "NULL")
-        case T.StringType():
-            sent_as_string = f"NOT contains({literal(_JSON_STARTS)}, left({parsed}, 1))"
-            applies = f"({sent_as_string} OR {_parsed_exactly(parsed, data_type)})"
-            return Shortcut(data_type, applies, parsed)
-        case T.IntegerType():
-            return from_text(_up_to_digits(9))
-        case T.LongType():
-            return from_text(_up_to_digits(19), f"{cast} IS NOT NULL")
-        case T.FloatType() | T.DoubleType():
-            return from_text(NUMBER, is_finite(cast))
-        case T.DecimalType(precision=precision, scale=scale):
-            survives_double = scale > 0 and precision <= _DOUBLE_DIGITS
-            fraction = rf"(?:\.\d{{1,{scale}}})?" if survives_double else ""
-            return from_text(_up_to_digits(precision - scale) + fraction)
-        case T.BooleanType():
-            return from_text("true|false")
-        case T.DateType():
-            return from_text(_DATE, f"{cast} IS NOT NULL")
-        case T.TimestampNTZType():
-            return from_text(_TIMESTAMP, f"{cast} IS NOT NULL")
-    return Shortcut(data_type, _parsed_exactly(parsed, data_type), parsed)
-
-
-def _up_to_digits(digits: int) -> str:
-    return rf"-?(?:0|[1-9]\d{{0,{digits - 1}}})" if digits else "-?0"
-
-
-def _parsed_exactly(parsed: str, data_type: T.DataType) -> str:
-    """Whether a value that ``from_json`` typed without error equals its exact reading."""
-    match data_type:
-        case T.StringType():
-            # Only nested strings and fractions can be respelled on their way into a text.
-            fraction = rf"contains({parsed}, '.') AND {parsed} RLIKE r'\d\.\d'"
-            return f"NOT (contains({parsed}, '\"') OR {fraction})"
-        case T.VariantType():
-            return f"NOT is_variant_null({parsed})"
-        case T.ArrayType(elementType=T.IntegerType()):
-            return "true"
-        case T.ArrayType(elementType=T.StringType()):
-            return _parsed_exactly(f"concat_ws(' ', {parsed})", T.StringType())
-        case T.ArrayType(elementType=element_type):
-            each = _parsed_exactly("item", element_type)
-            return f"forall({parsed}, item -> item IS NULL OR {each})"
-        case T.MapType(valueType=value_type):
-            values = _parsed_exactly(f"map_values({parsed})", T.ArrayType(value_type))
-            return f"size(array_distinct(map_keys({parsed}))) = size({parsed}) AND {values}"
-    raise TypeError(f"records can't hold {data_type.simpleString()}")

@@ -5,8 +5,8 @@ field is present and not null, and every field fits its declared type. Undeclare
 ignored. Everything is a built-in expression, so decoding needs no shuffle and no Python, and
 works on bounded and streaming tables alike.
 
-Well-behaved payloads are parsed once. Only those for which a shortcut doesn't apply (see
-:mod:`millrace.operators.conversions`) are parsed again, exactly.
+Most payloads are read in one quick pass (:mod:`millrace.operators.plain_json`). Only the others
+get the exact reading, which knows every rule (:mod:`millrace.operators.conversions`).
 """
 
 from collections.abc import Sequence
@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from millrace.operators import conversions, marked_json
+from millrace.operators import conversions, marked_json, plain_json
 from millrace.sqltext import computed_once, identifier, let, literal
 
 EMPTY = "empty"
@@ -23,8 +23,6 @@ MALFORMED = "malformed"
 MISSING = "missing"
 WRONG_TYPE = "wrong_type"
 
-_ERROR_FIELD = "\x7f parse error"
-
 
 def decode(messages: DataFrame, schema: T.StructType) -> DataFrame:
     """Add ``record``, ``reason`` and ``field`` to messages that have a text column ``payload``.
@@ -33,35 +31,36 @@ def decode(messages: DataFrame, schema: T.StructType) -> DataFrame:
     ``reason`` is null for a valid record, else :data:`EMPTY`, :data:`MALFORMED`,
     :data:`MISSING` or :data:`WRONG_TYPE`. For the last two, ``field`` names the first
     offending field in declared order.
+
+    If the schema has ``object`` fields, the session is told to keep the last of repeated keys
+    within them; Spark offers that only as a setting, and would otherwise lose the whole value.
     """
-    slots = [f"_parsed_{index}" for index in range(len(schema))]
-    shortcuts = [conversions.shortcut(slot, field.dataType) for slot, field in zip(slots, schema)]
-    applies = " AND ".join(
-        f"IF({slot} IS NULL, {field.nullable}, {shortcut.applies})"
-        for slot, field, shortcut in zip(slots, schema, shortcuts)
+    if any("variant" in field.dataType.simpleString() for field in schema):
+        messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    exact = f"IF({plain_json.is_plain('_cut')}, NULL, {_exact(schema)})"
+    values = (
+        f"IF(_exact IS NULL, {plain_json.field_value('_cut', index, field)},"
+        f" _exact.typed.v{index}) AS _value_{index}"
+        for index, field in enumerate(schema)
     )
-    exact = f"IF(_ended IS NOT NULL AND _error IS NULL AND {applies}, NULL, {_exact(schema)})"
-    record = ", ".join(
-        f"{literal(field.name)}, IF(_exact IS NULL, {shortcut.value}, _exact.typed.v{index})"
-        for index, (field, shortcut) in enumerate(zip(schema, shortcuts))
-    )
-    parsed = _plain_parse(schema, shortcuts)
-    # Each parse is a projection, so that it is compiled, and ends in a generator of one row, so
-    # that later filters don't repeat it.
+    fields = ", ".join(f"{literal(name)}, _value_{i}" for i, name in enumerate(schema.names))
+    kept = map(identifier, messages.columns)
     return (
-        messages.selectExpr("*", f"{parsed} AS _plain")
-        .selectExpr("*", f"inline_outer(array(_plain)) AS ({', '.join(slots)}, _ended, _error)")
+        messages.selectExpr("*", f"{plain_json.cut_fields('payload', schema)} AS _cut")
         .selectExpr("*", f"{exact} AS _reading")
         .selectExpr("*", f"{computed_once('_reading')} AS _exact")
-        .selectExpr(
-            *map(identifier, messages.columns),
-            f"named_struct({record}) AS record",
-            "_exact.fault.reason AS reason",
-            "_exact.fault.field AS field",
-        )
+        .selectExpr("*", *values)
+        # This generator keeps the values apart from their struct, so unused ones can be pruned.
+        .selectExpr("*", "inline_outer(array(_exact.fault))")
+        .selectExpr(*kept, f"named_struct({fields}) AS record", "reason", "field")
     )
 
 
+def is_decoded(messages: DataFrame) -> bool:
+    """Whether ``messages`` have already been through :func:`decode`."""
+    return "record" in messages.columns
+
+
 def valid_records(messages: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
     """The message columns in ``keep`` and the typed fields of each valid record."""
     return decode(messages, schema).where("reason IS NULL").select(*keep, "record.*")
@@ -78,21 +77,13 @@ def may_mention(words: Sequence[str]) -> Column:
     return F.expr(" OR ".join(f"contains(payload, {literal(text)})" for text in [*words, "\\u"]))
 
 
-def _plain_parse(schema: T.StructType, shortcuts: Sequence[conversions.Shortcut]) -> str:
-    """One ``from_json`` of the payload: its fields, the field that seals it, and any error."""
-    fields = [T.StructField(name, way.parsed_type) for name, way in zip(schema.names, shortcuts)]
-    sealed = T.StructType(fields).add(marked_json.END_FIELD, T.BooleanType())
-    return marked_json.parse_strictly(marked_json.sealed("payload"), sealed, _ERROR_FIELD)
-
-
 def _exact(schema: T.StructType) -> str:
     """The exact reading of the payload: struct(typed(v0, v1, ...), fault(reason, field))."""
 
     def fault(reason: str, field: str) -> str:
         return f"named_struct('reason', {reason}, 'field', string({field}))"
 
-    content = marked_json.without_trailing_space("payload")
-    not_a_record = f"IF({content} <> '', '{MALFORMED}', '{EMPTY}')"
+    not_a_record = rf"IF(payload RLIKE '[^ \t\n\r]', '{MALFORMED}', '{EMPTY}')"
     checks = [f"WHEN sent IS NULL THEN {fault(not_a_record, 'NULL')}"]
     values = []
     for index, field in enumerate(schema):

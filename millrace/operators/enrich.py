@@ -37,7 +37,7 @@ def enrich(
     # instead of being coalesced by size. Repartitioning after `distinct` keeps hot keys cheap.
     keys = keyed.select(F.col("_key").alias("key")).dropna().distinct()
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    calls = transport.prepare(keys).repartition(cores, "key")
+    calls = transport.prepare(keys).repartition(cores)
     replies = calls.mapInArrow(partial(_ask_all, endpoint, transport), "_key string, _reply string")
     joined = lookup(keyed, materialize(replies, folder), "_key")
     return joined.withColumn(into, F.expr("coalesce(_reply, '')")).drop("_key", "_reply")

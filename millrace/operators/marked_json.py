@@ -19,43 +19,18 @@ from pyspark.sql import types as T
 from millrace.sqltext import let, literal
 
 MARK = "~"
-END_FIELD = "\x7f end of record"
 INTEGER = r"-?+(?:0|[1-9]\d*+)"
 NUMBER = INTEGER + r"(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 
-_WHITE_SPACE = " \t\n\r"
 _STRING_CONTENT = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 # An unclosed string runs to the end of the text, and a number in a key's place is left bare, so
 # marking takes linear time and never repairs a broken document.
 _TO_MARK = rf'(?s)"({_STRING_CONTENT})"?|(?<![\d-])(?={INTEGER}[.eE])({NUMBER})(?!\s*:)'
 _MARKED = rf'("){MARK}({_STRING_CONTENT}")|"({NUMBER}){MARK}"'
 _SURROGATE_PAIR = r"\\uD[89AB][0-9A-F]{2}\\uD[C-F][0-9A-F]{2}"
-
-
-def without_trailing_space(text: str) -> str:
-    """``text`` without the white space that JSON allows after a value."""
-    return f"rtrim({literal(_WHITE_SPACE)}, {text})"
-
-
-def sealed(text: str) -> str:
-    """``text`` with the field :data:`END_FIELD` put before its last character.
-
-    A parser only sees that field if the last character is the one that closes the object, which
-    shows that nothing trails the object without the cost of marking it.
-    """
-    trimmed = f"IF(endswith({text}, '}}'), {text}, {without_trailing_space(text)})"
-    ending = literal(f',"{END_FIELD}":true')
-    return f"string(overlay(binary({trimmed}), binary({ending}), octet_length({trimmed}), 0))"
-
-
-def parse_strictly(text: str, fields: T.StructType, error_field: str) -> str:
-    """``from_json`` without Spark's extensions to JSON; any error fills ``error_field``."""
-    schema = T.StructType([*fields, T.StructField(error_field, T.StringType())])
-    options = (
-        "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', "
-        f"'columnNameOfCorruptRecord', {literal(error_field)})"
-    )
-    return f"from_json({text}, {literal(schema.json())}, {options})"
+# Switches off Spark's extensions to JSON, and reports any error in the field "error".
+_STRICT_OPTIONS = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'error')"""
 
 
 def members(text: str, names: Sequence[str]) -> str:
@@ -128,7 +103,8 @@ def _sole_object(text: str, shape: T.DataType) -> str:
     """
     marked = f"regexp_replace({text}, {literal(_TO_MARK)}, '\"$2{MARK}$1\"')"
     wrapped = f"""concat('{{"items":[', {marked}, ',{{"end":0}}]}}')"""
-    parsed = parse_strictly(wrapped, T.StructType().add("items", T.ArrayType(shape)), "error")
+    schema = T.StructType().add("items", T.ArrayType(shape)).add("error", T.StringType())
+    parsed = f"from_json({wrapped}, {literal(schema.json())}, {_STRICT_OPTIONS})"
     sound = "doc.error IS NULL AND get(doc.items, 1).end IS NOT NULL"
     return let("doc", parsed, f"IF({sound}, doc.items[0], NULL)")
 

@@ -6,10 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators import marked_json
-from millrace.sqltext import computed_once, literal
+from millrace.operators.marked_json import NUMBER
+from millrace.operators.plain_json import STRING_CONTENT
 
-# The JSON kind of a value, by how the name of its variant type begins. The rest are numbers.
-_KINDS = {"STR": "string", "BOO": "boolean", "VOI": "null", "ARR": "array", "OBJ": "object"}
+# A key, a string, a whole number token, or all that follows a broken string. Each match is
+# replaced by its groups around a 0, which leaves sound JSON sound and broken JSON broken:
+#     {"name":"ann","score":[12,3.5]}  ->  {"name0":"0","score0":[0,0]}
+_TOKEN = (
+    rf'(?s)("{STRING_CONTENT})("\s*+:)|("){STRING_CONTENT}"'
+    rf'|(?<![\w.+-]){NUMBER}(?![\w.+-])|(".*+)'
+)
+_BLANKED = r"$1$3$4\0$2$3"
 
 
 def field_kinds(messages: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -18,13 +25,15 @@ def field_kinds(messages: DataFrame, keys: Sequence[str]) -> DataFrame:
     ``messages`` counts the distinct message ids that have the field with that kind, and
     ``first_seen`` and ``last_seen`` span their arrivals. Payloads that aren't exactly one JSON
     object give nothing.
+
+    With their values blanked out, most payloads look alike, so JSON is parsed once per outline
+    and not once per message.
     """
-    # Most messages share a few shapes, so fields are unpacked per shape and not per message.
-    shapes = (
-        _with_shape(messages)
-        .select(*keys, "message_id", "arrived_at", "shape")
+    outline = F.regexp_replace("payload", _TOKEN, _BLANKED).alias("outline")
+    outlines = (
+        messages.select(*keys, "message_id", "arrived_at", outline)
         .distinct()
-        .groupBy(*keys, "shape")
+        .groupBy(*keys, "outline")
         .agg(
             F.count("*").alias("messages"),
             F.min("arrived_at").alias("first_seen"),
@@ -32,8 +41,9 @@ def field_kinds(messages: DataFrame, keys: Sequence[str]) -> DataFrame:
         )
     )
     return (
-        shapes.selectExpr("*", "inline_outer(shape) AS (field, kind)")
-        .where(F.col("field") != marked_json.END_FIELD)
+        outlines.selectExpr("*", f"inline({marked_json.all_members('outline')}) AS (key, sent)")
+        .withColumn("field", F.expr("left(key, length(key) - 1)"))
+        .withColumn("kind", F.expr(marked_json.kind("sent")))
         .groupBy(*keys, "field", "kind")
         .agg(
             F.sum("messages").alias("messages"),
@@ -41,22 +51,3 @@ def field_kinds(messages: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.max("last_seen").alias("last_seen"),
         )
     )
-
-
-def _with_shape(messages: DataFrame) -> DataFrame:
-    """Add ``shape``, the (field, kind) pairs of a record.
-
-    One variant parse settles most payloads. Those it can't, such as objects with a repeated
-    key, are read exactly.
-    """
-    members = f"try_cast(try_parse_json({marked_json.sealed('payload')}) AS MAP<STRING, VARIANT>)"
-    known = " ".join(f"WHEN '{prefix}' THEN '{kind}'" for prefix, kind in _KINDS.items())
-    variant_kind = f"CASE prefix {known} ELSE 'number' END"
-    prefixes = "transform(map_values(_members), value -> left(schema_of_variant(value), 3))"
-    quick = f"zip_with(map_keys(_members), {prefixes}, (key, prefix) -> (key, {variant_kind}))"
-    exact_kind = marked_json.kind("entry.value")
-    exact = f"transform({marked_json.all_members('payload')}, entry -> (entry.key, {exact_kind}))"
-    settled = f"map_contains_key(_members, {literal(marked_json.END_FIELD)})"
-    return messages.selectExpr("*", f"{computed_once(members)} AS _members").selectExpr(
-        "*", f"IF({settled}, {quick}, {exact}) AS shape"
-    )

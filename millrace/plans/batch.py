@@ -1,20 +1,21 @@
 """The path of one bounded batch: decode, screen, look up, run the statement, write."""
 
-from collections.abc import Iterable
-from contextlib import ExitStack
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import AbstractContextManager, ExitStack
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from millrace.operators.decode import decode
+from millrace.operators.decode import decode, is_decoded
 from millrace.operators.encode import encode
 from millrace.operators.enrich import enrich
 from millrace.operators.sizing import spread
-from millrace.operators.timestamps import MICROS_PER_SECOND, SECONDS_PER_DAY, floor_time
+from millrace.operators.timestamps import floor_time
+from millrace.plans.intervals import BATCH_START, intervals_of_dates, results_per_interval
 from millrace.plans.job import Job
 from millrace.plans.spec import OnInvalid, Scope
-from millrace.plans.statement import BATCH_START
 from millrace.sinks.base import Sink
 from millrace.sinks.folders import ParquetFolder
 from millrace.sources.base import MESSAGE, Source, batches_needed
@@ -29,6 +30,8 @@ BATCH_REPORT = (
 # The reason given for a valid record that shares a strict batch with an invalid payload.
 FAILED_BATCH = "failed_batch"
 
+Hold = Callable[[DataFrame], AbstractContextManager[DataFrame]]
+
 
 class InvalidPayloadError(RuntimeError):
     """A job that must not go on past an invalid payload has met one."""
@@ -43,81 +46,86 @@ class SideOutputs:
 
 
 class BatchProcessor:
-    """Carries batches of messages to a sink. Its call fits ``foreachBatch``.
+    """Carries batches of messages, decoded or not, to a sink. Its call fits ``foreachBatch``.
 
     With ``archived``, a call may bring many intervals at once, which a job of interval scope
     tells apart by arrival time. Otherwise all messages of a call are one batch.
 
-    Messages are decoded once for both screening and the statement. In between they are cached
-    or, without ``cache``, stored in the shared folder, which suits more than executors can hold.
+    Messages are decoded once for both screening and the statement; ``hold`` keeps them in
+    between. See :func:`millrace.storage.cached` and :func:`millrace.storage.stored`.
     """
 
     def __init__(
-        self, job: Job, sink: Sink, side_outputs: SideOutputs, archived: bool, cache: bool = True
+        self, job: Job, sink: Sink, side_outputs: SideOutputs, archived: bool, hold: Hold = cached
     ):
         self._job = job
         self._spec = job.spec
         self._sink = sink
         self._side_outputs = side_outputs
-        self._hold = cached if cache else stored
+        self._hold = hold
         self._by_arrival = archived and job.spec.scope == Scope.INTERVAL
 
     def __call__(self, messages: DataFrame, batch_id: int) -> None:
+        job, spec = self._job, self._spec
+        start = self._batch_start()
         with ExitStack() as cleanup:
-            messages, batches = self._assign_batches(spread(messages))
-            decoded = decode(messages, self._job.source_schema)
-            passed, batches = self._screen(decoded, batches, batch_id, cleanup)
-            keys = [BATCH_START] if self._spec.scope == Scope.INTERVAL else []
-            records = passed.select(*keys, *self._spec.message_columns, "record.*")
-            if remote := self._job.remote_lookup:
+            decoded = messages
+            if not is_decoded(messages):
+                decoded = decode(spread(messages), job.source_schema)
+            passed, failed = self._screen(decoded.withColumn(BATCH_START, start), batch_id, cleanup)
+            keys = [BATCH_START] if self._by_arrival else []
+            records = passed.select(*keys, *spec.message_columns, "record.*")
+            if job.remote_lookup or self._by_arrival:
                 scratch = cleanup.enter_context(scratch_folder(messages.sparkSession))
+            if remote := job.remote_lookup:
                 records = enrich(
                     records, remote.key, remote.endpoint, remote.transport, remote.into, scratch
                 )
-            deliver(self._job.sink_rows(records, batches), batch_id, self._sink, self._spec.echo)
-
-    def _assign_batches(self, messages: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-        """The messages with their batch_start, and the batches that the statement runs for."""
-        spec = self._spec
-        if self._by_arrival:
-            timed = messages.withColumn(BATCH_START, floor_time("arrived_at", spec.batch_seconds))
-            if spec.run_idle:
-                return timed, _intervals_of_dates(messages, spec.batch_seconds)
-            return timed, timed.select(BATCH_START).distinct()
-        if spec.scope != Scope.INTERVAL and spec.on_invalid != OnInvalid.SKIP_BATCH:
-            return messages, None
-        clock = messages.sparkSession.sql("VALUES (1)")
-        now = clock.select(floor_time("localtimestamp()", spec.batch_seconds)).first()[0]
-        start = F.expr(f"TIMESTAMP_NTZ '{now}'")
-        return messages.withColumn(BATCH_START, start), clock.select(start.alias(BATCH_START))
+            if self._by_arrival:
+                intervals = self._intervals(messages, failed)
+                result = results_per_interval(job.statement, records, intervals, scratch)
+            elif failed is not None and not failed.isEmpty():
+                return
+            elif spec.scope == Scope.INTERVAL:
+                result = job.statement.apply(records).select(start.alias(BATCH_START), "*")
+            else:
+                result = job.statement.apply(records)
+            deliver(job.sink_rows(result), batch_id, self._sink, spec.echo)
+
+    def _batch_start(self) -> Column:
+        """The start of a message's interval: by its arrival in an archive, else by the clock."""
+        now = f"TIMESTAMP_NTZ '{datetime.now(UTC):%Y-%m-%d %H:%M:%S}'"
+        return floor_time("arrived_at" if self._by_arrival else now, self._spec.batch_seconds)
+
+    def _intervals(self, messages: DataFrame, failed: DataFrame | None) -> DataFrame:
+        """The batch_start of each archived interval for which the statement is to run."""
+        if self._spec.run_idle:
+            intervals = intervals_of_dates(messages, self._spec.batch_seconds)
+        else:
+            intervals = messages.select(self._batch_start().alias(BATCH_START)).distinct()
+        return intervals if failed is None else intervals.join(failed, BATCH_START, "anti")
 
     def _screen(
-        self, decoded: DataFrame, batches: DataFrame | None, batch_id: int, cleanup: ExitStack
+        self, decoded: DataFrame, batch_id: int, cleanup: ExitStack
     ) -> tuple[DataFrame, DataFrame | None]:
-        """The messages and the batches that pass the job's policy on invalid payloads."""
+        """The messages that pass the job's policy, and the batches that a strict job skips."""
         policy = self._spec.on_invalid
         if policy == OnInvalid.NULL:
-            return decoded, batches
+            return decoded, None
         if policy == OnInvalid.DROP:
-            return decoded.where("reason IS NULL"), batches
+            return decoded.where("reason IS NULL"), None
         if policy == OnInvalid.SKIP_BATCH:
-            return self._skip_failed(cleanup.enter_context(self._hold(decoded)), batches, batch_id)
-
-        # Two passes follow. Only the invalid messages have to be kept whole for them.
-        needed = [c for c in decoded.columns if c in (BATCH_START, *self._spec.message_columns)]
-        rejected = F.expr(f"IF(reason IS NULL, NULL, struct({', '.join(QUARANTINED.names)}))")
-        split = decoded.select(*needed, "record", rejected.alias("rejected"))
-        split = cleanup.enter_context(self._hold(split))
-        invalid = split.where("rejected IS NOT NULL").select("rejected.*")
+            return self._skip_failed(cleanup.enter_context(self._hold(decoded)), batch_id)
+
+        keep = [*([BATCH_START] if self._by_arrival else []), *self._spec.message_columns]
+        screened = cleanup.enter_context(self._hold(with_rejected(decoded, keep)))
         if policy == OnInvalid.QUARANTINE:
-            self._side_outputs.quarantine.write(invalid, batch_id)
-        elif example := invalid.drop("payload", "msg_key").first():
+            self._side_outputs.quarantine.write(rejected(screened), batch_id)
+        elif example := rejected(screened).drop("payload", "msg_key").first():
             raise InvalidPayloadError(f"batch {batch_id} has an invalid payload: {example}")
-        return split.where("rejected IS NULL"), batches
+        return accepted(screened), None
 
-    def _skip_failed(
-        self, decoded: DataFrame, batches: DataFrame, batch_id: int
-    ) -> tuple[DataFrame, DataFrame]:
+    def _skip_failed(self, decoded: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
         reports = self._side_outputs.batch_reports
         report = decoded.groupBy(BATCH_START).agg(
             F.count("*").alias("messages"),
@@ -128,15 +136,31 @@ class BatchProcessor:
         failed = reports.read(BATCH_REPORT, batch_id).where("invalid > 0")
         held_back = decoded.join(failed, BATCH_START, "semi").fillna({"reason": FAILED_BATCH})
         self._side_outputs.quarantine.write(held_back.select(QUARANTINED.names), batch_id)
-        return decoded.join(failed, BATCH_START, "anti"), batches.join(failed, BATCH_START, "anti")
+        return decoded.join(failed, BATCH_START, "anti"), failed
+
+
+def with_rejected(decoded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The least that :func:`accepted` and :func:`rejected` need: only invalid messages in full."""
+    whole = f"IF(reason IS NULL, NULL, struct({', '.join(QUARANTINED.names)})) AS rejected"
+    return decoded.selectExpr(*keep, "record", whole)
+
+
+def accepted(screened: DataFrame) -> DataFrame:
+    """The valid records among the rows of :func:`with_rejected`."""
+    return screened.where("rejected.reason IS NULL")
+
+
+def rejected(screened: DataFrame) -> DataFrame:
+    """The invalid messages among the rows of :func:`with_rejected`, as a quarantine holds them."""
+    return screened.where("rejected.reason IS NOT NULL").select("rejected.*")
 
 
 def run_batch(job: Job, source: Source, sink: Sink, folder: Folder) -> None:
     """Process all that ``source`` holds as one bounded table, with side outputs in ``folder``."""
     if job.spec.scope == Scope.STREAM:
         raise ValueError("a job of stream scope can't run on a bounded table")
-    fits = batches_needed(job.session, source) == 1
-    process = BatchProcessor(job, sink, SideOutputs(folder), archived=True, cache=fits)
+    hold = cached if batches_needed(job.session, source) == 1 else stored
+    process = BatchProcessor(job, sink, SideOutputs(folder), archived=True, hold=hold)
     process(source.read(job.session), 0)
 
 
@@ -153,12 +177,3 @@ def deliver(rows: DataFrame, batch_id: int, sink: Sink, echo: bool) -> None:
 def _print_records(records: Iterable[Row]) -> None:
     for record in records:
         print(record.value, flush=True)
-
-
-def _intervals_of_dates(messages: DataFrame, seconds: int) -> DataFrame:
-    """The start of every interval that overlaps a date on which any message arrived."""
-    midnights = messages.select(floor_time("arrived_at", SECONDS_PER_DAY).alias("day")).distinct()
-    day_end = f"day + INTERVAL {SECONDS_PER_DAY * MICROS_PER_SECOND - 1} MICROSECONDS"
-    first, last = floor_time("day", seconds), floor_time(f"({day_end})", seconds)
-    starts = F.sequence(first, last, F.expr(f"INTERVAL '{seconds}' SECOND"))
-    return midnights.select(F.explode(starts).alias(BATCH_START)).distinct()

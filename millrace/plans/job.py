@@ -5,23 +5,18 @@ from __future__ import annotations
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.functions.registry import register_functions
 from millrace.operators.encode import conform, missing_fields
+from millrace.plans.intervals import BATCH_START
 from millrace.plans.session import job_session
 from millrace.plans.spec import JobSpec, OnInvalid, Scope, SpecError
-from millrace.plans.statement import (
-    BATCH_START,
-    SOURCE,
-    apply_per_batch,
-    apply_statement,
-    require_query,
-)
+from millrace.plans.statement import Statement
 from millrace.schema import parse_schema
 from millrace.sources.base import MESSAGE
 from millrace.sources.remote import Endpoint, HttpTransport, Transport
@@ -31,6 +26,8 @@ from millrace.sqltext import identifier
 
 @dataclass(frozen=True)
 class RemoteLookup:
+    """Ask ``endpoint`` about the column ``key``, and put the reply into the column ``into``."""
+
     key: str
     into: str
     endpoint: Endpoint
@@ -39,23 +36,23 @@ class RemoteLookup:
 
 @dataclass(frozen=True)
 class Job:
-    """A checked configuration, with a session that holds its functions and tables."""
+    """A checked configuration, ready to run in the application that ``spark`` belongs to."""
 
+    spark: SparkSession
     spec: JobSpec
-    session: SparkSession
+    statement: Statement
     source_schema: T.StructType
     sink_schema: T.StructType
     remote_lookup: RemoteLookup | None
 
-    def result(self, records: DataFrame, batches: DataFrame | None = None) -> DataFrame:
-        """The statement's result. Interval scope needs the ``batches`` to run it for."""
-        if self.spec.scope == Scope.INTERVAL:
-            return apply_per_batch(self.spec.sql_text, records, batches)
-        return apply_statement(self.spec.sql_text, records)
+    @cached_property
+    def session(self) -> SparkSession:
+        """The session in which the job reads, computes and writes."""
+        return job_session(self.spark, self.spec.settings)
 
-    def sink_rows(self, records: DataFrame, batches: DataFrame | None = None) -> DataFrame:
+    def sink_rows(self, result: DataFrame) -> DataFrame:
         """The statement's result in the shape of the sink schema."""
-        return conform(self.result(records, batches), self.sink_schema, self.spec.nulls_as_zero)
+        return conform(result, self.sink_schema, self.spec.nulls_as_zero)
 
 
 def compile_job(
@@ -88,7 +85,8 @@ def compile_job(
         session = job_session(spark, spec.settings)
         for name, table in spec.tables.items():
             FileTable(**table).read(session).createOrReplaceTempView(name)
-        job = Job(spec, session, source_schema, sink_schema, _remote_lookup(spec, transport))
+        statement, lookup = Statement(session, spec.sql_text or ""), _remote_lookup(spec, transport)
+        job = Job(spark, spec, statement, source_schema, sink_schema, lookup)
     with _blame("function"):
         functions = register_functions(session, spec.function_info, classes)
     with _blame("statement"):
@@ -153,13 +151,12 @@ def _dry_result(job: Job) -> DataFrame:
             raise ValueError(f"source has no column {job.remote_lookup.key} to look up")
         types[job.remote_lookup.into] = T.StringType()
     columns = (f"CAST(NULL AS {t.simpleString()}) {identifier(name)}" for name, t in types.items())
-    records = job.session.range(0).selectExpr(*columns)
-    records.createOrReplaceTempView(SOURCE)
-    require_query(job.session, spec.sql_text or "")
-    if spec.scope != Scope.INTERVAL:
-        return job.result(records)
-    records = records.withColumn(BATCH_START, F.expr("CAST(NULL AS TIMESTAMP_NTZ)"))
-    return job.result(records, records.select(BATCH_START))
+    records = job.statement.session.range(0).selectExpr(*columns)
+    job.statement.require_query(records)
+    result = job.statement.apply(records)
+    if spec.scope == Scope.INTERVAL:
+        return result.selectExpr(f"CAST(NULL AS TIMESTAMP_NTZ) AS {BATCH_START}", "*")
+    return result
 
 
 def _refuses_inlining(error: AnalysisException) -> bool:

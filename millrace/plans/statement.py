@@ -1,49 +1,59 @@
 """Applying a user's SQL statement to records."""
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from dataclasses import dataclass
 
-from millrace.sqltext import identifier
+from pyspark.sql import DataFrame, SparkSession
 
 SOURCE = "source"
-BATCH_START = "batch_start"
 
 
-def require_query(session: SparkSession, sql_text: str) -> None:
-    """Raise Spark's own error unless ``sql_text`` is exactly one valid query; runs nothing.
+@dataclass(frozen=True)
+class Statement:
+    """A query over the table ``source``, and the session that holds its functions and tables.
 
-    ``session.sql`` would carry out an INSERT or a SET on the spot, whereas DESCRIBE QUERY only
-    parses if a single query follows it.
+    That session only resolves the query's names; the result belongs to the session of the
+    records. A user's function can therefore have any name, even that of a built-in one, without
+    changing how records are decoded or written.
     """
-    session.sql(f"DESCRIBE QUERY\n{sql_text}")
-
-
-def apply_statement(sql_text: str, records: DataFrame) -> DataFrame:
-    """The result of the statement with ``records`` as its table ``source``."""
-    records.createOrReplaceTempView(SOURCE)
-    return records.sparkSession.sql(sql_text)
 
-
-def apply_per_batch(sql_text: str, records: DataFrame, batches: DataFrame) -> DataFrame:
-    """The results of the statement for each row of ``batches``, with its batch_start in front.
-
-    For each batch, ``source`` holds the ``records`` of that batch_start. The statement becomes a
-    lateral subquery, which Spark rewrites into one plan for all batches: groupings, joins and
-    windows gain batch_start as a key, a LIMIT turns into a top-k per batch, and an overall
-    aggregate still gives its row for a batch without records. A week of one-second batches thus
-    costs one pass instead of 604,800 jobs.
-    """
-    records.createOrReplaceTempView("_records")
-    batches.createOrReplaceTempView("_batches")
-    fields = ", ".join(identifier(name) for name in records.columns if name != BATCH_START)
-    query = sql_text.rstrip("; \t\r\n")
-    return records.sparkSession.sql(f"""
-        SELECT _batches.{BATCH_START}, _result.*
-        FROM _batches JOIN LATERAL (
-            WITH {SOURCE} AS (
-                SELECT {fields} FROM _records WHERE _records.{BATCH_START} = _batches.{BATCH_START}
-            )
-            SELECT * FROM (
-                {query}
-            )
-        ) AS _result
-    """)
+    session: SparkSession
+    sql_text: str
+
+    def require_query(self, records: DataFrame) -> None:
+        """Raise an error unless the text is exactly one valid query; runs nothing.
+
+        Spark would carry out an INSERT or a SET on the spot, whereas DESCRIBE QUERY only parses
+        if a single query follows it.
+        """
+        if not self.sql_text.strip():
+            raise ValueError("the statement is missing")
+        Statement(self.session, f"DESCRIBE QUERY\n{self.sql_text}").apply(records)
+
+    def apply(self, records: DataFrame) -> DataFrame:
+        """The result of the statement with ``records`` as its table ``source``."""
+        return self.over(**{SOURCE: records})
+
+    def over(self, **tables: DataFrame) -> DataFrame:
+        """The result of the statement over the named tables, which belong to one session."""
+        home = next(iter(tables.values())).sparkSession
+        try:
+            for name, rows in tables.items():
+                _moved(rows, self.session).createOrReplaceTempView(name)
+            return _moved(self.session.sql(self.sql_text), home)
+        finally:
+            for name in tables:
+                self.session.catalog.dropTempView(name)
+
+
+def _moved(rows: DataFrame, session: SparkSession) -> DataFrame:
+    """The same rows as a DataFrame of another session of this application."""
+    if rows.sparkSession is session:
+        return rows
+    name = f"moved_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        database = session.conf.get("spark.sql.globalTempDatabase")
+        return session.table(f"{database}.{name}")
+    finally:
+        session.catalog.dropGlobalTempView(name)

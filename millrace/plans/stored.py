@@ -2,18 +2,19 @@
 
 import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from millrace.concurrency import side_by_side
-from millrace.plans.batch import run_batch
+from millrace.operators.decode import decode
+from millrace.operators.sizing import spread
+from millrace.plans.batch import SideOutputs, accepted, rejected, with_rejected
 from millrace.plans.job import Job, compile_job
 from millrace.plans.spec import JobSpec, SpecError
-from millrace.sinks.folders import JsonFolder, ParquetFolder
+from millrace.sinks.folders import JsonFolder
 from millrace.sources.base import Source
-from millrace.storage import Folder
+from millrace.storage import Folder, materialize
 
 # The attributes of JobSpec that a stored configuration has.
 STORED_COLUMNS = (
@@ -68,19 +69,17 @@ def run_stored(
     def input_of(job: Job) -> tuple[str, str]:
         return job.spec.source_topic, job.source_schema.json()
 
-    def decode_input(job: Job) -> str:
+    def decode_input(job: Job) -> DataFrame:
         own = folder.fresh("input")
-        typed = ParquetFolder(own / "records")
-        spec = replace(job.spec, sql_text="SELECT * FROM source")
-        copier = replace(job, spec=spec, sink_schema=job.source_schema)
-        run_batch(copier, source_of(spec.source_topic), typed, own)
-        return typed.batch(0).path
+        messages = spread(source_of(job.spec.source_topic).read(job.session))
+        screened = materialize(with_rejected(decode(messages, job.source_schema)), own)
+        SideOutputs(own).quarantine.write(rejected(screened), 0)
+        return accepted(screened).select("record.*")
 
     def run(job: Job) -> JsonFolder:
         output = JsonFolder(folder.named("job", job.spec.job_name))
-        records = job.session.read.schema(job.source_schema).parquet(inputs[input_of(job)])
         try:
-            rows = job.sink_rows(records)
+            rows = job.sink_rows(job.statement.apply(inputs[input_of(job)]))
         except AnalysisException as error:
             log.warning("job %s is refused: sink: %s", job.spec.job_name, error)
         else:

@@ -8,11 +8,10 @@ from millrace.plans.spec import JobSpec, OnInvalid
 from millrace.quiz.jobs.launch import REPLAY_SLICES
 from millrace.quiz.tables import ACTIVITY, SCORES, TOPIC_SCHEMAS, archive
 from millrace.sinks.folders import ParquetFolder
-from millrace.sources.replay import Replay
 from millrace.storage import run_folder
 from millrace.streaming.lateness import LateRecordSplitter
 from millrace.streaming.new_highs import NewHighs
-from millrace.streaming.runner import run_stream
+from millrace.streaming.runner import run_archive
 
 _MESSAGE_FIELDS = {"message_id": "long", "arrived_at": "timestamp"}
 _EVENT_FIELDS = {name: token for name, token in TOPIC_SCHEMAS[ACTIVITY].items() if name != "attrs"}
@@ -50,12 +49,10 @@ def stream_late_records(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = LATENESS_WATCH
     folder = run_folder(spark, spec.job_name)
     late, timely = ParquetFolder(folder / spec.sink_topic), ParquetFolder(folder / "timely")
-    splitter = LateRecordSplitter(
+    split = LateRecordSplitter(
         late, timely, folder / "state", "event_time", spec.batch_seconds, spec.tolerance_seconds
     )
-    activity = archive(data_dir, ACTIVITY)
-    replay = Replay(activity, folder / "replay", REPLAY_SLICES, spec.batch_seconds)
-    run_stream(compile_job(spark, spec), replay, splitter, folder)
+    run_archive(compile_job(spark, spec), archive(data_dir, ACTIVITY), split, folder, REPLAY_SLICES)
     diverted = late.read(
         "message_id BIGINT, batch_start TIMESTAMP_NTZ, event_time TIMESTAMP_NTZ, "
         "watermark TIMESTAMP_NTZ"
@@ -69,8 +66,7 @@ def stream_personal_bests(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, spec.job_name)
     alerts = ParquetFolder(folder / spec.sink_topic)
     highs = NewHighs(alerts, folder / "state", "name", ["arrived_at", "message_id"], "best")
-    replay = Replay(archive(data_dir, SCORES), folder / "replay", REPLAY_SLICES)
-    run_stream(compile_job(spark, spec), replay, highs, folder)
+    run_archive(compile_job(spark, spec), archive(data_dir, SCORES), highs, folder, REPLAY_SLICES)
     return alerts.read(
         "message_id BIGINT, name STRING, best INT, previous_best INT, records_before BIGINT"
     )

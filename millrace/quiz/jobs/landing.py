@@ -94,6 +94,7 @@ def profile_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         profiles.write(profile_changes(decoded), batch_id)
 
     source = archive(data_dir, PROFILES)
-    drain(session, source, [batch_writer(source.stream(session), merge, folder / "progress")])
+    writer = batch_writer(source.stream(session), merge, folder / "progress")
+    drain(session, source.deliveries(), [writer])
     current = profiles.read().where(~F.col("deleted"))
     return current.selectExpr("name", "city", "points", "arrived_at AS changed_at")

@@ -1,19 +1,19 @@
-"""A recovery drill: stop a running job at its two weak points and see that nothing changes."""
+"""Recovering from what goes wrong: a job that is stopped, and records that were set aside."""
 
-from collections.abc import Iterator
-from itertools import islice
+from dataclasses import replace
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.plans.batch import SideOutputs, run_batch
 from millrace.plans.job import compile_job
 from millrace.plans.spec import JobSpec
 from millrace.quiz.tables import SCORES, TOPIC_SCHEMAS, archive
 from millrace.sinks.base import Sink
 from millrace.sinks.folders import JsonFolder
-from millrace.sources.replay import Replay
+from millrace.sources.files import QuarantinedMessages
 from millrace.storage import run_folder
-from millrace.streaming.runner import run_stream
+from millrace.streaming.runner import replay_for, run_stream
 
 SCORE_COPY = JobSpec(
     job_name="copy_scores",
@@ -25,17 +25,24 @@ SCORE_COPY = JobSpec(
     sql_text="SELECT * FROM source",
 )
 
+# Some senders put the score list inside a string, which makes the record invalid.
+SCORE_REPAIR = replace(
+    SCORE_COPY,
+    job_name="repair_scores",
+    source_topic="quarantine",
+    sink_topic="repaired_scores",
+    source_schema={**TOPIC_SCHEMAS[SCORES], "score": "string"},
+    sql_text=r"""
+        SELECT message_id, name, age, from_json(score, 'array<int>') AS score
+        FROM source
+        WHERE score RLIKE r'\A\[(?:-?(?:0|[1-9]\d{0,8})(?:, ?(?=[-\d])|(?=\])))*+\]\z'
+    """,
+)
+
 # One batch before the first stop, one for the second stop to fall into, and one after both.
 _BATCHES = 3
 
 
-class _FirstSliceOnly(Replay):
-    """Ends a run in good order, between the first batch and the second."""
-
-    def deliveries(self) -> Iterator[bool]:
-        return islice(super().deliveries(), 1)
-
-
 class _StopAfterWriting(Sink):
     """Ends a run inside a batch: its output is written, but its progress is not recorded."""
 
@@ -58,14 +65,30 @@ def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     job = compile_job(spark, SCORE_COPY)
     folder = run_folder(spark, job.spec.job_name)
     sink = JsonFolder(folder / job.spec.sink_topic)
-    replay = (archive(data_dir, SCORES), folder / "replay", _BATCHES)
+    replay = replay_for(job, archive(data_dir, SCORES), folder, _BATCHES)
 
-    run_stream(job, _FirstSliceOnly(*replay), sink, folder)
+    run_stream(job, replay, sink, folder, max_deliveries=1)
     interrupting = _StopAfterWriting(sink)
     try:
-        run_stream(job, Replay(*replay), interrupting, folder)
+        run_stream(job, replay, interrupting, folder)
     except StreamingQueryException:
         if not interrupting.stopped:
             raise
-    run_stream(job, Replay(*replay), sink, folder)
+    run_stream(job, replay, sink, folder)
     return sink.read(job.sink_schema)
+
+
+def quarantine_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win back the quarantined score records whose only fault is a list sent inside a string.
+
+    A corrected job reads just the first job's quarantine, not the topic. Returns what it wrote.
+    """
+    copy, repair = compile_job(spark, SCORE_COPY), compile_job(spark, SCORE_REPAIR)
+    folder = run_folder(spark, copy.spec.job_name)
+    run_batch(copy, archive(data_dir, SCORES), JsonFolder(folder / copy.spec.sink_topic), folder)
+    set_aside = QuarantinedMessages(SideOutputs(folder).quarantine.folder.path)
+
+    folder = run_folder(spark, repair.spec.job_name)
+    sink = JsonFolder(folder / repair.spec.sink_topic)
+    run_batch(repair, set_aside, sink, folder)
+    return sink.read(repair.sink_schema)

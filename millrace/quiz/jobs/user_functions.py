@@ -1,6 +1,6 @@
 """Jobs that call functions by name: built in, configured, table-valued, aggregate and learned."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,12 +9,11 @@ from millrace.functions.registry import register_functions
 from millrace.operators.logistic import LogisticModel
 from millrace.plans.session import job_session
 from millrace.plans.spec import JobSpec
-from millrace.plans.statement import apply_statement
+from millrace.plans.statement import Statement
 from millrace.quiz import functions
 from millrace.quiz.functions import entry
 from millrace.quiz.jobs.launch import stream_to_json
 from millrace.quiz.tables import ACTIVITY, PROFILES, SCORES, TOPIC_SCHEMAS, records, table
-from millrace.sinks.folders import ParquetFolder
 from millrace.storage import run_folder
 
 SUFFIX_JOB = JobSpec(
@@ -87,16 +86,16 @@ def score_runs_table_function(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = "start_position INT, run_length INT, run_total BIGINT"
     options = {"threshold": 60}
     runs = entry("runs", functions.ScoreRuns, "array<int>", columns, kind="table", options=options)
-    session = _session_with(spark, [runs])
-    source = records(session, data_dir, SCORES).select("message_id", "score").distinct()
+    source = records(spark, data_dir, SCORES).select("message_id", "score").distinct()
     statement = "SELECT message_id, run.* FROM source JOIN LATERAL runs(score) AS run"
-    return _written(spark, apply_statement(statement, source), "score_runs")
+    return _call(runs, statement, source)
 
 
 def trimmed_mean_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's mean mark without their lowest and highest tenth, by an aggregate function.
 
-    The function is given each distinct mark with its count, never a person's attempts.
+    The function is given each distinct mark with its count, never a person's attempts. Below ten
+    marks there is nothing to trim, which spares most people a call into Python.
     """
     mean = entry("trimmed_mean", functions.trimmed_mean, "int,long", "double", kind="aggregate")
     statement = """
@@ -106,10 +105,12 @@ def trimmed_mean_function(spark: SparkSession, data_dir: str) -> DataFrame:
             WHERE name IS NOT NULL AND mark IS NOT NULL
             GROUP BY name, mark
         )
-        SELECT name, n, trimmed_mean(mark, times) AS trimmed_mean FROM histogram GROUP BY name, n
+        SELECT name, n, trimmed_mean(mark, times) AS trimmed_mean
+        FROM histogram WHERE n >= 10 GROUP BY name, n
+        UNION ALL
+        SELECT name, n, sum(mark * times) / n FROM histogram WHERE n < 10 GROUP BY name, n
     """
-    source = table(_session_with(spark, [mean]), data_dir, "attempts")
-    return _written(spark, apply_statement(statement, source), "trimmed_means")
+    return _call(mean, statement, table(spark, data_dir, "attempts"))
 
 
 def pass_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -127,17 +128,11 @@ def pass_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
         SELECT attempt_id, pass_chance({", ".join(_MODEL_INPUTS)}) AS probability
         FROM source WHERE started_at >= {SCORING_STARTS}
     """
-    source = table(_session_with(spark, [chance]), data_dir, "attempts")
-    return _written(spark, apply_statement(statement, source), "pass_chances")
+    return _call(chance, statement, table(spark, data_dir, "attempts"))
 
 
-def _session_with(spark: SparkSession, function_info: Sequence[Mapping]) -> SparkSession:
-    session = job_session(spark)
-    register_functions(session, function_info)
-    return session
-
-
-def _written(spark: SparkSession, result: DataFrame, name: str) -> DataFrame:
-    sink = ParquetFolder(run_folder(spark, name))
-    sink.write(result, 0)
-    return sink.read(result.schema)
+def _call(function: Mapping, sql_text: str, source: DataFrame) -> DataFrame:
+    """The result of a statement that calls the function of one configuration entry."""
+    session = job_session(source.sparkSession)
+    register_functions(session, [function])
+    return Statement(session, sql_text).apply(source)

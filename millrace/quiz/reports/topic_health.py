@@ -1,4 +1,4 @@
-"""What arrives on the topics: its quality, its gaps, its shape and its delays."""
+"""What arrives on the topics: its quality, its gaps, its shape and its load."""
 
 from functools import reduce
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from millrace.operators.decode import EMPTY, MALFORMED
 from millrace.operators.gaps import measure_gaps
 from millrace.operators.shapes import field_kinds
+from millrace.operators.timestamps import MICROS_PER_SECOND, epoch_micros
 from millrace.quiz.tables import (
     SCORE_TOTAL,
     SCORES,
@@ -19,6 +20,7 @@ from millrace.quiz.tables import (
 )
 
 SAMPLE_SHARE = 0.1
+CANDIDATE_BATCH_SECONDS = [1, 5, 60]
 
 
 def decode_with_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,6 +82,32 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def batch_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How full each topic's batches would be at each candidate interval.
+
+    A job keeps up only if its fullest batches finish within the interval, so this is what to
+    size batch_seconds and the cluster by. Idle intervals aren't counted.
+    """
+    seconds = (
+        archive(data_dir, *TOPIC_SCHEMAS)
+        .read(spark)
+        .groupBy("topic", F.floor(epoch_micros("arrived_at") / MICROS_PER_SECOND).alias("second"))
+        .agg(F.count("*").alias("messages"), F.sum(F.octet_length("payload")).alias("bytes"))
+    )
+    batches = (
+        seconds.withColumn("batch_seconds", F.explode(F.lit(CANDIDATE_BATCH_SECONDS)))
+        .groupBy("topic", "batch_seconds", F.expr("floor(second / batch_seconds)"))
+        .agg(F.sum("messages").alias("messages"), F.sum("bytes").alias("bytes"))
+    )
+    return batches.groupBy("topic", "batch_seconds").agg(
+        F.count("*").alias("batches"),
+        F.avg("messages").alias("mean_messages"),
+        F.percentile("messages", 0.99).alias("p99_messages"),
+        F.max("messages").alias("peak_messages"),
+        F.zeroifnull(F.max("bytes")).alias("peak_bytes"),
+    )
+
+
 def message_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A tenth of the score messages, for trying out a job.
 

@@ -1,4 +1,4 @@
-"""Topics kept in files: archived as Parquet tables, or as folders of JSON lines."""
+"""Messages kept in files: in Parquet tables, in folders of JSON lines, or in a quarantine."""
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.sources.base import STORED_MESSAGE, Source, batch_bytes, file_stream
+from millrace.sources.base import MESSAGE, STORED_MESSAGE, Source, batch_bytes, file_stream
 from millrace.storage import Folder
 
 
@@ -46,6 +46,23 @@ class JsonLinesTopics(Source):
         return _of_all_topics(self.paths, lambda path: _as_messages(reader.text(path)))
 
 
+@dataclass(frozen=True)
+class QuarantinedMessages(Source):
+    """The messages that a job has set aside, so that a corrected job can take them up.
+
+    ``path`` is the folder ``quarantine`` within that job's own folder.
+    """
+
+    path: str
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(MESSAGE).option("recursiveFileLookup", True).parquet(self.path)
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        reader = file_stream(spark).option("maxBytesPerTrigger", batch_bytes(spark))
+        return reader.schema(MESSAGE).option("recursiveFileLookup", True).parquet(self.path)
+
+
 def _of_all_topics(paths: Mapping[str, str], load: Callable[[str], DataFrame]) -> DataFrame:
     topics = (load(path).select(F.lit(name).alias("topic"), "*") for name, path in paths.items())
     return reduce(DataFrame.unionByName, topics)

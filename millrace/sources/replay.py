@@ -5,14 +5,15 @@ order. A replay therefore lays the messages out in slices of consecutive arrival
 pass without a shuffle, and hands the stream one slice at a time.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.sizing import spread
 from millrace.operators.timestamps import MICROS_PER_SECOND, epoch_micros
-from millrace.sources.base import MESSAGE, Source, batches_needed, file_stream
+from millrace.sources.base import Source, batches_needed, file_stream
 from millrace.storage import Folder
 
 # The arrival time of the control message that ends a replay; later than any record can name.
@@ -26,6 +27,9 @@ class Replay(Source):
     never divided. With ``mark_end``, the last slice also holds a message without payload that
     arrives at :data:`END_OF_INPUT`. A new replay on the same ``folder`` goes on where the last
     one stopped.
+
+    ``prepare`` is row-by-row work, such as decoding, to be done while the slices are laid out.
+    The stream then scans only the columns it needs, however often a statement names its source.
     """
 
     def __init__(
@@ -35,6 +39,7 @@ class Replay(Source):
         min_slices: int = 1,
         align_seconds: int = 1,
         mark_end: bool = False,
+        prepare: Callable[[DataFrame], DataFrame] = lambda messages: messages,
     ):
         self._archive = archive
         self._folder = folder
@@ -43,14 +48,15 @@ class Replay(Source):
         self._min_slices = min_slices
         self._align_seconds = align_seconds
         self._mark_end = mark_end
+        self._prepare = prepare
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._archive.read(spark)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         self._delivered.create()
-        reader = file_stream(spark).schema(MESSAGE).option("recursiveFileLookup", True)
-        return reader.parquet(self._delivered.path)
+        reader = file_stream(spark).schema(self._prepared.schema)
+        return reader.option("recursiveFileLookup", True).parquet(self._delivered.path)
 
     def deliveries(self) -> Iterator[bool]:
         if not self._waiting.exists():
@@ -63,6 +69,10 @@ class Replay(Source):
             (self._waiting / name).publish_as(self._delivered / name)
             yield name == waiting[-1]
 
+    @cached_property
+    def _prepared(self) -> DataFrame:
+        return self._prepare(spread(self._archive.read(self._folder.spark)))
+
     def _lay_out(self) -> None:
         spark = self._folder.spark
         slices = max(self._min_slices, batches_needed(spark, self._archive))
@@ -72,7 +82,7 @@ class Replay(Source):
         cuts = messages.select(step.alias("step")).approxQuantile("step", fractions, 0.01 / slices)
 
         number = F.size(F.filter(F.lit(cuts).cast("array<bigint>"), lambda cut: cut < step))
-        numbered = spread(messages).withColumn("slice", number)
+        numbered = self._prepared.withColumn("slice", number)
         if self._mark_end:
             marker = spark.sql(f"SELECT {END_OF_INPUT} AS arrived_at, {slices - 1} AS slice")
             numbered = numbered.unionByName(marker, allowMissingColumns=True)
@@ -83,6 +93,6 @@ class Replay(Source):
         finished = self._folder.fresh("draft")
         for name in (f"slice={index:0{width}}" for index in range(slices)):
             if not (draft / name).exists():
-                messages.limit(0).write.parquet((draft / name).path)
+                self._prepared.limit(0).write.parquet((draft / name).path)
             (draft / name).publish_as(finished / name)
         finished.publish_as(self._waiting)

@@ -1,12 +1,11 @@
 """Running streaming queries until their input is used up, or until they are stopped."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from millrace.sources.base import Source
 from millrace.storage import Folder
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -17,12 +16,14 @@ def batch_writer(stream: DataFrame, handle: BatchHandler, progress: Folder) -> D
     return stream.writeStream.foreachBatch(handle).option("checkpointLocation", progress.path)
 
 
-def drain(session: SparkSession, source: Source, writers: Sequence[DataStreamWriter]) -> None:
-    """Run queries over ``source`` side by side until they have seen all it can deliver.
+def drain(
+    session: SparkSession, deliveries: Iterable[bool], writers: Sequence[DataStreamWriter]
+) -> None:
+    """Run queries side by side until they have seen all their source's ``deliveries``.
 
     The queries start from their checkpoints for each delivery and stop after it.
     """
-    for last in source.deliveries():
+    for last in deliveries:
         # Only at the very end does a moved watermark need a batch of its own to take effect.
         session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", last)
         with ExitStack() as running:

@@ -14,15 +14,13 @@ def flag_off_time(decoded: DataFrame, field: str, tolerance_seconds: int) -> Dat
     """Give a reason to the valid records whose event time isn't within the tolerance.
 
     Sender clocks can be far ahead, and a single such record would otherwise move the watermark
-    past everyone else's. The message that ends a replay becomes a record of its arrival time.
+    past everyone else's. The message that ends a replay is let through, without a time.
     """
     delay = f"arrived_at - record.{identifier(field)}"
     on_time = f"abs({delay}) <= INTERVAL '{tolerance_seconds}' SECOND"
     is_end = f"arrived_at = {END_OF_INPUT}"
-    time = F.expr(f"IF({is_end}, arrived_at, record.{identifier(field)})")
     reason = f"IF({is_end}, NULL, coalesce(reason, IF({on_time}, NULL, '{OFF_TIME}')))"
-    record = F.col("record").withField(identifier(field), time)
-    return decoded.withColumns({"record": record, "reason": F.expr(reason)})
+    return decoded.withColumn("reason", F.expr(reason))
 
 
 def with_watermark(records: DataFrame, field: str, tolerance_seconds: int) -> DataFrame:
@@ -32,12 +30,12 @@ def with_watermark(records: DataFrame, field: str, tolerance_seconds: int) -> Da
     behind it, so the watermark trails by just over twice the tolerance. The record that ends a
     replay moves the watermark, which closes everything still open, and is then taken out.
     """
-    time = identifier(field)
+    time, end = identifier(field), f"timestamp({END_OF_INPUT})"
     return (
-        records.withColumn(field, F.expr(f"CAST({time} AS TIMESTAMP)"))
+        records.withColumn(field, F.expr(f"coalesce(timestamp({time}), {end})"))
         .withWatermark(field, f"{2 * tolerance_seconds + 1} seconds")
         # Filters aren't pushed below an observation, so all records move the watermark,
         # whichever of them the statement selects.
         .observe("on_time", F.count("*").alias("records"))
-        .where(f"{time} < CAST({END_OF_INPUT} AS TIMESTAMP)")
+        .where(f"{time} < {end}")
     )

@@ -5,13 +5,15 @@ are kept. Running a job again with the same folder resumes it.
 """
 
 import math
+from contextlib import nullcontext
 from functools import partial
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from millrace.operators.decode import decode
+from millrace.operators.decode import decode, is_decoded
 from millrace.operators.sizing import estimated_bytes, shuffle_partitions
 from millrace.operators.timestamps import SECONDS_PER_DAY
 from millrace.plans.batch import QUARANTINED, BatchProcessor, SideOutputs, deliver
@@ -20,7 +22,7 @@ from millrace.plans.spec import OnInvalid, Scope
 from millrace.sinks.base import Sink
 from millrace.sources.base import Source, batches_needed
 from millrace.sources.replay import Replay
-from millrace.storage import Folder
+from millrace.storage import Folder, cached
 from millrace.streaming.drain import batch_writer, drain
 from millrace.streaming.event_time import flag_off_time, with_watermark
 
@@ -32,15 +34,22 @@ def start_live(job: Job, source: Source, sink: Sink, folder: Folder) -> list[Str
     messages = source.stream(job.session)
     if job.spec.run_idle:
         messages = _with_ticks(messages)
-    writers = _writers(job, messages, sink, folder, archived=False)
+    # Decoding is made part of the stream so that it is analysed once, and not for every batch.
+    writers = _writers(job, _decode_needed(job, messages), sink, folder, archived=False)
     interval = f"{job.spec.batch_seconds} seconds"
     return [writer.trigger(processingTime=interval).start() for writer in writers]
 
 
-def run_stream(job: Job, source: Source, sink: Sink, folder: Folder) -> None:
-    """Process all that ``source`` can deliver now, in micro-batches, and return."""
+def run_stream(
+    job: Job, source: Source, sink: Sink, folder: Folder, max_deliveries: int | None = None
+) -> None:
+    """Process all that ``source`` can deliver now, in micro-batches, and return.
+
+    With ``max_deliveries``, the run stops in good order after that many slices of a replay, and
+    the next run goes on from there.
+    """
     writers = _writers(job, source.stream(job.session), sink, folder, archived=True)
-    drain(job.session, source, writers)
+    drain(job.session, islice(source.deliveries(), max_deliveries), writers)
 
 
 def run_archive(job: Job, archive: Source, sink: Sink, folder: Folder, min_slices: int = 1) -> None:
@@ -52,16 +61,31 @@ def run_archive(job: Job, archive: Source, sink: Sink, folder: Folder, min_slice
     spec = job.spec
     if spec.event_time or spec.revise_results:
         _fit_state_partitions(job.session, archive)
-    by_interval = spec.scope == Scope.INTERVAL
-    cuts_intervals = by_interval and batches_needed(job.session, archive) > 1
+    cuts_intervals = spec.scope == Scope.INTERVAL and batches_needed(job.session, archive) > 1
     if spec.event_time or cuts_intervals or min_slices > 1:
-        align = spec.batch_seconds if by_interval else 1
-        if by_interval and spec.run_idle:
-            align = math.lcm(align, SECONDS_PER_DAY)
-        archive = Replay(archive, folder / "replay", min_slices, align, bool(spec.event_time))
+        archive = replay_for(job, archive, folder, min_slices)
     run_stream(job, archive, sink, folder)
 
 
+def replay_for(job: Job, archive: Source, folder: Folder, min_slices: int = 1) -> Replay:
+    """The archive in order of arrival, decoded for the job and cut between its intervals."""
+    spec = job.spec
+    # Idle intervals are filled in date by date, so then no date may be divided either.
+    align = math.lcm(spec.batch_seconds, SECONDS_PER_DAY if spec.run_idle else 1)
+    slices = Folder(job.session, folder.path) / "replay"
+    prepare = partial(_decode_needed, job)
+    return Replay(archive, slices, min_slices, align, bool(spec.event_time), prepare)
+
+
+def _decode_needed(job: Job, messages: DataFrame) -> DataFrame:
+    """Decode messages; if the job sets nothing aside, without the columns that serve for that."""
+    decoded = decode(messages, job.source_schema)
+    if job.spec.on_invalid not in (OnInvalid.DROP, OnInvalid.NULL):
+        return decoded
+    message_columns = dict.fromkeys(["arrived_at", *job.spec.message_columns])
+    return decoded.select(*message_columns, "record", "reason")
+
+
 def _fit_state_partitions(session: SparkSession, archive: Source) -> None:
     """Use fewer partitions for a small archive: each one checkpoints its state in every batch."""
     useful = 1 + estimated_bytes(archive.read(session)) // _MIN_BYTES_PER_STATE_PARTITION
@@ -74,7 +98,9 @@ def _writers(
     side_outputs = SideOutputs(folder)
     if job.spec.scope == Scope.STREAM:
         return _unbounded_writers(job, messages, sink, side_outputs, folder)
-    process = BatchProcessor(job, sink, side_outputs, archived)
+    # A replay's decoded slices are cheaper to scan twice than to cache.
+    hold = nullcontext if archived and is_decoded(messages) else cached
+    process = BatchProcessor(job, sink, side_outputs, archived, hold)
     return [batch_writer(messages, process, folder / "progress").queryName(job.spec.job_name)]
 
 
@@ -83,7 +109,7 @@ def _unbounded_writers(
 ) -> list[DataStreamWriter]:
     """The statement as a streaming query, and a second query for the quarantine if one is kept."""
     spec = job.spec
-    decoded = decode(messages, job.source_schema)
+    decoded = messages if is_decoded(messages) else decode(messages, job.source_schema)
     if spec.on_invalid == OnInvalid.NULL:
         decoded = decoded.withColumn("reason", F.expr("string(NULL)"))
     if spec.event_time:
@@ -93,7 +119,7 @@ def _unbounded_writers(
         records = with_watermark(records, spec.event_time, spec.tolerance_seconds)
 
     write = partial(deliver, sink=sink, echo=spec.echo)
-    results = batch_writer(job.sink_rows(records), write, folder / "progress")
+    results = batch_writer(job.sink_rows(job.statement.apply(records)), write, folder / "progress")
     mode = "update" if spec.revise_results else "append"
     writers = [results.outputMode(mode).queryName(spec.job_name)]
     if spec.on_invalid == OnInvalid.QUARANTINE:

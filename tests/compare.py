@@ -1,11 +1,14 @@
-"""Comparing results as multisets of rows."""
+"""Comparing results as multisets of rows, and looking at how they are computed."""
 
+import io
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 
@@ -17,7 +20,7 @@ def assert_rows(frame: DataFrame, expected: Iterable) -> None:
     """The same rows in any order; floating-point values may differ in their last digits."""
     actual, expected = rows_of(frame), _in_order(expected)
     differing = [(a, e) for a, e in zip(actual, expected) if a != e and not _close(a, e)]
-    assert not differing[:3], "first differences as (actual, expected)"
+    assert not differing, f"first differences as (actual, expected): {differing[:3]}"
     assert len(actual) == len(expected)
 
 
@@ -33,6 +36,18 @@ def assert_matches_sql(frame: DataFrame, statement: str, data_dir: Path) -> None
     assert_rows(frame, (row.values() for row in expected.to_pylist()))
 
 
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
+def largest_task_share(frame: DataFrame) -> float:
+    """The share of all rows that the fullest partition holds."""
+    sizes = [row["count"] for row in frame.groupBy(F.spark_partition_id()).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
 def _in_order(rows: Iterable) -> list[tuple]:
     return sorted(map(tuple, rows), key=lambda row: [_sort_key(value) for value in row])
 

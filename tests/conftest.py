@@ -5,6 +5,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from millrace.storage import Folder
+from tests.odd_tables import write_tables
+
+# Tests run many tiny queries, for which the JVM's optimising compiler never pays off.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xmn1g"
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +21,7 @@ def spark(tmp_path_factory):
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.driver.memory", "6g")
+        .config("spark.driver.extraJavaOptions", _QUICK_START)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -30,12 +35,22 @@ def data_root():
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"), keep=slice(0))
+
+
 @pytest.fixture
 def folder(spark, tmp_path):
     return Folder(spark, str(tmp_path))
 
 
-@pytest.fixture
+@pytest.fixture(scope="session")
 def no_broadcast(spark):
     """A session in which every table counts as too large to broadcast."""
     session = spark.newSession()

@@ -1,5 +1,6 @@
 """Payloads at the edges of JSON and of the type rules. All are made up and corrupted for tests."""
 
+import json
 import random
 
 NUMBERS = """0 7 -7 3.7 -3.7 0.999999999999999999999999 1e2 1E+2 12e-1 1.50 100.0 2147483647
@@ -14,8 +15,11 @@ STRINGS = [
     "é" "é" "练习" "😀" "😀" "~" "~7" "7~" "1.5~" "$1" "${x}" "null" "true" "false"
     "TRUE" "+7" "07" "7." ".5" "0x10" "1,5" "1e400" "NaN" "Infinity" "７" "1f" "[1]" "{\"a\":1}"
     "{" "}" "2024-02-29" "2023-02-29" "2024-2-9" "0001-01-01" "0000-01-01" "9999-12-31"
-    "1582-10-10" "2024-02-29T10:00:00" "\\ud83d\\ude00" "\\uD83D\\uDE00"
+    "1582-10-10" "2000-02-29" "1900-02-29" "2025-04-31" "2025-12-31" "2025-13-01" "2025-01-00"
+    "2024-02-29T10:00:00" "\\ud83d\\ude00" "\\uD83D\\uDE00"
     """.split(),
+    *map(json.dumps, ["é", "练习", "😀", "\x1f", "\x7f"]),
+    '"\x7f"',
     '" 7"',
     '"7 "',
     '"7\\n"',
@@ -35,7 +39,9 @@ CONTAINERS = [
     {"k":[1,{"j":"\"q\""}]} {"~k":"~v"} {"k":1e2} {"k":true} {"kA":"é"} {"k":""}
     ["{\"k\":\"v\"}"] {"k":9007199254740993} {"end":0}
     """.split(),
-    '[ 1 , 2 ]',
+    *map(json.dumps, [[1, 2], ["é", ","], {"é": "😀", "k": ":"}, [{"a": "b", "c": "d"}]]),
+    "[ 1 , 2 ]",
+    "[[[[1]]]]",
     '{ "b" : [ 1.0 , "x y" ] , "a" : { } }',
 ]
 
@@ -76,6 +82,8 @@ def around(record: str) -> list[str | None]:
         f'{{{body},"more":{{"a":1}}',
         f'{{{body},"more":1e400}}',
         f'{{"inner":{record}}}',
+        f'{{{body},"inner":{record.replace("1", "3")}}}',
+        "}\x1fann\x1f12\x1f1\x1f2",
         f'{{"inner":{record},{body}}}',
         f"{{{body},{body}}}",
         f"{{{body},1.5:2}}",

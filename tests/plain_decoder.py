@@ -17,14 +17,23 @@ class Number(str):
     """A JSON number, as it was spelled."""
 
 
+class Members(dict):
+    """A JSON object. The last of repeated keys counts, while ``pairs`` has them all as sent."""
+
+    def __init__(self, pairs: list[tuple]):
+        super().__init__(pairs)
+        self.pairs = pairs
+
+
 def parse_record(payload: str | None) -> dict | None:
     """The payload's fields if it is exactly one JSON object, else None."""
 
     def refuse(constant: str) -> None:
         raise ValueError(constant)
 
+    numbers = {"parse_int": Number, "parse_float": Number, "parse_constant": refuse}
     try:
-        parsed = json.loads(payload, parse_int=Number, parse_float=Number, parse_constant=refuse)
+        parsed = json.loads(payload, object_pairs_hook=Members, **numbers)
     except (TypeError, ValueError):
         return None
     return parsed if isinstance(parsed, dict) else None
@@ -48,7 +57,7 @@ def decode_payload(payload: str | None, schema: dict[str, str]) -> tuple[dict, s
 
 
 def kind_of(value: object) -> str:
-    kinds = {Number: "number", str: "string", bool: "boolean", list: "array", dict: "object"}
+    kinds = {Number: "number", str: "string", bool: "boolean", list: "array", Members: "object"}
     return kinds.get(type(value), "null")
 
 
@@ -58,7 +67,7 @@ def json_text(value: object) -> str:
     if isinstance(value, list):
         return "[" + ",".join(map(json_text, value)) + "]"
     if isinstance(value, dict):
-        return "{" + ",".join(f"{json_text(k)}:{json_text(v)}" for k, v in value.items()) + "}"
+        return "{" + ",".join(f"{json_text(k)}:{json_text(v)}" for k, v in value.pairs) + "}"
     return json.dumps(value, ensure_ascii=False)
 
 

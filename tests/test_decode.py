@@ -1,16 +1,20 @@
 """The decoder against the same rules in plain Python."""
 
+import decimal
 import json
 from collections import Counter
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantVal
+from pyspark.sql.types import StructType, VariantVal
 
+from millrace.operators import plain_json
 from millrace.operators.decode import decode, may_mention, valid_records
 from millrace.operators.shapes import field_kinds
 from millrace.plans.session import job_session
 from millrace.schema import TOKENS, parse_schema
+from tests.compare import assert_rows, physical_plan
 from tests.odd_payloads import VALUES, around, mutations
 from tests.plain_decoder import decode_payload, kind_of, parse_record
 
@@ -22,7 +26,9 @@ MIXED_RECORD = r'{"name":"b\"o","paid":10.25,"tags":{"a":1.50,"b":["x"]},"any":[
 
 def _plain(value):
     if isinstance(value, VariantVal):
-        return json.loads(value.toJson())
+        # PySpark renders a variant's numbers in the current context, which has only 28 digits.
+        with decimal.localcontext(prec=38):
+            return json.loads(value.toJson())
     if isinstance(value, dict):
         return {key: _plain(item) for key, item in value.items()}
     return value
@@ -84,8 +90,35 @@ def test_fields_that_a_query_ignores_are_still_checked(spark):
     assert [row.name for row in names.collect()] == ["ann"]
 
 
+def test_optional_fields_tell_absent_from_empty(spark):
+    schema = StructType.fromDDL("name STRING, day DATE, score ARRAY<INT>")
+    payloads = [
+        "{}",
+        '{"name":"","score":[]}',
+        '{"name":"null","day":"2024-02-29","score":[1]}',
+        '{"name":"ann","name":null,"day":null,"score":null}',
+    ]
+    expected = [(None,) * 3, ("", None, []), ("null", date(2024, 2, 29), [1]), (None,) * 3]
+    assert_rows(valid_records(_messages(spark, payloads), schema), expected)
+
+
+def test_what_encoders_write_takes_the_quick_way(spark):
+    record = {"score": [1, None], "extra": {"name": [1.5]}, "age": -3, "name": 'é "q"'}
+    payloads = [SCORE_RECORD, json.dumps(record), json.dumps(record, separators=(",", ":"))]
+    is_plain = plain_json.is_plain(plain_json.cut_fields("payload", parse_schema(SCORE)))
+    assert _messages(spark, payloads).where(is_plain).count() == len(payloads)
+    _assert_decodes_like_python(spark, payloads, SCORE)
+
+
+def test_a_payload_is_read_once_and_unused_fields_are_not_converted(spark):
+    records = valid_records(_messages(spark, [MIXED_RECORD]), parse_schema(MIXED))
+    plan = physical_plan(records.where("paid > 1 AND name <> ''").select("name", "paid"))
+    assert plan.count("split(regexp_replace(payload") == 1
+    assert "_value_1" in plan and "_value_2" not in plan and "Python" not in plan
+
+
 def test_prefilter_keeps_words_spelled_with_escapes(spark):
-    payloads = ['{"action":"pay"}', r'{"action":"pay"}', '{"action":"open"}']
+    payloads = ['{"action":"pay"}', '{"action":"p\\u0061y"}', '{"action":"open"}']
     kept = _messages(spark, payloads).where(may_mention(["pay"]))
     assert [row.payload for row in kept.collect()] == payloads[:2]
 

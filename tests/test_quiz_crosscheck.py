@@ -1,5 +1,7 @@
 """Every job and report that SQL can state, against that statement in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from millrace.quiz.catalog import catalog
@@ -9,7 +11,27 @@ from tests.compare import assert_matches_sql
 STATEMENTS = crosscheck_statements()
 
 
+@pytest.fixture(scope="module")
+def comparisons(request, spark, no_broadcast, data_root, odd_dir, empty_dir):
+    """The selected comparisons, several at a time, as each is too small to fill the machine."""
+    setups = {
+        "sample": (spark, data_root / "sf0.01"),
+        "odd": (no_broadcast, odd_dir),
+        "empty": (spark, empty_dir),
+    }
+    queries = catalog()
+
+    def compare(name: str, tables: str) -> None:
+        session, data_dir = setups[tables]
+        assert_matches_sql(queries[name](session, str(data_dir)), STATEMENTS[name], data_dir)
+
+    selected = [test for test in request.session.items if test.module is request.module]
+    threads = ThreadPoolExecutor(6)
+    yield {test.name: threads.submit(compare, **test.callspec.params) for test in selected}
+    threads.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_the_sample_tables(spark, data_root, name):
-    data_dir = data_root / "sf0.01"
-    assert_matches_sql(catalog()[name](spark, str(data_dir)), STATEMENTS[name], data_dir)
+@pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
+def test_same_rows_as_duckdb(comparisons, request, name, tables):
+    comparisons[request.node.name].result()
