@@ -1,6 +1,7 @@
 """Giving each interval of an archive the result that it would have had as a live batch."""
 
 import logging
+import re
 from functools import reduce
 from itertools import batched
 
@@ -21,6 +22,8 @@ from millrace.storage import Folder, materialize
 BATCH_START = "batch_start"
 
 _INTERVALS_PER_WRITE = 16
+# How a plan shows a reference that Spark left behind, or an operator that lacks its input.
+_LOOSE_END = re.compile(rf"outer\({BATCH_START}#|^[ :+-]*!", re.MULTILINE)
 
 log = logging.getLogger(__name__)
 
@@ -71,12 +74,13 @@ def intervals_of_dates(messages: DataFrame, seconds: int) -> DataFrame:
 def _is_rewritten(statement: Statement, lateral: str, records: DataFrame) -> bool:
     """Whether Spark finds a plan for ``lateral`` in which no reference to the interval is left."""
     blank = statement.session.createDataFrame([], records.schema)
-    explain = Statement(statement.session, f"EXPLAIN FORMATTED {lateral}")
+    explain = Statement(statement.session, f"EXPLAIN {lateral}")
     try:
-        [(plan,)] = explain.over(_records=blank, _intervals=blank.select(BATCH_START)).collect()
+        lines = explain.over(_records=blank, _intervals=blank.select(BATCH_START)).collect()
     except AnalysisException:
         return False
-    return plan.startswith("== Physical Plan ==") and f"outer({BATCH_START}#" not in plan
+    plan = "\n".join(line.plan for line in lines)
+    return plan.startswith("== Physical Plan ==") and not _LOOSE_END.search(plan)
 
 
 def _one_by_one(

@@ -76,10 +76,10 @@ class Replay(Source):
     def _lay_out(self) -> None:
         spark = self._folder.spark
         slices = max(self._min_slices, batches_needed(spark, self._archive))
-        messages = self._archive.read(spark)
         step = F.floor(epoch_micros("arrived_at") / (self._align_seconds * MICROS_PER_SECOND))
         fractions = [index / slices for index in range(1, slices)]
-        cuts = messages.select(step.alias("step")).approxQuantile("step", fractions, 0.01 / slices)
+        steps = self._archive.read(spark).select(step.alias("step"))
+        cuts = steps.approxQuantile("step", fractions, 0.01 / slices) if fractions else []
 
         number = F.size(F.filter(F.lit(cuts).cast("array<bigint>"), lambda cut: cut < step))
         numbered = self._prepared.withColumn("slice", number)
