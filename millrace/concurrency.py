@@ -1,13 +1,29 @@
-"""Submitting independent Spark work at the same time, so that it can share the cluster."""
+"""Submitting independent Spark work at the same time, so that it can share the cluster.
 
-from collections.abc import Callable, Iterable
+Each thread inherits the caller's job group, so cancelling the caller cancels all of its work.
+"""
+
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
 
 _AT_ONCE = 8
 
 
-def side_by_side(work: Callable, items: Iterable) -> list:
+def side_by_side(spark: SparkSession, work: Callable, items: Iterable) -> list:
     """The outcome of ``work`` for each item. A failure is raised once all the rest is done."""
     with ThreadPoolExecutor(_AT_ONCE) as threads:
-        pending = [threads.submit(work, item) for item in items]
+        pending = [threads.submit(inheritable_thread_target(spark)(work), item) for item in items]
     return [future.result() for future in pending]
+
+
+@contextmanager
+def meanwhile(spark: SparkSession, work: Callable, *arguments: object) -> Iterator[None]:
+    """Do ``work`` during the ``with`` block, which then waits for it and raises its failure."""
+    with ThreadPoolExecutor(1) as thread:
+        pending = thread.submit(inheritable_thread_target(spark)(work), *arguments)
+        yield
+    pending.result()

@@ -10,33 +10,37 @@ from pyspark.sql import functions as F
 _BLOCK_BITS = (20, 42)
 
 
-def measure_gaps(
-    rows: DataFrame, keys: Sequence[str], number: str, sums: Sequence[str] = ()
-) -> DataFrame:
-    """One row per group: first, last, gaps, missing, longest_gap and the totals of ``sums``.
+def measure_gaps(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
+    """One row per group: first, last, gaps, missing and longest_gap.
 
     A gap is a maximal run of numbers between the group's first and last ``number`` that no row
-    has. Rows may repeat a number, but pre-aggregate them if a number can come very often.
+    has. Rows may repeat a number.
     """
-    stretches = rows.selectExpr(
-        *keys,
-        f"{number} AS first",
-        f"{number} AS last",
-        "0L AS gaps",
-        "0L AS missing",
-        "0L AS longest_gap",
-        *sums,
-    )
+    stretches = _runs(rows, keys, number).selectExpr("*", "0L gaps", "0L missing", "0L longest_gap")
     for bits in _BLOCK_BITS:
         blocks = stretches.withColumn("_block", F.shiftright("first", bits))
-        stretches = _merge(blocks, [*keys, "_block"], sums)
-    return _merge(stretches, keys, sums)
+        stretches = _merge(blocks, [*keys, "_block"])
+    return _merge(stretches, keys)
+
+
+def _runs(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
+    """The first and last of runs of consecutive numbers, which are shuffled as 64-bit sets."""
+    bit_sets = rows.groupBy(*keys, F.expr(f"{number} & -64L").alias("_base")).agg(
+        F.expr(f"bit_or(shiftleft(1L, int({number} & 63)))").alias("_bits")
+    )
+
+    def without_neighbour(shift: str) -> str:
+        places = f"filter(sequence(0, 63), at -> getbit(_bits & ~{shift}(_bits, 1), at) = 1)"
+        return f"transform({places}, at -> _base + at)"
+
+    edges = f"{without_neighbour('shiftleft')}, {without_neighbour('shiftrightunsigned')}"
+    return bit_sets.selectExpr(*keys, f"inline(arrays_zip({edges})) AS (first, last)")
 
 
-def _merge(stretches: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> DataFrame:
+def _merge(stretches: DataFrame, keys: Sequence[str]) -> DataFrame:
     previous = F.lag("last").over(Window.partitionBy(*keys).orderBy("first"))
     return (
-        stretches.withColumn("_gap", F.greatest(F.col("first") - previous - 1, F.lit(0)))
+        stretches.withColumn("_gap", F.zeroifnull(F.col("first") - previous - 1))
         .groupBy(*keys)
         .agg(
             F.expr("min(first) AS first"),
@@ -44,6 +48,5 @@ def _merge(stretches: DataFrame, keys: Sequence[str], sums: Sequence[str]) -> Da
             F.expr("sum(gaps) + count_if(_gap > 0) AS gaps"),
             F.expr("sum(missing + _gap) AS missing"),
             F.expr("max(greatest(longest_gap, _gap)) AS longest_gap"),
-            *(F.sum(name).alias(name) for name in sums),
         )
     )

@@ -43,7 +43,10 @@ class LogisticModel:
         )
         ranges = [q or [0.0, 0.0] for q in known.approxQuantile(names, _CLIP_QUANTILES, 1e-4)]
         steps = int(_MAX_CELLS ** (1 / len(inputs))) - 2
-        grid = [f"round({_scaled(n, *r)} * {steps}) / {steps} AS {n}" for n, r in zip(names, ranges)]
+        grid = [
+            f"round({_scaled(name, *bounds)} * {steps}) / {steps} AS {name}"
+            for name, bounds in zip(names, ranges)
+        ]
         cells = (
             known.groupBy(*map(F.expr, grid))
             .agg(F.count("*").alias("rows"), F.count_if(label).alias("positives"))

@@ -27,6 +27,7 @@ _STRING_CONTENT = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 # marking takes linear time and never repairs a broken document.
 _TO_MARK = rf'(?s)"({_STRING_CONTENT})"?|(?<![\d-])(?={INTEGER}[.eE])({NUMBER})(?!\s*:)'
 _MARKED = rf'("){MARK}({_STRING_CONTENT}")|"({NUMBER}){MARK}"'
+_BRACED = r"(?s)\A\s*+\{.*\}\s*+\z"
 _SURROGATE_PAIR = r"\\uD[89AB][0-9A-F]{2}\\uD[C-F][0-9A-F]{2}"
 # Switches off Spark's extensions to JSON, and reports any error in the field "error".
 _STRICT_OPTIONS = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
@@ -106,7 +107,9 @@ def _sole_object(text: str, shape: T.DataType) -> str:
     schema = T.StructType().add("items", T.ArrayType(shape)).add("error", T.StringType())
     parsed = f"from_json({wrapped}, {literal(schema.json())}, {_STRICT_OPTIONS})"
     sound = "doc.error IS NULL AND get(doc.items, 1).end IS NOT NULL"
-    return let("doc", parsed, f"IF({sound}, doc.items[0], NULL)")
+    first_item = let("doc", parsed, f"IF({sound}, doc.items[0], NULL)")
+    # A failed parse costs an exception, which most broken texts can be spared.
+    return f"IF({text} RLIKE {literal(_BRACED)}, {first_item}, NULL)"
 
 
 def _last_entries(parsed_map: str) -> str:

@@ -1,10 +1,10 @@
 """The quick way to read a record that is written the way JSON encoders write them.
 
-A record is *plain* if it is valid, each declared field is sent in its own type, and its only white
+A record is *plain* if it is valid, its values are spelled without any rarity, and its only white
 space is a blank after a colon or comma. Field order and undeclared fields don't matter. One
-pattern, derived from the schema, both proves that and cuts out the text of each field. It takes
-far less time and memory than ``from_json``, and since the cut-out texts are known to fit, a field
-that a query doesn't use is never converted.
+pattern, derived from the schema, both proves that and cuts out the text of each field, which
+``from_json`` alone can't: it ignores trailing text and blurs how a value was sent. Since the
+cut-out texts are known to fit, a field that a query doesn't use is never converted.
 
 Functions take and return SQL text.
 """
@@ -17,8 +17,7 @@ from pyspark.sql import types as T
 from millrace.operators.marked_json import INTEGER, NUMBER
 from millrace.sqltext import let, literal
 
-# Any characters but quotes, backslashes and control characters. Java matches this form fastest.
-_UNESCAPED = r"[\]-\x{10FFFF}#-\[ !]*"
+_UNESCAPED = r'[^"\\\x00-\x1f]*'
 STRING_CONTENT = rf'{_UNESCAPED}(?:\\(?:["\\/bfnrt]|u\p{{XDigit}}{{4}}){_UNESCAPED})*+'
 _STRING = f'"{STRING_CONTENT}"'
 _DATE = (
@@ -102,6 +101,10 @@ def _captured_value(field: T.StructField) -> str:
     value = _value_pattern(field.dataType)
     if field.nullable:
         return f"({value}|null)"
+    if isinstance(field.dataType, T.NumericType | T.BooleanType):
+        fraction = r"(?:\.\d++)?+" if isinstance(field.dataType, T.IntegralType) else ""
+        # Bare, or alone in a string.
+        return rf'(?:(?![-.\w]*")|"(?=[-.\w]*"))({value}){fraction}"?+'
     before, after = _ENCLOSED.get(field.dataType, ("", ""))
     return f"{before}({value.removeprefix(before).removesuffix(after)}){after}"
 

@@ -30,11 +30,11 @@ def as_of_join(
     Both inputs have the columns ``key``, ``time`` and ``row_id``, none of them null. Of changes
     at the same time, the greatest id wins. ``into`` is null where nothing has changed yet.
     """
-    updates = changes.select(key, *_at(time, 0, row_id), F.struct("*").alias("_change"))
-    probes = rows.select(key, *_at(time, 1, row_id), F.struct("*").alias("_row"))
-    timeline = materialize(updates.unionByName(probes, allowMissingColumns=True))
-    swept = OrderedGroups(timeline, [key], _ORDER).fold(**{into: Nearest("_change")})
-    return swept.where("_step = 1").select("_row.*", into)
+    updates = changes.select(key, time, row_id, F.lit(0).alias("_step"), F.struct("*").alias(into))
+    probes = rows.withColumn("_step", F.lit(1))
+    timeline = materialize(probes.unionByName(updates, allowMissingColumns=True))
+    swept = OrderedGroups(timeline, [key], [time, "_step", row_id]).fold(**{into: Nearest(into)})
+    return swept.where("_step = 1").select(*rows.columns, into)
 
 
 def events_within(spans: DataFrame, events: DataFrame, sums: Mapping[str, Column]) -> DataFrame:

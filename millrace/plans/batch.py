@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from millrace.concurrency import meanwhile
 from millrace.operators.decode import decode, is_decoded
 from millrace.operators.encode import encode
 from millrace.operators.enrich import enrich
@@ -115,17 +116,20 @@ class BatchProcessor:
         if policy == OnInvalid.DROP:
             return decoded.where("reason IS NULL"), None
         if policy == OnInvalid.SKIP_BATCH:
-            return self._skip_failed(cleanup.enter_context(self._hold(decoded)), batch_id)
+            return self._skip_failed(decoded, batch_id, cleanup)
 
         keep = [*([BATCH_START] if self._by_arrival else []), *self._spec.message_columns]
         screened = cleanup.enter_context(self._hold(with_rejected(decoded, keep)))
         if policy == OnInvalid.QUARANTINE:
-            self._side_outputs.quarantine.write(rejected(screened), batch_id)
+            self._set_aside(rejected(screened), batch_id, cleanup)
         elif example := rejected(screened).drop("payload", "msg_key").first():
             raise InvalidPayloadError(f"batch {batch_id} has an invalid payload: {example}")
         return accepted(screened), None
 
-    def _skip_failed(self, decoded: DataFrame, batch_id: int) -> tuple[DataFrame, DataFrame]:
+    def _skip_failed(
+        self, decoded: DataFrame, batch_id: int, cleanup: ExitStack
+    ) -> tuple[DataFrame, DataFrame]:
+        decoded = cleanup.enter_context(self._hold(decoded))
         reports = self._side_outputs.batch_reports
         report = decoded.groupBy(BATCH_START).agg(
             F.count("*").alias("messages"),
@@ -135,9 +139,14 @@ class BatchProcessor:
         reports.write(report, batch_id)
         failed = reports.read(BATCH_REPORT, batch_id).where("invalid > 0")
         held_back = decoded.join(failed, BATCH_START, "semi").fillna({"reason": FAILED_BATCH})
-        self._side_outputs.quarantine.write(held_back.select(QUARANTINED.names), batch_id)
+        self._set_aside(held_back.select(QUARANTINED.names), batch_id, cleanup)
         return decoded.join(failed, BATCH_START, "anti"), failed
 
+    def _set_aside(self, messages: DataFrame, batch_id: int, cleanup: ExitStack) -> None:
+        """Write to the quarantine while the batch goes on; it isn't complete until both are."""
+        write = self._side_outputs.quarantine.write
+        cleanup.enter_context(meanwhile(messages.sparkSession, write, messages, batch_id))
+
 
 def with_rejected(decoded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The least that :func:`accepted` and :func:`rejected` need: only invalid messages in full."""

@@ -25,6 +25,8 @@ _TUNING = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting state rows for the progress report would add a lookup to every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     # One store for each partition of a stream-stream join, instead of four.
     "spark.sql.streaming.join.stateFormatVersion": "3",
     # Jobs add no jars or files of their own, so they can share Python workers and compiled code.
@@ -35,7 +37,14 @@ _TUNING = {
 def job_session(spark: SparkSession, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the settings of ``spark`` but with views and functions of its own."""
     session = spark.newSession()
-    for key, value in {**_TUNING, **spark.conf.getAll, **_SEMANTICS, **(settings or {})}.items():
-        if session.conf.get(key, None) != value:
+    current = _settings_of(session)
+    for key, value in {**_TUNING, **_settings_of(spark), **_SEMANTICS, **(settings or {})}.items():
+        if current.get(key) != value:
             session.conf.set(key, value)
     return session
+
+
+def _settings_of(spark: SparkSession) -> dict[str, str]:
+    """``spark.conf.getAll`` in one call to the JVM, instead of five for every setting."""
+    listing = spark.conf._jconf.getAll().mkString("\0")
+    return dict(pair.split(" -> ", 1) for pair in listing.split("\0"))

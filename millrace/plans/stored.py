@@ -54,7 +54,8 @@ def compile_stored(
             return error
 
     configured = [JobSpec(**row.asDict()) for row in specs.select(*STORED_COLUMNS).collect()]
-    return dict(zip((spec.job_name for spec in configured), side_by_side(attempt, configured)))
+    outcomes = side_by_side(specs.sparkSession, attempt, configured)
+    return {spec.job_name: outcome for spec, outcome in zip(configured, outcomes)}
 
 
 def run_stored(
@@ -87,5 +88,5 @@ def run_stored(
         return output
 
     readers = {input_of(job): job for job in jobs}
-    inputs = dict(zip(readers, side_by_side(decode_input, readers.values())))
-    return side_by_side(run, jobs)
+    inputs = dict(zip(readers, side_by_side(folder.spark, decode_input, readers.values())))
+    return side_by_side(folder.spark, run, jobs)

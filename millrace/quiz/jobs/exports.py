@@ -44,11 +44,11 @@ def file_format_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "exchange")
 
     def exchange(name: str) -> DataFrame:
-        stored = FileTable((folder / name).path, EXCHANGE_FORMATS[name], TABLE_SCHEMAS[name])
-        stored.write(table(spark, data_dir, name))
-        return stored.read(spark)
+        files = FileTable((folder / name).path, EXCHANGE_FORMATS[name], TABLE_SCHEMAS[name])
+        files.write(table(spark, data_dir, name))
+        return files.read(spark)
 
-    forms, attempts, courses = side_by_side(exchange, EXCHANGE_FORMATS)
+    forms, attempts, courses = side_by_side(spark, exchange, EXCHANGE_FORMATS)
     attempts = attempts.select("attempt_id", "course", "mark", "fee", "started_at")
     matched = lookup(forms.select("form_id", "attempt_id", "body"), attempts, "attempt_id")
     titled = lookup(matched, courses.select("course", "title"), "course")

@@ -56,7 +56,7 @@ def quarantine_invalid_records(spark: SparkSession, data_dir: str) -> DataFrame:
         run_batch(compile_job(spark, spec), archive(data_dir, topic), valid, folder)
         return SideOutputs(folder).quarantine.read(QUARANTINED)
 
-    quarantined = reduce(DataFrame.union, side_by_side(split, TOPIC_SCHEMAS))
+    quarantined = reduce(DataFrame.union, side_by_side(spark, split, TOPIC_SCHEMAS))
     return quarantined.select("topic", "message_id", "reason", "field", "payload").distinct()
 
 

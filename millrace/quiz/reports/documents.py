@@ -49,7 +49,7 @@ def reply_json_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feedback_url_parts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The host, path, ``ref`` parameter and fragment of the page that each form was sent from."""
-    forms = table(spark, data_dir, "feedback_forms")
+    forms = spread(table(spark, data_dir, "feedback_forms").select("form_id", "page_url"))
     return forms.select("form_id", http_url_parts("page_url").alias("url")).selectExpr(
         "form_id",
         "url.host",
@@ -70,7 +70,7 @@ def client_xml_fields(spark: SparkSession, data_dir: str) -> DataFrame:
         return pa.array(map(_client_report, documents.to_pylist()), _CLIENT_REPORT)
 
     read = F.arrow_udf(read_reports, from_arrow_type(_CLIENT_REPORT))
-    forms = table(spark, data_dir, "feedback_forms")
+    forms = spread(table(spark, data_dir, "feedback_forms").select("form_id", "client_xml"))
     return forms.select("form_id", read("client_xml").alias("report")).select("form_id", "report.*")
 
 

@@ -56,10 +56,11 @@ def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each partition of each topic, the messages that came twice and those that never came."""
     keys = ["topic", "partition_no"]
     deliveries = archive(data_dir, *TOPIC_SCHEMAS).read(spark)
-    per_message = deliveries.groupBy(*keys, "offset_no", "message_id").agg(
-        F.count("*").alias("deliveries"), F.expr("count(*) - 1 AS redelivered")
+    counts = deliveries.groupBy(keys).agg(
+        F.count("*").alias("deliveries"),
+        (F.count("*") - F.count_distinct("message_id")).alias("redelivered"),
     )
-    return measure_gaps(per_message, keys, "offset_no", ["deliveries", "redelivered"]).selectExpr(
+    return counts.join(measure_gaps(deliveries, keys, "offset_no"), keys).selectExpr(
         *keys,
         "deliveries",
         "redelivered",

@@ -13,9 +13,10 @@ _QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xmn1g"
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    # The zone has daylight saving changes within the data, which exposes any use of it.
+    # The zone has daylight saving changes within the data, which exposes any use of it. A failed
+    # task gets a second attempt, as on a cluster.
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Europe/Berlin")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))

@@ -10,7 +10,7 @@ from pathlib import Path
 import pyarrow.compute as pc
 import pyspark
 import pytest
-from pyspark import cloudpickle
+from pyspark import TaskContext, cloudpickle
 
 from millrace.plans.batch import run_batch
 from millrace.plans.job import compile_job
@@ -39,6 +39,12 @@ def listed(*texts):
     return json.dumps(texts)
 
 
+def fails_at_first(text):
+    if text == "bo" and TaskContext.get().attemptNumber() == 0:
+        raise OSError("a failure made up for the test")
+    return text
+
+
 def doubled(numbers):
     return pc.add(numbers, numbers)
 
@@ -146,7 +152,7 @@ def test_a_function_can_be_called_anywhere_in_a_statement(spark, sql_text, expec
     ],
 )
 def test_widening_draws_one_digit_for_both_fields(spark, rows):
-    result = _result(spark, f"SELECT name, b.v, b.city FROM {rows}", _entry("morefield", "fn.Widen"))
+    result = _result(spark, f"SELECT name, v, b.city FROM {rows}", _entry("morefield", "fn.Widen"))
     for name, newname, city in result.collect():
         assert city in {f"bj{digit}" for digit in range(10)}
         assert newname == (name or "null") + city[-1]
@@ -179,6 +185,18 @@ def test_a_function_named_like_a_built_in_only_affects_the_statement(spark, fold
     assert written(sink) == [score("ann", 3, 7)]
 
 
+def test_a_retried_task_loses_and_doubles_nothing(spark, folder, tmp_path):
+    flaky = spec(
+        sql_text="SELECT f(name) AS name, age, score FROM source",
+        function_info=[_entry("f", fails_at_first)],
+        settings={"spark.sql.execution.arrow.maxRecordsPerBatch": "1"},
+    )
+    sink, records = JsonFolder(folder / "output"), [score("ann"), score("bo"), score("cy")]
+    source = topic(tmp_path, [message(number, record) for number, record in enumerate(records)])
+    run_stream(compile_job(spark, flaky), source, sink, folder)
+    assert written(sink) == records
+
+
 def test_a_call_in_a_lambda_which_spark_cannot_run_is_refused_before_the_start(spark):
     with pytest.raises(SpecError, match="^statement.*Lambda"):
         _result(spark, "SELECT transform(score, s -> myudf(s)) AS v FROM source")

@@ -154,6 +154,7 @@ def test_range_join_is_an_equi_join(no_broadcast):
 
 def test_gaps_across_blocks(spark):
     sequences = {"one": [5], "wide": [-3, 0, 0, 1, 2**20 - 1, 2**20, 2**20 + 2, 2**42, 2**60]}
+    sequences["dense"] = sorted(random.Random(5).sample(range(-500, 500), 980))
     rows = [(key, number) for key, numbers in sequences.items() for number in numbers]
     expected = []
     for key, numbers in sequences.items():

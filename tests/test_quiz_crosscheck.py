@@ -6,9 +6,11 @@ import pytest
 
 from millrace.quiz.catalog import catalog
 from millrace.quiz.crosscheck import crosscheck_statements
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, physical_plan
 
 STATEMENTS = crosscheck_statements()
+# Operators that pair all rows with all rows, or call Python row by row.
+UNSCALABLE = ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython")
 
 
 @pytest.fixture(scope="module")
@@ -23,7 +25,10 @@ def comparisons(request, spark, no_broadcast, data_root, odd_dir, empty_dir):
 
     def compare(name: str, tables: str) -> None:
         session, data_dir = setups[tables]
-        assert_matches_sql(queries[name](session, str(data_dir)), STATEMENTS[name], data_dir)
+        result = queries[name](session, str(data_dir))
+        plan = physical_plan(result)
+        assert not [operator for operator in UNSCALABLE if operator in plan]
+        assert_matches_sql(result, STATEMENTS[name], data_dir)
 
     selected = [test for test in request.session.items if test.module is request.module]
     threads = ThreadPoolExecutor(6)

@@ -148,7 +148,7 @@ def test_delay_percentiles_are_delays_of_about_the_right_rank(spark, tables):
 def test_sender_frequencies_are_never_too_low_and_rarely_too_high(spark, tables):
     keys = Counter(row["msg_key"] for row in _stored(tables, SCORES) if row["msg_key"] is not None)
     rows = estimates.approx_sender_frequencies(spark, tables).collect()
-    assert sorted(row.name for row in rows) == sorted(r["name"] for r in _stored(tables, "learners"))
+    assert sorted(r.name for r in rows) == sorted(r["name"] for r in _stored(tables, "learners"))
     assert all(row.keyed_messages == keys.total() for row in rows)
     excess = [row.estimate - keys[row.name] for row in rows]
     assert min(excess, default=0) >= 0

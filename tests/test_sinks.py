@@ -93,7 +93,8 @@ def test_clustered_files_keep_each_key_together_in_order(skewed, tmp_path, folde
 @pytest.mark.parametrize("file_format", ["csv", "json", "orc", "parquet"])
 def test_values_survive_every_file_format(spark, tmp_path, file_format):
     schema = "text STRING, time TIMESTAMP_NTZ, fee DECIMAL(10,2)"
-    texts = [None, "", " a ", '"', '""', "a,b", "\\", '\\"', "#", "\n", "a\r\nb\r", "null", "😀\t"]
+    texts = [None, "", " a ", '"', '""', "a,b", "\\", '\\"', "#", "\n", "a\r\nb\r", "😀\t"]
+    texts += ["null", "NULL"]
     rows = [(text, datetime(2025, 3, 30, 2, 30, 0, 1), Decimal("-0.10")) for text in texts]
     table = FileTable(str(tmp_path / "table"), file_format, schema)
     table.write(spark.createDataFrame([*rows, (None, None, None)], schema))

@@ -47,7 +47,8 @@ ONE_PLAN = {
     "overall aggregate": "SELECT count(*), count(DISTINCT name), max(age), avg(age) FROM source",
     "having": "SELECT name, sum(DISTINCT age) FROM source GROUP BY name HAVING count(*) > 2",
     "statistics": "SELECT name, var_pop(age), covar_pop(age, id) FROM source GROUP BY name",
-    "two groupings": "SELECT n, count(*) FROM (SELECT count(*) n FROM source GROUP BY age) GROUP BY n",
+    "two groupings": """SELECT n, count(*)
+        FROM (SELECT count(*) AS n FROM source GROUP BY age) GROUP BY n""",
     "ranking": f"""SELECT id, row_number() {IN_ORDER}), ntile(2) {IN_ORDER}),
         dense_rank() OVER (ORDER BY age), cume_dist() OVER (ORDER BY age) FROM source""",
     "neighbours": f"SELECT id, lag(id) {IN_ORDER}), first_value(id) {IN_ORDER}) FROM source",
@@ -179,7 +180,8 @@ def test_all_intervals_at_once_equal_one_run_for_each(job, records, folder, capl
     ours, theirs = STATEMENTS[name]
     starts = [(at(second),) for second in range(4)]
     intervals = job.session.createDataFrame(starts, f"{BATCH_START} TIMESTAMP_NTZ")
-    result = results_per_interval(Statement(job.statement.session, ours), records, intervals, folder)
+    statement = Statement(job.statement.session, ours)
+    result = results_per_interval(statement, records, intervals, folder)
     expected = [(at(second), *row) for second in range(4) for row in _in_duckdb(theirs, (second,))]
     assert_rows(result, expected)
     assert name not in ONE_PLAN or "once for each interval" not in caplog.text

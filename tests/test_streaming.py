@@ -101,6 +101,27 @@ def test_windows_stay_open_across_restarts_and_are_written_once(spark, tmp_path,
     assert_rows(set_aside.select("message_id", "reason"), [(2, "off_time")])
 
 
+def test_a_stream_joined_to_a_large_table_splits_its_hot_key(no_broadcast, tmp_path, folder, sink):
+    for _ in range(8):
+        source = topic(tmp_path, [message(n, score(str(n % 2 * n), n)) for n in range(2000)])
+    no_broadcast.range(2000).selectExpr("string(id) AS name").write.parquet(f"{tmp_path}/people")
+    joining = spec(
+        sql_text="SELECT name, age, array(int(p.name)) AS score FROM source JOIN p USING (name)",
+        scope="stream",
+        tables={"p": {"path": f"{tmp_path}/people"}},
+        # Spark's sizes for a skewed and for a desirable partition, scaled down to this input.
+        settings={
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        },
+    )
+    run_stream(compile_job(no_broadcast, joining), source, sink, folder)
+    files = tmp_path.glob("output/batch-*/part-*")
+    sizes = [len(file.read_bytes().splitlines()) for file in files]
+    assert sum(sizes) == 16_000 and max(sizes) < 4000
+
+
 def test_a_live_job_follows_another_jobs_output(spark, tmp_path, folder, sink):
     between = JsonFolder(folder / "between")
     between.folder.create()
