@@ -182,11 +182,12 @@ def stream_sliding_courses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each course's hourly totals, sliding every quarter hour, up to date.
 
     There is no watermark: a record revises its four windows in the table however late it is.
+    Order of arrival thus doesn't matter, and the archive is streamed as it lies.
     """
     job = compile_job(spark, SLIDING_COURSES)
     folder = run_folder(spark, job.spec.job_name)
     windows = KeyedTable(folder / job.spec.sink_topic, job.sink_schema, ["window_start", "course"])
-    run_archive(job, archive(data_dir, ACTIVITY), windows, folder, REPLAY_SLICES)
+    run_archive(job, archive(data_dir, ACTIVITY), windows, folder)
     return windows.read()
 
 

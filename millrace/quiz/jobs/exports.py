@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from millrace.concurrency import side_by_side
 from millrace.operators.encode import conform
-from millrace.operators.sizing import shuffle_partitions
 from millrace.operators.skew import lookup
 from millrace.quiz.tables import ACTIVITY, TABLE_SCHEMAS, records, table
 from millrace.schema import parse_schema
@@ -22,6 +21,9 @@ ATTEMPT_SUMMARY_RECORD = """{"attempt_id": "long", "name": "string", "day": "dat
 
 EXCHANGE_FORMATS = {"feedback_forms": "csv", "attempts": "json", "courses": "orc"}
 
+# A bucket is written by as many tasks as its size needs, so this doesn't limit parallelism.
+BUCKETS = 8
+
 
 def sink_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each attempt as a JSON record of the sink schema's fields; returns the very lines."""
@@ -69,10 +71,10 @@ def clustered_activity_export(spark: SparkSession, data_dir: str) -> DataFrame:
     Returns each event's step in its person's history, its bucket and its slot there.
     """
     events = records(spark, data_dir, ACTIVITY).select("message_id", "name", "event_time")
-    folder, buckets = run_folder(spark, "clustered_activity"), shuffle_partitions(spark)
+    folder = run_folder(spark, "clustered_activity")
     # Range partitioning reads its input twice, which shouldn't mean decoding twice.
     with stored(events.distinct()) as once:
-        exported = export_clustered(once, "name", ["event_time", "message_id"], buckets, folder)
+        exported = export_clustered(once, "name", ["event_time", "message_id"], BUCKETS, folder)
     firsts = exported.groupBy("name").agg(F.min("slot").alias("first_slot"))
     return lookup(exported, materialize(firsts), "name").selectExpr(
         "message_id", "name", "event_time", "slot - first_slot + 1 AS step", "bucket", "slot"

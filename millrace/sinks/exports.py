@@ -35,8 +35,9 @@ def export_clustered(
 
 
 def _in_order(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
-    tasks = min(shuffle_partitions(rows.sparkSession), _MAX_TASKS)
-    return rows.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
+    if shuffle_partitions(rows.sparkSession) <= _MAX_TASKS:
+        return rows.orderBy(*order)
+    return rows.repartitionByRange(_MAX_TASKS, *order).sortWithinPartitions(*order)
 
 
 def _read(rows: DataFrame, folder: Folder) -> DataFrame:

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from millrace.concurrency import meanwhile
 from millrace.operators.skew import lookup
 from millrace.operators.timestamps import floor_time
 from millrace.sinks.base import Sink
@@ -43,8 +44,8 @@ class LateRecordSplitter(Sink):
             )
             marked = lookup(timed, watermarks, "batch_start")
             is_late = F.coalesce(F.col(self.event_time) < F.col("watermark"), F.lit(False))
-            self.late.write(marked.where(is_late), batch_id)
-            self.timely.write(marked.where(~is_late), batch_id)
+            with meanwhile(rows.sparkSession, self.late.write, marked.where(is_late), batch_id):
+                self.timely.write(marked.where(~is_late), batch_id)
 
     def _advance(self, previous: DataFrame | None, timed: DataFrame) -> DataFrame:
         peaks = timed.groupBy("batch_start").agg(F.max(self.event_time).alias("latest"))

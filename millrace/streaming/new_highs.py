@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.concurrency import meanwhile
 from millrace.operators.ordered import Max, OrderedGroups, Span, Sum
 from millrace.sinks.base import Sink
 from millrace.sinks.keyed_table import KeyedTable
@@ -36,9 +37,11 @@ class NewHighs(Sink):
         state = KeyedTable(self._state, fresh.schema, [self._key])
         with cached(fresh):
             known = state.read(before=batch_id, among=fresh)
-            with stored(self._without_copies(fresh.unionByName(known))) as timeline:
+            with (
+                stored(self._without_copies(fresh.unionByName(known))) as timeline,
+                meanwhile(rows.sparkSession, state.write, self._next_states(timeline), batch_id),
+            ):
                 self._alerts.write(self._highs(timeline), batch_id)
-                state.write(self._next_states(timeline), batch_id)
 
     def _without_copies(self, rows: DataFrame) -> DataFrame:
         return rows.groupBy(self._key, *self._order).agg(

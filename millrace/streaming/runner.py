@@ -26,7 +26,9 @@ from millrace.storage import Folder, cached
 from millrace.streaming.drain import batch_writer, drain
 from millrace.streaming.event_time import flag_off_time, with_watermark
 
-_MIN_BYTES_PER_STATE_PARTITION = 512 * 1024
+# How much of an archive justifies one more state partition: while cores are idle, and after.
+_BYTES_PER_FIRST_PARTITIONS = 512 * 1024
+_BYTES_PER_FURTHER_PARTITION = 64 * 1024**2
 
 
 def start_live(job: Job, source: Source, sink: Sink, folder: Folder) -> list[StreamingQuery]:
@@ -88,7 +90,9 @@ def _decode_needed(job: Job, messages: DataFrame) -> DataFrame:
 
 def _fit_state_partitions(session: SparkSession, archive: Source) -> None:
     """Use fewer partitions for a small archive: each one checkpoints its state in every batch."""
-    useful = 1 + estimated_bytes(archive.read(session)) // _MIN_BYTES_PER_STATE_PARTITION
+    size, cores = estimated_bytes(archive.read(session)), session.sparkContext.defaultParallelism
+    first = min(cores, 1 + size // _BYTES_PER_FIRST_PARTITIONS)
+    useful = max(first, size // _BYTES_PER_FURTHER_PARTITION)
     session.conf.set("spark.sql.shuffle.partitions", min(useful, shuffle_partitions(session)))
 
 

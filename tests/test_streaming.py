@@ -11,6 +11,7 @@ from millrace.plans.batch import QUARANTINED, SideOutputs
 from millrace.plans.job import compile_job
 from millrace.sinks.base import Sink
 from millrace.sinks.folders import JsonFolder, ParquetFolder
+from millrace.sinks.keyed_table import KeyedTable
 from millrace.sources import base
 from millrace.sources.files import JsonLinesTopics
 from millrace.streaming.lateness import LateRecordSplitter
@@ -101,6 +102,16 @@ def test_windows_stay_open_across_restarts_and_are_written_once(spark, tmp_path,
     assert_rows(set_aside.select("message_id", "reason"), [(2, "off_time")])
 
 
+def test_without_a_watermark_a_late_record_revises_its_window(spark, tmp_path, folder):
+    job = compile_job(spark, replace(WINDOWS, event_time=None, revise_results=True))
+    windows = KeyedTable(folder / "windows", job.sink_schema, ["minute"])
+    for times in ([0, 600], [1]):
+        source = topic(tmp_path, [message(time, {"time": str(at(time))}) for time in times])
+        run_archive(job, source, windows, folder)
+    assert_rows(windows.read(before=1), [(0, 1), (10, 1)])
+    assert_rows(windows.read(), [(0, 2), (10, 1)])
+
+
 def test_a_stream_joined_to_a_large_table_splits_its_hot_key(no_broadcast, tmp_path, folder, sink):
     for _ in range(8):
         source = topic(tmp_path, [message(n, score(str(n % 2 * n), n)) for n in range(2000)])
