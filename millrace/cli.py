@@ -54,7 +54,8 @@ def check(spark: SparkSession, arguments: argparse.Namespace) -> int:
 def relay(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a job between the broker topics that it names, until it is stopped."""
     job = _compile(spark, arguments.job)
-    await_first_stop(job.session, start_on_brokers(job, _job_folder(job, arguments)))
+    path = arguments.folder or shared_folder(spark).named("job", job.spec.job_name).path
+    await_first_stop(job.session, start_on_brokers(job, Folder(spark, path)))
 
 
 def follow(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -107,8 +108,9 @@ def _compile(spark: SparkSession, file: Path) -> Job:
 
 
 def _route(job: Job, arguments: argparse.Namespace) -> tuple[Source, JsonFolder, Folder]:
-    sink = JsonFolder(Folder(job.session, arguments.output))
-    return _source(arguments, job.spec.source_topic), sink, _job_folder(job, arguments)
+    """The source, the sink and the job's own folder, which readers of the output don't see."""
+    output = Folder(job.session, arguments.output)
+    return _source(arguments, job.spec.source_topic), JsonFolder(output), output / "_job"
 
 
 def _source(arguments: argparse.Namespace, source_topic: str) -> Source:
@@ -118,12 +120,6 @@ def _source(arguments: argparse.Namespace, source_topic: str) -> Source:
     return _TOPIC_FORMATS[arguments.format]({name: paths[name] for name in names})
 
 
-def _job_folder(job: Job, arguments: argparse.Namespace) -> Folder:
-    if arguments.folder:
-        return Folder(job.session, arguments.folder)
-    return shared_folder(job.session).named("job", job.spec.job_name)
-
-
 def _topic_and_path(text: str) -> tuple[str, str]:
     name, _, path = text.partition("=")
     if not (name and path):
@@ -135,11 +131,6 @@ def _parser() -> argparse.ArgumentParser:
     job = argparse.ArgumentParser(add_help=False)
     job.add_argument("job", type=Path, help="a JSON file with the job's configuration")
 
-    resumable = argparse.ArgumentParser(add_help=False)
-    resumable.add_argument(
-        "--folder", help="for progress and side outputs; by default below spark.checkpoint.dir"
-    )
-
     files = argparse.ArgumentParser(add_help=False)
     files.add_argument(
         "--topic",
@@ -162,11 +153,13 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     add(check).add_argument("jobs", nargs="+", type=Path, help="JSON files")
-    add(relay, job, resumable)
-    add(follow, job, files, resumable).add_argument(
+    add(relay, job).add_argument(
+        "--folder", help="for progress and side outputs; by default below spark.checkpoint.dir"
+    )
+    add(follow, job, files).add_argument(
         "--once", action="store_true", help="stop when all present files are processed"
     )
-    add(replay, job, files, resumable)
+    add(replay, job, files)
     add(backfill, job, files)
     add(stored, files).add_argument("table", help="a Parquet table with one job per row")
     by_name = add(quiz)

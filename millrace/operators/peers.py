@@ -6,7 +6,7 @@ Hot groups are first reduced to one row per distinct value.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from millrace.operators.skew import hot_keys, lookup, sample_of, with_ways
@@ -56,17 +56,22 @@ def _tally_values(rows: DataFrame, keys: Sequence[str], owner: str, value: str)
 
 def _counts(cells: DataFrame, keys: Sequence[str], value: str, prefix: str) -> DataFrame:
     """Add how many rows share the keys, and how many of them have a lower value."""
-    ranked = Window.partitionBy(*keys).orderBy(value)
-    whole = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    size = F.sum("_n").over(whole)
-    lower = F.sum("_n").over(ranked.rangeBetween(Window.unboundedPreceding, -1))
+    group = _whole(keys, value)
+    size = F.sum("_n").over(group)
+    lower = F.sum("_n").over(group.rangeBetween(Window.unboundedPreceding, -1))
     return cells.withColumns({f"{prefix}_size": size, f"{prefix}_lower": F.zeroifnull(lower)})
 
 
 def _leaders(cells: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Add the group's top value, an owner who has it, and the best value of anyone else."""
-    group = Window.partitionBy(*keys)
+    group = _whole(keys, value)
     of_others = F.expr(f"IF(_min_owner <> _leader OR _max_owner <> _leader, {value}, NULL)")
     top = {"_top": F.max(value).over(group), "_leader": F.max_by("_min_owner", value).over(group)}
     led = cells.withColumns(top).withColumn("_runner_up", F.max(of_others).over(group))
     return led.drop("_min_owner", "_max_owner")
+
+
+def _whole(keys: Sequence[str], value: str) -> WindowSpec:
+    """A whole group, ordered like the running counts so that Spark does both in one pass."""
+    ranked = Window.partitionBy(*keys).orderBy(value)
+    return ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -1,6 +1,6 @@
 """The quick way to read a record that is written the way JSON encoders write them.
 
-A record is *plain* if it is valid, its values are spelled without any rarity, and its only white
+A record is *plain* if it is valid, a cast gives each of its values exactly, and its only white
 space is a blank after a colon or comma. Field order and undeclared fields don't matter. One
 pattern, derived from the schema, both proves that and cuts out the text of each field, which
 ``from_json`` alone can't: it ignores trailing text and blurs how a value was sent. Since the
@@ -117,7 +117,7 @@ def _value_pattern(data_type: T.DataType) -> str:
         case T.IntegerType():
             return _whole_number(9)
         case T.LongType():
-            return _whole_number(18)
+            return rf"(?:{_whole_number(18)}|-?+[1-8]\d{{18}})"
         case T.FloatType() | T.DoubleType():
             return _whole_number(38) + r"(?:\.\d++)?+"
         case T.DecimalType(precision=precision, scale=scale):

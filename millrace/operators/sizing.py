@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Below this, starting more tasks costs more than they save.
 _WORTH_SPREADING_BYTES = 256 * 1024
+# With up to this many splits, a key with a third of the rows is about the size of one of them.
+_SPLITS_SAFE_TO_HASH = 4
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -24,9 +26,12 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal out a freshly read table that has too few splits to keep half the cores busy.
 
     Meant to precede costly per-row work. A large table has splits enough and is never shuffled.
-    Rows are dealt by ``keys`` if any are given, which spares a later grouping its own shuffle.
+    A very small one is dealt by ``keys``, which is cheaper than dealing in turn and spares a later
+    grouping its own shuffle.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    if estimated_bytes(rows) < _WORTH_SPREADING_BYTES or rows.rdd.getNumPartitions() * 2 > cores:
+    if estimated_bytes(rows) < _WORTH_SPREADING_BYTES:
         return rows
-    return rows.repartition(cores, *keys)
+    splits, cores = rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism
+    if splits * 2 > cores:
+        return rows
+    return rows.repartition(cores, *(keys if splits <= _SPLITS_SAFE_TO_HASH else ()))

@@ -1,14 +1,10 @@
 """The path of one bounded batch: decode, screen, look up, run the statement, write."""
 
-from collections.abc import Callable, Iterable, Sequence
-from contextlib import AbstractContextManager, ExitStack
+from collections.abc import Iterable
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, Row
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from millrace.concurrency import meanwhile
 from millrace.operators.decode import decode, is_decoded
 from millrace.operators.encode import encode
 from millrace.operators.enrich import enrich
@@ -16,158 +12,76 @@ from millrace.operators.sizing import spread
 from millrace.operators.timestamps import floor_time
 from millrace.plans.intervals import BATCH_START, intervals_of_dates, results_per_interval
 from millrace.plans.job import Job
-from millrace.plans.spec import OnInvalid, Scope
+from millrace.plans.screening import Hold, Screen, SideOutputs
+from millrace.plans.spec import Scope, SpecError
 from millrace.sinks.base import Sink
-from millrace.sinks.folders import ParquetFolder
-from millrace.sources.base import MESSAGE, Source, batches_needed
+from millrace.sources.base import Source, batches_needed
 from millrace.storage import Folder, cached, scratch_folder, stored
 
-# A message that was set aside, with the reason and the first offending field.
-QUARANTINED = T.StructType([*MESSAGE]).add("reason", "string").add("field", "string")
-# What a strict job reports about each batch.
-BATCH_REPORT = (
-    f"{BATCH_START} TIMESTAMP_NTZ, messages BIGINT, invalid BIGINT, first_invalid_id BIGINT"
-)
-# The reason given for a valid record that shares a strict batch with an invalid payload.
-FAILED_BATCH = "failed_batch"
-
-Hold = Callable[[DataFrame], AbstractContextManager[DataFrame]]
-
-
-class InvalidPayloadError(RuntimeError):
-    """A job that must not go on past an invalid payload has met one."""
-
-
-class SideOutputs:
-    """What a job writes besides its results, below its own folder."""
-
-    def __init__(self, folder: Folder):
-        self.quarantine = ParquetFolder(folder / "quarantine")
-        self.batch_reports = ParquetFolder(folder / "batch_reports")
-
 
 class BatchProcessor:
     """Carries batches of messages, decoded or not, to a sink. Its call fits ``foreachBatch``.
 
     With ``archived``, a call may bring many intervals at once, which a job of interval scope
     tells apart by arrival time. Otherwise all messages of a call are one batch.
-
-    Messages are decoded once for both screening and the statement; ``hold`` keeps them in
-    between. See :func:`millrace.storage.cached` and :func:`millrace.storage.stored`.
     """
 
     def __init__(
         self, job: Job, sink: Sink, side_outputs: SideOutputs, archived: bool, hold: Hold = cached
     ):
         self._job = job
-        self._spec = job.spec
         self._sink = sink
-        self._side_outputs = side_outputs
-        self._hold = hold
         self._by_arrival = archived and job.spec.scope == Scope.INTERVAL
+        self._keep = [*([BATCH_START] if self._by_arrival else []), *job.spec.message_columns]
+        self._screen = Screen(job.spec.on_invalid, self._keep, side_outputs, hold)
 
     def __call__(self, messages: DataFrame, batch_id: int) -> None:
-        job, spec = self._job, self._spec
-        start = self._batch_start()
-        with ExitStack() as cleanup:
-            decoded = messages
-            if not is_decoded(messages):
-                decoded = decode(spread(messages), job.source_schema)
-            passed, failed = self._screen(decoded.withColumn(BATCH_START, start), batch_id, cleanup)
-            keys = [BATCH_START] if self._by_arrival else []
-            records = passed.select(*keys, *spec.message_columns, "record.*")
-            if job.remote_lookup or self._by_arrival:
-                scratch = cleanup.enter_context(scratch_folder(messages.sparkSession))
-            if remote := job.remote_lookup:
-                records = enrich(
-                    records, remote.key, remote.endpoint, remote.transport, remote.into, scratch
-                )
+        job, start = self._job, self._batch_start()
+        decoded = messages
+        if not is_decoded(messages):
+            decoded = decode(spread(messages, "payload"), job.source_schema)
+        with (
+            self._screen(decoded.select("*", start), batch_id) as screened,
+            scratch_folder(messages.sparkSession) as scratch,
+        ):
+            records = self._records(screened.passed, scratch)
             if self._by_arrival:
-                intervals = self._intervals(messages, failed)
+                intervals = self._intervals(messages, screened.skipped)
                 result = results_per_interval(job.statement, records, intervals, scratch)
-            elif failed is not None and not failed.isEmpty():
+            elif screened.skipped is not None and not screened.skipped.isEmpty():
                 return
-            elif spec.scope == Scope.INTERVAL:
-                result = job.statement.apply(records).select(start.alias(BATCH_START), "*")
+            elif job.spec.scope == Scope.INTERVAL:
+                result = job.statement.apply(records).select(start, "*")
             else:
                 result = job.statement.apply(records)
-            deliver(job.sink_rows(result), batch_id, self._sink, spec.echo)
+            deliver(job.sink_rows(result), batch_id, self._sink, job.spec.echo)
 
     def _batch_start(self) -> Column:
         """The start of a message's interval: by its arrival in an archive, else by the clock."""
         now = f"TIMESTAMP_NTZ '{datetime.now(UTC):%Y-%m-%d %H:%M:%S}'"
-        return floor_time("arrived_at" if self._by_arrival else now, self._spec.batch_seconds)
+        time = "arrived_at" if self._by_arrival else now
+        return floor_time(time, self._job.spec.batch_seconds).alias(BATCH_START)
+
+    def _records(self, passed: DataFrame, scratch: Folder) -> DataFrame:
+        """What the statement gets as its table ``source``."""
+        records = passed.select(*self._keep, "record.*")
+        if not (remote := self._job.remote_lookup):
+            return records
+        return enrich(records, remote.key, remote.endpoint, remote.transport, remote.into, scratch)
 
-    def _intervals(self, messages: DataFrame, failed: DataFrame | None) -> DataFrame:
+    def _intervals(self, messages: DataFrame, skipped: DataFrame | None) -> DataFrame:
         """The batch_start of each archived interval for which the statement is to run."""
-        if self._spec.run_idle:
-            intervals = intervals_of_dates(messages, self._spec.batch_seconds)
+        if self._job.spec.run_idle:
+            intervals = intervals_of_dates(messages, self._job.spec.batch_seconds)
         else:
-            intervals = messages.select(self._batch_start().alias(BATCH_START)).distinct()
-        return intervals if failed is None else intervals.join(failed, BATCH_START, "anti")
-
-    def _screen(
-        self, decoded: DataFrame, batch_id: int, cleanup: ExitStack
-    ) -> tuple[DataFrame, DataFrame | None]:
-        """The messages that pass the job's policy, and the batches that a strict job skips."""
-        policy = self._spec.on_invalid
-        if policy == OnInvalid.NULL:
-            return decoded, None
-        if policy == OnInvalid.DROP:
-            return decoded.where("reason IS NULL"), None
-        if policy == OnInvalid.SKIP_BATCH:
-            return self._skip_failed(decoded, batch_id, cleanup)
-
-        keep = [*([BATCH_START] if self._by_arrival else []), *self._spec.message_columns]
-        screened = cleanup.enter_context(self._hold(with_rejected(decoded, keep)))
-        if policy == OnInvalid.QUARANTINE:
-            self._set_aside(rejected(screened), batch_id, cleanup)
-        elif example := rejected(screened).drop("payload", "msg_key").first():
-            raise InvalidPayloadError(f"batch {batch_id} has an invalid payload: {example}")
-        return accepted(screened), None
-
-    def _skip_failed(
-        self, decoded: DataFrame, batch_id: int, cleanup: ExitStack
-    ) -> tuple[DataFrame, DataFrame]:
-        decoded = cleanup.enter_context(self._hold(decoded))
-        reports = self._side_outputs.batch_reports
-        report = decoded.groupBy(BATCH_START).agg(
-            F.count("*").alias("messages"),
-            F.count("reason").alias("invalid"),
-            F.expr("min(message_id) FILTER (WHERE reason IS NOT NULL) AS first_invalid_id"),
-        )
-        reports.write(report, batch_id)
-        failed = reports.read(BATCH_REPORT, batch_id).where("invalid > 0")
-        held_back = decoded.join(failed, BATCH_START, "semi").fillna({"reason": FAILED_BATCH})
-        self._set_aside(held_back.select(QUARANTINED.names), batch_id, cleanup)
-        return decoded.join(failed, BATCH_START, "anti"), failed
-
-    def _set_aside(self, messages: DataFrame, batch_id: int, cleanup: ExitStack) -> None:
-        """Write to the quarantine while the batch goes on; it isn't complete until both are."""
-        write = self._side_outputs.quarantine.write
-        cleanup.enter_context(meanwhile(messages.sparkSession, write, messages, batch_id))
-
-
-def with_rejected(decoded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """The least that :func:`accepted` and :func:`rejected` need: only invalid messages in full."""
-    whole = f"IF(reason IS NULL, NULL, struct({', '.join(QUARANTINED.names)})) AS rejected"
-    return decoded.selectExpr(*keep, "record", whole)
-
-
-def accepted(screened: DataFrame) -> DataFrame:
-    """The valid records among the rows of :func:`with_rejected`."""
-    return screened.where("rejected.reason IS NULL")
-
-
-def rejected(screened: DataFrame) -> DataFrame:
-    """The invalid messages among the rows of :func:`with_rejected`, as a quarantine holds them."""
-    return screened.where("rejected.reason IS NOT NULL").select("rejected.*")
+            intervals = messages.select(self._batch_start()).distinct()
+        return intervals if skipped is None else intervals.join(skipped, BATCH_START, "anti")
 
 
 def run_batch(job: Job, source: Source, sink: Sink, folder: Folder) -> None:
     """Process all that ``source`` holds as one bounded table, with side outputs in ``folder``."""
     if job.spec.scope == Scope.STREAM:
-        raise ValueError("a job of stream scope can't run on a bounded table")
+        raise SpecError("option", "a job of stream scope can't run on a bounded table")
     hold = cached if batches_needed(job.session, source) == 1 else stored
     process = BatchProcessor(job, sink, SideOutputs(folder), archived=True, hold=hold)
     process(source.read(job.session), 0)

@@ -22,7 +22,7 @@ from millrace.storage import Folder, materialize
 BATCH_START = "batch_start"
 
 _INTERVALS_PER_WRITE = 16
-# How a plan shows a reference that Spark left behind, or an operator that lacks its input.
+# How a plan shows a correlation that Spark left behind, or an operator that lacks its input.
 _LOOSE_END = re.compile(rf"outer\({BATCH_START}#|^[ :+-]*!", re.MULTILINE)
 
 log = logging.getLogger(__name__)
@@ -72,7 +72,7 @@ def intervals_of_dates(messages: DataFrame, seconds: int) -> DataFrame:
 
 
 def _is_rewritten(statement: Statement, lateral: str, records: DataFrame) -> bool:
-    """Whether Spark finds a plan for ``lateral`` in which no reference to the interval is left."""
+    """Whether Spark finds a plan for ``lateral`` that is no longer correlated."""
     blank = statement.session.createDataFrame([], records.schema)
     explain = Statement(statement.session, f"EXPLAIN {lateral}")
     try:

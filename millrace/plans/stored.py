@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from millrace.concurrency import side_by_side
 from millrace.operators.decode import decode
 from millrace.operators.sizing import spread
-from millrace.plans.batch import SideOutputs, accepted, rejected, with_rejected
 from millrace.plans.job import Job, compile_job
+from millrace.plans.screening import SideOutputs, accepted, rejected, with_rejected
 from millrace.plans.spec import JobSpec, SpecError
 from millrace.sinks.folders import JsonFolder
 from millrace.sources.base import Source
@@ -72,7 +72,7 @@ def run_stored(
 
     def decode_input(job: Job) -> DataFrame:
         own = folder.fresh("input")
-        messages = spread(source_of(job.spec.source_topic).read(job.session))
+        messages = spread(source_of(job.spec.source_topic).read(job.session), "payload")
         screened = materialize(with_rejected(decode(messages, job.source_schema)), own)
         SideOutputs(own).quarantine.write(rejected(screened), 0)
         return accepted(screened).select("record.*")

@@ -9,8 +9,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.plans.batch import BATCH_REPORT, SideOutputs
 from millrace.plans.job import compile_job
+from millrace.plans.screening import BATCH_REPORT, SideOutputs
 from millrace.plans.spec import JobSpec, OnInvalid, Scope
 from millrace.quiz.jobs.launch import stream_to_json
 from millrace.quiz.tables import SCORE_TOTAL, SCORES, TOPIC_SCHEMAS, archive

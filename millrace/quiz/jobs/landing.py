@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from millrace.concurrency import side_by_side
 from millrace.operators.decode import decode
 from millrace.operators.sizing import spread
-from millrace.plans.batch import QUARANTINED, SideOutputs, run_batch
+from millrace.plans.batch import run_batch
 from millrace.plans.job import compile_job
+from millrace.plans.screening import QUARANTINED, SideOutputs
 from millrace.plans.session import job_session
 from millrace.plans.spec import JobSpec
 from millrace.quiz.tables import ACTIVITY, PROFILES, TOPIC_SCHEMAS, archive, profile_changes, table

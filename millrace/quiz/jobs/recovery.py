@@ -5,8 +5,9 @@ from dataclasses import replace
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.plans.batch import SideOutputs, run_batch
+from millrace.plans.batch import run_batch
 from millrace.plans.job import compile_job
+from millrace.plans.screening import SideOutputs
 from millrace.plans.spec import JobSpec
 from millrace.quiz.tables import SCORES, TOPIC_SCHEMAS, archive
 from millrace.sinks.base import Sink

@@ -1,9 +1,11 @@
 """Folder outputs that hold every batch exactly once.
 
 A batch is written under a hidden name and then renamed into place, so readers never see part of
-one. A batch that is already in place is left as it is: nothing is overwritten or removed.
+one. A batch that is already in place is left as it is: nothing is overwritten or removed. Batches
+are numbered by a job's progress, so an output belongs to one job folder.
 """
 
+import logging
 from abc import abstractmethod
 
 from pyspark.sql import DataFrame, DataFrameReader
@@ -15,6 +17,8 @@ from millrace.storage import Folder
 
 _PREFIX = "batch-"
 
+log = logging.getLogger(__name__)
+
 
 class BatchFolder(Sink):
     """One subfolder per batch, in a format that subclasses choose."""
@@ -24,6 +28,7 @@ class BatchFolder(Sink):
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         if self.batch(batch_id).exists():
+            log.warning("%s is already in place and is kept", self.batch(batch_id).path)
             _discard(rows)
             return
         draft = self.folder.fresh("_draft")

@@ -35,8 +35,8 @@ class Source(ABC):
         """All messages that the source holds now."""
 
     @abstractmethod
-    def stream(self, spark: SparkSession) -> DataFrame:
-        """The messages as a streaming table."""
+    def stream(self, spark: SparkSession, undivided: bool = False) -> DataFrame:
+        """The messages as a stream; with ``undivided``, a backlog comes as one micro-batch."""
 
     def deliveries(self) -> Iterator[bool]:
         """Make more input visible to the stream at each step; yields whether it is the last."""
@@ -53,6 +53,7 @@ def batches_needed(spark: SparkSession, source: Source) -> int:
     return max(1, math.ceil(estimated_bytes(source.read(spark)) / batch_bytes(spark)))
 
 
-def file_stream(spark: SparkSession) -> DataStreamReader:
+def file_stream(spark: SparkSession, undivided: bool) -> DataStreamReader:
     """A file stream reader that skips no file for being old, as Spark's does by default."""
-    return spark.readStream.option("maxFileAge", "36500d")
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader if undivided else reader.option("maxBytesPerTrigger", batch_bytes(spark))

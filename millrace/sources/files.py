@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.sources.base import MESSAGE, STORED_MESSAGE, Source, batch_bytes, file_stream
+from millrace.sources.base import MESSAGE, STORED_MESSAGE, Source, file_stream
 from millrace.storage import Folder
 
 
@@ -20,9 +20,8 @@ class StoredTopics(Source):
     def read(self, spark: SparkSession) -> DataFrame:
         return _of_all_topics(self.paths, spark.read.schema(STORED_MESSAGE).parquet)
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        reader = file_stream(spark).option("maxBytesPerTrigger", batch_bytes(spark))
-        reader = reader.schema(STORED_MESSAGE)
+    def stream(self, spark: SparkSession, undivided: bool = False) -> DataFrame:
+        reader = file_stream(spark, undivided).schema(STORED_MESSAGE)
         return _of_all_topics(self.paths, lambda path: reader.parquet(_watchable(spark, path)))
 
 
@@ -40,9 +39,8 @@ class JsonLinesTopics(Source):
         reader = spark.read.option("recursiveFileLookup", True)
         return _of_all_topics(self.paths, lambda path: _as_messages(reader.text(path)))
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        reader = file_stream(spark).option("maxBytesPerTrigger", batch_bytes(spark))
-        reader = reader.option("recursiveFileLookup", True)
+    def stream(self, spark: SparkSession, undivided: bool = False) -> DataFrame:
+        reader = file_stream(spark, undivided).option("recursiveFileLookup", True)
         return _of_all_topics(self.paths, lambda path: _as_messages(reader.text(path)))
 
 
@@ -58,9 +56,9 @@ class QuarantinedMessages(Source):
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(MESSAGE).option("recursiveFileLookup", True).parquet(self.path)
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        reader = file_stream(spark).option("maxBytesPerTrigger", batch_bytes(spark))
-        return reader.schema(MESSAGE).option("recursiveFileLookup", True).parquet(self.path)
+    def stream(self, spark: SparkSession, undivided: bool = False) -> DataFrame:
+        reader = file_stream(spark, undivided).schema(MESSAGE)
+        return reader.option("recursiveFileLookup", True).parquet(self.path)
 
 
 def _of_all_topics(paths: Mapping[str, str], load: Callable[[str], DataFrame]) -> DataFrame:

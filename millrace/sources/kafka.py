@@ -29,9 +29,11 @@ class KafkaTopics(Source):
         reader = spark.read.format(self.connector)
         return _as_messages(reader.load(**self._options(starting_offsets="earliest")))
 
-    def stream(self, spark: SparkSession) -> DataFrame:
-        reader = spark.readStream.format(self.connector)
-        return _as_messages(reader.load(**self._options(starting_offsets="latest")))
+    def stream(self, spark: SparkSession, undivided: bool = False) -> DataFrame:
+        options = self._options(starting_offsets="latest")
+        if undivided:
+            options.pop("maxOffsetsPerTrigger", None)
+        return _as_messages(spark.readStream.format(self.connector).load(**options))
 
     def _options(self, starting_offsets: str) -> dict[str, str]:
         options = {

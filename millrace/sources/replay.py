@@ -19,6 +19,8 @@ from millrace.storage import Folder
 # The arrival time of the control message that ends a replay; later than any record can name.
 END_OF_INPUT = "TIMESTAMP_NTZ '+20000-01-01 00:00:00'"
 
+_MAX_SLICES = 100_000
+
 
 class Replay(Source):
     """The messages of ``archive`` in at least ``min_slices`` deliveries of about equal size.
@@ -53,9 +55,9 @@ class Replay(Source):
     def read(self, spark: SparkSession) -> DataFrame:
         return self._archive.read(spark)
 
-    def stream(self, spark: SparkSession) -> DataFrame:
+    def stream(self, spark: SparkSession, undivided: bool = False) -> DataFrame:
         self._delivered.create()
-        reader = file_stream(spark).schema(self._prepared.schema)
+        reader = file_stream(spark, undivided=True).schema(self._prepared.schema)
         return reader.option("recursiveFileLookup", True).parquet(self._delivered.path)
 
     def deliveries(self) -> Iterator[bool]:
@@ -71,11 +73,13 @@ class Replay(Source):
 
     @cached_property
     def _prepared(self) -> DataFrame:
-        return self._prepare(spread(self._archive.read(self._folder.spark)))
+        return self._prepare(spread(self._archive.read(self._folder.spark), "payload"))
 
     def _lay_out(self) -> None:
         spark = self._folder.spark
         slices = max(self._min_slices, batches_needed(spark, self._archive))
+        if slices > _MAX_SLICES:
+            raise ValueError("the archive's size is unknown, or far too large for this cluster")
         step = F.floor(epoch_micros("arrived_at") / (self._align_seconds * MICROS_PER_SECOND))
         fractions = [index / slices for index in range(1, slices)]
         steps = self._archive.read(spark).select(step.alias("step"))

@@ -41,7 +41,7 @@ class Folder:
         return self._file_system.exists(self._location)
 
     def is_file(self) -> bool:
-        return self._file_system.getFileStatus(self._location).isFile()
+        return self.exists() and self._file_system.getFileStatus(self._location).isFile()
 
     def names(self) -> list[str]:
         """The sorted names of the direct children; none if the folder doesn't exist."""

@@ -16,8 +16,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from millrace.operators.decode import decode, is_decoded
 from millrace.operators.sizing import estimated_bytes, shuffle_partitions
 from millrace.operators.timestamps import SECONDS_PER_DAY
-from millrace.plans.batch import QUARANTINED, BatchProcessor, SideOutputs, deliver
+from millrace.plans.batch import BatchProcessor, deliver
 from millrace.plans.job import Job
+from millrace.plans.screening import QUARANTINED, SideOutputs
 from millrace.plans.spec import OnInvalid, Scope
 from millrace.sinks.base import Sink
 from millrace.sources.base import Source, batches_needed
@@ -26,6 +27,8 @@ from millrace.storage import Folder, cached
 from millrace.streaming.drain import batch_writer, drain
 from millrace.streaming.event_time import flag_off_time, with_watermark
 
+_PROGRESS = "progress"
+_REPLAY = "replay"
 # How much of an archive justifies one more state partition: while cores are idle, and after.
 _BYTES_PER_FIRST_PARTITIONS = 512 * 1024
 _BYTES_PER_FURTHER_PARTITION = 64 * 1024**2
@@ -50,7 +53,8 @@ def run_stream(
     With ``max_deliveries``, the run stops in good order after that many slices of a replay, and
     the next run goes on from there.
     """
-    writers = _writers(job, source.stream(job.session), sink, folder, archived=True)
+    messages = source.stream(job.session, undivided=job.spec.scope == Scope.INTERVAL)
+    writers = _writers(job, messages, sink, folder, archived=True)
     drain(job.session, islice(source.deliveries(), max_deliveries), writers)
 
 
@@ -63,8 +67,13 @@ def run_archive(job: Job, archive: Source, sink: Sink, folder: Folder, min_slice
     spec = job.spec
     if spec.event_time or spec.revise_results:
         _fit_state_partitions(job.session, archive)
-    cuts_intervals = spec.scope == Scope.INTERVAL and batches_needed(job.session, archive) > 1
-    if spec.event_time or cuts_intervals or min_slices > 1:
+    if (folder / _PROGRESS).exists():
+        # A resumed run reads what it began with, even if the cluster has changed in size.
+        replayed = (folder / _REPLAY).exists()
+    else:
+        too_large = spec.scope == Scope.INTERVAL and batches_needed(job.session, archive) > 1
+        replayed = spec.event_time or too_large or min_slices > 1
+    if replayed:
         archive = replay_for(job, archive, folder, min_slices)
     run_stream(job, archive, sink, folder)
 
@@ -74,7 +83,7 @@ def replay_for(job: Job, archive: Source, folder: Folder, min_slices: int = 1) -
     spec = job.spec
     # Idle intervals are filled in date by date, so then no date may be divided either.
     align = math.lcm(spec.batch_seconds, SECONDS_PER_DAY if spec.run_idle else 1)
-    slices = Folder(job.session, folder.path) / "replay"
+    slices = Folder(job.session, folder.path) / _REPLAY
     prepare = partial(_decode_needed, job)
     return Replay(archive, slices, min_slices, align, bool(spec.event_time), prepare)
 
@@ -105,7 +114,7 @@ def _writers(
     # A replay's decoded slices are cheaper to scan twice than to cache.
     hold = nullcontext if archived and is_decoded(messages) else cached
     process = BatchProcessor(job, sink, side_outputs, archived, hold)
-    return [batch_writer(messages, process, folder / "progress").queryName(job.spec.job_name)]
+    return [batch_writer(messages, process, folder / _PROGRESS).queryName(job.spec.job_name)]
 
 
 def _unbounded_writers(
@@ -123,7 +132,7 @@ def _unbounded_writers(
         records = with_watermark(records, spec.event_time, spec.tolerance_seconds)
 
     write = partial(deliver, sink=sink, echo=spec.echo)
-    results = batch_writer(job.sink_rows(job.statement.apply(records)), write, folder / "progress")
+    results = batch_writer(job.sink_rows(job.statement.apply(records)), write, folder / _PROGRESS)
     mode = "update" if spec.revise_results else "append"
     writers = [results.outputMode(mode).queryName(spec.job_name)]
     if spec.on_invalid == OnInvalid.QUARANTINE:

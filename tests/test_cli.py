@@ -31,17 +31,18 @@ def test_check_accepts_the_examples_and_names_a_fault(spark, tmp_path, capsys):
 def test_follow_goes_on_from_where_it_stopped(tmp_path, folder):
     follow = _arguments("follow", "widen_scores", "score_messages", tmp_path)
     for number, name in enumerate(["ann", "bo"]):
-        topic(tmp_path, [message(number, score(name))])
-        assert main([*follow, "--once", "--folder", f"{tmp_path}/job"]) == 0
-    records = written(JsonFolder(folder / "output"))
-    assert [record["newname"][:-1] for record in records] == ["ann", "bo"]
+        topic(tmp_path, [message(number, score(name)), message(number + 10, None)])
+        assert main([*follow, "--once"]) == 0
+    records = JsonFolder(folder / "output").read("newname STRING").collect()
+    assert sorted(record.newname[:-1] for record in records) == ["ann", "bo"]
+    assert pq.read_table(tmp_path / "output" / "_job" / "quarantine").num_rows == 2
 
 
 def test_replay_closes_the_last_window(tmp_path, folder):
     payment = {"event_time": str(at(0)), "action": "pay", "amount": 2.5}
     topic(tmp_path, [message(1, payment), message(2, payment)])
     replay = _arguments("replay", "hourly_payments", "activity_messages", tmp_path)
-    assert main([*replay, "--folder", f"{tmp_path}/job"]) == 0
+    assert main(replay) == 0
     expected = {"hour": str(at(0)), "payments": 2, "amount": 5}
     assert written(JsonFolder(folder / "output")) == [expected]
 

@@ -1,4 +1,4 @@
-"""The decoder against the same rules in plain Python."""
+"""The decoder against the same rules in plain Python. All payloads are made up for the tests."""
 
 import decimal
 import json

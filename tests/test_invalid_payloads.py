@@ -2,15 +2,9 @@
 
 import pytest
 
-from millrace.plans.batch import (
-    BATCH_REPORT,
-    QUARANTINED,
-    BatchProcessor,
-    InvalidPayloadError,
-    SideOutputs,
-    run_batch,
-)
+from millrace.plans.batch import BatchProcessor, run_batch
 from millrace.plans.job import compile_job
+from millrace.plans.screening import BATCH_REPORT, QUARANTINED, InvalidPayloadError, SideOutputs
 from millrace.sinks.folders import JsonFolder
 from millrace.sources.files import QuarantinedMessages
 from millrace.storage import shared_folder, stored
@@ -85,6 +79,17 @@ def test_a_skipped_micro_batch_gives_no_aggregate_row_either(run, sink):
     assert written(sink) == []
 
 
+def test_a_skipped_live_batch_is_set_aside_when_it_is_retried_later(spark, tmp_path, folder, sink):
+    side_outputs = SideOutputs(folder)
+    first_attempt = spark.createDataFrame([(at(0), 5, 3, 3)], BATCH_REPORT)
+    side_outputs.batch_reports.write(first_attempt, 0)
+    job = compile_job(spark, spec(on_invalid="skip_batch"))
+    process = BatchProcessor(job, sink, side_outputs, archived=False)
+    process(topic(tmp_path, MESSAGES).read(job.session), 0)
+    assert written(sink) == []
+    assert _quarantine(folder).count() == len(MESSAGES)
+
+
 def test_a_corrected_job_takes_up_the_quarantine(spark, run, folder):
     run("quarantine")
     lenient = {"name": "string", "age": "string"}

@@ -7,8 +7,8 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from millrace.plans.batch import QUARANTINED, SideOutputs
 from millrace.plans.job import compile_job
+from millrace.plans.screening import QUARANTINED, SideOutputs
 from millrace.sinks.base import Sink
 from millrace.sinks.folders import JsonFolder, ParquetFolder
 from millrace.sinks.keyed_table import KeyedTable
@@ -82,6 +82,9 @@ def test_an_archive_of_many_micro_batches_keeps_its_intervals_whole(
     job = compile_job(spark, replace(COUNT, scope="interval", batch_seconds=5))
     run_archive(job, source, sink, folder)
     assert len(sink.batch_ids()) > 1
+    # Started again on a cluster that could take it all at once, the job adds nothing.
+    monkeypatch.undo()
+    run_archive(job, source, sink, folder)
     assert written(sink) == [{"n": 5}] * 8
 
 
