@@ -13,6 +13,8 @@ SAMPLE_FRACTION = 0.01
 
 # A key that a sample holds fewer times than this is not told apart from chance.
 _MIN_SAMPLED_ROWS = 20
+# Salts are hashed to partitions and may collide, so each is given a fraction of a partition.
+_SALTS_PER_WAY = 4
 
 
 def sample_of(rows: DataFrame) -> DataFrame:
@@ -56,7 +58,7 @@ def lookup(
     """``facts.join(table, keys, how)`` for facts of which any one key may hold a large share.
 
     ``how`` is left, inner, semi or anti. A table within the broadcast limit is broadcast.
-    Beyond it, the facts of each hot key are salted over as many partitions as they would fill,
+    Beyond it, the facts of each hot key are salted in proportion to their number,
     and only those keys' rows of ``table`` are copied to match.
 
     Hot keys are estimated from ``sample``. Pass one if it can be had for less than computing
@@ -70,6 +72,7 @@ def lookup(
     hot = hot_keys(sample_of(facts) if sample is None else sample, keys)
     if hot is None:
         return facts.join(table, keys, how)
+    hot = hot.withColumn("_ways", F.col("_ways") * _SALTS_PER_WAY)
     # Salting by input partition also spreads rows that are exact copies of each other.
     salt = F.expr("pmod(spark_partition_id(), _ways)")
     salted = with_ways(facts, hot, keys).withColumn("_salt", salt).drop("_ways")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.concurrency import meanwhile
+from millrace.operators.skew import lookup
 from millrace.plans.intervals import BATCH_START
 from millrace.plans.spec import OnInvalid
 from millrace.sinks.folders import ParquetFolder
@@ -102,9 +103,9 @@ class Screen:
                 reports.write(report, batch_id)
                 report = reports.read(BATCH_REPORT, batch_id)
             failed = report.where("invalid > 0").select(BATCH_START)
-            held_back = held.join(failed, BATCH_START, "semi").fillna({"reason": FAILED_BATCH})
+            held_back = lookup(held, failed, BATCH_START, "semi").fillna({"reason": FAILED_BATCH})
             with self._setting_aside(held_back.select(QUARANTINED.names), batch_id):
-                yield Screened(held.join(failed, BATCH_START, "anti"), failed)
+                yield Screened(lookup(held, failed, BATCH_START, "anti"), failed)
 
     def _setting_aside(self, messages: DataFrame, batch_id: int) -> AbstractContextManager[None]:
         write = self.side_outputs.quarantine.write

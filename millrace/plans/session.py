@@ -18,6 +18,8 @@ _SEMANTICS = {
 _TUNING = {
     # The library can't salt the joins in a user's statement, so Spark is to split their hot keys.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     # Shrink a hot key's session windows before they are shuffled.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     # State lives off the heap, and a batch checkpoints only what it changed.

@@ -150,6 +150,8 @@ STARTS_WITH_SUBMISSIONS = _on_activity(
     message_columns=["message_id"],
 )
 
+# This stream keeps no state, so Spark plans each batch adaptively: it broadcasts a table that is
+# small enough, and otherwise splits the partitions of a hot name or course.
 ENRICHED_ACTIVITY = _on_activity(
     "enriched_activity",
     """

@@ -53,7 +53,9 @@ def test_a_lookup_beyond_the_broadcast_limit_spreads_hot_keys(no_broadcast, how)
     joined = lookup(facts, table, "key", how)
     assert_rows(joined, facts.join(table, "key", how).collect())
     hot = joined.where("key IS NULL" if how == "anti" else "key = 2")
-    assert largest_task_share(hot) < 0.75
+    assert largest_task_share(hot) < 0.5
+    ordinary = joined.where("key = 7" if how == "anti" else "key = 4")
+    assert largest_task_share(ordinary) == 1
 
 
 def test_a_lookup_broadcasts_only_a_table_within_the_limit(spark):
