@@ -1,5 +1,6 @@
 """Add a remote service's reply to each row, asking once per distinct key."""
 
+import logging
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, closing
@@ -17,6 +18,8 @@ from millrace.storage import Folder, materialize
 # A Python worker process runs one task at a time, so this also bounds each process.
 CONNECTIONS_PER_TASK = 5
 
+log = logging.getLogger(__name__)
+
 
 def enrich(
     rows: DataFrame,
@@ -47,13 +50,16 @@ def _ask_all(
     endpoint: Endpoint, transport: Transport, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     def ask(connection: Connection, calls: list[dict]) -> pa.RecordBatch:
-        replies = []
+        replies, failures = [], []
         for call in calls:
             try:
                 body = connection.send(endpoint.request(call["key"]), call)
-            except OSError:
+            except OSError as error:
+                failures.append(type(error.__cause__ or error).__name__)
                 body = b""
             replies.append(body.decode("utf-8", errors="replace"))
+        if failures:
+            log.warning("%d of %d requests failed: %s", len(failures), len(calls), set(failures))
         columns = {"_key": [call["key"] for call in calls], "_reply": replies}
         return pa.record_batch({name: pa.array(texts, "string") for name, texts in columns.items()})
 

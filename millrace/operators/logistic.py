@@ -14,7 +14,7 @@ from millrace.operators.conversions import is_finite
 
 # Training rows are grouped on a grid with at most this many cells, however many rows there are.
 _MAX_CELLS = 300_000
-_CLIP_QUANTILES = [0.001, 0.999]
+_RANGE_QUANTILES = [0.001, 0.1, 0.9, 0.999]
 _RIDGE = 0.1
 _NEWTON_STEPS = 25
 
@@ -41,7 +41,8 @@ class LogisticModel:
         known = rows.where(F.col(label).isNotNull()).selectExpr(
             *(f"{_finite(column)} AS {name}" for column, name in zip(inputs, names)), label
         )
-        ranges = [q or [0.0, 0.0] for q in known.approxQuantile(names, _CLIP_QUANTILES, 1e-4)]
+        quantiles = known.approxQuantile(names, _RANGE_QUANTILES, 1e-4)
+        ranges = [_usual_range(*each) if each else [0.0, 0.0] for each in quantiles]
         steps = int(_MAX_CELLS ** (1 / len(inputs))) - 2
         grid = [
             f"round({_scaled(name, *bounds)} * {steps}) / {steps} AS {name}"
@@ -79,6 +80,13 @@ class LogisticModel:
         return f"1 / (1 + exp(-({intercept!r}D + {' + '.join(terms)})))"
 
 
+def _usual_range(lowest: float, low: float, high: float, highest: float) -> list[float]:
+    """An input's range without far outliers, which would squeeze the rest into one grid cell."""
+    if low == high:
+        return [lowest, highest]
+    return [max(lowest, low - (high - low)), min(highest, high + (high - low))]
+
+
 def _finite(value: str) -> str:
     number = f"try_cast({value} AS DOUBLE)"
     return f"IF({is_finite(number)}, {number}, NULL)"

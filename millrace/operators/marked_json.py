@@ -3,7 +3,7 @@
 ``from_json`` hands any value to a string field as text, which makes ``"[1]"`` look like ``[1]``
 and sends fractions through a double. It also ignores whatever follows the first value. So a
 document is *marked* before it is parsed: every string, keys included, gains a leading ``~``, and
-every number with a fraction or exponent becomes a string with a trailing ``~``. The text of a
+every number that a parser would respell becomes a string with a trailing ``~``. The text of a
 marked value then tells its kind and keeps all its digits:
 
     "12" -> ~12      1.50 -> 1.50~      12 -> 12      ["a",2.5] -> ["~a","2.5~"]
@@ -25,7 +25,7 @@ NUMBER = INTEGER + r"(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 _STRING_CONTENT = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 # An unclosed string runs to the end of the text, and a number in a key's place is left bare, so
 # marking takes linear time and never repairs a broken document.
-_TO_MARK = rf'(?s)"({_STRING_CONTENT})"?|(?<![\d-])(?={INTEGER}[.eE])({NUMBER})(?!\s*:)'
+_TO_MARK = rf'(?s)"({_STRING_CONTENT})"?|(?<![\d-])(?=-0|{INTEGER}[.eE])({NUMBER})(?!\s*:)'
 _MARKED = rf'("){MARK}({_STRING_CONTENT}")|"({NUMBER}){MARK}"'
 _BRACED = r"(?s)\A\s*+\{.*\}\s*+\z"
 _SURROGATE_PAIR = r"\\uD[89AB][0-9A-F]{2}\\uD[C-F][0-9A-F]{2}"

@@ -144,7 +144,7 @@ def _item_pattern(data_type: T.DataType) -> str:
         case T.VariantType():
             return _value_pattern(data_type)
         case T.StringType():
-            return f"(?:{_STRING}|{INTEGER}|true|false|null)"
+            return f"(?:{_STRING}|(?!-0){INTEGER}|true|false|null)"
     return f"(?:{_value_pattern(data_type)}|null)"
 
 

@@ -7,7 +7,7 @@ NUMBERS = """0 7 -7 3.7 -3.7 0.999999999999999999999999 1e2 1E+2 12e-1 1.50 100.
     2147483648 -2147483648 -2147483649 2147483647.9 9007199254740993 9223372036854775807
     9223372036854775808 -9223372036854775808 9223372036854775807.5 123456789012345678901234567890
     1.005 -1.005 0.004 99999999.994 99999999.995 3.5e38 1e39 1e-400 0e5 1e20 -0.5
-    8999999999999999999 -1234567890123456789.9 1234567890""".split()
+    8999999999999999999 -1234567890123456789.9 1234567890 -0""".split()
 
 STRINGS = [
     *(f'"{number}"' for number in NUMBERS),
@@ -38,7 +38,7 @@ CONTAINERS = [
     [{}] [{"k":"v"},null] [{"k":1.10,"j":{"x":"😀"}}] [{"k":"v"},7] [{"k":"a","k":"b"}] [[]]
     {"k":"v"} {"k":null} {"k":1,"K":2} {"k":"1","j":2.9} {"k":1,"k":2} {"k":"x","k":2} {"":""}
     {"k":[1,{"j":"\"q\""}]} {"~k":"~v"} {"k":1e2} {"k":true} {"kA":"é"} {"k":""}
-    ["{\"k\":\"v\"}"] {"k":9007199254740993} {"end":0}
+    ["{\"k\":\"v\"}"] {"k":9007199254740993} {"end":0} [-0,10,true]
     """.split(),
     *map(json.dumps, [[1, 2], ["é", ","], {"é": "😀", "k": ":"}, [{"a": "b", "c": "d"}]]),
     "[ 1 , 2 ]",

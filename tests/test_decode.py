@@ -22,6 +22,14 @@ SCORE = {"name": "string", "age": "int", "score": "array<int>"}
 SCORE_RECORD = '{"name":"ann","age":12,"score":[1,20]}'
 MIXED = {"name": "string", "paid": "decimal(6,2)", "tags": "map<string, string>", "any": "object"}
 MIXED_RECORD = r'{"name":"b\"o","paid":10.25,"tags":{"a":1.50,"b":["x"]},"any":[2,{"k":null}]}'
+SCALARS = dict(l="long", f="float", d="double", b="boolean", n="null", y="date", t="timestamp")
+SCALARS_RECORD = (
+    '{"l": "-10", "f":1.5,"d":"0.1","b":"true","n":[0],"y":"2020-02-29","t":"2001-10-30 21:00:10"}'
+)
+NESTED = dict(
+    a="array<string>", i="map<string, int>", o="map<string, object>", m="array<map<string, string>>"
+)
+NESTED_RECORD = '{"a":["e",10,null],"i":{"e":1,"e0":null},"o":{"1":[1]},"m":[{"e":"0"}, null]}'
 
 
 def _plain(value):
@@ -54,7 +62,15 @@ def test_every_value_under_every_token(spark, token):
         _assert_decodes_like_python(session, payloads, {"v": token})
 
 
-@pytest.mark.parametrize("schema, record", [(SCORE, SCORE_RECORD), (MIXED, MIXED_RECORD)])
+@pytest.mark.parametrize(
+    "schema, record",
+    [
+        (SCORE, SCORE_RECORD),
+        (MIXED, MIXED_RECORD),
+        (SCALARS, SCALARS_RECORD),
+        (NESTED, NESTED_RECORD),
+    ],
+)
 def test_only_exactly_one_object_is_a_record(spark, schema, record):
     _assert_decodes_like_python(spark, around(record) + mutations(record, 4000), schema)
 

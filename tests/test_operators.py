@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from millrace.operators.chains import trace_roots
 from millrace.operators.funnel import stages_reached
 from millrace.operators.gaps import measure_gaps
+from millrace.operators.logistic import LogisticModel
 from millrace.operators.ordered import (
     BLOCK,
     Farthest,
@@ -206,3 +207,12 @@ def test_a_crowded_sketch_stays_small_and_never_underestimates(spark):
     estimates = dict(shape.estimate(sketch, frame.select("key"), "key", "estimate").collect())
     counts = Counter(key for _, key, _, _ in rows)
     assert all(count <= estimates[key] < count + 100 for key, count in counts.items())
+
+
+def test_a_stored_model_recovers_the_true_curve_despite_outliers(spark, folder):
+    chance = "1 / (1 + exp((50 - id % 101) / 10))"
+    mark = "CASE id % 50 WHEN 0 THEN 2e9 WHEN 1 THEN double('NaN') ELSE id % 101 END AS mark"
+    rows = spark.range(50_000).selectExpr(mark, f"rand(1) < {chance} AS passed")
+    LogisticModel.train(rows, ["mark"], "passed").save(spark, (folder / "model").path)
+    model = LogisticModel.load(spark, (folder / "model").path)
+    assert spark.range(101).selectExpr(f"max(abs({model.sql('id')} - {chance}))").first()[0] < 0.1
