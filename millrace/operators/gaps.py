@@ -29,11 +29,11 @@ def _runs(rows: DataFrame, keys: Sequence[str], number: str) -> DataFrame:
         F.expr(f"bit_or(shiftleft(1L, int({number} & 63)))").alias("_bits")
     )
 
-    def without_neighbour(shift: str) -> str:
+    def lacking_neighbour(shift: str, if_full: int) -> str:
         places = f"filter(sequence(0, 63), at -> getbit(_bits & ~{shift}(_bits, 1), at) = 1)"
-        return f"transform({places}, at -> _base + at)"
+        return f"transform(IF(_bits = -1, array({if_full}), {places}), at -> _base + at)"
 
-    edges = f"{without_neighbour('shiftleft')}, {without_neighbour('shiftrightunsigned')}"
+    edges = f"{lacking_neighbour('shiftleft', 0)}, {lacking_neighbour('shiftrightunsigned', 63)}"
     return bit_sets.selectExpr(*keys, f"inline(arrays_zip({edges})) AS (first, last)")
 
 

@@ -52,15 +52,18 @@ class Fold(ABC):
     def combine(self, farther: Column, nearer: Column) -> Column:
         """The aggregate of two neighbouring parts; a part without values is null."""
 
-    def over_rows(self, window: WindowSpec) -> Column:
+    def over_rows(self, windows: Mapping[Span, WindowSpec]) -> Column:
+        """The aggregate of the span's rows within the row's own block."""
         last = 0 if self.span is Span.THROUGH else -1
-        return self.aggregate(self.value).over(window.rowsBetween(Window.unboundedPreceding, last))
+        frame = windows[self.span].rowsBetween(Window.unboundedPreceding, last)
+        return self.aggregate(self.value).over(frame)
 
     def summary(self, position: Column) -> Column:
         """The aggregate of a whole block, whose rows come in any order."""
         return self.aggregate(self.value)
 
     def over_blocks(self, summary: Column, window: WindowSpec) -> Column:
+        """The aggregate of the blocks that precede a block in ``window``."""
         return self.aggregate(summary).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
 
@@ -93,6 +96,14 @@ class Nearest(Fold):
     def combine(self, farther: Column, nearer: Column) -> Column:
         return F.coalesce(nearer, farther)
 
+    def over_rows(self, windows: Mapping[Span, WindowSpec]) -> Column:
+        if self.span is not Span.AFTER:
+            return super().over_rows(windows)
+        # Looking ahead in the forward window spares a second sort, in the opposite direction.
+        offset, default, ignore_nulls = F.lit(1), F.lit(None), F.lit(True)
+        upcoming = F.call_function("lead", self.value, offset, default, ignore_nulls)
+        return upcoming.over(windows[Span.BEFORE])
+
     def summary(self, position: Column) -> Column:
         pick = F.min_by if self.span is Span.AFTER else F.max_by
         return pick(self.value, F.when(self.value.isNotNull(), position))
@@ -130,8 +141,8 @@ class Recent(Fold):
         both = F.coalesce(F.concat(farther, nearer), nearer)
         return F.slice(both, -F.least(F.size(both), F.lit(self.depth)), self.depth)
 
-    def over_rows(self, window: WindowSpec) -> Column:
-        return self.aggregate(self.value).over(window.rowsBetween(1 - self.depth, 0))
+    def over_rows(self, windows: Mapping[Span, WindowSpec]) -> Column:
+        return self.aggregate(self.value).over(windows[self.span].rowsBetween(1 - self.depth, 0))
 
     def summary(self, position: Column) -> Column:
         return F.sort_array(self.aggregate(F.struct(position, self.value.alias("item"))))["item"]
@@ -166,9 +177,7 @@ class OrderedGroups:
     def fold(self, **folds: Fold) -> DataFrame:
         """The rows with one more column for each of the named folds."""
         in_block = self._windows([*self._keys, BLOCK], self._order)
-        local = {
-            f"_local_{name}": fold.over_rows(in_block[fold.span]) for name, fold in folds.items()
-        }
+        local = {f"_local_{name}": fold.over_rows(in_block) for name, fold in folds.items()}
         carried = {f"_carried_{name}": fold for name, fold in folds.items()}
         rows = self.rows.withColumns(local)
         results = dict(zip(folds, map(F.col, local)))

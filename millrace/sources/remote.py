@@ -6,8 +6,8 @@ import http.client
 import json
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from dataclasses import dataclass, field
-from urllib.parse import urlencode, urlsplit, urlunsplit
+from dataclasses import dataclass, field, replace
+from urllib.parse import urlencode, urljoin, urlsplit, urlunsplit
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,8 @@ _CONTENT_TYPES = {
     "form": "application/x-www-form-urlencoded; charset=UTF-8",
     "json": "application/json; charset=UTF-8",
 }
+_REDIRECT_STATUSES = (301, 302, 303, 307, 308)
+_MAX_REDIRECTS = 10
 
 
 @dataclass(frozen=True)
@@ -92,7 +94,10 @@ class Transport(ABC):
 
 @dataclass(frozen=True)
 class HttpTransport(Transport):
-    """Real HTTP, over connections that are kept alive between requests."""
+    """Real HTTP, over connections that are kept alive between requests.
+
+    A GET follows redirects within its host, so its headers are never sent to anyone else.
+    """
 
     timeout_seconds: float = 10.0
 
@@ -126,30 +131,46 @@ class _HttpConnection(Connection):
         self._open: http.client.HTTPConnection | None = None
 
     def send(self, request: Request, call: Mapping[str, object]) -> bytes:
-        reused = self._open is not None
-        try:
-            return self._exchange(request)
-        except (OSError, http.client.HTTPException) as error:
-            self.close()
-            # Servers hang up on idle connections at will; that deserves one try on a new one.
-            if reused and isinstance(error, ConnectionError):
-                return self.send(request, call)
-            raise OSError(f"no reply from {request.url}") from error
+        for _ in range(_MAX_REDIRECTS):
+            response, body = self._exchange(request)
+            if not (moved := _redirected(request, response)):
+                return body
+            request = moved
+        raise OSError(f"{request.url} redirects without end")
 
     def close(self) -> None:
         if self._open is not None:
             self._open.close()
             self._open = None
 
-    def _exchange(self, request: Request) -> bytes:
-        address = urlsplit(request.url)
-        if self._open is None:
-            secure = address.scheme == "https"
-            kind = http.client.HTTPSConnection if secure else http.client.HTTPConnection
-            self._open = kind(address.netloc, timeout=self._timeout_seconds)
+    def _exchange(self, request: Request) -> tuple[http.client.HTTPResponse, bytes]:
+        address, reused = urlsplit(request.url), self._open is not None
         target = urlunsplit(("", "", address.path or "/", address.query, ""))
-        self._open.request(request.method, target, request.body, dict(request.headers))
-        return self._open.getresponse().read()
+        try:
+            if not reused:
+                secure = address.scheme == "https"
+                kind = http.client.HTTPSConnection if secure else http.client.HTTPConnection
+                self._open = kind(address.netloc, timeout=self._timeout_seconds)
+            self._open.request(request.method, target, request.body, dict(request.headers))
+            response = self._open.getresponse()
+            return response, response.read()
+        except (OSError, UnicodeError, http.client.HTTPException) as error:
+            self.close()
+            # Servers hang up on idle connections at will; that deserves one try on a new one.
+            if reused and isinstance(error, ConnectionError):
+                return self._exchange(request)
+            raise OSError(f"no reply from {request.url}") from error
+
+
+def _redirected(request: Request, response: http.client.HTTPResponse) -> Request | None:
+    """The request to make instead, if ``response`` sends a GET elsewhere on the same host."""
+    if request.method != "GET" or response.status not in _REDIRECT_STATUSES:
+        return None
+    try:
+        url = urljoin(request.url, response.headers.get("Location"))
+    except ValueError:
+        return None
+    return replace(request, url=url) if urlsplit(url)[:2] == urlsplit(request.url)[:2] else None
 
 
 class _RecordedConnection(Connection):

@@ -1,11 +1,11 @@
 """Asking a web service about each key. No test here opens a socket."""
 
 import http.client
-import io
 import os
 import sys
 import uuid
 from collections import Counter
+from types import SimpleNamespace
 
 import pytest
 from pyspark import cloudpickle
@@ -45,7 +45,7 @@ class NumberedConnection(Connection):
 
 @pytest.fixture
 def wire(monkeypatch):
-    """In place of the network: ``replies`` to be given or raised, and the ``log`` of calls."""
+    """In place of the network. Each of ``replies`` is a body, a redirect's target or an error."""
 
     class Wire:
         replies, log = [], []
@@ -59,7 +59,9 @@ def wire(monkeypatch):
         def getresponse(self):
             if isinstance(reply := self.replies.pop(0), Exception):
                 raise reply
-            return io.BytesIO(reply)
+            if isinstance(reply, str):
+                return SimpleNamespace(status=302, headers={"Location": reply}, read=lambda: b"go")
+            return SimpleNamespace(status=500, read=lambda: reply)
 
         def close(self):
             self.log.append("close")
@@ -109,6 +111,16 @@ def test_a_failure_on_a_new_connection_is_final(wire, failure):
         HttpTransport().connect().send(ENDPOINT.request("a"), {})
 
 
+def test_redirects_are_followed_within_the_host_and_not_for_ever(wire):
+    connection = HttpTransport().connect()
+    wire.replies += ["/v3?name=a", "http://other.invalid/"]
+    assert connection.send(ENDPOINT.request("a"), {}) == b"go"
+    assert wire.log == ["open directory.invalid", "GET /people?v=2&name=a", "GET /v3?name=a"]
+    wire.replies += ["/again"] * 20
+    with pytest.raises(OSError, match="without end"):
+        connection.send(ENDPOINT.request("a"), {})
+
+
 def test_each_key_is_asked_once_over_at_most_five_connections(no_broadcast):
     names = ["guest"] * 3000 + [f"é{n % 50}" for n in range(6000)] + ["", "unlucky", None]
     rows = no_broadcast.createDataFrame(zip(names), "name STRING")
