@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -23,6 +24,8 @@ from millrace.sources.remote import Endpoint, HttpTransport, Transport
 from millrace.sources.tables import FileTable
 from millrace.sqltext import identifier
 
+_SPARK_ERRORS = (PySparkException, Py4JJavaError)
+
 
 @dataclass(frozen=True)
 class RemoteLookup:
@@ -108,10 +111,12 @@ def compile_job(
 
 @contextmanager
 def _blame(fault: str) -> Iterator[None]:
+    """Turn whatever a wrong or wrongly typed setting raises into a refusal for ``fault``."""
     try:
         yield
-    except (ValueError, TypeError, KeyError, PySparkException) as error:
-        raise SpecError(fault, str(error).strip().partition("\n")[0]) from error
+    except (ValueError, TypeError, KeyError, AttributeError, *_SPARK_ERRORS) as error:
+        message = str(getattr(error, "java_exception", error))
+        raise SpecError(fault, message.strip().partition("\n")[0]) from error
 
 
 def _check_options(spec: JobSpec, source_schema: T.StructType) -> None:

@@ -28,6 +28,7 @@ def _fault(spark, **changes) -> str | None:
         ("interval", {"batch_seconds": 0}),
         ("topic", {"source_topic": None}),
         ("topic", {"source_topic": "Input"}),
+        ("topic", {"source_topic": ["input"]}),
         ("topic", {"sink_topic": ""}),
         ("schema", {"source_schema": '{"name": "text"}'}),
         ("schema", {"sink_schema": None}),
@@ -38,6 +39,9 @@ def _fault(spark, **changes) -> str | None:
         ("option", {"scope": "stream", "event_time": "age"}),
         ("option", {"scope": "stream", "on_invalid": "fail"}),
         ("option", {"tables": {"t": {"path": "nowhere", "format": "csv"}}}),
+        ("option", {"tables": ["t"]}),
+        ("option", {"remote_lookup": {"key": "name"}}),
+        ("option", {"settings": {"spark.sql.shuffle.partitions": "many"}}),
         ("function", {"function_info": "f=fn.Size"}),
         ("function", {"function_info": "{}"}),
         ("function", {"function_info": "[null]"}),
@@ -51,6 +55,7 @@ def _fault(spark, **changes) -> str | None:
         ("statement", {"sql_text": "SELECT f(name) FROM source"}),
         ("statement", {"sql_text": "SELECT myudf(name, name) FROM source"}),
         ("statement", {"sql_text": "SELECT * FROM source; SELECT 1"}),
+        ("statement", {"sql_text": f"SELECT * FROM parquet.`{__file__}`"}),
         ("sink", {"sql_text": "SELECT name, age FROM source"}),
         ("sink", {"sql_text": "SELECT name AS Name, age, score FROM source"}),
         ("sink", {"sql_text": "SELECT name, score AS age, score FROM source"}),
