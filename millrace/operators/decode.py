@@ -9,7 +9,7 @@ Most payloads are read in one quick pass (:mod:`millrace.operators.plain_json`).
 get the exact reading, which knows every rule (:mod:`millrace.operators.conversions`).
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,10 +24,11 @@ MISSING = "missing"
 WRONG_TYPE = "wrong_type"
 
 
-def decode(messages: DataFrame, schema: T.StructType) -> DataFrame:
+def decode(messages: DataFrame, schema: T.StructType, only: Collection[str] = ()) -> DataFrame:
     """Add ``record``, ``reason`` and ``field`` to messages that have a text column ``payload``.
 
     ``record`` is a struct of the schema's fields, each null where it is absent, null or unfit.
+    With ``only``, it holds just the fields named there; the others are checked all the same.
     ``reason`` is null for a valid record, else :data:`EMPTY`, :data:`MALFORMED`,
     :data:`MISSING` or :data:`WRONG_TYPE`. For the last two, ``field`` names the first
     offending field in declared order.
@@ -43,7 +44,11 @@ def decode(messages: DataFrame, schema: T.StructType) -> DataFrame:
         f" _exact.typed.v{index}) AS _value_{index}"
         for index, field in enumerate(schema)
     )
-    fields = ", ".join(f"{literal(name)}, _value_{i}" for i, name in enumerate(schema.names))
+    fields = ", ".join(
+        f"{literal(name)}, _value_{index}"
+        for index, name in enumerate(schema.names)
+        if name in only or not only
+    )
     kept = map(identifier, messages.columns)
     return (
         messages.selectExpr("*", f"{plain_json.cut_fields('payload', schema)} AS _cut")

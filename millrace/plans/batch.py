@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, Row
 
-from millrace.operators.decode import decode, is_decoded
+from millrace.operators.decode import is_decoded
 from millrace.operators.encode import encode
 from millrace.operators.enrich import enrich
 from millrace.operators.sizing import spread
@@ -37,9 +37,7 @@ class BatchProcessor:
 
     def __call__(self, messages: DataFrame, batch_id: int) -> None:
         job, start = self._job, self._batch_start()
-        decoded = messages
-        if not is_decoded(messages):
-            decoded = decode(spread(messages, "payload"), job.source_schema)
+        decoded = messages if is_decoded(messages) else job.decode(spread(messages, "payload"))
         with (
             self._screen(decoded.select("*", start), batch_id) as screened,
             scratch_folder(messages.sparkSession) as scratch,

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from millrace.functions.registry import register_functions
+from millrace.operators.decode import decode
 from millrace.operators.encode import conform, missing_fields
 from millrace.plans.intervals import BATCH_START
 from millrace.plans.session import job_session
@@ -53,6 +54,10 @@ class Job:
         """The session in which the job reads, computes and writes."""
         return job_session(self.spark, self.spec.settings)
 
+    def decode(self, messages: DataFrame) -> DataFrame:
+        """The messages, checked by the source schema and with the fields that the job uses."""
+        return decode(messages, self.source_schema, self.spec.source_fields)
+
     def sink_rows(self, result: DataFrame) -> DataFrame:
         """The statement's result in the shape of the sink schema."""
         return conform(result, self.sink_schema, self.spec.nulls_as_zero)
@@ -123,6 +128,8 @@ def _check_options(spec: JobSpec, source_schema: T.StructType) -> None:
     scope, on_invalid = Scope(spec.scope), OnInvalid(spec.on_invalid)
     if unknown := set(spec.message_columns) - set(MESSAGE.names):
         raise ValueError(f"messages have no column {', '.join(sorted(unknown))}")
+    if unknown := set(spec.source_fields) - set(source_schema.names):
+        raise ValueError(f"the source schema has no field {', '.join(sorted(unknown))}")
     added = {*spec.message_columns, *([BATCH_START] if scope is Scope.INTERVAL else [])}
     if taken := added & set(source_schema.names):
         raise ValueError(f"the source schema already has a field {', '.join(sorted(taken))}")
@@ -132,9 +139,15 @@ def _check_options(spec: JobSpec, source_schema: T.StructType) -> None:
         return
     if spec.run_idle or spec.remote_lookup or on_invalid in (OnInvalid.SKIP_BATCH, OnInvalid.FAIL):
         raise ValueError("run_idle, remote_lookup and strict modes need batch or interval scope")
-    timestamps = [f.name for f in source_schema if isinstance(f.dataType, T.TimestampNTZType)]
-    if spec.event_time and spec.event_time not in timestamps:
-        raise ValueError(f"the source schema has no timestamp field {spec.event_time}")
+    time_type = _field_types(spec, source_schema).get(spec.event_time)
+    if spec.event_time and time_type != T.TimestampNTZType():
+        raise ValueError(f"source has no timestamp field {spec.event_time}")
+
+
+def _field_types(spec: JobSpec, source_schema: T.StructType) -> dict[str, T.DataType]:
+    """The fields that ``source`` has, in declared order."""
+    offered = spec.source_fields or source_schema.names
+    return {field.name: field.dataType for field in source_schema if field.name in offered}
 
 
 def _remote_lookup(spec: JobSpec, transport: Transport | None) -> RemoteLookup | None:
@@ -148,7 +161,7 @@ def _dry_result(job: Job) -> DataFrame:
     """The statement, analysed against an empty table with the columns of ``source``."""
     spec = job.spec
     types = {name: MESSAGE[name].dataType for name in spec.message_columns}
-    types |= {field.name: field.dataType for field in job.source_schema}
+    types |= _field_types(spec, job.source_schema)
     if spec.event_time:
         types[spec.event_time] = T.TimestampType()
     if job.remote_lookup:

@@ -65,6 +65,8 @@ class JobSpec:
         run_idle: run the statement for intervals without messages too. On an archive these are
             all the intervals of the dates on which anything arrived.
         echo: print each written record to the log of the executor that wrote it.
+        source_fields: the fields that ``source`` has, if not all. The others are still checked,
+            but are never converted, cached or stored for a replay.
         message_columns: message columns, such as message_id or arrived_at, that ``source`` has
             in front of the record's fields.
         tables: further tables for the statement, by name; each is given by the arguments of
@@ -100,6 +102,7 @@ class JobSpec:
     run_idle: bool = False
     echo: bool = False
 
+    source_fields: Sequence[str] = ()
     message_columns: Sequence[str] = ()
     tables: Mapping[str, Mapping] = field(default_factory=dict)
     remote_lookup: Mapping | None = None

@@ -24,8 +24,9 @@ LATENESS_WATCH = JobSpec(
     sink_schema={**_MESSAGE_FIELDS, **_EVENT_FIELDS},
     batch_seconds=60,
     on_invalid=OnInvalid.DROP,
+    source_fields=list(_EVENT_FIELDS),
     message_columns=list(_MESSAGE_FIELDS),
-    sql_text="SELECT DISTINCT * EXCEPT (attrs) FROM source",
+    sql_text="SELECT DISTINCT * FROM source",
 )
 
 PERSONAL_BESTS = JobSpec(

@@ -47,6 +47,7 @@ TUMBLING_ACTIONS = _on_activity(
         "events": "long",
         "amount": "decimal(20,2)",
     },
+    source_fields=["event_time", "action", "amount"],
     event_time="event_time",
 )
 
@@ -65,6 +66,7 @@ SLIDING_COURSES = _on_activity(
         "submits": "long",
         "amount": "decimal(20,2)",
     },
+    source_fields=["event_time", "action", "course", "amount"],
     revise_results=True,
 )
 
@@ -83,6 +85,7 @@ SESSIONS = _on_activity(
         "events": "long",
         "amount": "decimal(20,2)",
     },
+    source_fields=["name", "event_time", "amount"],
     event_time="event_time",
 )
 
@@ -107,6 +110,7 @@ FIRST_SENDS = _on_activity(
         "course": "string",
         "amount": "decimal(10,2)",
     },
+    source_fields=["event_id", "name", "event_time", "action", "course", "amount"],
     event_time="event_time",
     message_columns=["message_id", "arrived_at"],
 )
@@ -146,6 +150,7 @@ STARTS_WITH_SUBMISSIONS = _on_activity(
         "course": "string",
         "seconds_taken": "long",
     },
+    source_fields=["name", "event_time", "action", "course"],
     event_time="event_time",
     message_columns=["message_id"],
 )

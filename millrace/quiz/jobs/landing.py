@@ -37,6 +37,7 @@ DATED_ACTIVITY = JobSpec(
         "course": "string",
         "amount": "decimal(10,2)",
     },
+    source_fields=["event_id", "name", "event_time", "action", "course", "amount"],
     message_columns=["message_id", "arrived_at"],
     sql_text="SELECT date(event_time) AS event_day, * FROM source",
 )

@@ -72,6 +72,7 @@ DIRECTORY_LOOKUP = JobSpec(
     sink_topic="scores_with_replies",
     source_schema=TOPIC_SCHEMAS[SCORES],
     sink_schema={"message_id": "long", "name": "string", "age": "int", "reply": "string"},
+    source_fields=["name", "age"],
     message_columns=["message_id"],
     remote_lookup={
         "key": "name",

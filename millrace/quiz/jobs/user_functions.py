@@ -22,6 +22,7 @@ SUFFIX_JOB = JobSpec(
     sink_topic="suffixed_activity",
     source_schema=TOPIC_SCHEMAS[ACTIVITY],
     sink_schema={"event_id": "long", "newname": "string", "new_os": "string"},
+    source_fields=["event_id", "name", "attrs"],
     function_info="",
     sql_text="SELECT event_id, myudf(name) AS newname, myudf(attrs['os']) AS new_os FROM source",
 )
@@ -42,6 +43,7 @@ PROFILE_CARDS_JOB = JobSpec(
         "card": "string",
         "nothing": "string",
     },
+    source_fields="name city age points rating balance active joined labels".split(),
     function_info=[
         entry("text_size", Size, "string", "int"),
         entry("greater", functions.Greater, "string,string", "long"),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from millrace.operators.decode import decode, is_decoded
+from millrace.operators.decode import is_decoded
 from millrace.operators.sizing import estimated_bytes, shuffle_partitions
 from millrace.operators.timestamps import SECONDS_PER_DAY
 from millrace.plans.batch import BatchProcessor, deliver
@@ -90,7 +90,7 @@ def replay_for(job: Job, archive: Source, folder: Folder, min_slices: int = 1) -
 
 def _decode_needed(job: Job, messages: DataFrame) -> DataFrame:
     """Decode messages; if the job sets nothing aside, without the columns that serve for that."""
-    decoded = decode(messages, job.source_schema)
+    decoded = job.decode(messages)
     if job.spec.on_invalid not in (OnInvalid.DROP, OnInvalid.NULL):
         return decoded
     message_columns = dict.fromkeys(["arrived_at", *job.spec.message_columns])
@@ -122,7 +122,7 @@ def _unbounded_writers(
 ) -> list[DataStreamWriter]:
     """The statement as a streaming query, and a second query for the quarantine if one is kept."""
     spec = job.spec
-    decoded = messages if is_decoded(messages) else decode(messages, job.source_schema)
+    decoded = messages if is_decoded(messages) else job.decode(messages)
     if spec.on_invalid == OnInvalid.NULL:
         decoded = decoded.withColumn("reason", F.expr("string(NULL)"))
     if spec.event_time:

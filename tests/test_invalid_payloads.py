@@ -48,6 +48,12 @@ def test_quarantine_keeps_each_with_its_reason(run, sink, folder, scope):
     assert_rows(_quarantine(folder), REJECTED)
 
 
+def test_fields_left_out_of_source_are_still_checked(run, sink, folder):
+    run("quarantine", source_fields=["name"], sink_schema={"name": "string"})
+    assert written(sink) == [{"name": "ann"}, {"name": "bo"}]
+    assert_rows(_quarantine(folder), REJECTED)
+
+
 def test_drop_keeps_no_trace(run, sink, folder):
     run("drop")
     assert written(sink) == [score("ann"), score("bo")]

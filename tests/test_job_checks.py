@@ -35,6 +35,7 @@ def _fault(spark, **changes) -> str | None:
         ("option", {"scope": "hourly"}),
         ("option", {"on_invalid": "ignore"}),
         ("option", {"message_columns": ["headers"]}),
+        ("option", {"source_fields": ["height"]}),
         ("option", {"event_time": "age"}),
         ("option", {"scope": "stream", "event_time": "age"}),
         ("option", {"scope": "stream", "on_invalid": "fail"}),
@@ -52,6 +53,7 @@ def _fault(spark, **changes) -> str | None:
         ("statement", {"sql_text": None}),
         ("statement", {"sql_text": "-- nothing"}),
         ("statement", {"sql_text": "SELECT height FROM source"}),
+        ("statement", {"sql_text": "SELECT age FROM source", "source_fields": ["name"]}),
         ("statement", {"sql_text": "SELECT f(name) FROM source"}),
         ("statement", {"sql_text": "SELECT myudf(name, name) FROM source"}),
         ("statement", {"sql_text": "SELECT * FROM source; SELECT 1"}),
