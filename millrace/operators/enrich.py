@@ -49,24 +49,30 @@ def enrich(
 def _ask_all(
     endpoint: Endpoint, transport: Transport, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    def ask(connection: Connection, calls: list[dict]) -> pa.RecordBatch:
-        replies, failures = [], []
-        for call in calls:
-            try:
-                body = connection.send(endpoint.request(call["key"]), call)
-            except OSError as error:
-                failures.append(type(error.__cause__ or error).__name__)
-                body = b""
-            replies.append(body.decode("utf-8", errors="replace"))
-        if failures:
-            log.warning("%d of %d requests failed: %s", len(failures), len(calls), set(failures))
-        columns = {"_key": [call["key"] for call in calls], "_reply": replies}
-        return pa.record_batch({name: pa.array(texts, "string") for name, texts in columns.items()})
-
-    lanes = range(CONNECTIONS_PER_TASK)
+    """One task's replies. Each connection has a thread and takes its share of every batch."""
+    lanes, ask = range(CONNECTIONS_PER_TASK), partial(_ask, endpoint)
+    asked = failed = 0
     with ExitStack() as stack:
         connections = [stack.enter_context(closing(transport.connect())) for _ in lanes]
         threads = stack.enter_context(ThreadPoolExecutor(len(lanes)))
         for batch in batches:
             calls = batch.to_pylist()
-            yield from threads.map(ask, connections, [calls[lane :: len(lanes)] for lane in lanes])
+            for replies in threads.map(ask, connections, [calls[n :: len(lanes)] for n in lanes]):
+                asked += len(replies)
+                failed += replies["_reply"].null_count
+                yield replies
+    if failed:
+        log.warning("%d of %d remote requests got no reply", failed, asked)
+
+
+def _ask(endpoint: Endpoint, connection: Connection, calls: list[dict]) -> pa.RecordBatch:
+    """Each call's key with its reply, which is null if the request failed."""
+
+    def reply_to(call: dict) -> str | None:
+        try:
+            return connection.send(endpoint.request(call["key"]), call).decode(errors="replace")
+        except OSError:
+            return None
+
+    columns = {"_key": [call["key"] for call in calls], "_reply": list(map(reply_to, calls))}
+    return pa.record_batch({name: pa.array(texts, "string") for name, texts in columns.items()})

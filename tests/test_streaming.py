@@ -62,6 +62,18 @@ def test_each_run_takes_only_new_files_and_carries_nothing_over(spark, tmp_path,
     assert written(sink) == [{"n": 2}, {"n": 3}]
 
 
+def test_a_batch_keeps_its_order_and_draws_its_own_random_digits(spark, tmp_path, folder, sink):
+    widen = {"funcName": "f", "mainClass": "fn.Widen", "inParams": "string", "returnType": "string"}
+    statement = "SELECT f(name) AS name, age, score FROM source ORDER BY age DESC"
+    job = compile_job(spark, spec(sql_text=statement, function_info=[widen]))
+    for _ in range(2):
+        source = topic(tmp_path, [message(age, score("a", age)) for age in range(30)])
+        run_stream(job, source, sink, folder)
+    first, second = (sink.read(job.sink_schema, batch).collect() for batch in range(2))
+    assert [row.age for row in first] == [row.age for row in second] == [*range(29, -1, -1)]
+    assert first != second
+
+
 @pytest.mark.parametrize("written_first", [False, True])
 def test_a_failed_batch_is_neither_lost_nor_doubled(spark, tmp_path, folder, sink, written_first):
     source = topic(tmp_path, [message(1, score("ann"))] * 2 + [message(2, None)])
