@@ -56,10 +56,17 @@ def results_per_interval(
             )
         ) AS _result
     """
-    if _is_rewritten(statement, lateral, records):
-        return Statement(statement.session, lateral).over(_records=records, _intervals=intervals)
-    log.warning("this statement runs once for each interval, which is slow: %s", query)
-    return _one_by_one(statement, records, intervals, scratch)
+    if not _is_rewritten(statement, lateral, records):
+        log.warning("this statement runs once for each interval, which is slow: %s", query)
+        return _one_by_one(statement, records, intervals, scratch)
+    for_all = Statement(statement.session, lateral)
+    try:
+        return for_all.over(_records=records, _intervals=intervals)
+    except AnalysisException as error:
+        if "NON_DETERMINISTIC" not in (error.getCondition() or ""):
+            raise
+        # Spark counts a salted join as non-deterministic, and allows none in a lateral subquery.
+        return for_all.over(_records=materialize(records, scratch), _intervals=intervals)
 
 
 def intervals_of_dates(messages: DataFrame, seconds: int) -> DataFrame:

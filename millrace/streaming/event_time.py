@@ -14,10 +14,12 @@ def flag_off_time(decoded: DataFrame, field: str, tolerance_seconds: int) -> Dat
     """Give a reason to the valid records whose event time isn't within the tolerance.
 
     Sender clocks can be far ahead, and a single such record would otherwise move the watermark
-    past everyone else's. The message that ends a replay is let through, without a time.
+    past everyone else's. Nor is anything on time before Spark's first watermark, the start of
+    1970. The message that ends a replay is let through, without a time.
     """
-    delay = f"arrived_at - record.{identifier(field)}"
-    on_time = f"abs({delay}) <= INTERVAL '{tolerance_seconds}' SECOND"
+    time = f"record.{identifier(field)}"
+    on_time = f"""abs(arrived_at - {time}) <= INTERVAL '{tolerance_seconds}' SECOND
+        AND {time} >= TIMESTAMP_NTZ '1970-01-01 00:00:00'"""
     is_end = f"arrived_at = {END_OF_INPUT}"
     reason = f"IF({is_end}, NULL, coalesce(reason, IF({on_time}, NULL, '{OFF_TIME}')))"
     return decoded.withColumn("reason", F.expr(reason))

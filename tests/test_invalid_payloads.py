@@ -1,5 +1,7 @@
 """What each policy does with payloads that aren't valid records."""
 
+from dataclasses import replace
+
 import pytest
 
 from millrace.plans.batch import BatchProcessor, run_batch
@@ -80,6 +82,15 @@ def test_skip_batch_holds_back_only_the_intervals_at_fault(run, sink, folder):
     assert_rows(reports, [(at(0), 1, 0, None), (at(1), 2, 1, 3), (at(2), 2, 2, 4)])
 
 
+def test_skip_batch_with_a_hot_interval_and_no_broadcast(no_broadcast, tmp_path, folder, sink):
+    count = spec(sql_text="SELECT count(*) AS n FROM source", sink_schema={"n": "int"})
+    job = compile_job(no_broadcast, replace(count, on_invalid="skip_batch", scope="interval"))
+    source = topic(tmp_path, MESSAGES + MESSAGES[:1] * 9999)
+    run_batch(job, source, sink, replace(folder, spark=no_broadcast))
+    assert written(sink) == [{"n": 10_000}]
+    assert_rows(_quarantine(folder), [(2, "failed_batch", None), *REJECTED])
+
+
 def test_a_skipped_micro_batch_gives_no_aggregate_row_either(run, sink):
     run("skip_batch", sql_text="SELECT count(*) AS n FROM source", sink_schema={"n": "int"})
     assert written(sink) == []

@@ -117,6 +117,14 @@ def test_windows_stay_open_across_restarts_and_are_written_once(spark, tmp_path,
     assert_rows(set_aside.select("message_id", "reason"), [(2, "off_time")])
 
 
+def test_an_event_before_1970_is_set_aside_and_not_lost(spark, tmp_path, folder, sink):
+    sent = [message(n, {"time": str(at(time))}, time) for n, time in enumerate([-2e9, 0])]
+    run_archive(compile_job(spark, WINDOWS), topic(tmp_path, sent), sink, folder)
+    assert written(sink) == [{"minute": 0, "n": 1}]
+    set_aside = SideOutputs(folder).quarantine.read(QUARANTINED)
+    assert_rows(set_aside.select("message_id", "reason"), [(0, "off_time")])
+
+
 def test_without_a_watermark_a_late_record_revises_its_window(spark, tmp_path, folder):
     job = compile_job(spark, replace(WINDOWS, event_time=None, revise_results=True))
     windows = KeyedTable(folder / "windows", job.sink_schema, ["minute"])
