@@ -37,6 +37,11 @@ class Folder:
         """The child that belongs to ``name``, which may hold any characters."""
         return self / f"{label}-{quote(name, safe='')}"
 
+    @property
+    def uri(self) -> str:
+        """The absolute location with its scheme, which means the same on every machine."""
+        return self._file_system.makeQualified(self._location).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._location)
 
