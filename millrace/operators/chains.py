@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from millrace.operators.skew import lookup
-from millrace.storage import materialize, run_folder
+from millrace.storage import materialize
 
 
 def trace_roots(links: DataFrame, node: str, parent: str) -> DataFrame:
@@ -20,7 +20,6 @@ def trace_roots(links: DataFrame, node: str, parent: str) -> DataFrame:
     log2(n) passes. Only unfinished nodes are rewritten, to the shared folder. The shortest
     unfinished chain always ends in the next pass, so if a pass ends none, only rings are left.
     """
-    folder = run_folder(links.sparkSession, "chains")
     latest = links.selectExpr(f"{node} AS node", f"{node} AS root", "0L AS depth", f"{parent} next")
     finished: list[DataFrame] = []
     while True:
@@ -35,7 +34,7 @@ def trace_roots(links: DataFrame, node: str, parent: str) -> DataFrame:
         )
         progress = Observation()
         counts = [F.count("*").alias("moved"), F.count("next").alias("unfinished")]
-        latest = materialize(extended.observe(progress, *counts), folder)
+        latest = materialize(extended.observe(progress, *counts))
         if progress.get["unfinished"] in (0, progress.get["moved"]):
             break
     return reduce(DataFrame.unionByName, finished, latest).selectExpr(

@@ -30,6 +30,11 @@ def epoch_micros(time: str) -> Column:
     return micros_between(_EPOCH, time)
 
 
+def from_epoch_micros(micros: str) -> Column:
+    """The inverse of :func:`epoch_micros`."""
+    return F.expr(f"{_EPOCH} + {_MICROSECOND} * {micros}")
+
+
 def floor_time(time: str, seconds: int) -> Column:
     """The start of the interval of ``seconds`` that holds ``time``, counting from 1970."""
     excess = f"pmod(({time} - {_EPOCH}) DIV {_MICROSECOND}, {seconds * MICROS_PER_SECOND}L)"

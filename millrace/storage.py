@@ -9,7 +9,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from urllib.parse import quote
@@ -17,6 +17,8 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# A property of the calling thread, which the threads that it starts inherit.
+_INTERMEDIATES = "millrace.intermediates"
 
 
 @dataclass(frozen=True)
@@ -58,6 +60,23 @@ class Folder:
     def create(self) -> None:
         self._file_system.mkdirs(self._location)
 
+    def size(self) -> int:
+        """The bytes of all files within."""
+        return self._file_system.getContentSummary(self._location).getLength()
+
+    def write(self, text: str) -> None:
+        """Make this path a new file that holds a short text."""
+        with closing(self._file_system.create(self._location, False)) as stream:
+            stream.write(text.encode())
+
+    def read(self) -> str:
+        with closing(self._file_system.open(self._location)) as stream:
+            return stream.readAllBytes().decode()
+
+    def remove(self) -> None:
+        """Delete a file or folder. Only for one that the caller itself made in this run."""
+        self._file_system.delete(self._location, True)
+
     def publish_as(self, target: Folder) -> None:
         """Give a finished folder its final name, which must still be free."""
         if target.exists():
@@ -100,16 +119,35 @@ def scratch_folder(spark: SparkSession) -> Iterator[Folder]:
     try:
         yield folder
     finally:
-        folder._file_system.delete(folder._location, True)
+        folder.remove()
+
+
+@contextmanager
+def releasing_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the ``with`` block ends, the intermediate tables that operators made in it.
+
+    A result is computed lazily from such tables, so write or collect it within the block.
+    """
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_INTERMEDIATES)
+    with scratch_folder(spark) as scratch:
+        context.setLocalProperty(_INTERMEDIATES, scratch.path)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_INTERMEDIATES, outer)
 
 
 def materialize(rows: DataFrame, parent: Folder | None = None) -> DataFrame:
     """Write ``rows`` to a new table and read them back.
 
     This cuts lineage in a way that survives lost executors, lets later passes read only the
-    columns they need, and gives the planner the true size.
+    columns they need, and gives the planner the true size. Without a ``parent``, the table lasts
+    until :func:`releasing_intermediates` removes it.
     """
     spark = rows.sparkSession
+    if not parent and (released := spark.sparkContext.getLocalProperty(_INTERMEDIATES)):
+        parent = Folder(spark, released)
     table = (parent or shared_folder(spark)).fresh("table")
     rows.write.parquet(table.path)
     return spark.read.schema(rows.schema).parquet(table.path)
