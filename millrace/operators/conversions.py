@@ -2,7 +2,7 @@
 
 from pyspark.sql import types as T
 
-from millrace.operators import marked_json
+from millrace.operators import exact_numbers, marked_json
 from millrace.operators.marked_json import NUMBER
 from millrace.sqltext import let, literal
 
@@ -23,8 +23,7 @@ def exact(value: str, data_type: T.DataType) -> str:
         case T.StringType():
             return marked_json.text_of(value)
         case T.IntegerType() | T.LongType():
-            whole = rf"try_cast(regexp_replace({decimal}, r'\.\d+\z', '') AS DECIMAL(38,19))"
-            return f"try_cast(try_cast({whole} AS BIGINT) AS {sql_type})"
+            return f"try_cast({let('number', number, _whole_part('number'))} AS {sql_type})"
         case T.FloatType() | T.DoubleType():
             return let("x", f"CAST({number} AS {sql_type})", f"IF({is_finite('x')}, x, NULL)")
         case T.DecimalType():
@@ -37,7 +36,8 @@ def exact(value: str, data_type: T.DataType) -> str:
             return f"try_cast({marked_json.scalar_matching(value, _TIMESTAMP)} AS TIMESTAMP_NTZ)"
         case T.VariantType():
             is_string = f"startswith({value}, '{marked_json.MARK}')"
-            variant = f"IF({is_string}, CAST(text AS VARIANT), try_parse_json(text))"
+            parsed = f"try_parse_json({exact_numbers.wrap('text')})"
+            variant = f"IF({is_string}, CAST(text AS VARIANT), {parsed})"
             return let("text", marked_json.text_of(value), variant)
         case T.ArrayType(elementType=element_type):
             return let("items", marked_json.elements(value), _all_exact("items", element_type))
@@ -57,6 +57,16 @@ def is_finite(number: str) -> str:
     return f"abs({number}) < double('Infinity')"
 
 
+def _whole_part(number: str) -> str:
+    """A JSON number's text without its fraction, found by moving the point, so nothing rounds."""
+    digits = f"trim(LEADING '0' FROM regexp_replace({number}, '[eE].*|[-.]', ''))"
+    exponent = f"coalesce(try_cast(regexp_extract({number}, '[eE](.*)') AS DOUBLE), 0)"
+    places = rf"length(digits) - length(regexp_extract({number}, r'\.(\d+)')) + {exponent}"
+    # No integer type has 20 digits, so more need not be written out.
+    whole = f"rpad(digits, int(least(greatest({places}, 0), 20)), '0')"
+    return let("digits", digits, f"concat(IF(startswith({number}, '-'), '-0', '0'), {whole})")
+
+
 def _all_exact(items: str, item_type: T.DataType) -> str:
     """An array of marked values, typed; null unless each of them is null or fits."""
     typed = f"transform({items}, item -> {exact('item', item_type)})"

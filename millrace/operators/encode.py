@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from millrace.operators import exact_numbers
 from millrace.operators.conversions import is_finite
-from millrace.sqltext import identifier
+from millrace.sqltext import computed_once, identifier, literal
 
 # The formats in which records carry dates and timestamps.
 JSON_OPTIONS = {"dateFormat": "yyyy-MM-dd", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"}
@@ -18,12 +19,17 @@ def missing_fields(result: DataFrame, schema: T.StructType) -> list[str]:
     return [name for name in schema.names if name not in result.columns]
 
 
-def conform(result: DataFrame, schema: T.StructType, nulls_as_zero: bool = False) -> DataFrame:
+def conform(
+    result: DataFrame,
+    schema: T.StructType,
+    nulls_as_zero: bool = False,
+    first_as: str | None = None,
+) -> DataFrame:
     """The sink fields of ``result``, in declared order and type; other columns are dropped.
 
     A value that its declared type can't hold becomes null, and so do NaN and the infinities,
     which JSON can't express. With ``nulls_as_zero``, a number or boolean that is null in
-    ``result`` becomes 0 or false.
+    ``result`` becomes 0 or false. With ``first_as``, its first column is kept under that name.
     """
     if missing := missing_fields(result, schema):
         raise ValueError(f"the result has no column for the sink fields {missing}")
@@ -31,6 +37,7 @@ def conform(result: DataFrame, schema: T.StructType, nulls_as_zero: bool = False
     slots = [f"_{index}" for index in range(len(result.columns))]
     found = {field.name: (slot, field.dataType) for slot, field in zip(slots, result.schema)}
     return result.toDF(*slots).selectExpr(
+        *([f"{slots[0]} AS {identifier(first_as)}"] if first_as else []),
         *(
             f"{_convert(*found[field.name], field.dataType, nulls_as_zero)}"
             f" AS {identifier(field.name)}"
@@ -39,14 +46,47 @@ def conform(result: DataFrame, schema: T.StructType, nulls_as_zero: bool = False
     )
 
 
-def json_record() -> Column:
-    """All columns of a row as one compact JSON object, with null fields left out."""
-    return F.to_json(F.struct("*"), {**JSON_OPTIONS, "ignoreNullFields": "true"})
+def has_objects(data_type: T.DataType) -> bool:
+    """Whether values of the token ``object`` occur anywhere in the type."""
+    return "variant" in data_type.simpleString()
+
+
+def json_text(value: str, data_type: T.DataType) -> Column:
+    """A struct, map, array or variant, given in SQL, as compact JSON without null fields."""
+    options = {**JSON_OPTIONS, "ignoreNullFields": "true"}
+    text = f"to_json({value}, {_as_map(options)})"
+    return F.expr(exact_numbers.unwrap(text) if has_objects(data_type) else text)
+
+
+def json_record(schema: T.StructType) -> Column:
+    """The columns of ``schema`` as one JSON object."""
+    return json_text(f"struct({', '.join(map(identifier, schema.names))})", schema)
 
 
 def encode(rows: DataFrame) -> DataFrame:
     """One text column ``value`` with the JSON record of each row."""
-    return rows.select(json_record().alias("value"))
+    return rows.select(json_text("struct(*)", rows.schema).alias("value"))
+
+
+def parse_written(lines: DataFrame, schema: T.StructType) -> DataFrame:
+    """The rows from which :func:`encode` made ``lines``, with every number of their objects."""
+
+    def parsed(text: str, objects: bool) -> str:
+        fields = T.StructType([each for each in schema if has_objects(each.dataType) == objects])
+        options = _as_map({**JSON_OPTIONS, "mode": "FAILFAST"})
+        return computed_once(f"from_json({text}, {literal(fields.json())}, {options})")
+
+    halves = lines.selectExpr(
+        f"{parsed('value', objects=False)} AS plain",
+        f"{parsed(exact_numbers.wrap('value'), objects=True)} AS objects",
+    )
+    half = {False: halves["plain"], True: halves["objects"]}
+    fields = [half[has_objects(each.dataType)][each.name] for each in schema]
+    return halves.select(fields).toDF(*schema.names)
+
+
+def _as_map(options: dict[str, str]) -> str:
+    return f"map({', '.join(literal(text) for pair in options.items() for text in pair)})"
 
 
 def _convert(value: str, actual: T.DataType, declared: T.DataType, nulls_as_zero: bool) -> str:

@@ -23,12 +23,26 @@ INTEGER = r"-?+(?:0|[1-9]\d*+)"
 NUMBER = INTEGER + r"(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
 
 _STRING_CONTENT = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
+# How the numbers begin that a parser would respell, or refuse for their length.
+_AT_RISK = rf"-0|{INTEGER}[.eE]|-?\d{{100}}"
 # An unclosed string runs to the end of the text, and a number in a key's place is left bare, so
 # marking takes linear time and never repairs a broken document.
-_TO_MARK = rf'(?s)"({_STRING_CONTENT})"?|(?<![\d-])(?=-0|{INTEGER}[.eE])({NUMBER})(?!\s*:)'
+_TO_MARK = rf'(?s)"({_STRING_CONTENT})"?|(?<![\d-])(?={_AT_RISK})({NUMBER})(?!\s*:)'
 _MARKED = rf'("){MARK}({_STRING_CONTENT}")|"({NUMBER}){MARK}"'
 _BRACED = r"(?s)\A\s*+\{.*\}\s*+\z"
 _SURROGATE_PAIR = r"\\uD[89AB][0-9A-F]{2}\\uD[C-F][0-9A-F]{2}"
+# Spark's parser gives up at a depth of 1000, so whatever lies deeper than this is checked apart.
+_PARSED_DEPTH = 990
+_TOO_DEEP = '"too deep"'
+_PIECE = rf'(?s)(?:"{_STRING_CONTENT}"?|[^"\[\]{{}}]++)++|.'
+_BLANKS = r"[ \t\n\r]*+"
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_ITEM = f"{_BLANKS}(?:{_STRING}|{INTEGER}|true|false|null){_BLANKS}"
+_MEMBER = f"{_BLANKS}(?!{_TOO_DEEP}){_STRING}{_BLANKS}:{_ITEM}"
+_FLAT = (
+    rf"\A(?:\[(?:{_ITEM}(?:,{_ITEM})*+|{_BLANKS})\]"
+    rf"|\{{(?:{_MEMBER}(?:,{_MEMBER})*+|{_BLANKS})\}})\z"
+)
 # Switches off Spark's extensions to JSON, and reports any error in the field "error".
 _STRICT_OPTIONS = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', 'error')"""
@@ -38,10 +52,14 @@ def members(text: str, names: Sequence[str]) -> str:
     """A struct of the marked values ``m0``, ``m1``, ... of the named top-level fields.
 
     It is null unless ``text`` is exactly one JSON object. Absent and null fields are null, and
-    of a field given twice the last counts.
+    of a field given twice the last counts. Other fields may be nested to any depth, the named
+    ones as deeply as Spark can parse, which is almost 1000 levels.
     """
     shape = _member_struct(names).add("end", T.StringType())
-    return _by_position(_sole_object(text, shape), len(shape))
+    found = _by_position(_sole_object(text, shape), len(shape))
+    values = ", ".join(f"found.m{index}" for index in range(len(names)))
+    cut = f"NOT startswith(member, '{MARK}') AND contains(member, '{_TOO_DEEP}')"
+    return let("found", found, f"IF(exists(array({values}), member -> {cut}), NULL, found)")
 
 
 def all_members(text: str) -> str:
@@ -103,7 +121,7 @@ def _sole_object(text: str, shape: T.DataType) -> str:
     Only the second item can have the unmarked key ``end``.
     """
     marked = f"regexp_replace({text}, {literal(_TO_MARK)}, '\"$2{MARK}$1\"')"
-    wrapped = f"""concat('{{"items":[', {marked}, ',{{"end":0}}]}}')"""
+    wrapped = f"""concat('{{"items":[', {_within_depth(marked)}, ',{{"end":0}}]}}')"""
     schema = T.StructType().add("items", T.ArrayType(shape)).add("error", T.StringType())
     parsed = f"from_json({wrapped}, {literal(schema.json())}, {_STRICT_OPTIONS})"
     sound = "doc.error IS NULL AND get(doc.items, 1).end IS NOT NULL"
@@ -112,6 +130,25 @@ def _sole_object(text: str, shape: T.DataType) -> str:
     return f"IF({text} RLIKE {literal(_BRACED)}, {first_item}, NULL)"
 
 
+def _within_depth(marked: str) -> str:
+    """A marked document with a placeholder for each container that lies too deep to be parsed.
+
+    Such containers are checked from the inside out, and a broken one breaks the document. Only a
+    text with enough brackets to be that deep is looked at.
+    """
+    closed = f"""CASE WHEN size(open) <= {_PARSED_DEPTH} THEN concat(open[0], piece)
+        WHEN concat(open[0], piece) RLIKE {literal(_FLAT)} THEN '{_TOO_DEEP}' ELSE '!' END"""
+    step = f"""CASE WHEN piece IN ('[', '{{') THEN array(piece) || open
+        WHEN piece IN (']', '}}') AND size(open) > 1
+        THEN array(concat(open[1], {closed})) || slice(open, 3, size(open))
+        ELSE array(concat(open[0], piece)) || slice(open, 2, size(open)) END"""
+    shallow = f"""aggregate(regexp_extract_all(marked, {literal(_PIECE)}, 0), array(''),
+        (open, piece) -> {step}, open -> IF(size(open) = 1, open[0], '!'))"""
+    may_be_deep = f"""octet_length(marked) > {2 * _PARSED_DEPTH}
+        AND length(marked) - length(translate(marked, '[{{', '')) >= {_PARSED_DEPTH}"""
+    return let("marked", marked, f"IF({may_be_deep}, {shallow}, marked)")
+
+
 def _last_entries(parsed_map: str) -> str:
     """The entries of a parsed object with keys unmarked, keeping the last of repeated keys."""
     last_of = "reverse(map_values(parsed))[int(array_position(reverse(map_keys(parsed)), key)) - 1]"

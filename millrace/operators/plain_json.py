@@ -14,6 +14,7 @@ import re
 
 from pyspark.sql import types as T
 
+from millrace.operators import exact_numbers
 from millrace.operators.marked_json import INTEGER, NUMBER
 from millrace.sqltext import let, literal
 
@@ -71,7 +72,10 @@ def _converted(text: str, data_type: T.DataType) -> str:
             unescaped = f"""string(try_parse_json(concat('"', {text}, '"')))"""
             return rf"IF(contains({text}, '\\'), {unescaped}, {text})"
         case T.VariantType():
-            return f"try_parse_json({text})"
+            return f"try_parse_json({exact_numbers.wrap(text)})"
+        case T.MapType(valueType=T.VariantType()):
+            exact = f"from_json({exact_numbers.wrap(text)}, '{sql_type}')"
+            return let("sent", exact, _last_of_each_key("sent"))
         case T.ArrayType(elementType=T.IntegerType()):
             return f"IF({text} = '', array(), try_cast(split({text}, ',') AS {sql_type}))"
         case T.ArrayType(elementType=T.MapType()):

@@ -32,11 +32,15 @@ NESTED = dict(
 NESTED_RECORD = '{"a":["e",10,null],"i":{"e":1,"e0":null},"o":{"1":[1]},"m":[{"e":"0"}, null]}'
 
 
+def _unwrapped(members):
+    return json.loads(members["$number"]) if list(members) == ["$number"] else members
+
+
 def _plain(value):
     if isinstance(value, VariantVal):
         # PySpark renders a variant's numbers in the current context, which has only 28 digits.
         with decimal.localcontext(prec=38):
-            return json.loads(value.toJson())
+            return json.loads(value.toJson(), object_hook=_unwrapped)
     if isinstance(value, dict):
         return {key: _plain(item) for key, item in value.items()}
     return value
@@ -151,3 +155,21 @@ def test_field_kinds_match_python(spark):
     twice = messages.union(messages).withColumn("arrived_at", F.col("message_id"))
     found = {(row.field, row.kind): row.messages for row in field_kinds(twice, []).collect()}
     assert found == expected
+
+
+def test_undeclared_fields_may_be_of_any_size_and_depth(spark):
+    def nested(inner):
+        return '[{"k]":' * 550 + inner + "}]" * 550
+
+    extras = {"1" * 1200: None, nested('1.5, "x" : [true, "\\""]'): None}
+    extras |= {nested(broken): "malformed" for broken in ("1,", "[1}", "01", "{[]:1}")}
+    for colon in (":", " :"):
+        payloads = [f'{{"extra"{colon}{extra},{SCORE_RECORD[1:]}' for extra in extras]
+        decoded = decode(_messages(spark, payloads), parse_schema(SCORE)).collect()
+        assert [row.reason for row in decoded] == list(extras.values())
+        assert decoded[0].record == decoded[1].record == ("ann", 12, [1, 20])
+
+
+def test_a_fraction_is_cut_off_without_rounding(spark):
+    numbers = ["0.99999999999999999999e0", "-19.99999999999999999999999e-1", "0.0012e3", "1e19"]
+    _assert_decodes_like_python(spark, [f'{{"v":{number}}}' for number in numbers], {"v": "long"})

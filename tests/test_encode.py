@@ -5,7 +5,7 @@ import json
 import pytest
 
 from millrace.operators.decode import valid_records
-from millrace.operators.encode import conform, encode
+from millrace.operators.encode import conform, encode, parse_written
 from millrace.schema import TOKENS, parse_schema
 
 SAMPLES = {
@@ -61,3 +61,13 @@ def test_numbers_that_json_lacks_are_left_out(spark, nulls_as_zero):
 def test_a_sink_field_needs_a_column_of_exactly_its_name(spark):
     with pytest.raises(ValueError, match="Name"):
         _record(spark, "1 AS name", {"Name": "int"})
+
+
+@pytest.mark.parametrize("colon", [":", " : "])
+def test_numbers_in_objects_keep_every_digit(spark, colon):
+    numbers = f'[{"1234567" * 6}1,9007199254740993e0,1e400,-1e-400,"1e400",2.5]'
+    record = f'{{"a":{numbers},"m":{{"k":{numbers}}},"b":1E+999,"d":1.2345678901234567E300}}'
+    schema = parse_schema(dict(a="object", m="map<string, object>", b="object", d="double"))
+    messages = spark.createDataFrame([(record.replace(":", colon),)], "payload string")
+    lines = encode(conform(valid_records(messages, schema), schema))
+    assert lines.first().value == encode(parse_written(lines, schema)).first().value == record
