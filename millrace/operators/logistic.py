@@ -1,4 +1,4 @@
-"""Logistic regression on a few numeric inputs, trained in two passes and served as SQL."""
+"""Logistic regression on a few numeric inputs, fitted by Spark ML and served as SQL."""
 
 from __future__ import annotations
 
@@ -6,17 +6,17 @@ import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.operators.conversions import is_finite
 
-# Training rows are grouped on a grid with at most this many cells, however many rows there are.
-_MAX_CELLS = 300_000
 _RANGE_QUANTILES = [0.001, 0.1, 0.9, 0.999]
-_RIDGE = 0.1
-_NEWTON_STEPS = 25
+_RIDGE = 1e-4
+# With only one label, the best intercept is infinite.
+_MAX_INTERCEPT = 30.0
 
 
 @dataclass(frozen=True)
@@ -34,8 +34,7 @@ class LogisticModel:
     def train(cls, rows: DataFrame, inputs: Sequence[str], label: str) -> LogisticModel:
         """Fit the boolean ``label``. Without labelled rows, the model always answers 0.5.
 
-        One pass finds the ranges, and one counts rows and positives per grid cell. Those counts
-        determine the likelihood, so the iterations that follow never touch the rows again.
+        Every labelled row takes part, with its values unrounded.
         """
         names = [f"x{index}" for index in range(len(inputs))]
         known = rows.where(F.col(label).isNotNull()).selectExpr(
@@ -43,22 +42,17 @@ class LogisticModel:
         )
         quantiles = known.approxQuantile(names, _RANGE_QUANTILES, 1e-4)
         ranges = [_usual_range(*each) if each else [0.0, 0.0] for each in quantiles]
-        steps = int(_MAX_CELLS ** (1 / len(inputs))) - 2
-        grid = [
-            f"round({_scaled(name, *bounds)} * {steps}) / {steps} AS {name}"
-            for name, bounds in zip(names, ranges)
-        ]
-        cells = (
-            known.groupBy(*map(F.expr, grid))
-            .agg(F.count("*").alias("rows"), F.count_if(label).alias("positives"))
-            .toArrow()
-            .to_pandas()
-            .sort_values(names)
+        if known.isEmpty():
+            return cls(ranges, [0.0] * (1 + 2 * len(inputs)))
+        values = [f"coalesce({_scaled(name, *bounds)}, 0)" for name, bounds in zip(names, ranges)]
+        features = ", ".join([*values, *(f"double({name} IS NULL)" for name in names)])
+        examples = known.select(
+            array_to_vector(F.expr(f"array({features})")).alias("features"),
+            F.col(label).cast("double").alias("label"),
         )
-        values = cells[names].to_numpy(dtype=float)
-        design = np.hstack([np.ones((len(cells), 1)), np.nan_to_num(values), np.isnan(values)])
-        weights = _newton(design, cells["rows"].to_numpy(), cells["positives"].to_numpy())
-        return cls(ranges, weights.tolist())
+        fitted = LogisticRegression(family="binomial", regParam=_RIDGE).fit(examples)
+        intercept = max(-_MAX_INTERCEPT, min(_MAX_INTERCEPT, fitted.intercept))
+        return cls(ranges, [intercept, *fitted.coefficients.toArray().tolist()])
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model as one line of JSON in a new folder."""
@@ -81,7 +75,7 @@ class LogisticModel:
 
 
 def _usual_range(lowest: float, low: float, high: float, highest: float) -> list[float]:
-    """An input's range without far outliers, which would squeeze the rest into one grid cell."""
+    """An input's range without far outliers, which would dominate the fit."""
     if low == high:
         return [lowest, highest]
     return [max(lowest, low - (high - low)), min(highest, high + (high - low))]
@@ -95,14 +89,3 @@ def _finite(value: str) -> str:
 def _scaled(value: str, low: float, high: float) -> str:
     share = f"(({value} / 2 - {low / 2!r}D) / {high / 2 - low / 2 or 1.0!r}D)"
     return f"CASE WHEN {share} < 0 THEN 0 WHEN {share} > 1 THEN 1 ELSE {share} END"
-
-
-def _newton(design: np.ndarray, rows: np.ndarray, positives: np.ndarray) -> np.ndarray:
-    """The weights that maximise the ridge-penalised binomial likelihood."""
-    weights = np.zeros(design.shape[1])
-    for _ in range(_NEWTON_STEPS):
-        chance = 0.5 * (1 + np.tanh(design @ weights / 2))
-        slope = design.T @ (positives - rows * chance) - _RIDGE * weights
-        curvature = (design.T * (rows * chance * (1 - chance))) @ design
-        weights += np.linalg.solve(curvature + _RIDGE * np.eye(len(weights)), slope)
-    return weights
