@@ -1,13 +1,42 @@
 """What all sinks have in common."""
 
+from __future__ import annotations
+
+import uuid
 from abc import ABC, abstractmethod
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from millrace.storage import Folder
+
+
+@dataclass(frozen=True)
+class Writer:
+    """Whoever numbers the batches. Two writers' batches of the same number are different ones."""
+
+    name: str
+    is_new: bool
+
+    @classmethod
+    def of(cls, progress: Folder) -> Writer:
+        """The writer that keeps its progress in that folder; it gets its name on first use."""
+        names = progress / "_writer"
+        is_new = not progress.exists()
+        if not names.names():
+            (names / uuid.uuid4().hex).create()
+        return cls(names.names()[0], is_new)
+
 
 class Sink(ABC):
     """Takes the result rows of a job, one numbered batch at a time."""
 
+    # If set, a job of interval scope adds each row's batch_start under this name.
+    interval_column: str | None = None
+
+    def claim(self, writer: Writer) -> None:
+        """Called before a run. A sink that skips repeated batches must refuse a second writer."""
+
     @abstractmethod
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Take a batch. After a failure, the latest batch may be offered a second time."""

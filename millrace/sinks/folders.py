@@ -2,17 +2,21 @@
 
 A batch is written under a hidden name and then renamed into place, so readers never see part of
 one. A batch that is already in place is left as it is: nothing is overwritten or removed. Batches
-are numbered by a job's progress, so an output belongs to one job folder.
+are numbered by a job's progress, so an output notes its writer and refuses any other.
 """
 
 import logging
 from abc import abstractmethod
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameReader
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from millrace.operators.encode import JSON_OPTIONS, encode
-from millrace.sinks.base import Sink
+from millrace.operators.encode import JSON_OPTIONS, encode, has_objects, json_record, parse_written
+from millrace.sinks.base import Sink, Writer
+from millrace.sources.base import STORED_MESSAGE
 from millrace.storage import Folder
 
 _PREFIX = "batch-"
@@ -20,20 +24,44 @@ _PREFIX = "batch-"
 log = logging.getLogger(__name__)
 
 
+class OutputInUseError(ValueError):
+    """An output folder holds the batches of another job or run."""
+
+
+def claim_folder(folder: Folder, writer: Writer) -> None:
+    """Note ``writer`` as the one that numbers the batches in ``folder``, unless another does."""
+    owners = folder / "_writer"
+    has_content = any(not name.startswith(("_", ".")) for name in folder.names())
+    if not owners.names() and not (has_content and writer.is_new):
+        (owners / writer.name).create()
+    if owners.names() != [writer.name]:
+        raise OutputInUseError(f"{folder.path} holds the output of another job or run")
+
+
+def write_once(rows: DataFrame, parent: Folder, name: str, save: Callable[[str], None]) -> bool:
+    """Have ``save`` write ``rows`` as the subfolder ``name``; False if that is in place already."""
+    if (parent / name).exists():
+        log.warning("%s is already in place and is kept", (parent / name).path)
+        # A stateful stream only commits its state if the rows are computed.
+        rows.write.format("noop").mode("append").save()
+        return False
+    draft = parent.fresh("_draft")
+    save(draft.path)
+    draft.publish_as(parent / name)
+    return True
+
+
 class BatchFolder(Sink):
     """One subfolder per batch, in a format that subclasses choose."""
 
     def __init__(self, folder: Folder):
         self.folder = folder
 
+    def claim(self, writer: Writer) -> None:
+        claim_folder(self.folder, writer)
+
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        if self.batch(batch_id).exists():
-            log.warning("%s is already in place and is kept", self.batch(batch_id).path)
-            _discard(rows)
-            return
-        draft = self.folder.fresh("_draft")
-        self._save(rows, draft.path)
-        draft.publish_as(self.batch(batch_id))
+        write_once(rows, self.folder, f"{_PREFIX}{batch_id:012}", partial(self._save, rows))
 
     def batch(self, batch_id: int) -> Folder:
         """The subfolder of one batch."""
@@ -76,6 +104,8 @@ class JsonFolder(BatchFolder):
     """JSON records, one per line. Read back, a field that was left out is null."""
 
     def read(self, schema: T.StructType | str, batch_id: int | None = None) -> DataFrame:
+        if isinstance(schema, T.StructType) and has_objects(schema):
+            return parse_written(self._reader().text(self._path(batch_id)), schema)
         reader = self._reader().schema(schema).options(mode="FAILFAST", **JSON_OPTIONS)
         return reader.json(self._path(batch_id))
 
@@ -90,19 +120,44 @@ class JsonFolder(BatchFolder):
 class JsonSnapshots(JsonFolder):
     """JSON records of which every write replaces the one before.
 
-    Each write becomes the next numbered subfolder, and only the highest number is current. The
-    switch is one rename, so a failed rebuild leaves the earlier output in force.
+    Each write becomes the next numbered subfolder. Once it is complete, the earlier one is moved
+    into ``_superseded``, which readers skip, so a failed rebuild leaves the old output in force.
     """
 
+    def claim(self, writer: Writer | None = None) -> None:
+        """Snapshots number themselves, so any run may add one, but no stream may add a batch."""
+        claim_folder(self.folder, Writer("snapshots", is_new=True))
+
     def write(self, rows: DataFrame, batch_id: int) -> None:
-        super().write(rows, max(self.batch_ids(), default=-1) + 1)
+        self.claim()
+        draft, superseded = self.folder.fresh("_draft"), JsonFolder(self.folder / "_superseded")
+        self._save(rows, draft.path)
+        for number in self.batch_ids():
+            self.batch(number).publish_as(superseded.batch(number))
+        draft.publish_as(self.batch(max(superseded.batch_ids(), default=-1) + 1))
 
     def current(self) -> Folder:
         """The subfolder that is in force."""
         return self.batch(max(self.batch_ids(), default=0))
 
-    def _path(self, batch_id: int | None = None) -> str:
-        return (self.current() if batch_id is None else self.batch(batch_id)).path
+
+class TopicFolder(ParquetFolder):
+    """JSON records as the keyless messages of a stored topic.
+
+    A message counts as having arrived at the start of the interval that it is a result of, or,
+    outside interval scope, when it was written.
+    """
+
+    interval_column = "_interval_start"
+
+    def messages(self) -> DataFrame:
+        return self.read(STORED_MESSAGE)
+
+    def _save(self, rows: DataFrame, path: str) -> None:
+        now = F.expr("convert_timezone('UTC', current_timestamp())")
+        time = F.col(self.interval_column) if self.interval_column in rows.columns else now
+        payload = json_record(rows.drop(self.interval_column).schema)
+        rows.select(time.alias("arrived_at"), payload.alias("payload")).write.parquet(path)
 
 
 class PartitionedTable(Sink):
@@ -116,6 +171,9 @@ class PartitionedTable(Sink):
         self.folder = folder
         self._column = column
 
+    def claim(self, writer: Writer) -> None:
+        claim_folder(self.folder, writer)
+
     def write(self, rows: DataFrame, batch_id: int) -> None:
         draft = (self.folder / "_drafts").fresh("batch")
         # Rebalancing gathers each quiet partition into one file and splits the busy ones.
@@ -129,8 +187,3 @@ class PartitionedTable(Sink):
         """The rows written so far. A filter on the partition column skips whole folders."""
         self.folder.create()
         return self.folder.spark.read.schema(schema).parquet(self.folder.path).select(schema.names)
-
-
-def _discard(rows: DataFrame) -> None:
-    """Compute rows without keeping them; a stateful stream only commits state that way."""
-    rows.write.format("noop").mode("append").save()

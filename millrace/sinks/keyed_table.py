@@ -1,22 +1,44 @@
 """A table that holds the newest row of each key."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from millrace.sinks.base import Sink
-from millrace.sinks.folders import ParquetFolder
+from millrace.sinks.base import Sink, Writer
+from millrace.sinks.folders import claim_folder, write_once
 from millrace.storage import Folder
 
+_BUCKETS = 4096
+# Beyond this many buckets, nearly every row group holds one of them.
+_MAX_PRUNING_BUCKETS = 512
+_INITIAL = -1
+
+
+class _Run(NamedTuple):
+    """The winners among the batches ``first`` to ``last``."""
+
+    first: int
+    last: int
+
+    @property
+    def name(self) -> str:
+        return f"run_{self.first}_{self.last}"
+
 
 class KeyedTable(Sink):
     """Merges batches by ``keys``: the greatest ``version`` wins, and then the latest batch.
 
-    A batch only writes its own winners, so its cost doesn't grow with the table; a read merges
-    them with the last snapshot. Every ``snapshot_every`` batches a new snapshot is written,
-    which bounds the work of a read. Writing a batch again changes nothing.
+    A batch writes only its own winners, as a run of files, and a read merges the runs. When the
+    runs after some run have grown as large as it, and they are ``merge_width`` in all, they become
+    one. A row is thus rewritten a logarithmic number of times, and a large run is left alone until
+    as much has changed. Merged runs are sorted by a hash bucket of the key, so looking up a few
+    keys skips most of their row groups. Writing a batch again changes nothing.
+
+    Superseded runs that this object wrote are removed one merge later, so that a read which is
+    under way can finish.
     """
 
     def __init__(
@@ -25,59 +47,89 @@ class KeyedTable(Sink):
         schema: T.StructType,
         keys: Sequence[str],
         version: Sequence[str] = (),
-        snapshot_every: int = 20,
+        merge_width: int = 8,
     ):
-        self._spark = folder.spark
-        self._changes = ParquetFolder(folder / "changes")
-        # Snapshot n holds the table as it stands before batch n.
-        self._snapshots = ParquetFolder(folder / "snapshots")
+        self._folder = folder
         self._schema = schema
         self._keys = list(keys)
         self._version = version
-        self._snapshot_every = snapshot_every
+        self._merge_width = max(2, merge_width)
+        self._written: set[_Run] = set()
+        self._superseded: set[_Run] = set()
+
+    def claim(self, writer: Writer) -> None:
+        claim_folder(self._folder, writer)
 
     def create(self, rows: DataFrame) -> None:
-        """Store the rows that the table starts with, one per key, unless that has been done."""
-        if not self._snapshots.batch(0).exists():
-            self._snapshots.write(self._stamped(rows, -1), 0)
+        """Store the rows that the table starts with, one per key, unless it has any."""
+        if not self._runs():
+            self._store(_Run(_INITIAL, _INITIAL), self._stamped(rows, _INITIAL))
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Merge a batch. Without ``version`` columns it must hold each key only once."""
         changes = self._stamped(rows, batch_id)
-        self._changes.write(self._newest(changes) if self._version else changes, batch_id)
-        upcoming = batch_id + 1
-        if upcoming % self._snapshot_every == 0 and not self._snapshots.batch(upcoming).exists():
-            self._snapshots.write(self._merged(upcoming), upcoming)
+        self._store(_Run(batch_id, batch_id), self._newest(changes) if self._version else changes)
+        # The newest batch stays apart, as it may be repeated on the table as it stood before.
+        self._merge_recent(self._runs(batch_id))
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The table as it stands now, or as it stood before the batch with the given number.
+        """The table as it stands now, or as it stood ``before`` the latest batch or the next one.
 
         With ``among``, only the keys that occur there are merged and returned.
         """
-        if before is None:
-            before = max(self._changes.batch_ids(), default=-1) + 1
-        return self._merged(before, among).drop("_batch")
-
-    def _merged(self, before: int, among: DataFrame | None = None) -> DataFrame:
-        parts = self._parts(before)
-        stored = T.StructType([*self._schema, T.StructField("_batch", T.LongType())])
-        rows = self._spark.read.schema(stored).parquet(*(part.path for part in parts))
-        if among is not None and parts:
-            rows = rows.join(among.select(self._keys).distinct(), self._keys, "semi")
-        return self._newest(rows) if len(parts) > 1 else rows
-
-    def _parts(self, before: int) -> list[Folder]:
-        """The batches since the last snapshot, and that snapshot; older ones aren't looked at."""
-        parts = []
-        for number in range(before, -1, -1):
-            if number < before and self._changes.batch(number).exists():
-                parts.append(self._changes.batch(number))
-            if self._snapshots.batch(number).exists():
-                return [*parts, self._snapshots.batch(number)]
-        return parts
+        runs = self._runs(before)
+        rows = self._rows_of(runs)
+        if among is not None and runs:
+            keys = among.select(self._keys).distinct()
+            buckets = keys.select(self._bucket()).distinct().take(_MAX_PRUNING_BUCKETS + 1)
+            if len(buckets) <= _MAX_PRUNING_BUCKETS:
+                rows = rows.where(F.col("_bucket").isin([bucket for (bucket,) in buckets]))
+            rows = rows.join(keys, self._keys, "semi")
+        return (self._newest(rows) if len(runs) > 1 else rows).drop("_batch", "_bucket")
+
+    def _runs(self, before: int | None = None) -> list[_Run]:
+        """The widest runs that together hold the batches before the given one, oldest first."""
+        names = (name.split("_") for name in self._folder.names() if name.startswith("run_"))
+        stored = [_Run(int(first), int(last)) for _, first, last in names]
+        runs: list[_Run] = []
+        for run in sorted(stored, key=lambda run: (run.first, -run.last)):
+            if (before is None or run.first < before) and (not runs or run.first > runs[-1].last):
+                runs.append(run)
+        if runs and before is not None and runs[-1].last >= before:
+            raise ValueError(f"batch {before} has been merged with earlier ones")
+        return runs
+
+    def _merge_recent(self, runs: list[_Run]) -> None:
+        if len(runs) < self._merge_width:
+            return
+        sizes = [(self._folder / run.name).size() for run in runs]
+        starts = range(len(runs) - self._merge_width + 1)
+        recent = next((runs[at:] for at in starts if sizes[at] <= sum(sizes[at + 1 :])), None)
+        if not recent:
+            return
+        order = ["_bucket", *self._keys]
+        merged = self._newest(self._rows_of(recent)).repartitionByRange(*order)
+        self._store(_Run(recent[0].first, recent[-1].last), merged.sortWithinPartitions(*order))
+        for run in self._superseded:
+            (self._folder / run.name).remove()
+        self._superseded = self._written.intersection(recent)
+        self._written -= self._superseded
+
+    def _store(self, run: _Run, rows: DataFrame) -> None:
+        if write_once(rows, self._folder, run.name, lambda path: rows.write.parquet(path)):
+            self._written.add(run)
+
+    def _rows_of(self, runs: list[_Run]) -> DataFrame:
+        schema = T.StructType([*self._schema]).add("_batch", "long").add("_bucket", "long")
+        paths = ((self._folder / run.name).path for run in runs)
+        return self._folder.spark.read.schema(schema).parquet(*paths)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(*self._keys), F.lit(_BUCKETS)).alias("_bucket")
 
     def _stamped(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        return rows.select(*self._schema.names, F.lit(batch_id).cast("long").alias("_batch"))
+        batch = F.lit(batch_id).cast("long").alias("_batch")
+        return rows.select(*self._schema.names, batch, self._bucket())
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         # Spark applies the limit of one row per key before the shuffle too, so hot keys are safe.

@@ -13,8 +13,8 @@ from millrace.sinks.exports import export_clustered, export_sorted
 from millrace.sinks.folders import JsonFolder, JsonSnapshots, ParquetFolder, PartitionedTable
 from millrace.sinks.keyed_table import KeyedTable
 from millrace.sources.tables import FileTable
-from millrace.storage import shared_folder
-from tests.compare import assert_rows
+from millrace.storage import materialize, releasing_intermediates, shared_folder
+from tests.compare import assert_rows, physical_plan
 
 
 @pytest.mark.parametrize("kind", [JsonFolder, ParquetFolder])
@@ -33,6 +33,7 @@ def test_a_snapshot_replaces_the_one_before(spark, folder):
     for size in (3, 1):
         JsonSnapshots(folder).write(spark.range(size), 0)
     assert_rows(JsonSnapshots(folder).read("id BIGINT"), [(0,)])
+    assert spark.read.text(folder.path, recursiveFileLookup=True).count() == 1
 
 
 def test_a_partitioned_table_completes_a_half_published_batch(spark, tmp_path, folder):
@@ -49,7 +50,7 @@ def test_a_keyed_table_never_lets_an_older_version_win(spark, folder):
     def frame(*rows):
         return spark.createDataFrame(rows, "key STRING, version INT, value STRING")
 
-    table = KeyedTable(folder, frame().schema, ["key"], ["version"], snapshot_every=2)
+    table = KeyedTable(folder, frame().schema, ["key"], ["version"], merge_width=2)
     table.create(frame(("a", None, "initial"), ("b", None, "initial")))
     batches = [
         frame(("a", 5, "newest"), ("a", 4, "older")),
@@ -63,6 +64,28 @@ def test_a_keyed_table_never_lets_an_older_version_win(spark, folder):
     assert_rows(table.read(before=2), [*unchanged, ("c", 1, "first")])
 
 
+def test_small_batches_leave_a_large_keyed_table_alone(spark, tmp_path, folder):
+    large = spark.range(300_000).selectExpr("id AS key", "xxhash64(id) AS value")
+    table, sizes = KeyedTable(folder, large.schema, ["key"], merge_width=3), {}
+    table.create(large)
+    for batch_id in range(24):
+        table.write(spark.sql(f"SELECT {batch_id}L AS key, 0L AS value"), batch_id)
+        sizes |= {file: file.stat().st_size for file in tmp_path.glob("run_*/part-*")}
+    assert sum(sizes.values()) < 1.1 * (folder / "run_-1_-1").size()
+    assert len(list(tmp_path.glob("run_*"))) < 12
+    assert_rows(table.read().selectExpr("count(*)", "count_if(value = 0)"), [(300_000, 24)])
+    few = table.read(among=large.where("key IN (3, 4)"))
+    assert_rows(few, [(3, 0), (4, 0)])
+    assert "In(_bucket" in physical_plan(few)
+
+
+def test_intermediate_tables_can_be_released(spark):
+    before = shared_folder(spark).names()
+    with releasing_intermediates(spark):
+        assert materialize(spark.range(3)).count() == 3
+    assert shared_folder(spark).names() == before
+
+
 @pytest.fixture
 def skewed(spark):
     return spark.range(3000).selectExpr("IF(id % 3 = 0, 7, id % 50) AS key", "hash(id) AS time")
