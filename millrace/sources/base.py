@@ -25,6 +25,8 @@ STORED_MESSAGE = T.StructType(
 MESSAGE = T.StructType([T.StructField("topic", T.StringType()), *STORED_MESSAGE])
 
 _BATCH_BYTES_PER_CORE = 256 * 1024**2
+# An estimate this large means that the planner doesn't know, as for a broker; then it is counted.
+_UNKNOWN_SIZE = 2**56
 
 
 class Source(ABC):
@@ -50,7 +52,10 @@ def batch_bytes(spark: SparkSession) -> int:
 
 def batches_needed(spark: SparkSession, source: Source) -> int:
     """How many micro-batches it takes this cluster to get through all that ``source`` holds."""
-    return max(1, math.ceil(estimated_bytes(source.read(spark)) / batch_bytes(spark)))
+    messages = source.read(spark)
+    if (size := estimated_bytes(messages)) >= _UNKNOWN_SIZE:
+        size = messages.selectExpr("coalesce(sum(octet_length(payload)), 0)").first()[0]
+    return max(1, math.ceil(size / batch_bytes(spark)))
 
 
 def file_stream(spark: SparkSession, undivided: bool) -> DataStreamReader:

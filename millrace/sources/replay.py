@@ -1,13 +1,16 @@
 """Replay archived topics as a stream, in order of arrival.
 
 An archive's files need not follow arrival time, but watermarks and keyed state depend on that
-order. A replay therefore lays the messages out in slices of consecutive arrival times, in one
-pass without a shuffle, and hands the stream one slice at a time.
+order. A replay therefore lays the messages out in slices of consecutive arrival times, each in
+a few well-filled files, and hands the stream one slice at a time.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from datetime import UTC, datetime
 from functools import cached_property
+from math import inf
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +22,6 @@ from millrace.storage import Folder
 # The arrival time of the control message that ends a replay; later than any record can name.
 END_OF_INPUT = "TIMESTAMP_NTZ '+20000-01-01 00:00:00'"
 
-_MAX_SLICES = 100_000
-
 
 class Replay(Source):
     """The messages of ``archive`` in at least ``min_slices`` deliveries of about equal size.
@@ -28,7 +29,7 @@ class Replay(Source):
     Slices are only cut at multiples of ``align_seconds``, so an interval of that length is
     never divided. With ``mark_end``, the last slice also holds a message without payload that
     arrives at :data:`END_OF_INPUT`. A new replay on the same ``folder`` goes on where the last
-    one stopped.
+    one stopped. ``cut_at`` gives the times at which slices start, instead of their number.
 
     ``prepare`` is row-by-row work, such as decoding, to be done while the slices are laid out.
     The stream then scans only the columns it needs, however often a statement names its source.
@@ -42,6 +43,7 @@ class Replay(Source):
         align_seconds: int = 1,
         mark_end: bool = False,
         prepare: Callable[[DataFrame], DataFrame] = lambda messages: messages,
+        cut_at: Sequence[datetime] = (),
     ):
         self._archive = archive
         self._folder = folder
@@ -51,6 +53,7 @@ class Replay(Source):
         self._align_seconds = align_seconds
         self._mark_end = mark_end
         self._prepare = prepare
+        self._cut_at = cut_at
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._archive.read(spark)
@@ -77,26 +80,35 @@ class Replay(Source):
 
     def _lay_out(self) -> None:
         spark = self._folder.spark
-        slices = max(self._min_slices, batches_needed(spark, self._archive))
-        if slices > _MAX_SLICES:
-            raise ValueError("the archive's size is unknown, or far too large for this cluster")
         step = F.floor(epoch_micros("arrived_at") / (self._align_seconds * MICROS_PER_SECOND))
-        fractions = [index / slices for index in range(1, slices)]
-        steps = self._archive.read(spark).select(step.alias("step"))
-        cuts = steps.approxQuantile("step", fractions, 0.01 / slices) if fractions else []
-
-        number = F.size(F.filter(F.lit(cuts).cast("array<bigint>"), lambda cut: cut < step))
-        numbered = self._prepared.withColumn("slice", number)
+        starts = self._first_steps(self._archive.read(spark).select(step.alias("step")))
+        slices = len(starts) + 1
+        # The search needs at least one finite split, so one is added that no time reaches.
+        splits = [-inf, *sorted(set(starts)), 2.0**62, inf]
+        search = Bucketizer(splits=splits, inputCol="step", outputCol="slice")
+        numbered = search.transform(self._prepared.withColumn("step", F.coalesce(step, F.lit(0))))
+        numbered = numbered.withColumn("slice", F.col("slice").cast("int")).drop("step")
         if self._mark_end:
             marker = spark.sql(f"SELECT {END_OF_INPUT} AS arrived_at, {slices - 1} AS slice")
             numbered = numbered.unionByName(marker, allowMissingColumns=True)
 
         draft, width = self._folder.fresh("draft"), len(str(slices))
         named = numbered.withColumn("slice", F.lpad("slice", width, "0"))
-        named.write.partitionBy("slice").parquet(draft.path)
+        # Without this, every task could write a file to every slice.
+        named.hint("rebalance", "slice").write.partitionBy("slice").parquet(draft.path)
         finished = self._folder.fresh("draft")
         for name in (f"slice={index:0{width}}" for index in range(slices)):
             if not (draft / name).exists():
                 self._prepared.limit(0).write.parquet((draft / name).path)
             (draft / name).publish_as(finished / name)
         finished.publish_as(self._waiting)
+
+    def _first_steps(self, steps: DataFrame) -> list[float]:
+        """The step of time with which each slice but the first begins."""
+        if self._cut_at:
+            seconds = (time.replace(tzinfo=UTC).timestamp() for time in self._cut_at)
+            return [second // self._align_seconds for second in seconds]
+        slices = max(self._min_slices, batches_needed(steps.sparkSession, self._archive))
+        fractions = [index / slices for index in range(1, slices)]
+        last_steps = steps.approxQuantile("step", fractions, 0.01 / slices) if fractions else []
+        return [step + 1 for step in last_steps] or [0.0] * len(fractions)

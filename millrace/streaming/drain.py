@@ -21,18 +21,28 @@ def drain(
 ) -> None:
     """Run queries side by side until they have seen all their source's ``deliveries``.
 
-    The queries start from their checkpoints for each delivery and stop after it.
+    Each delivery is processed before the next one is made. The queries keep running in between,
+    and are started anew only for the last one: just there does a moved watermark need a batch of
+    its own to take effect.
     """
-    for last in deliveries:
-        # Only at the very end does a moved watermark need a batch of its own to take effect.
-        session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", last)
-        with ExitStack() as running:
-            queries = []
-            for writer in writers:
-                queries.append(writer.trigger(availableNow=True).start())
-                running.callback(queries[-1].stop)
+    with ExitStack() as running:
+        queries: list[StreamingQuery] = []
+        for last in deliveries:
+            if last or not queries:
+                running.close()
+                session.conf.set("spark.sql.streaming.noDataMicroBatches.enabled", last)
+                trigger = {"availableNow": True} if last else {"processingTime": "0 seconds"}
+                queries = []
+                for writer in writers:
+                    queries.append(writer.trigger(**trigger).start())
+                    running.callback(queries[-1].stop)
             for query in queries:
-                query.awaitTermination()
+                if last:
+                    query.awaitTermination()
+                else:
+                    # The first answer may rest on a listing from before the delivery.
+                    query.processAllAvailable()
+                    query.processAllAvailable()
 
 
 def await_first_stop(session: SparkSession, queries: Sequence[StreamingQuery]) -> None:
