@@ -1,7 +1,7 @@
 """Add a remote service's reply to each row, asking once per distinct key."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, closing
 from functools import partial
@@ -18,12 +18,14 @@ from millrace.storage import Folder, materialize
 # A Python worker process runs one task at a time, so this also bounds each process.
 CONNECTIONS_PER_TASK = 5
 
+_REPLIES = "_key array<string>, _reply string"
+
 log = logging.getLogger(__name__)
 
 
 def enrich(
     rows: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     endpoint: Endpoint,
     transport: Transport,
     into: str = "reply",
@@ -31,17 +33,21 @@ def enrich(
 ) -> DataFrame:
     """Add column ``into``: the body of the service's reply for the row's ``key``.
 
-    The body is kept whatever the status code. It is the empty text if the request fails or the
-    key is null. Replies are stored below ``folder`` before they are joined back, so equal keys
-    get equal replies and no request is repeated when a later task has to be retried.
+    ``key`` is the name of a column, or a list of SQL expressions for the parts of the key.
+
+    The body is kept whatever the status code. It is the empty text if the request fails or a part
+    of the key is null. Replies are stored below ``folder`` before they are joined back, so equal
+    keys get equal replies and no request is repeated when a later task has to be retried.
     """
-    keyed = rows.withColumn("_key", column(key).cast("string"))
+    parts = [column(key)] if isinstance(key, str) else map(F.expr, key)
+    keyed = rows.withColumn("_key", F.array(*(part.cast("string") for part in parts)))
     # Requests take far longer than their few bytes suggest, so the task count is fixed here
     # instead of being coalesced by size. Repartitioning after `distinct` keeps hot keys cheap.
-    keys = keyed.select(F.col("_key").alias("key")).dropna().distinct()
+    complete = keyed.select("_key").where(F.forall("_key", F.isnotnull)).distinct()
+    keys = complete.selectExpr("_key AS parts", "_key[0] AS key")
     cores = rows.sparkSession.sparkContext.defaultParallelism
     calls = transport.prepare(keys).repartition(cores)
-    replies = calls.mapInArrow(partial(_ask_all, endpoint, transport), "_key string, _reply string")
+    replies = calls.mapInArrow(partial(_ask_all, endpoint, transport), _REPLIES)
     joined = lookup(keyed, materialize(replies, folder), "_key")
     return joined.withColumn(into, F.expr("coalesce(_reply, '')")).drop("_key", "_reply")
 
@@ -70,9 +76,9 @@ def _ask(endpoint: Endpoint, connection: Connection, calls: list[dict]) -> pa.Re
 
     def reply_to(call: dict) -> str | None:
         try:
-            return connection.send(endpoint.request(call["key"]), call).decode(errors="replace")
+            return connection.send(endpoint.request(*call["parts"]), call).decode(errors="replace")
         except OSError:
             return None
 
-    columns = {"_key": [call["key"] for call in calls], "_reply": list(map(reply_to, calls))}
-    return pa.record_batch({name: pa.array(texts, "string") for name, texts in columns.items()})
+    keys = pa.array([call["parts"] for call in calls], pa.list_(pa.string()))
+    return pa.record_batch({"_key": keys, "_reply": pa.array(map(reply_to, calls), pa.string())})

@@ -5,7 +5,7 @@ from __future__ import annotations
 import http.client
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from urllib.parse import urlencode, urljoin, urlsplit, urlunsplit
 
@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 _CONTENT_TYPES = {
     "form": "application/x-www-form-urlencoded; charset=UTF-8",
     "json": "application/json; charset=UTF-8",
+    "document": "application/json; charset=UTF-8",
 }
 _REDIRECT_STATUSES = (301, 302, 303, 307, 308)
+_PERMANENT_STATUSES = (301, 308)
 _MAX_REDIRECTS = 10
 
 
@@ -28,16 +30,25 @@ class Request:
     body: bytes | None = None
 
 
+@dataclass(frozen=True)
+class Response:
+    status: int
+    body: bytes = b""
+    location: str | None = None
+
+
 @dataclass(frozen=True)
 class Endpoint:
-    """How to ask a service about one key.
+    """How to ask a service about one key, which may have several parts.
 
-    The key is sent under the name ``key_parameter``, after the fixed ``parameters``. They all go
-    into the query string, unless the ``body`` of a POST is "form" or "json". Texts are UTF-8.
+    The parts are sent under the name or names in ``key_parameter``, after the fixed
+    ``parameters``. They all go into the query string, unless the ``body`` of a POST is "form" or
+    "json". If it is "document", the key's last part has no name: it is a JSON text, and is sent
+    unchanged as the body. Texts are UTF-8.
     """
 
     url: str
-    key_parameter: str
+    key_parameter: str | Sequence[str] = ()
     method: str = "GET"
     body: str | None = None
     parameters: Mapping[str, object] = field(default_factory=dict)
@@ -51,19 +62,28 @@ class Endpoint:
         if self.body not in bodies.get(self.method, []):
             raise ValueError(f"can't send {self.method} with body {self.body!r}")
 
-    def request(self, key: str) -> Request:
-        parameters = {**self.parameters, self.key_parameter: key}
+    def request(self, *parts: str) -> Request:
+        names = [self.key_parameter] if isinstance(self.key_parameter, str) else self.key_parameter
+        named = parts[:-1] if self.body == "document" else parts
+        if not parts or len(named) != len(names):
+            raise ValueError(f"a key of {len(parts)} part(s) doesn't fit the parameters {names}")
+        parameters = {**self.parameters, **dict(zip(names, named))}
         headers = {name: str(value) for name, value in self.headers.items()}
-        if self.body is None:
-            address = urlsplit(self.url)
-            query = "&".join(filter(None, [address.query, urlencode(parameters)]))
-            return Request(self.method, urlunsplit(address._replace(query=query)), headers)
-        if self.body == "json":
-            text = json.dumps(parameters, ensure_ascii=False)
-        else:
-            text = urlencode(parameters)
+        address = urlsplit(self.url)
+        if self.body in (None, "document"):
+            query = "&".join(filter(None, [address.query, _form_encoded(parameters)]))
+            address = address._replace(query=query)
+        match self.body:
+            case None:
+                return Request(self.method, urlunsplit(address), headers)
+            case "json":
+                text = json.dumps(parameters, ensure_ascii=False)
+            case "form":
+                text = _form_encoded(parameters)
+            case _:
+                text = parts[-1]
         headers = {"Content-Type": _CONTENT_TYPES[self.body], **headers}
-        return Request(self.method, self.url, headers, text.encode())
+        return Request(self.method, urlunsplit(address), headers, text.encode())
 
 
 class Connection(ABC):
@@ -80,11 +100,38 @@ class Connection(ABC):
         """Release whatever is held open."""
 
 
+class RedirectingConnection(Connection):
+    """Lets a GET follow redirects within its host, from http to https but never back.
+
+    Its headers are thus never sent to anyone else. A permanent move to https is remembered.
+    """
+
+    _moved_to_https: str | None = None
+
+    @abstractmethod
+    def exchange(self, request: Request, call: Mapping[str, object]) -> Response:
+        """The response to exactly this request; raises ``OSError`` if there is none."""
+
+    def send(self, request: Request, call: Mapping[str, object]) -> bytes:
+        for _ in range(_MAX_REDIRECTS):
+            address = urlsplit(request.url)
+            secure = urlunsplit(address._replace(scheme="https"))
+            if address.netloc == self._moved_to_https:
+                request = replace(request, url=secure)
+            response = self.exchange(request, call)
+            if not (url := _redirect_target(request, response)):
+                return response.body
+            if url == secure and response.status in _PERMANENT_STATUSES:
+                self._moved_to_https = address.netloc
+            request = replace(request, url=url)
+        raise OSError(f"{request.url} redirects without end")
+
+
 class Transport(ABC):
     """Opens connections inside tasks, so it must be picklable."""
 
     def prepare(self, keys: DataFrame) -> DataFrame:
-        """Add to the distinct values of column ``key`` whatever connections need to know."""
+        """Add what connections need to know to each distinct key's ``parts`` and first ``key``."""
         return keys
 
     @abstractmethod
@@ -94,10 +141,7 @@ class Transport(ABC):
 
 @dataclass(frozen=True)
 class HttpTransport(Transport):
-    """Real HTTP, over connections that are kept alive between requests.
-
-    A GET follows redirects within its host, so its headers are never sent to anyone else.
-    """
+    """Real HTTP, over connections that are kept alive between requests and follow redirects."""
 
     timeout_seconds: float = 10.0
 
@@ -125,26 +169,22 @@ class RecordedTransport(Transport):
         return _RecordedConnection()
 
 
-class _HttpConnection(Connection):
+class _HttpConnection(RedirectingConnection):
     def __init__(self, timeout_seconds: float):
         self._timeout_seconds = timeout_seconds
         self._open: http.client.HTTPConnection | None = None
-
-    def send(self, request: Request, call: Mapping[str, object]) -> bytes:
-        for _ in range(_MAX_REDIRECTS):
-            response, body = self._exchange(request)
-            if not (moved := _redirected(request, response)):
-                return body
-            request = moved
-        raise OSError(f"{request.url} redirects without end")
+        self._origin: tuple[str, str] | None = None
 
     def close(self) -> None:
         if self._open is not None:
             self._open.close()
             self._open = None
 
-    def _exchange(self, request: Request) -> tuple[http.client.HTTPResponse, bytes]:
-        address, reused = urlsplit(request.url), self._open is not None
+    def exchange(self, request: Request, call: Mapping[str, object]) -> Response:
+        address = urlsplit(request.url)
+        if address[:2] != self._origin:
+            self.close()
+        self._origin, reused = address[:2], self._open is not None
         target = urlunsplit(("", "", address.path or "/", address.query, ""))
         try:
             if not reused:
@@ -153,24 +193,32 @@ class _HttpConnection(Connection):
                 self._open = kind(address.netloc, timeout=self._timeout_seconds)
             self._open.request(request.method, target, request.body, dict(request.headers))
             response = self._open.getresponse()
-            return response, response.read()
+            moved = response.status in _REDIRECT_STATUSES
+            location = response.headers.get("Location") if moved else None
+            return Response(response.status, response.read(), location)
         except (OSError, UnicodeError, http.client.HTTPException) as error:
             self.close()
             # Servers hang up on idle connections at will; that deserves one try on a new one.
             if reused and isinstance(error, ConnectionError):
-                return self._exchange(request)
+                return self.exchange(request, call)
             raise OSError(f"no reply from {request.url}") from error
 
 
-def _redirected(request: Request, response: http.client.HTTPResponse) -> Request | None:
-    """The request to make instead, if ``response`` sends a GET elsewhere on the same host."""
+def _redirect_target(request: Request, response: Response) -> str | None:
+    """The address to ask instead, if ``response`` sends a GET to one that may be followed."""
     if request.method != "GET" or response.status not in _REDIRECT_STATUSES:
         return None
     try:
-        url = urljoin(request.url, response.headers.get("Location"))
+        old, new = urlsplit(request.url), urlsplit(urljoin(request.url, response.location))
     except ValueError:
         return None
-    return replace(request, url=url) if urlsplit(url)[:2] == urlsplit(request.url)[:2] else None
+    upgraded = (old.scheme, new.scheme, old.hostname) == ("http", "https", new.hostname)
+    return new.geturl() if response.location and (upgraded or old[:2] == new[:2]) else None
+
+
+def _form_encoded(parameters: Mapping[str, object]) -> str:
+    """As browsers encode forms, which keep ``*`` and escape ``~``."""
+    return urlencode(parameters, safe="*").replace("~", "%7E")
 
 
 class _RecordedConnection(Connection):

@@ -121,6 +121,27 @@ def test_redirects_are_followed_within_the_host_and_not_for_ever(wire):
         connection.send(ENDPOINT.request("a"), {})
 
 
+def test_a_key_may_have_several_parts_or_be_the_body():
+    get = Endpoint(URL, ["a", "b"]).request("*~ x", "é")
+    assert get.url == f"{URL}&a=*%7E+x&b=%C3%A9"
+    post = Endpoint(URL, "a", "POST", "document").request("1", '{"é" : 1}')
+    headers = {"Content-Type": "application/json; charset=UTF-8"}
+    assert post == Request("POST", f"{URL}&a=1", headers, '{"é" : 1}'.encode())
+    with pytest.raises(ValueError, match="doesn't fit"):
+        ENDPOINT.request("a", "b")
+
+
+def test_a_redirect_may_lead_to_https_but_not_back(wire, monkeypatch):
+    class Secure(wire):
+        def __init__(self, host, timeout):
+            super().__init__(f"secure {host}", timeout)
+
+    monkeypatch.setattr(http.client, "HTTPSConnection", Secure)
+    wire.replies += ["https://directory.invalid/p", "http://directory.invalid/q"]
+    assert HttpTransport().connect().send(ENDPOINT.request("a"), {}) == b"go"
+    assert wire.log[2:] == ["close", "open secure directory.invalid", "GET /p"]
+
+
 def test_each_key_is_asked_once_over_at_most_five_connections(no_broadcast):
     names = ["guest"] * 3000 + [f"é{n % 50}" for n in range(6000)] + ["", "unlucky", None]
     rows = no_broadcast.createDataFrame(zip(names), "name STRING")
