@@ -5,35 +5,37 @@ The master and all other cluster settings are left to ``spark-submit``.
 
 import argparse
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from functools import partial
+from itertools import chain
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from millrace.plans.batch import run_batch
+from millrace.plans.batch import run_batch, run_on_tables
 from millrace.plans.job import Job, compile_job
 from millrace.plans.spec import JobSpec, SpecError, split_topics
-from millrace.plans.stored import compile_stored, run_stored
+from millrace.plans.stored import Outcome, Status, compile_stored, run_stored, sort_out
 from millrace.quiz.catalog import catalog
-from millrace.sinks.folders import JsonFolder, JsonSnapshots
+from millrace.sinks.folders import JsonFolder, JsonSnapshots, OutputInUseError
 from millrace.sources.base import Source
 from millrace.sources.files import JsonLinesTopics, StoredTopics
-from millrace.storage import Folder, run_folder, shared_folder
-from millrace.streaming.brokers import start_on_brokers
+from millrace.storage import Folder, releasing_intermediates, run_folder, shared_folder
+from millrace.streaming.brokers import FileBroker, KafkaBroker, start_on_brokers
 from millrace.streaming.drain import await_first_stop
 from millrace.streaming.runner import run_archive, run_stream, start_live
+from millrace.streaming.stored import replay_stored, start_stored, watch_stored
 
 _TOPIC_FORMATS = {"parquet": StoredTopics, "json": JsonLinesTopics}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Carry out one command. The exit status is 1 if a job is refused."""
+    """Carry out one command. The exit status is 1 if a job is refused or fails."""
     arguments = _parser().parse_args(argv)
     spark = SparkSession.builder.appName("millrace").getOrCreate()
     try:
         return arguments.command(spark, arguments) or 0
-    except SpecError as error:
+    except (SpecError, OutputInUseError) as error:
         print(f"refused: {error}", file=sys.stderr)
         return 1
 
@@ -77,30 +79,59 @@ def replay(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def backfill(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run a job on a whole archive as one batch; the result replaces an earlier backfill's."""
     job = _compile(spark, arguments.job)
-    source = _source(arguments, job.spec.source_topic)
     sink = JsonSnapshots(Folder(spark, arguments.output))
     folder = run_folder(spark, "backfill")
-    run_batch(job, source, sink, folder)
+    if job.spec.reads_only_tables:
+        run_on_tables(job, sink, folder)
+    else:
+        run_batch(job, _source(arguments, job.spec.source_topic), sink, folder)
     print(f"records: {sink.current().path}\nside outputs: {folder.path}")
 
 
 def stored(spark: SparkSession, arguments: argparse.Namespace) -> int:
-    """Run every acceptable job in a table of configurations, and report the others."""
-    outcomes = compile_stored(spark.read.parquet(arguments.table), dict(arguments.topic))
-    jobs = [job for job in outcomes.values() if isinstance(job, Job)]
+    """Run every job in a table of configurations over its whole topic, and report on each."""
+    specs = spark.read.parquet(arguments.table)
+    jobs, refused = sort_out(compile_stored(specs, dict(arguments.topic)))
     folder = Folder(spark, arguments.output).fresh("run")
-    for job, output in zip(jobs, run_stored(jobs, partial(_source, arguments), folder)):
-        print(f"{job.spec.job_name}: {output.folder.path}")
-    return int(len(jobs) < len(outcomes))
+    return _report(refused + run_stored(jobs, partial(_source, arguments), folder))
+
+
+def live(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Run stored jobs on their brokers, or with --topic on files, each at its own interval."""
+    specs, topics = spark.read.parquet(arguments.table), dict(arguments.topic)
+    if arguments.names:
+        specs = specs.where(specs["job_name"].isin(arguments.names))
+    compiled = compile_stored(specs, topics or None)
+    if unknown := set(arguments.names) - set(compiled):
+        raise SpecError("option", f"no stored job is called {', '.join(sorted(unknown))}")
+    jobs, refused = sort_out(compiled)
+    folder = Folder(spark, arguments.folder) if arguments.folder else shared_folder(spark)
+    broker = FileBroker(topics, folder / "published") if topics else KafkaBroker()
+    if arguments.once:
+        return _report(refused + replay_stored(jobs, broker, folder))
+    return _report(chain(refused, watch_stored(start_stored(jobs, broker, folder))))
 
 
 def quiz(spark: SparkSession, arguments: argparse.Namespace) -> None:
     """Run one of the quiz service's jobs or reports."""
-    result = catalog()[arguments.name](spark, arguments.tables)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        result.show()
+    with releasing_intermediates(spark):
+        result = catalog()[arguments.name](spark, arguments.tables)
+        if arguments.output:
+            result.write.parquet(arguments.output)
+        else:
+            result.show()
+
+
+def _report(outcomes: Iterable[Outcome]) -> int:
+    """Print each outcome as it becomes known; the exit status is 1 unless every job is done."""
+    status = 0
+    for outcome in outcomes:
+        if outcome.status == Status.DONE:
+            print(f"{outcome.job_name}: {outcome.output.folder.path if outcome.output else 'done'}")
+        else:
+            print(f"{outcome.job_name}: {outcome.status}: {outcome.reason}", file=sys.stderr)
+            status = 1
+    return status
 
 
 def _compile(spark: SparkSession, file: Path) -> Job:
@@ -113,8 +144,8 @@ def _route(job: Job, arguments: argparse.Namespace) -> tuple[Source, JsonFolder,
     return _source(arguments, job.spec.source_topic), JsonFolder(output), output / "_job"
 
 
-def _source(arguments: argparse.Namespace, source_topic: str) -> Source:
-    paths, names = dict(arguments.topic), split_topics(source_topic)
+def _source(arguments: argparse.Namespace, source_topic: str | None) -> Source:
+    paths, names = dict(arguments.topic), split_topics(source_topic or "")
     if missing := [name for name in names if name not in paths]:
         raise SpecError("topic", f"no --topic is given for {', '.join(missing)}")
     return _TOPIC_FORMATS[arguments.format]({name: paths[name] for name in names})
@@ -131,15 +162,16 @@ def _parser() -> argparse.ArgumentParser:
     job = argparse.ArgumentParser(add_help=False)
     job.add_argument("job", type=Path, help="a JSON file with the job's configuration")
 
-    files = argparse.ArgumentParser(add_help=False)
-    files.add_argument(
+    topics = argparse.ArgumentParser(add_help=False)
+    topics.add_argument(
         "--topic",
         action="append",
-        required=True,
+        default=[],
         type=_topic_and_path,
         metavar="NAME=PATH",
         help="where a topic's files lie; may be repeated",
     )
+    files = argparse.ArgumentParser(add_help=False, parents=[topics])
     files.add_argument("--format", choices=_TOPIC_FORMATS, default="parquet", help="of topic files")
     files.add_argument("--output", required=True, help="the folder for the JSON records")
 
@@ -162,6 +194,11 @@ def _parser() -> argparse.ArgumentParser:
     add(replay, job, files)
     add(backfill, job, files)
     add(stored, files).add_argument("table", help="a Parquet table with one job per row")
+    streams = add(live, topics)
+    streams.add_argument("table", help="a Parquet table with one job per row")
+    streams.add_argument("names", nargs="*", help="the jobs to start; by default all")
+    streams.add_argument("--folder", help="for progress; by default below spark.checkpoint.dir")
+    streams.add_argument("--once", action="store_true", help="stop at the end of the topics")
     by_name = add(quiz)
     by_name.add_argument("name", choices=catalog(), metavar="NAME", help="one of %(choices)s")
     by_name.add_argument("--tables", required=True, help="the folder of the service's tables")

@@ -1,6 +1,6 @@
 """Base classes for configured functions whose body is SQL.
 
-Spark inlines such a function into the calling query, so it runs in the JVM like any built-in
+Such a function becomes part of the calling query, so it runs in the JVM like any built-in
 expression. Functions written in Python or for the JVM need no base class.
 """
 
@@ -8,16 +8,11 @@ from abc import ABC, abstractmethod
 
 
 class SqlFunction(ABC):
-    """A scalar function of texts.
-
-    Spark can't inline a function in a generator or an ORDER BY. To be callable there too, a
-    subclass defines ``__call__`` as the same function in Python. On a lambda's variable, Spark
-    allows only JVM functions.
-    """
+    """A scalar function of texts, which can be called wherever an expression can stand."""
 
     @abstractmethod
     def sql(self, *arguments: str) -> str:
-        """The expression for the result, given the names of the arguments."""
+        """The expression for the result, given an expression for each argument."""
 
 
 class SqlTableFunction(ABC):

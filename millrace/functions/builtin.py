@@ -1,25 +1,15 @@
 """The function classes that come with the library."""
 
-import json
-import random
-
 from millrace.functions.base import SqlFunction
 from millrace.sqltext import let
 
 
-def _or_null(text: str | None) -> str:
-    return "null" if text is None else text
-
-
 class Suffix(SqlFunction):
     """Appends ``_new`` to a text; null gives ``null_new``."""
 
     def sql(self, text: str) -> str:
         return f"concat(coalesce({text}, 'null'), '_new')"
 
-    def __call__(self, text: str | None) -> str:
-        return _or_null(text) + "_new"
-
 
 class Glue(SqlFunction):
     """Joins one to eight texts with ``|``, writing null as ``null``."""
@@ -29,9 +19,6 @@ class Glue(SqlFunction):
     def sql(self, *texts: str) -> str:
         return " || '|' || ".join(f"coalesce({text}, 'null')" for text in texts)
 
-    def __call__(self, *texts: str | None) -> str:
-        return "|".join(map(_or_null, texts))
-
 
 class Size(SqlFunction):
     """Counts the code points of a text; null gives null."""
@@ -39,9 +26,6 @@ class Size(SqlFunction):
     def sql(self, text: str) -> str:
         return f"char_length({text})"
 
-    def __call__(self, text: str | None) -> int | None:
-        return None if text is None else len(text)
-
 
 class Widen(SqlFunction):
     """Widens a name into the JSON object ``{"name": <name><digit>, "city": "bj<digit>"}``.
@@ -54,32 +38,20 @@ class Widen(SqlFunction):
     def sql(self, name: str) -> str:
         name = f"coalesce({name}, 'null')"
         fields = f"named_struct('name', concat({name}, digit), 'city', concat('bj', digit))"
-        return let("digit", self._digit_sql(name), f"to_json({fields})")
-
-    def __call__(self, name: str | None) -> str:
-        name = _or_null(name)
-        digit = self._digit(name)
-        fields = {"name": f"{name}{digit}", "city": f"bj{digit}"}
-        return json.dumps(fields, ensure_ascii=False, separators=(",", ":"))
+        return let("digit", self._digit(name), f"to_json({fields})")
 
-    def _digit_sql(self, name: str) -> str:
+    def _digit(self, name: str) -> str:
         return "floor(rand() * 10)"
 
-    def _digit(self, name: str) -> int:
-        return random.randrange(10)
-
 
 class WidenRepeatably(Widen):
     """Like :class:`Widen`, with the name's length modulo 10 as the digit, so reruns agree."""
 
     deterministic = True
 
-    def _digit_sql(self, name: str) -> str:
+    def _digit(self, name: str) -> str:
         return f"char_length({name}) % 10"
 
-    def _digit(self, name: str) -> int:
-        return len(name) % 10
-
 
 # The short names under which a configuration can ask for these classes.
 CLASSES = {

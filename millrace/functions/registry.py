@@ -6,16 +6,19 @@ import inspect
 import pkgutil
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from millrace.functions import builtin
 from millrace.functions.base import SqlFunction, SqlTableFunction
+from millrace.functions.calls import expand_calls
 from millrace.functions.entries import FunctionEntry, FunctionError, parse_entries
-from millrace.sqltext import identifier
+from millrace.sqltext import identifier, let
 
 
 @dataclass(frozen=True)
@@ -25,26 +28,50 @@ class Function:
     entry: FunctionEntry
     implementation: object | None
 
-    @property
-    def has_two_forms(self) -> bool:
-        """Whether it can be registered either as inlined SQL or as Python."""
-        return isinstance(self.implementation, SqlFunction) and callable(self.implementation)
-
-    def register(self, session: SparkSession, inline: bool = True) -> None:
-        """Make it callable in ``session``; without ``inline``, as Python if it has that form."""
+    def register(self, session: SparkSession) -> None:
+        """Tell ``session`` about the function, unless its calls are expanded to plain SQL."""
         entry, implementation = self.entry, self.implementation
-        # Spark lets a Python function take the name of a built-in one, but not a SQL function.
-        inline = inline and not session.catalog.functionExists(identifier(entry.name))
+        name = self._private_name if self.takes_texts else entry.name
         if implementation is None:
-            _register_jvm(session, entry)
+            _register_jvm(session, name, entry)
         elif isinstance(implementation, SqlTableFunction):
             _register_sql_table(session, entry, implementation)
-        elif isinstance(implementation, SqlFunction) and (inline or not self.has_two_forms):
-            _register_sql(session, entry, implementation)
         elif entry.kind == "table":
-            session.udtf.register(entry.name, F.udtf(implementation, returnType=entry.return_type))
+            session.udtf.register(name, F.udtf(implementation, returnType=entry.return_type))
+        elif not isinstance(implementation, SqlFunction):
+            session.udf.register(name, _arrow_function(entry, implementation))
+
+    @property
+    def takes_texts(self) -> bool:
+        if isinstance(self.implementation, SqlFunction | SqlTableFunction):
+            return isinstance(self.implementation, SqlFunction)
+        return self.entry.kind == "scalar"
+
+    def expand(self, arguments: list[str]) -> str:
+        """The SQL for a call of a function that takes texts, whatever its arguments' types."""
+        if len(arguments) != self.entry.argument_count:
+            raise FunctionError(f"{self.entry.name} takes {self.entry.argument_count} argument(s)")
+        texts = [f"CAST(({argument}) AS STRING)" for argument in arguments]
+        if not isinstance(self.implementation, SqlFunction):
+            return f"{self._private_name}({', '.join(texts)})"
+        bound = [f"_arguments[{index}]" for index in range(len(texts))]
+        body = self.implementation.sql(*bound)
+        # Arguments are bound first if the body would evaluate one twice or could capture its names.
+        if "->" in body or any(body.count(name) != 1 for name in bound):
+            body = let("_arguments", f"array({', '.join(texts)})", body)
         else:
-            session.udf.register(entry.name, _arrow_function(entry, implementation))
+            body = self.implementation.sql(*texts)
+        match self.entry.data_type:
+            case T.NullType():
+                return f"IF(({body}) IS NULL, NULL, NULL)"
+            case T.DateType():
+                body = f"string({body})"
+        return f"CAST(({body}) AS {self.entry.data_type.simpleString()})"
+
+    @property
+    def _private_name(self) -> str:
+        """A name that hides no built-in function, which the bodies of others may need."""
+        return f"configured_{self.entry.name.lower().encode().hex()}"
 
 
 # Every job may call this function without listing it.
@@ -55,18 +82,21 @@ def register_functions(
     session: SparkSession,
     function_info: str | Sequence[Mapping] | None,
     classes: Mapping[str, object] | None = None,
-) -> list[Function]:
+) -> Callable[[str], str]:
     """Register ``myudf`` and the functions of a configured list in ``session``.
 
+    Returns what turns a statement that calls them into the text to run in that session.
+
     If ``classes`` is given, only its keys are known and nothing is imported. Otherwise a
     mainClass is tried as a built-in class, then as the dotted path of a Python class or
     function, and is else left to the JVM.
     """
     configured = [_load(entry, classes) for entry in parse_entries(function_info)]
-    functions = [ALWAYS_REGISTERED, *configured]
-    for function in functions:
+    functions = {each.entry.name.lower(): each for each in [ALWAYS_REGISTERED, *configured]}
+    for function in functions.values():
         function.register(session)
-    return functions
+    expansions = {name: each.expand for name, each in functions.items() if each.takes_texts}
+    return partial(expand_calls, expansions=expansions)
 
 
 def _load(entry: FunctionEntry, classes: Mapping[str, object] | None) -> Function:
@@ -101,39 +131,23 @@ def _resolve(name: str, classes: Mapping[str, object] | None) -> object | None:
         return None
 
 
-def _register_jvm(session: SparkSession, entry: FunctionEntry) -> None:
+def _register_jvm(session: SparkSession, name: str, entry: FunctionEntry) -> None:
     if entry.kind == "aggregate":
-        session.udf.registerJavaUDAF(entry.name, entry.main_class)
+        session.udf.registerJavaUDAF(name, entry.main_class)
     else:
-        session.udf.registerJavaFunction(entry.name, entry.main_class, entry.data_type)
+        session.udf.registerJavaFunction(name, entry.main_class, entry.data_type)
     # Spark only compares the number of arguments when it analyses a call.
-    session.sql(f"SELECT {identifier(entry.name)}({', '.join(['NULL'] * entry.argument_count)})")
-
-
-def _register_sql(session: SparkSession, entry: FunctionEntry, function: SqlFunction) -> None:
-    types = ["STRING"] * entry.argument_count
-    returns = entry.data_type.simpleString()
-    body = "NULL" if returns == "void" else function.sql(*_argument_names(types))
-    _create(session, entry.name, types, returns, body)
+    session.sql(f"SELECT {identifier(name)}({', '.join(['NULL'] * entry.argument_count)})")
 
 
 def _register_sql_table(
     session: SparkSession, entry: FunctionEntry, function: SqlTableFunction
 ) -> None:
-    types = list(function.argument_types)
-    body = f"SELECT * FROM inline({function.sql(*_argument_names(types))})"
-    _create(session, entry.name, types, f"TABLE({entry.return_type})", body)
-
-
-def _argument_names(types: list[str]) -> list[str]:
-    return [f"argument_{index}" for index in range(len(types))]
-
-
-def _create(session: SparkSession, name: str, types: list[str], returns: str, body: str) -> None:
-    arguments = ", ".join(map(" ".join, zip(_argument_names(types), types)))
+    names = [f"argument_{index}" for index in range(len(function.argument_types))]
+    arguments = ", ".join(map(" ".join, zip(names, function.argument_types)))
     session.sql(
-        f"CREATE OR REPLACE TEMPORARY FUNCTION {identifier(name)}({arguments}) "
-        f"RETURNS {returns} RETURN {body}"
+        f"CREATE OR REPLACE TEMPORARY FUNCTION {identifier(entry.name)}({arguments}) "
+        f"RETURNS TABLE({entry.return_type}) RETURN SELECT * FROM inline({function.sql(*names)})"
     )
 
 
@@ -142,7 +156,7 @@ def _arrow_function(entry: FunctionEntry, implementation: Callable):
     arrow_type = to_arrow_type(entry.data_type)
 
     def scalar(*columns: pa.Array) -> pa.Array:
-        texts = [column.cast(pa.string()).to_pylist() for column in columns]
+        texts = [column.to_pylist() for column in columns]
         results = [implementation(*row) for row in zip(*texts)]
         if pa.types.is_null(arrow_type):
             return pa.nulls(len(results))

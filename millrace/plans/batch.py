@@ -1,6 +1,7 @@
 """The path of one bounded batch: decode, screen, look up, run the statement, write."""
 
 from collections.abc import Iterable
+from contextlib import AbstractContextManager, nullcontext
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, Row
@@ -10,11 +11,17 @@ from millrace.operators.encode import encode
 from millrace.operators.enrich import enrich
 from millrace.operators.sizing import spread
 from millrace.operators.timestamps import floor_time
-from millrace.plans.intervals import BATCH_START, intervals_of_dates, results_per_interval
+from millrace.plans.intervals import (
+    BATCH_START,
+    intervals_of_dates,
+    results_by_batch_start,
+    results_per_interval,
+)
 from millrace.plans.job import Job
 from millrace.plans.screening import Hold, Screen, SideOutputs
-from millrace.plans.spec import Scope, SpecError
-from millrace.sinks.base import Sink
+from millrace.plans.spec import OnInvalid, Scope, SpecError
+from millrace.plans.statement import SOURCE
+from millrace.sinks.base import Sink, Writer
 from millrace.sources.base import Source, batches_needed
 from millrace.storage import Folder, cached, scratch_folder, stored
 
@@ -22,57 +29,69 @@ from millrace.storage import Folder, cached, scratch_folder, stored
 class BatchProcessor:
     """Carries batches of messages, decoded or not, to a sink. Its call fits ``foreachBatch``.
 
-    With ``archived``, a call may bring many intervals at once, which a job of interval scope
-    tells apart by arrival time. Otherwise all messages of a call are one batch.
+    A job of interval scope tells the intervals within a call apart by arrival time, and must get
+    each of them whole. For any other job, all messages of a call are one batch.
     """
 
-    def __init__(
-        self, job: Job, sink: Sink, side_outputs: SideOutputs, archived: bool, hold: Hold = cached
-    ):
+    def __init__(self, job: Job, sink: Sink, side_outputs: SideOutputs, hold: Hold = cached):
         self._job = job
         self._sink = sink
-        self._by_arrival = archived and job.spec.scope == Scope.INTERVAL
+        self._by_arrival = job.spec.scope == Scope.INTERVAL
         self._keep = [*([BATCH_START] if self._by_arrival else []), *job.spec.message_columns]
+        self._hold = hold
         self._screen = Screen(job.spec.on_invalid, self._keep, side_outputs, hold)
 
-    def __call__(self, messages: DataFrame, batch_id: int) -> None:
-        job, start = self._job, self._batch_start()
+    def __call__(
+        self, messages: DataFrame, batch_id: int, elapsed: DataFrame | None = None
+    ) -> None:
+        """``elapsed`` lists the intervals that have passed; by default, those of whole dates."""
+        job = self._job
         decoded = messages if is_decoded(messages) else job.decode(spread(messages, "payload"))
         with (
-            self._screen(decoded.select("*", start), batch_id) as screened,
+            self._screen(decoded.select("*", self._batch_start()), batch_id) as screened,
+            self._records(screened.passed) as records,
             scratch_folder(messages.sparkSession) as scratch,
         ):
-            records = self._records(screened.passed, scratch)
+            for ask in job.remote_lookups:
+                records = enrich(records, ask.keys, ask.endpoint, ask.transport, ask.into, scratch)
             if self._by_arrival:
-                intervals = self._intervals(messages, screened.skipped)
-                result = results_per_interval(job.statement, records, intervals, scratch)
+                intervals = self._intervals(messages, elapsed, screened.skipped)
+                if job.spec.by_batch_start:
+                    result = results_by_batch_start(job.statement, records, intervals)
+                else:
+                    result = results_per_interval(job.statement, records, intervals, scratch)
             elif screened.skipped is not None and not screened.skipped.isEmpty():
                 return
-            elif job.spec.scope == Scope.INTERVAL:
-                result = job.statement.apply(records).select(start, "*")
             else:
                 result = job.statement.apply(records)
-            deliver(job.sink_rows(result), batch_id, self._sink, job.spec.echo)
+            stamp = self._sink.interval_column if self._by_arrival else None
+            deliver(job.sink_rows(result, stamp), batch_id, self._sink, job.spec.echo)
 
     def _batch_start(self) -> Column:
-        """The start of a message's interval: by its arrival in an archive, else by the clock."""
+        """The start of a message's interval: by arrival in interval scope, else by the clock."""
         now = f"TIMESTAMP_NTZ '{datetime.now(UTC):%Y-%m-%d %H:%M:%S}'"
         time = "arrived_at" if self._by_arrival else now
         return floor_time(time, self._job.spec.batch_seconds).alias(BATCH_START)
 
-    def _records(self, passed: DataFrame, scratch: Folder) -> DataFrame:
-        """What the statement gets as its table ``source``."""
-        records = passed.select(*self._keep, "record.*")
-        if not (remote := self._job.remote_lookup):
-            return records
-        return enrich(records, remote.key, remote.endpoint, remote.transport, remote.into, scratch)
-
-    def _intervals(self, messages: DataFrame, skipped: DataFrame | None) -> DataFrame:
-        """The batch_start of each archived interval for which the statement is to run."""
-        if self._job.spec.run_idle:
+    def _records(self, passed: DataFrame) -> AbstractContextManager[DataFrame]:
+        """The table ``source``, held if it is read more than once and isn't held already."""
+        job, records = self._job, passed.select(*self._keep, "record.*")
+        reads = len(job.remote_lookups) + job.statement.sql_text.lower().count(SOURCE)
+        if reads > 1 and job.spec.on_invalid in (OnInvalid.DROP, OnInvalid.NULL):
+            return self._hold(records)
+        return nullcontext(records)
+
+    def _intervals(
+        self, messages: DataFrame, elapsed: DataFrame | None, skipped: DataFrame | None
+    ) -> DataFrame:
+        """The batch_start of each interval for which the statement is to run."""
+        busy = messages.select(self._batch_start())
+        if not (self._job.spec.run_idle and self._job.answers_when_idle):
+            intervals = busy.distinct()
+        elif elapsed is None:
             intervals = intervals_of_dates(messages, self._job.spec.batch_seconds)
         else:
-            intervals = messages.select(self._batch_start()).distinct()
+            intervals = busy.union(elapsed).distinct()
         return intervals if skipped is None else intervals.join(skipped, BATCH_START, "anti")
 
 
@@ -80,9 +99,18 @@ def run_batch(job: Job, source: Source, sink: Sink, folder: Folder) -> None:
     """Process all that ``source`` holds as one bounded table, with side outputs in ``folder``."""
     if job.spec.scope == Scope.STREAM:
         raise SpecError("option", "a job of stream scope can't run on a bounded table")
+    sink.claim(Writer.of(folder / "bounded_run"))
     hold = cached if batches_needed(job.session, source) == 1 else stored
-    process = BatchProcessor(job, sink, SideOutputs(folder), archived=True, hold=hold)
-    process(source.read(job.session), 0)
+    BatchProcessor(job, sink, SideOutputs(folder), hold)(source.read(job.session), 0)
+
+
+def run_on_tables(job: Job, sink: Sink, folder: Folder) -> None:
+    """Run a job that has no source topic, once, over the file tables that it names."""
+    if not job.spec.reads_only_tables:
+        raise SpecError("topic", "this job needs its source topic")
+    sink.claim(Writer.of(folder / "bounded_run"))
+    result = job.statement.apply(job.session.range(0).select())
+    deliver(job.sink_rows(result), 0, sink, job.spec.echo)
 
 
 def deliver(rows: DataFrame, batch_id: int, sink: Sink, echo: bool) -> None:
@@ -92,7 +120,7 @@ def deliver(rows: DataFrame, batch_id: int, sink: Sink, echo: bool) -> None:
         return
     with cached(rows):
         sink.write(rows, batch_id)
-        encode(rows).foreachPartition(_print_records)
+        encode(rows.drop(sink.interval_column or "")).foreachPartition(_print_records)
 
 
 def _print_records(records: Iterable[Row]) -> None:

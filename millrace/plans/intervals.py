@@ -1,4 +1,4 @@
-"""Giving each interval of an archive the result that it would have had as a live batch."""
+"""Giving each of many intervals the result that it would have had as a batch of its own."""
 
 import logging
 import re
@@ -20,6 +20,7 @@ from millrace.sqltext import identifier
 from millrace.storage import Folder, materialize
 
 BATCH_START = "batch_start"
+INTERVALS = "intervals"
 
 _INTERVALS_PER_WRITE = 16
 # How a plan shows a correlation that Spark left behind, or an operator that lacks its input.
@@ -41,6 +42,7 @@ def results_per_interval(
 
     Spark can't do that if ``source`` stands in a subquery, under grouping sets or on the optional
     side of a join. Such a statement is run interval by interval, through tables in ``scratch``.
+    That suits live traffic; for archives, state it for :func:`results_by_batch_start` instead.
     """
     fields = ", ".join(identifier(name) for name in records.columns if name != BATCH_START)
     query = statement.sql_text.rstrip("; \t\r\n")
@@ -57,7 +59,7 @@ def results_per_interval(
         ) AS _result
     """
     if not _is_rewritten(statement, lateral, records):
-        log.warning("this statement runs once for each interval, which is slow: %s", query)
+        log.warning("this statement runs once for each interval; see by_batch_start: %s", query)
         return _one_by_one(statement, records, intervals, scratch)
     for_all = Statement(statement.session, lateral)
     try:
@@ -69,6 +71,13 @@ def results_per_interval(
         return for_all.over(_records=materialize(records, scratch), _intervals=intervals)
 
 
+def results_by_batch_start(
+    statement: Statement, records: DataFrame, intervals: DataFrame
+) -> DataFrame:
+    """Like :func:`results_per_interval`, for a statement that keeps intervals apart itself."""
+    return statement.over(**{SOURCE: records, INTERVALS: intervals}).select(BATCH_START, "*")
+
+
 def intervals_of_dates(messages: DataFrame, seconds: int) -> DataFrame:
     """The start of every interval that overlaps a date on which any message arrived."""
     midnights = messages.select(floor_time("arrived_at", SECONDS_PER_DAY).alias("day")).distinct()

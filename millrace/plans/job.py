@@ -8,31 +8,32 @@ from dataclasses import dataclass
 from functools import cached_property
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, PySparkException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from millrace.functions.registry import register_functions
 from millrace.operators.decode import decode
 from millrace.operators.encode import conform, missing_fields
-from millrace.plans.intervals import BATCH_START
+from millrace.plans.intervals import BATCH_START, INTERVALS
 from millrace.plans.session import job_session
 from millrace.plans.spec import JobSpec, OnInvalid, Scope, SpecError
-from millrace.plans.statement import Statement
+from millrace.plans.statement import SOURCE, Statement
 from millrace.schema import parse_schema
 from millrace.sources.base import MESSAGE
 from millrace.sources.remote import Endpoint, HttpTransport, Transport
 from millrace.sources.tables import FileTable
 from millrace.sqltext import identifier
 
-_SPARK_ERRORS = (PySparkException, Py4JJavaError)
+SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
 
 @dataclass(frozen=True)
 class RemoteLookup:
-    """Ask ``endpoint`` about the column ``key``, and put the reply into the column ``into``."""
+    """Ask ``endpoint`` about the SQL expressions ``keys``, and put the reply into ``into``."""
 
-    key: str
+    keys: list[str]
     into: str
     endpoint: Endpoint
     transport: Transport
@@ -47,7 +48,7 @@ class Job:
     statement: Statement
     source_schema: T.StructType
     sink_schema: T.StructType
-    remote_lookup: RemoteLookup | None
+    remote_lookups: list[RemoteLookup]
 
     @cached_property
     def session(self) -> SparkSession:
@@ -58,9 +59,14 @@ class Job:
         """The messages, checked by the source schema and with the fields that the job uses."""
         return decode(messages, self.source_schema, self.spec.source_fields)
 
-    def sink_rows(self, result: DataFrame) -> DataFrame:
-        """The statement's result in the shape of the sink schema."""
-        return conform(result, self.sink_schema, self.spec.nulls_as_zero)
+    def sink_rows(self, result: DataFrame, first_as: str | None = None) -> DataFrame:
+        """The statement's result in the shape of the sink schema; see :func:`conform`."""
+        return conform(result, self.sink_schema, self.spec.nulls_as_zero, first_as)
+
+    @cached_property
+    def answers_when_idle(self) -> bool:
+        """Whether the statement may give rows for an interval without records."""
+        return self.spec.by_batch_start or not _dry_result(self).isEmpty()
 
 
 def compile_job(
@@ -82,30 +88,27 @@ def compile_job(
         if not isinstance(spec.batch_seconds, int) or spec.batch_seconds < 1:
             raise ValueError("batch_seconds must be a whole number of at least 1")
     with _blame("topic"):
-        if not all(spec.source_topics) or (topics is not None and spec.source_topic not in topics):
+        known = all(spec.source_topics) and (topics is None or spec.source_topic in topics)
+        if not known and not spec.reads_only_tables:
             raise ValueError(f"unknown source topic {spec.source_topic!r}")
         if not spec.sink_topic:
             raise ValueError("the sink topic is missing")
     with _blame("schema"):
-        source_schema, sink_schema = map(parse_schema, (spec.source_schema, spec.sink_schema))
+        no_source = spec.reads_only_tables
+        source_schema = T.StructType() if no_source else parse_schema(spec.source_schema)
+        sink_schema = parse_schema(spec.sink_schema)
     with _blame("option"):
         _check_options(spec, source_schema)
         session = job_session(spark, spec.settings)
         for name, table in spec.tables.items():
             FileTable(**table).read(session).createOrReplaceTempView(name)
-        statement, lookup = Statement(session, spec.sql_text or ""), _remote_lookup(spec, transport)
-        job = Job(spark, spec, statement, source_schema, sink_schema, lookup)
+        lookups = _remote_lookups(spec, transport or HttpTransport())
     with _blame("function"):
-        functions = register_functions(session, spec.function_info, classes)
+        expand = register_functions(session, spec.function_info, classes)
     with _blame("statement"):
-        try:
-            result = _dry_result(job)
-        except AnalysisException as error:
-            if not _refuses_inlining(error):
-                raise
-            for function in functions:
-                function.register(session, inline=False)
-            result = _dry_result(job)
+        statement = Statement(session, expand(spec.sql_text or ""))
+        job = Job(spark, spec, statement, source_schema, sink_schema, lookups)
+        result = _dry_result(job)
     with _blame("sink"):
         if missing := missing_fields(result, sink_schema):
             raise ValueError(f"the result has no column for {', '.join(missing)}")
@@ -119,9 +122,14 @@ def _blame(fault: str) -> Iterator[None]:
     """Turn whatever a wrong or wrongly typed setting raises into a refusal for ``fault``."""
     try:
         yield
-    except (ValueError, TypeError, KeyError, AttributeError, *_SPARK_ERRORS) as error:
-        message = str(getattr(error, "java_exception", error))
-        raise SpecError(fault, message.strip().partition("\n")[0]) from error
+    except (ValueError, TypeError, KeyError, AttributeError, *SPARK_ERRORS) as error:
+        raise SpecError(fault, first_line(error)) from error
+
+
+def first_line(error: Exception) -> str:
+    """The gist of an error, without the plans and stack traces that Spark appends."""
+    message = str(getattr(error, "java_exception", error))
+    return message.strip().partition("\n")[0] or type(error).__name__
 
 
 def _check_options(spec: JobSpec, source_schema: T.StructType) -> None:
@@ -133,6 +141,12 @@ def _check_options(spec: JobSpec, source_schema: T.StructType) -> None:
     added = {*spec.message_columns, *([BATCH_START] if scope is Scope.INTERVAL else [])}
     if taken := added & set(source_schema.names):
         raise ValueError(f"the source schema already has a field {', '.join(sorted(taken))}")
+    if spec.by_batch_start and scope is not Scope.INTERVAL:
+        raise ValueError("by_batch_start needs interval scope")
+    if not isinstance(spec.grace_seconds, int) or spec.grace_seconds < 0:
+        raise ValueError("grace_seconds must be a whole number of at least 0")
+    if spec.early_events and not spec.event_time:
+        raise ValueError("early_events needs event_time")
     if scope is not Scope.STREAM:
         if spec.event_time or spec.revise_results:
             raise ValueError("event_time and revise_results need stream scope")
@@ -150,11 +164,15 @@ def _field_types(spec: JobSpec, source_schema: T.StructType) -> dict[str, T.Data
     return {field.name: field.dataType for field in source_schema if field.name in offered}
 
 
-def _remote_lookup(spec: JobSpec, transport: Transport | None) -> RemoteLookup | None:
-    if not (lookup := spec.remote_lookup):
-        return None
-    endpoint = Endpoint(**lookup["endpoint"])
-    return RemoteLookup(lookup["key"], lookup["into"], endpoint, transport or HttpTransport())
+def _remote_lookups(spec: JobSpec, transport: Transport) -> list[RemoteLookup]:
+    listed = [spec.remote_lookup] if isinstance(spec.remote_lookup, Mapping) else spec.remote_lookup
+    lookups = []
+    for lookup in filter(None, listed or ()):
+        endpoint, key = Endpoint(**lookup["endpoint"]), lookup["key"]
+        keys = [identifier(key)] if isinstance(key, str) else list(key)
+        endpoint.request(*keys)
+        lookups.append(RemoteLookup(keys, lookup["into"], endpoint, transport))
+    return lookups
 
 
 def _dry_result(job: Job) -> DataFrame:
@@ -164,20 +182,17 @@ def _dry_result(job: Job) -> DataFrame:
     types |= _field_types(spec, job.source_schema)
     if spec.event_time:
         types[spec.event_time] = T.TimestampType()
-    if job.remote_lookup:
-        if job.remote_lookup.key not in types:
-            raise ValueError(f"source has no column {job.remote_lookup.key} to look up")
-        types[job.remote_lookup.into] = T.StringType()
     columns = (f"CAST(NULL AS {t.simpleString()}) {identifier(name)}" for name, t in types.items())
     records = job.statement.session.range(0).selectExpr(*columns)
-    job.statement.require_query(records)
-    result = job.statement.apply(records)
-    if spec.scope == Scope.INTERVAL:
-        return result.selectExpr(f"CAST(NULL AS TIMESTAMP_NTZ) AS {BATCH_START}", "*")
-    return result
-
-
-def _refuses_inlining(error: AnalysisException) -> bool:
-    """Whether the statement calls a SQL function in a place where Spark can't inline one."""
-    conditions = ("UNSUPPORTED_SQL_UDF_USAGE", "MISSING_ATTRIBUTES")
-    return (error.getCondition() or "").startswith(conditions)
+    for lookup in job.remote_lookups:
+        texts = (F.expr(key).cast("string") for key in lookup.keys)
+        records = records.withColumn(lookup.into, F.concat(*texts))
+    start = f"CAST(NULL AS TIMESTAMP_NTZ) AS {BATCH_START}"
+    tables = {SOURCE: records}
+    if spec.by_batch_start:
+        tables = {SOURCE: records.selectExpr(start, "*"), INTERVALS: records.selectExpr(start)}
+    job.statement.require_query(**tables)
+    result = job.statement.over(**tables)
+    if spec.by_batch_start:
+        return result.select(BATCH_START, "*")
+    return result.selectExpr(start, "*") if spec.scope == Scope.INTERVAL else result

@@ -26,8 +26,8 @@ class Scope(StrEnum):
 
     # One micro-batch: whatever has come in since the last one.
     BATCH = "batch"
-    # The messages of one interval of batch_seconds; the result gains the column batch_start.
-    # Unlike BATCH, this gives an archive the same batches that a live run would have had.
+    # The messages that arrived in one interval of batch_seconds; the result gains the column
+    # batch_start. Unlike BATCH, this gives live traffic, a backlog and an archive the same batches.
     INTERVAL = "interval"
     # The unbounded stream. Aggregates and joins keep their state from batch to batch.
     STREAM = "stream"
@@ -53,7 +53,8 @@ class JobSpec:
     """Everything that defines a job. Nothing is checked until the job is compiled.
 
     Attributes:
-        source_topic: one topic, or several with commas between them.
+        source_topic: one topic, or several with commas between them. A job that reads only its
+            ``tables`` has neither this nor a source schema.
         source_schema, sink_schema: see :mod:`millrace.schema`.
         sql_text: one Spark SQL query over the table ``source``.
         function_info: see :func:`millrace.functions.entries.parse_entries`.
@@ -64,6 +65,11 @@ class JobSpec:
             the field out.
         run_idle: run the statement for intervals without messages too. On an archive these are
             all the intervals of the dates on which anything arrived.
+        by_batch_start: in interval scope, ``source`` holds many intervals at once and has the column
+            batch_start, by which the statement itself joins and groups, and which it returns. The
+            table ``intervals`` lists their starts. This makes one plan of any statement, also of
+            one that Spark can't rewrite so on its own.
+        grace_seconds: how long a live interval stays open after its end, for messages in transit.
         echo: print each written record to the log of the executor that wrote it.
         source_fields: the fields that ``source`` has, if not all. The others are still checked,
             but are never converted, cached or stored for a replay.
@@ -71,11 +77,15 @@ class JobSpec:
             in front of the record's fields.
         tables: further tables for the statement, by name; each is given by the arguments of
             :class:`millrace.sources.tables.FileTable`.
-        remote_lookup: adds a web service's reply to ``source``. It has ``key`` (a column),
-            ``into`` (the new column) and ``endpoint`` (the arguments of
-            :class:`millrace.sources.remote.Endpoint`).
+        remote_lookup: adds a web service's reply to ``source``; there may be a list of these. Each
+            has ``key`` (a column, or a list of SQL expressions), ``into`` (the new column) and
+            ``endpoint`` (the arguments of :class:`millrace.sources.remote.Endpoint`).
         event_time: in stream scope, the timestamp field that drives the watermark.
         tolerance_seconds: how far event_time may lie from the arrival time, either way.
+        early_events: keep events up to the start of 1970, where Spark's watermarks begin, instead
+            of setting them aside. The statement then sees event_time 2000 years later, and its
+            TIMESTAMP results are moved back. Months, weekdays, differences and windows that divide
+            a week are unaffected; don't use it if the statement reads the year.
         revise_results: in stream scope, write a group's row again whenever it changes, instead
             of once when it is final.
         settings: Spark SQL settings for this job alone.
@@ -100,15 +110,18 @@ class JobSpec:
     on_invalid: str = OnInvalid.QUARANTINE
     nulls_as_zero: bool = False
     run_idle: bool = False
+    by_batch_start: bool = False
+    grace_seconds: int = 2
     echo: bool = False
 
     source_fields: Sequence[str] = ()
     message_columns: Sequence[str] = ()
     tables: Mapping[str, Mapping] = field(default_factory=dict)
-    remote_lookup: Mapping | None = None
+    remote_lookup: Mapping | Sequence[Mapping] | None = None
 
     event_time: str | None = None
     tolerance_seconds: int = 600
+    early_events: bool = False
     revise_results: bool = False
 
     settings: Mapping[str, str] = field(default_factory=dict)
@@ -121,6 +134,10 @@ class JobSpec:
         except (json.JSONDecodeError, TypeError) as error:
             raise SpecError("option", f"not a job configuration: {error}") from error
 
+    @property
+    def reads_only_tables(self) -> bool:
+        return bool(self.tables) and self.source_topic is None and self.source_schema is None
+
     @property
     def source_topics(self) -> list[str]:
         return split_topics(self.source_topic or "")

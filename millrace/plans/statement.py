@@ -20,7 +20,7 @@ class Statement:
     session: SparkSession
     sql_text: str
 
-    def require_query(self, records: DataFrame) -> None:
+    def require_query(self, **tables: DataFrame) -> None:
         """Raise an error unless the text is exactly one valid query; runs nothing.
 
         Spark would carry out an INSERT or a SET on the spot, whereas DESCRIBE QUERY only parses
@@ -28,7 +28,7 @@ class Statement:
         """
         if not self.sql_text.strip():
             raise ValueError("the statement is missing")
-        Statement(self.session, f"DESCRIBE QUERY\n{self.sql_text}").apply(records)
+        Statement(self.session, f"DESCRIBE QUERY\n{self.sql_text}").over(**tables)
 
     def apply(self, records: DataFrame) -> DataFrame:
         """The result of the statement with ``records`` as its table ``source``."""

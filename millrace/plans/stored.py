@@ -1,20 +1,24 @@
 """Checking and running a table of job configurations."""
 
+from __future__ import annotations
+
 import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass
+from enum import StrEnum
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from millrace.concurrency import side_by_side
 from millrace.operators.decode import decode
 from millrace.operators.sizing import spread
-from millrace.plans.job import Job, compile_job
+from millrace.plans.job import SPARK_ERRORS, Job, compile_job, first_line
 from millrace.plans.screening import SideOutputs, accepted, rejected, with_rejected
 from millrace.plans.spec import JobSpec, SpecError
 from millrace.sinks.folders import JsonFolder
 from millrace.sources.base import Source
-from millrace.storage import Folder, materialize
+from millrace.storage import Folder, materialize, scratch_folder
 
 # The attributes of JobSpec that a stored configuration has.
 STORED_COLUMNS = (
@@ -30,10 +34,35 @@ STORED_COLUMNS = (
     "function_info",
     "sql_text",
 )
+# What one job may raise without harming the others.
+JOB_ERRORS = (*SPARK_ERRORS, OSError, ValueError)
 
 log = logging.getLogger(__name__)
 
 
+class Status(StrEnum):
+    REFUSED = "refused"
+    FAILED = "failed"
+    DONE = "done"
+
+
+@dataclass(frozen=True)
+class Outcome:
+    """How a job ended. A bounded run that is done also has its output and its message counts."""
+
+    job_name: str
+    status: Status
+    reason: str | None = None
+    output: JsonFolder | None = None
+    messages: int | None = None
+    invalid: int | None = None
+
+    @classmethod
+    def failure(cls, job_name: str, error: Exception) -> Outcome:
+        log.warning("job %s has failed: %s", job_name, first_line(error))
+        return cls(job_name, Status.FAILED, first_line(error))
+
+
 def compile_stored(
     specs: DataFrame,
     topics: Collection[str] | None = None,
@@ -58,10 +87,19 @@ def compile_stored(
     return {spec.job_name: outcome for spec, outcome in zip(configured, outcomes)}
 
 
+def sort_out(compiled: Mapping[str, Job | SpecError]) -> tuple[list[Job], list[Outcome]]:
+    """The jobs that :func:`compile_stored` accepted, and an outcome for each that it refused."""
+    jobs = [job for job in compiled.values() if isinstance(job, Job)]
+    errors = {name: error for name, error in compiled.items() if isinstance(error, SpecError)}
+    return jobs, [Outcome(name, Status.REFUSED, str(error)) for name, error in errors.items()]
+
+
 def run_stored(
     jobs: Sequence[Job], source_of: Callable[[str], Source], folder: Folder
-) -> list[JsonFolder]:
-    """Run each job over its whole topic as one batch; returns their outputs, in the same order.
+) -> list[Outcome]:
+    """Run each job over its whole topic as one batch; returns their outcomes, in the same order.
+
+    A job that fails leaves no records and doesn't affect the others.
 
     Decoding is most of the work, so it is done once for all the jobs that read the same topic
     under the same schema. Their statements then scan only the typed columns they need.
@@ -70,23 +108,31 @@ def run_stored(
     def input_of(job: Job) -> tuple[str, str]:
         return job.spec.source_topic, job.source_schema.json()
 
-    def decode_input(job: Job) -> DataFrame:
-        own = folder.fresh("input")
-        messages = spread(source_of(job.spec.source_topic).read(job.session), "payload")
-        screened = materialize(with_rejected(decode(messages, job.source_schema)), own)
-        SideOutputs(own).quarantine.write(rejected(screened), 0)
-        return accepted(screened).select("record.*")
+    def decode_input(job: Job) -> tuple[DataFrame, dict[str, int]] | Exception:
+        own, counts = folder.fresh("input"), Observation()
+        try:
+            messages = spread(source_of(job.spec.source_topic).read(job.session), "payload")
+            counted = with_rejected(decode(messages, job.source_schema)).observe(
+                counts, F.count("*").alias("messages"), F.count("rejected").alias("invalid")
+            )
+            screened = materialize(counted, scratch)
+            SideOutputs(own).quarantine.write(rejected(screened), 0)
+        except JOB_ERRORS as error:
+            return error
+        return accepted(screened).select("record.*"), counts.get
 
-    def run(job: Job) -> JsonFolder:
-        output = JsonFolder(folder.named("job", job.spec.job_name))
+    def run(job: Job) -> Outcome:
+        name, decoded = job.spec.job_name, inputs[input_of(job)]
+        if isinstance(decoded, Exception):
+            return Outcome.failure(name, decoded)
+        (records, counts), output = decoded, JsonFolder(folder.named("job", name).fresh("output"))
         try:
-            rows = job.sink_rows(job.statement.apply(inputs[input_of(job)]))
-        except AnalysisException as error:
-            log.warning("job %s is refused: sink: %s", job.spec.job_name, error)
-        else:
-            output.write(rows, 0)
-        return output
+            output.write(job.sink_rows(job.statement.apply(records)), 0)
+        except JOB_ERRORS as error:
+            return Outcome.failure(name, error)
+        return Outcome(name, Status.DONE, output=output, **counts)
 
     readers = {input_of(job): job for job in jobs}
-    inputs = dict(zip(readers, side_by_side(folder.spark, decode_input, readers.values())))
-    return side_by_side(folder.spark, run, jobs)
+    with scratch_folder(folder.spark) as scratch:
+        inputs = dict(zip(readers, side_by_side(folder.spark, decode_input, readers.values())))
+        return side_by_side(folder.spark, run, jobs)

@@ -1,22 +1,77 @@
-"""Running a job between the live broker topics that its configuration names."""
+"""Running jobs between the topics that their configurations name, on a replaceable broker."""
+
+from abc import ABC, abstractmethod
+from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.plans.job import Job
-from millrace.plans.spec import SpecError
+from millrace.plans.spec import JobSpec, SpecError
+from millrace.sinks.base import Sink
+from millrace.sinks.folders import TopicFolder
 from millrace.sinks.kafka import KafkaTopic
+from millrace.sources.base import Source
+from millrace.sources.files import StoredTopics
 from millrace.sources.kafka import KafkaTopics
 from millrace.storage import Folder
 from millrace.streaming.runner import start_live
 
 
-def start_on_brokers(job: Job, folder: Folder, connector: str = "kafka") -> list[StreamingQuery]:
-    """Consume the source topics in the job's group and publish to its sink topic, until stopped."""
-    spec = job.spec
-    if not (spec.source_servers and spec.sink_servers):
+class Broker(ABC):
+    """The way to a job's source and sink topics."""
+
+    @abstractmethod
+    def source(self, spec: JobSpec) -> Source:
+        """The job's source topics."""
+
+    @abstractmethod
+    def sink(self, spec: JobSpec) -> Sink:
+        """The job's sink topic."""
+
+
+@dataclass(frozen=True)
+class KafkaBroker(Broker):
+    """The servers that each job names, consumed in the job's group."""
+
+    connector: str = "kafka"
+
+    def source(self, spec: JobSpec) -> KafkaTopics:
+        servers, group = _required(spec.source_servers), spec.consumer_group
+        return KafkaTopics(servers, spec.source_topics, group, spec.source_options, self.connector)
+
+    def sink(self, spec: JobSpec) -> KafkaTopic:
+        servers = _required(spec.sink_servers)
+        return KafkaTopic(servers, spec.sink_topic, spec.sink_options, self.connector)
+
+
+@dataclass(frozen=True)
+class FileBroker(Broker):
+    """Topics as Parquet tables: ``topics`` are read by name, and each job writes below ``output``."""
+
+    topics: Mapping[str, str]
+    output: Folder
+
+    def source(self, spec: JobSpec) -> StoredTopics:
+        return StoredTopics({name: self.topics[name] for name in spec.source_topics})
+
+    def sink(self, spec: JobSpec) -> TopicFolder:
+        return TopicFolder(self.output.named("topic", spec.sink_topic).named("job", spec.job_name))
+
+
+def group_folder(parent: Folder, spec: JobSpec) -> Folder:
+    """The job's own folder. A new version under the same name and consumer group resumes there."""
+    return parent.named("group", spec.consumer_group or "").named("job", spec.job_name)
+
+
+def start_on_brokers(
+    job: Job, folder: Folder, broker: Broker = KafkaBroker()
+) -> list[StreamingQuery]:
+    """Consume the job's source topics and publish to its sink topic, until stopped."""
+    return start_live(job, broker.source(job.spec), broker.sink(job.spec), folder)
+
+
+def _required(servers: str | None) -> str:
+    if not servers:
         raise SpecError("option", "a live run needs source_servers and sink_servers")
-    source = KafkaTopics(
-        spec.source_servers, spec.source_topics, spec.consumer_group, spec.source_options, connector
-    )
-    sink = KafkaTopic(spec.sink_servers, spec.sink_topic, spec.sink_options, connector)
-    return start_live(job, source, sink, folder)
+    return servers

@@ -8,36 +8,56 @@ from millrace.sqltext import identifier
 
 # The reason given for a valid record whose event time is too far from its arrival.
 OFF_TIME = "off_time"
+# The calendar repeats every 400 years, so this moves any date past 1970 and keeps its weekday.
+_EARLY_SHIFT = f"INTERVAL '{5 * 146_097}' DAY"
 
 
-def flag_off_time(decoded: DataFrame, field: str, tolerance_seconds: int) -> DataFrame:
+def flag_off_time(
+    decoded: DataFrame, field: str, tolerance_seconds: int, early_events: bool = False
+) -> DataFrame:
     """Give a reason to the valid records whose event time isn't within the tolerance.
 
     Sender clocks can be far ahead, and a single such record would otherwise move the watermark
-    past everyone else's. Nor is anything on time before Spark's first watermark, the start of
-    1970. The message that ends a replay is let through, without a time.
+    past everyone else's. Without ``early_events``, nothing is on time up to Spark's first
+    watermark, the start of 1970. The message that ends a replay is let through, without a time.
     """
     time = f"record.{identifier(field)}"
-    on_time = f"""abs(arrived_at - {time}) <= INTERVAL '{tolerance_seconds}' SECOND
-        AND {time} >= TIMESTAMP_NTZ '1970-01-01 00:00:00'"""
+    on_time = f"abs(arrived_at - {time}) <= INTERVAL '{tolerance_seconds}' SECOND"
+    if not early_events:
+        on_time += f" AND {time} > TIMESTAMP_NTZ '1970-01-01 00:00:00'"
     is_end = f"arrived_at = {END_OF_INPUT}"
     reason = f"IF({is_end}, NULL, coalesce(reason, IF({on_time}, NULL, '{OFF_TIME}')))"
     return decoded.withColumn("reason", F.expr(reason))
 
 
-def with_watermark(records: DataFrame, field: str, tolerance_seconds: int) -> DataFrame:
+def with_watermark(
+    records: DataFrame, field: str, tolerance_seconds: int, early_events: bool = False
+) -> DataFrame:
     """Watermark on-time records so that none is ever dropped as late.
 
     In arrival order, one record may be a tolerance ahead of the clock and the next a tolerance
     behind it, so the watermark trails by just over twice the tolerance. The record that ends a
     replay moves the watermark, which closes everything still open, and is then taken out.
+
+    With ``early_events`` the time is moved forward, which :func:`shifted_back` undoes.
     """
     time, end = identifier(field), f"timestamp({END_OF_INPUT})"
+    shifted = f"{time} + {_EARLY_SHIFT}" if early_events else time
     return (
-        records.withColumn(field, F.expr(f"coalesce(timestamp({time}), {end})"))
+        records.withColumn(field, F.expr(f"coalesce(timestamp({shifted}), {end})"))
         .withWatermark(field, f"{2 * tolerance_seconds + 1} seconds")
         # Filters aren't pushed below an observation, so all records move the watermark,
         # whichever of them the statement selects.
         .observe("on_time", F.count("*").alias("records"))
         .where(f"{time} < {end}")
     )
+
+
+def shifted_back(result: DataFrame) -> DataFrame:
+    """Move the event times in a result back. They are its only timestamps that have a zone."""
+    slots = [f"_{index}" for index in range(len(result.columns))]
+    restored = (
+        f"{slot} - {_EARLY_SHIFT}" if sql_type == "timestamp" else slot
+        for slot, (_, sql_type) in zip(slots, result.dtypes)
+    )
+    return result.toDF(*slots).selectExpr(*restored).toDF(*result.columns)

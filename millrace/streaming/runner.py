@@ -9,64 +9,96 @@ from contextlib import nullcontext
 from functools import partial
 from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from millrace.operators.decode import is_decoded
-from millrace.operators.sizing import estimated_bytes, shuffle_partitions
 from millrace.operators.timestamps import SECONDS_PER_DAY
 from millrace.plans.batch import BatchProcessor, deliver
 from millrace.plans.job import Job
-from millrace.plans.screening import QUARANTINED, SideOutputs
+from millrace.plans.screening import QUARANTINED, Hold, SideOutputs
 from millrace.plans.spec import OnInvalid, Scope
-from millrace.sinks.base import Sink
+from millrace.sinks.base import Sink, Writer
 from millrace.sources.base import Source, batches_needed
 from millrace.sources.replay import Replay
 from millrace.storage import Folder, cached
-from millrace.streaming.drain import batch_writer, drain
-from millrace.streaming.event_time import flag_off_time, with_watermark
+from millrace.streaming.drain import BatchHandler, batch_writer, drain
+from millrace.streaming.event_time import flag_off_time, shifted_back, with_watermark
+from millrace.streaming.open_intervals import IntervalGate
 
 _PROGRESS = "progress"
 _REPLAY = "replay"
-# How much of an archive justifies one more state partition: while cores are idle, and after.
-_BYTES_PER_FIRST_PARTITIONS = 512 * 1024
-_BYTES_PER_FURTHER_PARTITION = 64 * 1024**2
+_OPEN_INTERVALS = "open_intervals"
 
 
 def start_live(job: Job, source: Source, sink: Sink, folder: Folder) -> list[StreamingQuery]:
-    """Start processing a batch every ``batch_seconds``, until the returned queries are stopped."""
-    messages = source.stream(job.session)
-    if job.spec.run_idle:
-        messages = _with_ticks(messages)
+    """Start processing a batch every ``batch_seconds``, until the returned queries are stopped.
+
+    In interval scope, each interval is processed once it has closed.
+    """
+    spec = job.spec
+    sink.claim(Writer.of(folder / _PROGRESS))
+    messages = source.stream(job.session, undivided=spec.scope == Scope.INTERVAL)
     # Decoding is made part of the stream so that it is analysed once, and not for every batch.
-    writers = _writers(job, _decode_needed(job, messages), sink, folder, archived=False)
-    interval = f"{job.spec.batch_seconds} seconds"
+    if spec.scope == Scope.INTERVAL:
+        gate = _gate(job, sink, folder)
+        gate.wake()
+        writers = [_writer(job, gate.with_alarms(_decode_needed(job, messages)), gate, folder)]
+    else:
+        ticking = _with_ticks(messages) if spec.run_idle else messages
+        writers = _writers(job, _decode_needed(job, ticking), sink, folder)
+    interval = f"{spec.batch_seconds} seconds"
     return [writer.trigger(processingTime=interval).start() for writer in writers]
 
 
 def run_stream(
-    job: Job, source: Source, sink: Sink, folder: Folder, max_deliveries: int | None = None
+    job: Job,
+    source: Source,
+    sink: Sink,
+    folder: Folder,
+    max_deliveries: int | None = None,
+    as_live: bool = False,
 ) -> None:
     """Process all that ``source`` can deliver now, in micro-batches, and return.
 
     With ``max_deliveries``, the run stops in good order after that many slices of a replay, and
     the next run goes on from there.
-    """
-    messages = source.stream(job.session, undivided=job.spec.scope == Scope.INTERVAL)
-    writers = _writers(job, messages, sink, folder, archived=True)
-    drain(job.session, islice(source.deliveries(), max_deliveries), writers)
-
 
-def run_archive(job: Job, archive: Source, sink: Sink, folder: Folder, min_slices: int = 1) -> None:
+    In interval scope, a delivery must bring whole intervals. With ``as_live``, or if the job has
+    run live before, it need not, and idle intervals are all from the first arrival to the last.
+    """
+    sink.claim(writer := Writer.of(folder / _PROGRESS))
+    by_interval, gate = job.spec.scope == Scope.INTERVAL, _gate(job, sink, folder)
+    messages = source.stream(job.session, undivided=by_interval)
+    deliveries = islice(source.deliveries(), max_deliveries)
+    if by_interval and (as_live or gate.has_run()):
+        decoded = messages if is_decoded(messages) else _decode_needed(job, messages)
+        writers = [_writer(job, gate.with_alarms(decoded), gate, folder)]
+        deliveries = gate.following(deliveries, resuming=not writer.is_new)
+    else:
+        # A live run can only take over the progress of a query that has the same sources.
+        messages = gate.with_alarms(messages) if by_interval else messages
+        # A replay's decoded slices are cheaper to scan twice than to cache.
+        hold = nullcontext if is_decoded(messages) else cached
+        writers = _writers(job, messages, sink, folder, hold)
+    drain(job.session, deliveries, writers)
+
+
+def run_archive(
+    job: Job,
+    archive: Source,
+    sink: Sink,
+    folder: Folder,
+    min_slices: int = 1,
+    as_live: bool = False,
+) -> None:
     """Stream an archive through the job, whatever the order of its files.
 
     If the job's result depends on arrival order, or on whole intervals and the archive is too
     large for one micro-batch, the archive is replayed; so it is if ``min_slices`` asks for it.
     """
     spec = job.spec
-    if spec.event_time or spec.revise_results:
-        _fit_state_partitions(job.session, archive)
     if (folder / _PROGRESS).exists():
         # A resumed run reads what it began with, even if the cluster has changed in size.
         replayed = (folder / _REPLAY).exists()
@@ -75,7 +107,7 @@ def run_archive(job: Job, archive: Source, sink: Sink, folder: Folder, min_slice
         replayed = spec.event_time or too_large or min_slices > 1
     if replayed:
         archive = replay_for(job, archive, folder, min_slices)
-    run_stream(job, archive, sink, folder)
+    run_stream(job, archive, sink, folder, as_live=as_live)
 
 
 def replay_for(job: Job, archive: Source, folder: Folder, min_slices: int = 1) -> Replay:
@@ -97,24 +129,23 @@ def _decode_needed(job: Job, messages: DataFrame) -> DataFrame:
     return decoded.select(*message_columns, "record", "reason")
 
 
-def _fit_state_partitions(session: SparkSession, archive: Source) -> None:
-    """Use fewer partitions for a small archive: each one checkpoints its state in every batch."""
-    size, cores = estimated_bytes(archive.read(session)), session.sparkContext.defaultParallelism
-    first = min(cores, 1 + size // _BYTES_PER_FIRST_PARTITIONS)
-    useful = max(first, size // _BYTES_PER_FURTHER_PARTITION)
-    session.conf.set("spark.sql.shuffle.partitions", min(useful, shuffle_partitions(session)))
+def _gate(job: Job, sink: Sink, folder: Folder) -> IntervalGate:
+    # The gate holds the decoded messages itself.
+    process = BatchProcessor(job, sink, SideOutputs(folder), nullcontext)
+    return IntervalGate(job.spec, process, folder / _OPEN_INTERVALS)
+
+
+def _writer(job: Job, rows: DataFrame, handle: BatchHandler, folder: Folder) -> DataStreamWriter:
+    return batch_writer(rows, handle, folder / _PROGRESS).queryName(f"job {job.spec.job_name}")
 
 
 def _writers(
-    job: Job, messages: DataFrame, sink: Sink, folder: Folder, archived: bool
+    job: Job, messages: DataFrame, sink: Sink, folder: Folder, hold: Hold = cached
 ) -> list[DataStreamWriter]:
     side_outputs = SideOutputs(folder)
     if job.spec.scope == Scope.STREAM:
         return _unbounded_writers(job, messages, sink, side_outputs, folder)
-    # A replay's decoded slices are cheaper to scan twice than to cache.
-    hold = nullcontext if archived and is_decoded(messages) else cached
-    process = BatchProcessor(job, sink, side_outputs, archived, hold)
-    return [batch_writer(messages, process, folder / _PROGRESS).queryName(job.spec.job_name)]
+    return [_writer(job, messages, BatchProcessor(job, sink, side_outputs, hold), folder)]
 
 
 def _unbounded_writers(
@@ -125,16 +156,17 @@ def _unbounded_writers(
     decoded = messages if is_decoded(messages) else job.decode(messages)
     if spec.on_invalid == OnInvalid.NULL:
         decoded = decoded.withColumn("reason", F.expr("string(NULL)"))
+    timing = spec.event_time, spec.tolerance_seconds, spec.early_events
     if spec.event_time:
-        decoded = flag_off_time(decoded, spec.event_time, spec.tolerance_seconds)
+        decoded = flag_off_time(decoded, *timing)
     records = decoded.where("reason IS NULL").select(*spec.message_columns, "record.*")
     if spec.event_time:
-        records = with_watermark(records, spec.event_time, spec.tolerance_seconds)
+        records = with_watermark(records, *timing)
+    result = job.statement.apply(records)
+    rows = job.sink_rows(shifted_back(result) if spec.early_events else result)
 
-    write = partial(deliver, sink=sink, echo=spec.echo)
-    results = batch_writer(job.sink_rows(job.statement.apply(records)), write, folder / _PROGRESS)
-    mode = "update" if spec.revise_results else "append"
-    writers = [results.outputMode(mode).queryName(spec.job_name)]
+    results = _writer(job, rows, partial(deliver, sink=sink, echo=spec.echo), folder)
+    writers = [results.outputMode("update" if spec.revise_results else "append")]
     if spec.on_invalid == OnInvalid.QUARANTINE:
         invalid = decoded.where("reason IS NOT NULL").select(QUARANTINED.names)
         progress = folder / "quarantine_progress"

@@ -17,7 +17,7 @@ from pyspark.sql.datasource import (
 
 from millrace.plans.job import compile_job
 from millrace.plans.spec import SpecError
-from millrace.streaming.brokers import start_on_brokers
+from millrace.streaming.brokers import KafkaBroker, start_on_brokers
 from tests.topics import spec
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -75,7 +75,7 @@ def test_a_job_consumes_in_its_group_and_publishes_keyless_json(spark, tmp_path,
     )
     job = compile_job(spark, live)
     job.session.dataSource.register(StandIn)
-    [query] = start_on_brokers(job, folder, connector="StandIn")
+    [query] = start_on_brokers(job, folder, KafkaBroker(connector="StandIn"))
     try:
         query.processAllAvailable()
     finally:

@@ -7,10 +7,11 @@ import sys
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from millrace.cli import main
 from millrace.sinks.folders import JsonFolder
-from tests.topics import at, message, score, topic, written
+from tests.topics import at, message, score, stored_jobs, topic, written
 
 PROJECT = Path(__file__).parents[1]
 EXAMPLES = PROJECT / "examples"
@@ -60,6 +61,26 @@ def test_stored_runs_the_acceptable_jobs_and_signals_the_rest(spark, odd_dir, tm
     assert all(list(Path(path).glob("batch-*/part-*")) for path in outputs.values())
 
 
+@pytest.mark.parametrize("command", ["stored", "live"])
+def test_a_stored_job_that_fails_is_reported_and_harms_no_other(spark, tmp_path, capsys, command):
+    topic(tmp_path, [message(1, score("ann"))])
+    specs = stored_jobs(
+        tmp_path,
+        good="SELECT age AS v FROM source",
+        raising="SELECT xpath_int(name, 'a') AS v FROM source",
+        unfit="SELECT score AS v FROM source",
+    )
+    target = ["--output"] if command == "stored" else ["--once", "--folder"]
+    route = ["--topic", f"score_messages={tmp_path}/input", *target, f"{tmp_path}/output"]
+    assert main([command, specs, *route]) == 1
+    printed = capsys.readouterr()
+    assert [line.partition(":")[0] for line in printed.out.splitlines()] == ["good"]
+    assert "raising: failed" in printed.err and "unfit: failed" in printed.err
+    if command == "live":
+        assert main([command, specs, "good", *route]) == 0
+        assert main([command, specs, "unknown", *route]) == 1
+
+
 def test_quiz_stores_a_report(spark, odd_dir, tmp_path):
     output = str(tmp_path / "totals")
     assert main(["quiz", "score_topic_totals", "--tables", str(odd_dir), "--output", output]) == 0

@@ -12,6 +12,7 @@ import pyspark
 import pytest
 from pyspark import TaskContext, cloudpickle
 
+from millrace.functions.calls import expand_calls
 from millrace.plans.batch import run_batch
 from millrace.plans.job import compile_job
 from millrace.plans.spec import SpecError
@@ -136,11 +137,42 @@ def test_every_return_type(spark):
         ("SELECT explode(array(f(name))) AS v FROM source", [3, 5, None]),
         ("SELECT count(*) OVER (PARTITION BY f(age)) AS v FROM source", [1, 2, 2]),
         ("SELECT b.age AS v FROM source a JOIN source b ON f(a.name) + 1 = b.age", [4]),
+        ("SELECT f((SELECT max(name) FROM source)) AS v", [5]),
         ("SELECT age AS v FROM source WHERE age IN (SELECT f(name) + 1 FROM source)", [4]),
     ],
 )
 def test_a_function_can_be_called_anywhere_in_a_statement(spark, sql_text, expected):
-    assert_rows(_result(spark, sql_text, _entry("f", "fn.Size", returns="int")), zip(expected))
+    result = _result(spark, sql_text, _entry("f", "fn.Size", returns="int"))
+    assert_rows(result, zip(expected))
+    assert "EvalPython" not in physical_plan(result)
+
+
+@pytest.mark.parametrize(
+    "sql_text, expected",
+    [
+        ("f(a, g(b, c)) + F /* x */ (`f`(')'), r'\\')", " <a| g(b, c)>  +  < <')'> | r'\\'> "),
+        ("'f(a)' \"f(\\\"a)\" `f(a)` -- f(a)\n /* f(a) */ f ff(a) x.f(a)", None),
+        ("WITH f(a) AS (SELECT 1) SELECT * FROM (TABLE f) f(b), t AS f(c)", None),
+        ("a) f(b, (c", None),
+    ],
+)
+def test_only_calls_are_expanded(sql_text, expected):
+    expanded = expand_calls(sql_text, {"f": lambda arguments: f"<{'|'.join(arguments)}>"})
+    assert expanded == (expected or sql_text)
+
+
+@pytest.mark.parametrize("ordering", ["", "ORDER BY myudf(name)"])
+def test_arguments_become_the_same_texts_wherever_functions_are_called(spark, ordering):
+    arguments = "double(age), TIMESTAMP '2024-05-01', score"
+    call = f"SELECT g({arguments}) AS v, l({arguments}) FROM source WHERE name = 'ann' {ordering}"
+    glued, listing = _result(spark, call, _entry("g", "fn.Glue", 3), _entry("l", listed, 3)).first()
+    assert glued.split("|") == json.loads(listing) == ["30.0", "2024-05-01 00:00:00", "[1, 2]"]
+
+
+def test_an_argument_is_not_captured_by_the_names_in_a_functions_body(spark):
+    call = "SELECT wide(digit) AS v FROM (SELECT same(name) digit FROM source) WHERE digit = 'ann'"
+    result = _result(spark, call, _entry("wide", "fn.WidenRepeatably"), _entry("same", same))
+    assert_rows(result, [('{"name":"ann3","city":"bj3"}',)])
 
 
 @pytest.mark.parametrize(
@@ -156,6 +188,7 @@ def test_widening_draws_one_digit_for_both_fields(spark, rows):
     for name, newname, city in result.collect():
         assert city in {f"bj{digit}" for digit in range(10)}
         assert newname == (name or "null") + city[-1]
+    assert "EvalPython" not in physical_plan(result)
 
 
 def test_a_class_is_built_from_its_options(spark):
@@ -197,9 +230,14 @@ def test_a_retried_task_loses_and_doubles_nothing(spark, folder, tmp_path):
     assert written(sink) == records
 
 
-def test_a_call_in_a_lambda_which_spark_cannot_run_is_refused_before_the_start(spark):
+def test_a_function_can_be_called_in_a_lambda(spark):
+    result = _result(spark, "SELECT transform(score, s -> myudf(s)) AS v FROM source")
+    assert_rows(result, [(["1_new", "2_new"],), ([],), (["null_new"],)])
+
+
+def test_python_in_a_lambda_which_spark_cannot_run_is_refused_before_the_start(spark):
     with pytest.raises(SpecError, match="^statement.*Lambda"):
-        _result(spark, "SELECT transform(score, s -> myudf(s)) AS v FROM source")
+        _result(spark, "SELECT transform(score, s -> f(s)) AS v FROM source", _entry("f", same))
 
 
 def test_an_unknown_class_is_refused(spark):

@@ -101,7 +101,7 @@ def test_a_skipped_live_batch_is_set_aside_when_it_is_retried_later(spark, tmp_p
     first_attempt = spark.createDataFrame([(at(0), 5, 3, 3)], BATCH_REPORT)
     side_outputs.batch_reports.write(first_attempt, 0)
     job = compile_job(spark, spec(on_invalid="skip_batch"))
-    process = BatchProcessor(job, sink, side_outputs, archived=False)
+    process = BatchProcessor(job, sink, side_outputs)
     process(topic(tmp_path, MESSAGES).read(job.session), 0)
     assert written(sink) == []
     assert _quarantine(folder).count() == len(MESSAGES)
@@ -119,7 +119,7 @@ def test_a_corrected_job_takes_up_the_quarantine(spark, run, folder):
 def test_a_batch_too_large_to_cache_is_stored_and_cleared_away(spark, tmp_path, folder, sink):
     job = compile_job(spark, spec())
     before = shared_folder(spark).names()
-    process = BatchProcessor(job, sink, SideOutputs(folder), archived=True, hold=stored)
+    process = BatchProcessor(job, sink, SideOutputs(folder), hold=stored)
     process(topic(tmp_path, MESSAGES).read(job.session), 0)
     assert written(sink) == [score("ann"), score("bo")]
     assert_rows(_quarantine(folder), REJECTED)

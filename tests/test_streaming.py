@@ -7,13 +7,14 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from millrace.plans.batch import run_batch
 from millrace.plans.job import compile_job
 from millrace.plans.screening import QUARANTINED, SideOutputs
 from millrace.sinks.base import Sink
-from millrace.sinks.folders import JsonFolder, ParquetFolder
+from millrace.sinks.folders import JsonFolder, JsonSnapshots, OutputInUseError, ParquetFolder
 from millrace.sinks.keyed_table import KeyedTable
 from millrace.sources import base
-from millrace.sources.files import JsonLinesTopics
+from millrace.sources.files import JsonLinesTopics, StoredTopics
 from millrace.streaming.lateness import LateRecordSplitter
 from millrace.streaming.new_highs import NewHighs
 from millrace.streaming.runner import replay_for, run_archive, run_stream, start_live
@@ -178,8 +179,68 @@ def test_a_live_job_can_report_idle_intervals(spark, tmp_path, folder, sink):
         wait_for(lambda: len(written(sink)) >= 3)
     finally:
         query.stop()
-    assert [sink.read("n INT", batch).first().n for batch in range(3)] == [1, 0, 0]
-    assert all("batch_start" in record for record in written(sink))
+    assert written(sink)[:3] == [{"batch_start": str(at(n)), "n": int(n == 0)} for n in range(3)]
+
+
+def test_live_intervals_follow_arrivals_across_a_restart_with_a_backlog(spark, tmp_path, folder):
+    schema = {"batch_start": "timestamp", "n": "int"}
+    # The long grace keeps the last interval open for as long as the test may take.
+    patient = replace(COUNT, scope="interval", sink_schema=schema, grace_seconds=500)
+    job = compile_job(spark, patient)
+    live, archived = JsonFolder(folder / "live"), JsonFolder(folder / "archived")
+    for closed, arrivals in ((2, [0.1, 0.9, 1.5, 600.2]), (4, [600.7, 601, 601, 1200])):
+        source = topic(tmp_path, [message(1, score("a"), time) for time in arrivals])
+        [query] = start_live(job, source, live, folder / "job")
+        try:
+            wait_for(lambda closed=closed: len(written(live)) == closed)
+        finally:
+            query.stop()
+    run_archive(job, source, archived, folder / "other job")
+    assert [record["n"] for record in written(live)] == [2, 1, 2, 2]
+    assert written(live) == written(archived)[:4]
+    run_stream(job, source, live, folder / "job")
+    assert written(live) == written(archived)
+
+
+def test_a_quiet_topic_closes_its_last_live_interval(spark, tmp_path, folder, sink):
+    source = topic(tmp_path, [message(n, score("a"), n / 2) for n in range(6)])
+    [query] = start_live(compile_job(spark, replace(COUNT, scope="interval")), source, sink, folder)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert written(sink) == [{"n": 2}] * 3
+
+
+def test_state_partitions_follow_the_settings_and_not_the_input(spark, tmp_path, folder, sink):
+    job = compile_job(spark, replace(WINDOWS, settings={"spark.sql.shuffle.partitions": "3"}))
+    run_archive(job, topic(tmp_path, [message(1, {"time": str(at(0))})]), sink, folder)
+    assert len(list(tmp_path.glob("progress/state/0/[0-9]*"))) == 3
+
+
+def test_a_shuffled_archive_of_unknown_size_is_replayed_in_few_files(spark, tmp_path, folder, sink):
+    class Unsized(StoredTopics):
+        def read(self, spark):
+            stored = super().read(spark)
+            return spark.createDataFrame(stored.rdd, stored.schema)
+
+    for part in range(8):
+        stored = topic(tmp_path, [message(n, score("a"), n) for n in range(part, 400, 8)])
+    run_archive(compile_job(spark, COUNT), Unsized(stored.paths), sink, folder, min_slices=4)
+    assert [record["n"] for record in written(sink)] == pytest.approx([100] * 4, abs=2)
+    assert len(list(tmp_path.glob("replay/delivered/*/part-*"))) == 4
+
+
+def test_an_output_refuses_a_second_writer(spark, tmp_path, folder, sink):
+    job, source = compile_job(spark, COUNT), topic(tmp_path, [message(1, score("a"))])
+    run_batch(job, source, JsonSnapshots(folder / "backfilled"), folder / "backfill")
+    run_stream(job, source, sink, folder / "first")
+    for taken in (sink, JsonFolder(folder / "backfilled")):
+        with pytest.raises(OutputInUseError):
+            run_stream(job, source, taken, folder / "second")
+    with pytest.raises(OutputInUseError):
+        run_batch(job, source, JsonSnapshots(sink.folder), folder / "third")
+    assert written(sink) == [{"n": 1}]
 
 
 def test_the_lateness_clock_survives_empty_and_repeated_batches(spark, folder):

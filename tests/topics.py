@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from millrace.plans.spec import JobSpec
+from millrace.plans.stored import STORED_COLUMNS
 from millrace.sinks.folders import JsonFolder
 from millrace.sources.base import STORED_MESSAGE
 from millrace.sources.files import StoredTopics
@@ -57,6 +58,21 @@ def topic(tmp_path: Path, messages: Iterable[dict]) -> StoredTopics:
     return StoredTopics({"input": str(path)})
 
 
+def stored_jobs(tmp_path: Path, batch_seconds: int = 1, **statements: str) -> str:
+    """Write the table job_specs, with jobs on the score topic that return one int ``v``."""
+    common = {
+        **dict.fromkeys(STORED_COLUMNS, ""),
+        "batch_seconds": pa.scalar(batch_seconds, pa.int32()),
+        "source_topic": "score_messages",
+        "sink_topic": "out",
+        "source_schema": json.dumps(SCORE),
+        "sink_schema": '{"v": "int"}',
+    }
+    rows = [common | {"job_name": name, "sql_text": text} for name, text in statements.items()]
+    pq.write_table(pa.Table.from_pylist(rows), tmp_path / "job_specs.parquet")
+    return str(tmp_path / "job_specs.parquet")
+
+
 def written(sink: JsonFolder) -> list[dict]:
     """The records in the sink's published files, read without Spark, in a fixed order."""
     files = Path(sink.folder.path).glob("batch-*/part-*")
