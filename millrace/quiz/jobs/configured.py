@@ -1,20 +1,39 @@
 """The jobs whose configurations are kept in the table job_specs."""
 
+from collections.abc import Iterable
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.builtin import CLASSES
-from millrace.plans.job import Job
-from millrace.plans.spec import SpecError
-from millrace.plans.stored import compile_stored, run_stored
-from millrace.quiz.tables import TOPIC_SCHEMAS, archive, table
+from millrace.plans.job import Job, compile_job
+from millrace.plans.spec import JobSpec, SpecError
+from millrace.plans.stored import Outcome, compile_stored, run_stored, sort_out
+from millrace.quiz.tables import SCORES, TOPIC_SCHEMAS, archive, table
 from millrace.storage import run_folder
+from millrace.streaming.brokers import FileBroker
+from millrace.streaming.stored import replay_stored
 
 # A row of a table must not be able to load code, so it chooses among these classes.
 _ALLOWED_CLASSES = {name: CLASSES[name] for name in ("fn.Glue", "fn.Size")}
 
+# Two jobs that pass every check and may still fail, to show that this harms no other job.
+UNFIT_SINK = JobSpec(
+    job_name="unfit_sink",
+    source_topic=SCORES,
+    sink_topic="drills",
+    source_schema=TOPIC_SCHEMAS[SCORES],
+    sink_schema={"v": "int"},
+    sql_text="SELECT score AS v FROM source",
+)
+RAISING = replace(
+    UNFIT_SINK,
+    job_name="raising",
+    sql_text="SELECT IF(age < 0, raise_error('an age is negative'), age) AS v FROM source",
+)
+
 
 def job_spec_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say for each stored configuration whether it may start, and if not, its first fault.
@@ -32,18 +51,64 @@ def job_spec_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def configured_jobs_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every acceptable stored job over its whole topic, and list the records they wrote.
 
-    Refused jobs are logged. The others run side by side, each with a session and an output of
+    Refused and failed jobs are logged. Jobs run side by side, each with a session and an output of
     its own, so none can see another's functions or source table.
     """
-    jobs = [job for job in _compile_all(spark, data_dir).values() if isinstance(job, Job)]
-    outputs = run_stored(jobs, partial(archive, data_dir), run_folder(spark, "stored_jobs"))
+    jobs, _ = sort_out(_compile_all(spark, data_dir))
+    outcomes = run_stored(jobs, partial(archive, data_dir), run_folder(spark, "stored_jobs"))
     listed = (
-        output.lines().select(F.lit(job.spec.job_name), F.lit(job.spec.sink_topic), "value")
-        for job, output in zip(jobs, outputs)
+        outcome.output.lines().select(F.lit(job.spec.job_name), F.lit(job.spec.sink_topic), "value")
+        for job, outcome in zip(jobs, outcomes)
+        if outcome.output
     )
-    nothing = spark.range(0).selectExpr("'' AS job_name", "'' AS sink_topic", "'' AS record")
-    return reduce(DataFrame.union, listed, nothing)
+    return _united(spark, "job_name STRING, sink_topic STRING, record STRING", listed)
+
+
+def job_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the stored jobs together with two that are built to fail, and report on each.
+
+    A job is refused, has failed or is done. A done job has the number of its topic's messages, of
+    the invalid ones and of the records found in its output; any other has the reason.
+    """
+    jobs, refused = sort_out(_compile_all(spark, data_dir))
+    drills = [compile_job(spark, spec, check_types=False) for spec in (UNFIT_SINK, RAISING)]
+    ran = run_stored(jobs + drills, partial(archive, data_dir), run_folder(spark, "stored_jobs"))
+
+    def report(number: int, outcome: Outcome) -> DataFrame:
+        records = outcome.output.lines() if outcome.output else spark.range(0)
+        stored = number < len(refused) + len(jobs)
+        facts = stored, outcome.job_name, outcome.status.value, outcome.messages, outcome.invalid
+        return records.select(*map(F.lit, facts), F.count("*"), F.lit(outcome.reason))
+
+    columns = """stored BOOLEAN, job_name STRING, status STRING, messages BIGINT, invalid BIGINT,
+        written BIGINT, reason STRING"""
+    return _united(spark, columns, (report(*each) for each in enumerate(refused + ran)))
+
+
+def stored_jobs_live(spark: SparkSession, data_dir: str, min_slices: int = 1) -> DataFrame:
+    """Stream each topic through the acceptable stored jobs, each at its own interval.
+
+    A statement sees the messages of one interval of arrival at a time, idle intervals too. The
+    stored topics stand in for the brokers. Returns every published record with its batch_start.
+    """
+    jobs, _ = sort_out(_compile_all(spark, data_dir))
+    folder = run_folder(spark, "stored_jobs")
+    broker = FileBroker(archive(data_dir, *TOPIC_SCHEMAS).paths, folder / "published")
+    replay_stored(jobs, broker, folder, min_slices)
+    listed = (
+        broker.sink(spec)
+        .messages()
+        .select(F.lit(spec.job_name), F.lit(spec.sink_topic), "arrived_at", "payload")
+        for spec in (job.spec for job in jobs)
+    )
+    columns = "job_name STRING, sink_topic STRING, batch_start TIMESTAMP_NTZ, record STRING"
+    return _united(spark, columns, listed)
 
 
 def _compile_all(spark: SparkSession, data_dir: str) -> dict[str, Job | SpecError]:
     return compile_stored(table(spark, data_dir, "job_specs"), TOPIC_SCHEMAS, _ALLOWED_CLASSES)
+
+
+def _united(spark: SparkSession, columns: str, parts: Iterable[DataFrame]) -> DataFrame:
+    nothing = spark.read.schema(columns).parquet()
+    return reduce(DataFrame.union, parts, nothing)

@@ -11,11 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from millrace.plans.job import compile_job
 from millrace.plans.spec import JobSpec, OnInvalid, Scope
 from millrace.quiz.jobs.launch import REPLAY_SLICES, stream_to_json
-from millrace.quiz.tables import ACTIVITY, TABLE_SCHEMAS, TOPIC_SCHEMAS, archive, table_path
+from millrace.quiz.tables import ACTIVITY, TOPIC_SCHEMAS, archive, file_tables
 from millrace.sinks.keyed_table import KeyedTable
 from millrace.storage import run_folder
 from millrace.streaming.runner import run_archive
 
+_ON_TIME = {"event_time": "event_time", "early_events": True}
+# The starts of one name, course and half hour are dealt over this many join keys.
+_SALTS = 8
+
 
 def _on_activity(name: str, sql_text: str, sink_schema: dict[str, str], **options) -> JobSpec:
     # The job that lands this topic in its dated table keeps the quarantine for all of these.
@@ -48,7 +52,7 @@ TUMBLING_ACTIONS = _on_activity(
         "amount": "decimal(20,2)",
     },
     source_fields=["event_time", "action", "amount"],
-    event_time="event_time",
+    **_ON_TIME,
 )
 
 SLIDING_COURSES = _on_activity(
@@ -86,7 +90,7 @@ SESSIONS = _on_activity(
         "amount": "decimal(20,2)",
     },
     source_fields=["name", "event_time", "amount"],
-    event_time="event_time",
+    **_ON_TIME,
 )
 
 # An aggregate instead of dropDuplicates, which keeps an arbitrary copy within a batch.
@@ -111,18 +115,18 @@ FIRST_SENDS = _on_activity(
         "amount": "decimal(10,2)",
     },
     source_fields=["event_id", "name", "event_time", "action", "course", "amount"],
-    event_time="event_time",
+    **_ON_TIME,
     message_columns=["message_id", "arrived_at"],
 )
 
-# The half hour is part of the join key, so a shared account is spread over tasks and a start is
-# only compared with submissions close to it. A submission is offered to its own half hour and
-# to the one before. Grouping removes redeliveries, already before the shuffle.
+# The half hour is part of the join key, so a start is only compared with submissions close to it,
+# and a salt spreads a busy half hour over tasks. A submission is offered to every salt of its own
+# half hour and of the one before. Grouping removes redeliveries, already before the shuffle.
 STARTS_WITH_SUBMISSIONS = _on_activity(
     "starts_with_submissions",
-    """
+    f"""
     WITH starts AS (
-        SELECT message_id, name, course, event_time,
+        SELECT message_id, name, course, event_time, pmod(hash(message_id), {_SALTS}) AS salt,
                floor(unix_seconds(event_time) / 1800) AS half_hour
         FROM source WHERE action = 'start'
         GROUP BY message_id, name, course, event_time
@@ -133,14 +137,14 @@ STARTS_WITH_SUBMISSIONS = _on_activity(
         GROUP BY message_id, name, course, event_time
     ), offered AS (
         SELECT message_id, name, course, event_time,
-               explode(array(half_hour - 1, half_hour)) AS half_hour
-        FROM submissions
+               explode(array(half_hour - 1, half_hour)) AS half_hour, salt
+        FROM submissions LATERAL VIEW explode(sequence(0, {_SALTS - 1})) AS salt
     )
     SELECT s.message_id AS start_id, o.message_id AS submit_id, s.name, s.course,
            unix_seconds(o.event_time) - unix_seconds(s.event_time) AS seconds_taken
     FROM starts s
     LEFT JOIN offered o
-      ON o.name = s.name AND o.course = s.course AND o.half_hour = s.half_hour
+      ON o.name = s.name AND o.course = s.course AND o.half_hour = s.half_hour AND o.salt = s.salt
      AND o.event_time >= s.event_time AND o.event_time <= s.event_time + INTERVAL 30 MINUTES
     """,
     {
@@ -151,7 +155,7 @@ STARTS_WITH_SUBMISSIONS = _on_activity(
         "seconds_taken": "long",
     },
     source_fields=["name", "event_time", "action", "course"],
-    event_time="event_time",
+    **_ON_TIME,
     message_columns=["message_id"],
 )
 
@@ -222,8 +226,5 @@ def stream_start_submit_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_course_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each event with its course's title and subject and its sender's tier."""
-    tables = {
-        name: {"path": table_path(data_dir, name), "schema": TABLE_SCHEMAS[name]}
-        for name in ("courses", "learners")
-    }
+    tables = file_tables(data_dir, "courses", "learners")
     return stream_to_json(spark, data_dir, replace(ENRICHED_ACTIVITY, tables=tables))

@@ -1,23 +1,54 @@
 """Jobs that write the archive out for other systems."""
 
+from dataclasses import asdict, replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.concurrency import side_by_side
-from millrace.operators.encode import conform
 from millrace.operators.skew import lookup
-from millrace.quiz.tables import ACTIVITY, TABLE_SCHEMAS, records, table
+from millrace.plans.batch import run_on_tables
+from millrace.plans.job import compile_job
+from millrace.plans.spec import JobSpec
+from millrace.quiz.tables import ACTIVITY, TABLE_SCHEMAS, file_tables, records, table
 from millrace.schema import parse_schema
 from millrace.sinks.exports import export_clustered, export_sorted
-from millrace.sinks.folders import JsonFolder
+from millrace.sinks.folders import JsonFolder, ParquetFolder
 from millrace.sources.tables import FileTable
 from millrace.storage import materialize, run_folder, stored
 
-ATTEMPT_RECORD = """{"attempt_id": "long", "name": "string", "day": "date", "mark": "long",
-                     "passed": "boolean", "points": "array<int>"}"""
-
-ATTEMPT_SUMMARY_RECORD = """{"attempt_id": "long", "name": "string", "day": "date", "mark": "int",
-                             "study_hours": "double", "passed": "boolean"}"""
+ATTEMPT_RECORDS = JobSpec(
+    job_name="export_attempts",
+    sink_topic="attempt_records",
+    sink_schema="""{"attempt_id": "long", "name": "string", "day": "date", "mark": "long",
+                    "passed": "boolean", "points": "array<int>"}""",
+    sql_text="SELECT *, date(started_at) AS day, answers.points AS points FROM attempts",
+)
+
+ATTEMPT_SUMMARIES = replace(
+    ATTEMPT_RECORDS,
+    sink_schema="""{"attempt_id": "long", "name": "string", "day": "date", "mark": "int",
+                    "study_hours": "double", "passed": "boolean"}""",
+    nulls_as_zero=True,
+)
+
+FORMS_WITH_COURSES = JobSpec(
+    job_name="join_exchanged_tables",
+    sink_topic="forms_with_courses",
+    sink_schema={
+        "form_id": "long",
+        "attempt_id": "long",
+        "body": "string",
+        "mark": "int",
+        "fee": "decimal(10,2)",
+        "started_at": "timestamp",
+        "title": "string",
+    },
+    sql_text="""
+        SELECT form_id, attempt_id, body, mark, fee, started_at, title
+        FROM feedback_forms LEFT JOIN attempts USING (attempt_id) LEFT JOIN courses USING (course)
+    """,
+)
 
 EXCHANGE_FORMATS = {"feedback_forms": "csv", "attempts": "json", "courses": "orc"}
 
@@ -27,34 +58,34 @@ BUCKETS = 8
 
 def sink_json_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each attempt as a JSON record of the sink schema's fields; returns the very lines."""
-    sink = _export_attempts(spark, data_dir, ATTEMPT_RECORD, nulls_as_zero=False)
+    sink = _export_attempts(spark, data_dir, ATTEMPT_RECORDS)
     attempt_id = "bigint(get_json_object(value, '$.attempt_id')) AS attempt_id"
     return sink.lines().selectExpr(attempt_id, "value AS record")
 
 
 def sink_null_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write attempts for consumers that expect 0 for a null number and false for a null boolean."""
-    sink = _export_attempts(spark, data_dir, ATTEMPT_SUMMARY_RECORD, nulls_as_zero=True)
-    return sink.read(parse_schema(ATTEMPT_SUMMARY_RECORD))
+    sink = _export_attempts(spark, data_dir, ATTEMPT_SUMMARIES)
+    return sink.read(parse_schema(ATTEMPT_SUMMARIES.sink_schema))
 
 
 def file_format_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store three tables as CSV, JSON lines and ORC, and join each form to its attempt's course.
 
-    The join reads only those files, and gives what the original tables would.
+    The job's statement reads only those files, and gives what the original tables would.
     """
     folder = run_folder(spark, "exchange")
 
-    def exchange(name: str) -> DataFrame:
+    def exchange(name: str) -> tuple[str, dict]:
         files = FileTable((folder / name).path, EXCHANGE_FORMATS[name], TABLE_SCHEMAS[name])
         files.write(table(spark, data_dir, name))
-        return files.read(spark)
+        return name, asdict(files)
 
-    forms, attempts, courses = side_by_side(spark, exchange, EXCHANGE_FORMATS)
-    attempts = attempts.select("attempt_id", "course", "mark", "fee", "started_at")
-    matched = lookup(forms.select("form_id", "attempt_id", "body"), attempts, "attempt_id")
-    titled = lookup(matched, courses.select("course", "title"), "course")
-    return titled.select("form_id", "attempt_id", "body", "mark", "fee", "started_at", "title")
+    tables = dict(side_by_side(spark, exchange, EXCHANGE_FORMATS))
+    job = compile_job(spark, replace(FORMS_WITH_COURSES, tables=tables))
+    sink = ParquetFolder(folder / job.spec.sink_topic)
+    run_on_tables(job, sink, folder)
+    return sink.read(job.sink_schema)
 
 
 def sorted_attempt_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,11 +112,9 @@ def clustered_activity_export(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _export_attempts(
-    spark: SparkSession, data_dir: str, sink_schema: str, nulls_as_zero: bool
-) -> JsonFolder:
-    attempts = table(spark, data_dir, "attempts")
-    result = attempts.selectExpr("*", "date(started_at) AS day", "answers.points AS points")
-    sink = JsonFolder(run_folder(spark, "attempt_records"))
-    sink.write(conform(result, parse_schema(sink_schema), nulls_as_zero), 0)
+def _export_attempts(spark: SparkSession, data_dir: str, spec: JobSpec) -> JsonFolder:
+    job = compile_job(spark, replace(spec, tables=file_tables(data_dir, "attempts")))
+    folder = run_folder(spark, spec.job_name)
+    sink = JsonFolder(folder / spec.sink_topic)
+    run_on_tables(job, sink, folder)
     return sink

@@ -1,7 +1,8 @@
-"""Jobs whose statement sees one interval of the score topic at a time.
+"""Jobs whose statement sees one interval of a topic at a time.
 
-Each statement is written for a single batch, as it runs live, and carries nothing over. On the
-archive, a batch is the messages that arrived in the same interval.
+A batch is the messages that arrived in the same interval, and nothing is carried over. The first
+statements are written for a single batch. Those with a subquery, an outer join, a rollup or sliding
+windows name batch_start themselves, so that they too take one plan for any number of intervals.
 """
 
 from dataclasses import replace
@@ -13,20 +14,22 @@ from millrace.plans.job import compile_job
 from millrace.plans.screening import BATCH_REPORT, SideOutputs
 from millrace.plans.spec import JobSpec, OnInvalid, Scope
 from millrace.quiz.jobs.launch import stream_to_json
-from millrace.quiz.tables import SCORE_TOTAL, SCORES, TOPIC_SCHEMAS, archive
+from millrace.quiz.tables import ACTIVITY, SCORE_TOTAL, SCORES, TOPIC_SCHEMAS, archive, file_tables
 from millrace.sinks.folders import JsonFolder
 from millrace.storage import run_folder
 from millrace.streaming.runner import run_archive
 
 
-def _per_interval(name: str, sql_text: str, sink_fields: dict[str, str], **options) -> JobSpec:
-    # The built-in job keeps this topic's quarantine.
+def _per_interval(
+    name: str, sql_text: str, sink_fields: dict[str, str], topic: str = SCORES, **options
+) -> JobSpec:
+    # Other jobs keep the topics' quarantines.
     options.setdefault("on_invalid", OnInvalid.DROP)
     return JobSpec(
         job_name=name,
-        source_topic=SCORES,
+        source_topic=topic,
         sink_topic=name,
-        source_schema=TOPIC_SCHEMAS[SCORES],
+        source_schema=TOPIC_SCHEMAS[topic],
         sink_schema={"batch_start": "timestamp", **sink_fields},
         sql_text=sql_text,
         scope=Scope.INTERVAL,
@@ -78,6 +81,82 @@ CLEAN_BATCHES = _per_interval(
     on_invalid=OnInvalid.SKIP_BATCH,
 )
 
+# Comparing the total times the count with the sum leaves nothing to rounding.
+ABOVE_MEAN = _per_interval(
+    "above_mean",
+    f"""
+    SELECT batch_start, name, age, total, double(points) / records AS batch_mean
+    FROM (SELECT *, {SCORE_TOTAL} AS total FROM source)
+    JOIN (SELECT batch_start, sum(CAST({SCORE_TOTAL} AS DECIMAL(20))) AS points, count(*) AS records
+          FROM source GROUP BY batch_start) USING (batch_start)
+    WHERE CAST(total AS DECIMAL(20)) * records > points
+    """,
+    {"name": "string", "age": "int", "total": "long", "batch_mean": "double"},
+    by_batch_start=True,
+)
+
+# Spark splits the hot keys of a left or anti join, but not those of a full one.
+SUBMIT_PAY_MATCH = _per_interval(
+    "submissions_with_payments",
+    """
+    WITH submissions AS (SELECT * FROM source WHERE action = 'submit'),
+         payments AS (SELECT * FROM source WHERE action = 'pay')
+    SELECT batch_start, name, course,
+           s.event_id AS submit_event, p.event_id AS pay_event, p.amount AS paid
+    FROM submissions s LEFT OUTER JOIN payments p USING (batch_start, name, course)
+    UNION ALL
+    SELECT batch_start, name, course, NULL, event_id, amount
+    FROM payments ANTI JOIN submissions USING (batch_start, name, course)
+    """,
+    {
+        "name": "string",
+        "course": "string",
+        "submit_event": "long",
+        "pay_event": "long",
+        "paid": "decimal(10,2)",
+    },
+    ACTIVITY,
+    source_fields=["event_id", "name", "action", "course", "amount"],
+    batch_seconds=60,
+    by_batch_start=True,
+)
+
+# Summing by person first leaves one row per second of a shared account, and makes people a count.
+REGION_ROLLUP = _per_interval(
+    "region_totals",
+    f"""
+    WITH people AS (
+        SELECT batch_start, name, count(*) AS records, sum({SCORE_TOTAL}) AS total
+        FROM source GROUP BY batch_start, name
+    )
+    SELECT batch_start,
+           decode(grouping(province) + grouping(city), 0, 'city', 1, 'province', 'all') AS level,
+           province, city, sum(records) AS records, count(*) AS people, sum(total) AS total
+    FROM people LEFT JOIN learners USING (name) LEFT JOIN cities USING (city)
+    GROUP BY batch_start, ROLLUP (province, city)
+    """,
+    {
+        **dict.fromkeys(["level", "province", "city"], "string"),
+        **dict.fromkeys(["records", "people", "total"], "long"),
+    },
+    by_batch_start=True,
+)
+
+EVENT_WINDOWS = _per_interval(
+    "partial_windows",
+    """
+    SELECT batch_start, window.start AS window_start,
+           count(*) AS events, count(DISTINCT name) AS people, sum(amount) AS amount
+    FROM source
+    GROUP BY batch_start, window(event_time, '10 minutes', '5 minutes')
+    """,
+    {"window_start": "timestamp", "events": "long", "people": "long", "amount": "decimal(20,2)"},
+    ACTIVITY,
+    source_fields=["name", "event_time", "amount"],
+    batch_seconds=60,
+    by_batch_start=True,
+)
+
 
 def batch_age_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every second and age: the number of results, their points and their best score."""
@@ -99,6 +178,27 @@ def batch_distinct_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_to_json(spark, data_dir, DISTINCT_RECORDS)
 
 
+def batch_above_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The results whose points are above the mean of their own second."""
+    return stream_to_json(spark, data_dir, ABOVE_MEAN)
+
+
+def batch_submit_pay_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair each minute's submissions and payments by person and course, keeping the unmatched."""
+    return stream_to_json(spark, data_dir, SUBMIT_PAY_MATCH)
+
+
+def batch_region_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each second's results, people and points by city, by province and overall."""
+    tables = file_tables(data_dir, "learners", "cities")
+    return stream_to_json(spark, data_dir, replace(REGION_ROLLUP, tables=tables))
+
+
+def batch_event_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each minute's share of sliding ten-minute windows of event time, for consumers to add up."""
+    return stream_to_json(spark, data_dir, EVENT_WINDOWS)
+
+
 def strict_batch_gate(spark: SparkSession, data_dir: str, fail_fast: bool = False) -> DataFrame:
     """Write only the seconds in which every payload is valid, and report on each second.
 

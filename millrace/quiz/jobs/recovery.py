@@ -1,6 +1,7 @@
-"""Recovering from what goes wrong: a job that is stopped, and records that were set aside."""
+"""Recovering from what goes wrong: a stopped or redeployed job, and records that were set aside."""
 
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +14,9 @@ from millrace.quiz.tables import SCORES, TOPIC_SCHEMAS, archive
 from millrace.sinks.base import Sink
 from millrace.sinks.folders import JsonFolder
 from millrace.sources.files import QuarantinedMessages
+from millrace.sources.replay import Replay
 from millrace.storage import run_folder
+from millrace.streaming.brokers import group_folder
 from millrace.streaming.runner import replay_for, run_stream
 
 SCORE_COPY = JobSpec(
@@ -40,6 +43,23 @@ SCORE_REPAIR = replace(
     """,
 )
 
+FIRST_VERSION = JobSpec(
+    job_name="publish_ages",
+    consumer_group="age_readers",
+    source_topic=SCORES,
+    sink_topic="ages",
+    source_schema=TOPIC_SCHEMAS[SCORES],
+    sink_schema={"version": "int", "name": "string", "age": "int"},
+    sql_text="SELECT 1 AS version, name, age FROM source",
+)
+SECOND_VERSION = replace(
+    FIRST_VERSION,
+    source_schema={**TOPIC_SCHEMAS[SCORES], "age": "double"},
+    sink_schema={"version": "int", "name": "string", "age": "double", "best": "int"},
+    sql_text="SELECT 2 AS version, name, age, array_max(score) AS best FROM source",
+)
+REDEPLOYED_AT = datetime(2025, 3, 31)
+
 # One batch before the first stop, one for the second stop to fall into, and one after both.
 _BATCHES = 3
 
@@ -79,6 +99,21 @@ def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return sink.read(job.sink_schema)
 
 
+def job_upgrade_resume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace a job by a version with other schemas and SQL, in the middle of the topic.
+
+    The second version finds the first one's progress by its name and consumer group, and appends
+    to the same output, so every message is handled by exactly one of them.
+    """
+    folder = run_folder(spark, FIRST_VERSION.job_name)
+    sink = JsonFolder(folder / FIRST_VERSION.sink_topic)
+    topic = Replay(archive(data_dir, SCORES), folder / "topic", cut_at=[REDEPLOYED_AT])
+    for spec, deliveries in ((FIRST_VERSION, 1), (SECOND_VERSION, None)):
+        job = compile_job(spark, spec)
+        run_stream(job, topic, sink, group_folder(folder, spec), deliveries)
+    return sink.read(job.sink_schema)
+
+
 def quarantine_redrive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Win back the quarantined score records whose only fault is a list sent inside a string.
 

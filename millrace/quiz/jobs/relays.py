@@ -5,19 +5,21 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.operators.encode import json_text
 from millrace.plans.batch import run_batch
 from millrace.plans.job import compile_job
 from millrace.plans.spec import JobSpec
+from millrace.quiz.echo_service import EchoTransport
 from millrace.quiz.jobs.launch import stream_to_json
 from millrace.quiz.jobs.score_job import SCORE_JOB
-from millrace.quiz.tables import PROFILES, SCORES, TOPIC_SCHEMAS, archive, table_path
+from millrace.quiz.tables import ACTIVITY, PROFILES, SCORES, TOPIC_SCHEMAS, archive, table_path
 from millrace.sinks.folders import JsonFolder
 from millrace.sources.files import JsonLinesTopics
 from millrace.sources.kafka import KafkaTopics
 from millrace.sources.remote import RecordedTransport
 from millrace.storage import run_folder
-from millrace.streaming.brokers import start_on_brokers
-from millrace.streaming.runner import run_archive, start_live
+from millrace.streaming.brokers import FileBroker, start_on_brokers
+from millrace.streaming.runner import run_archive
 
 PROFILE_RELAY = JobSpec(
     job_name="relay_profiles",
@@ -86,6 +88,36 @@ DIRECTORY_LOOKUP = JobSpec(
     sql_text="SELECT * FROM source",
 )
 
+DIRECTORY_REQUESTS = JobSpec(
+    job_name="directory_requests",
+    source_topic=ACTIVITY,
+    sink_topic="activity_with_replies",
+    source_schema=TOPIC_SCHEMAS[ACTIVITY],
+    sink_schema={"message_id": "long", "get_reply": "string", "post_reply": "string"},
+    source_fields=["event_id", "name", "action", "course", "attrs"],
+    message_columns=["message_id"],
+    remote_lookup=[
+        {
+            "key": ["name", "course", "coalesce(attrs['os'], 'null')"],
+            "into": "get_reply",
+            "endpoint": {
+                "url": "http://directory.invalid/visits",
+                "key_parameter": ["name", "course", "os"],
+            },
+        },
+        {
+            "key": ["to_json(struct(event_id, name, action))"],
+            "into": "post_reply",
+            "endpoint": {
+                "url": "https://directory.invalid/events",
+                "method": "POST",
+                "body": "document",
+            },
+        },
+    ],
+    sql_text="SELECT * FROM source",
+)
+
 
 def broker_topic_relay(spark: SparkSession, data_dir: str, servers: str | None = None) -> DataFrame:
     """Run the built-in job live, a batch every second; returns the keys and values it published.
@@ -103,13 +135,13 @@ def broker_topic_relay(spark: SparkSession, data_dir: str, servers: str | None =
         published = KafkaTopics(servers, [job.spec.sink_topic]).read(spark)
         return published.selectExpr("msg_key AS key", "payload AS value")
 
-    sink = JsonFolder(folder / job.spec.sink_topic)
-    [query] = start_live(job, archive(data_dir, SCORES), sink, folder)
+    broker = FileBroker(archive(data_dir, SCORES).paths, folder / "published")
+    [query] = start_on_brokers(job, folder, broker)
     try:
         query.processAllAvailable()
     finally:
         query.stop()
-    return sink.lines().selectExpr("string(NULL) AS key", "value")
+    return broker.sink(job.spec).messages().selectExpr("msg_key AS key", "payload AS value")
 
 
 def all_types_relay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,14 +150,13 @@ def all_types_relay(spark: SparkSession, data_dir: str) -> DataFrame:
     In the rows returned, maps are entries sorted by key and free-form values are JSON texts.
     """
     readable = {
-        "settings": "to_json(settings)",
         "labels": "sort_array(map_entries(labels))",
         "counters": "sort_array(map_entries(counters))",
-        "extras": "to_json(extras)",
         "devices": "transform(devices, device -> sort_array(map_entries(device)))",
     }
     relayed = stream_to_json(spark, data_dir, PROFILE_RELAY).drop("legacy")
-    return relayed.withColumns({name: F.expr(sql) for name, sql in readable.items()})
+    texts = {key: json_text(key, relayed.schema[key].dataType) for key in ("settings", "extras")}
+    return relayed.withColumns(texts | {name: F.expr(sql) for name, sql in readable.items()})
 
 
 def multi_topic_intake(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,3 +191,14 @@ def remote_lookup_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     recorded = RecordedTransport(table_path(data_dir, "lookup_replies"), "name")
     return stream_to_json(spark, data_dir, DIRECTORY_LOOKUP, transport=recorded)
+
+
+def remote_request_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Send each event to the directory service twice, and attach both replies.
+
+    A GET carries name, course and device system, and is redirected to https. A POST carries the
+    event as JSON. A service that echoes them stands in for the network, and a failed request gives
+    the empty text.
+    """
+    echo = EchoTransport(table_path(data_dir, "lookup_replies"))
+    return stream_to_json(spark, data_dir, DIRECTORY_REQUESTS, transport=echo)

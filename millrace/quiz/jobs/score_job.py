@@ -21,11 +21,10 @@ SCORE_JOB = JobSpec(
     source_schema=TOPIC_SCHEMAS[SCORES],
     sink_schema={"newname": "string", "city": "string", "age": "int", "score": "array<int>"},
     function_info=[{**_MOREFIELD, "mainClass": "fn.Widen"}],
-    # Calling the function inside json_tuple works too, but only here can Spark inline it.
     sql_text="""
-        SELECT newname, city, age, score
-        FROM (SELECT morefield(name) AS widened, age, score FROM source)
-        LATERAL VIEW json_tuple(widened, 'name', 'city') AS newname, city
+        SELECT wide.newname, wide.city, result.age, result.score
+        FROM source AS result
+        LATERAL VIEW json_tuple(morefield(result.name), 'name', 'city') wide AS newname, city
     """,
 )
 

@@ -4,11 +4,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from millrace.functions.builtin import Glue, Size
+from millrace.functions.builtin import Glue, Size, WidenRepeatably
 from millrace.functions.registry import register_functions
 from millrace.operators.logistic import LogisticModel
 from millrace.plans.session import job_session
-from millrace.plans.spec import JobSpec
+from millrace.plans.spec import JobSpec, OnInvalid, Scope
 from millrace.plans.statement import Statement
 from millrace.quiz import functions
 from millrace.quiz.functions import entry
@@ -68,6 +68,40 @@ PROFILE_CARDS_JOB = JobSpec(
     """,
 )
 
+# Here "size" is a configured function, which hides Spark's own from this statement alone.
+RANKED_PROFILES_JOB = JobSpec(
+    job_name="rank_profiles",
+    source_topic=PROFILES,
+    sink_topic="ranked_profiles",
+    source_schema=TOPIC_SCHEMAS[PROFILES],
+    sink_schema={
+        "batch_start": "timestamp",
+        "newname": "string",
+        "new_city": "string",
+        "letters": "int",
+        "new_tags": "array<string>",
+        "card": "string",
+        "place": "long",
+    },
+    scope=Scope.INTERVAL,
+    batch_seconds=60,
+    on_invalid=OnInvalid.DROP,
+    source_fields=["name", "balance", "joined", "score", "tags"],
+    function_info=[
+        entry("widen", WidenRepeatably, "string", "string"),
+        entry("glue", Glue, "string,string,string", "string"),
+        entry("size", Size, "string", "int"),
+    ],
+    sql_text="""
+        SELECT newname, new_city, size(name) AS letters,
+               transform(tags, tag -> myudf(tag)) AS new_tags,
+               glue(balance, timestamp(joined), score) AS card,
+               rank() OVER (ORDER BY size(name) DESC) AS place
+        FROM source LATERAL VIEW json_tuple(widen(name), 'name', 'city') AS newname, new_city
+        WHERE size(name) > 0
+    """,
+)
+
 # Attempts before this instant train the pass model, and the others are scored by it.
 SCORING_STARTS = "TIMESTAMP_NTZ '2025-03-01 00:00:00'"
 _MODEL_INPUTS = ["mark", "study_hours", "int(finished_at IS NULL)"]
@@ -83,6 +117,15 @@ def configured_functions_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_to_json(spark, data_dir, PROFILE_CARDS_JOB)
 
 
+def functions_in_any_clause(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank each minute's profiles by the length of their names, and give each a card.
+
+    The statement calls configured functions in a generator, a lambda, its filter and an ordering,
+    and passes them numbers, times and arrays, which reach them as Spark SQL writes them.
+    """
+    return stream_to_json(spark, data_dir, RANKED_PROFILES_JOB)
+
+
 def score_runs_table_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each score message into its runs of scores of 60 or more, with a table function."""
     columns = "start_position INT, run_length INT, run_total BIGINT"
@@ -96,8 +139,7 @@ def score_runs_table_function(spark: SparkSession, data_dir: str) -> DataFrame:
 def trimmed_mean_function(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's mean mark without their lowest and highest tenth, by an aggregate function.
 
-    The function is given each distinct mark with its count, never a person's attempts. Below ten
-    marks there is nothing to trim, which spares most people a call into Python.
+    The function is given each distinct mark with its count, never a person's attempts.
     """
     mean = entry("trimmed_mean", functions.trimmed_mean, "int,long", "double", kind="aggregate")
     statement = """
@@ -107,10 +149,7 @@ def trimmed_mean_function(spark: SparkSession, data_dir: str) -> DataFrame:
             WHERE name IS NOT NULL AND mark IS NOT NULL
             GROUP BY name, mark
         )
-        SELECT name, n, trimmed_mean(mark, times) AS trimmed_mean
-        FROM histogram WHERE n >= 10 GROUP BY name, n
-        UNION ALL
-        SELECT name, n, sum(mark * times) / n FROM histogram WHERE n < 10 GROUP BY name, n
+        SELECT name, n, trimmed_mean(mark, times) AS trimmed_mean FROM histogram GROUP BY name, n
     """
     return _call(mean, statement, table(spark, data_dir, "attempts"))
 
@@ -136,5 +175,5 @@ def pass_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 def _call(function: Mapping, sql_text: str, source: DataFrame) -> DataFrame:
     """The result of a statement that calls the function of one configuration entry."""
     session = job_session(source.sparkSession)
-    register_functions(session, [function])
-    return Statement(session, sql_text).apply(source)
+    expand = register_functions(session, [function])
+    return Statement(session, expand(sql_text)).apply(source)

@@ -82,6 +82,13 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def file_tables(data_dir: str, *names: str) -> dict[str, dict]:
+    """The given file tables, as a job's configuration lists them."""
+    return {
+        name: {"path": table_path(data_dir, name), "schema": TABLE_SCHEMAS[name]} for name in names
+    }
+
+
 def archive(data_dir: str, *topics: str) -> StoredTopics:
     """The stored messages of the given topics, as a source."""
     return StoredTopics({topic: table_path(data_dir, topic) for topic in topics})

@@ -109,6 +109,43 @@ def test_exactly_the_accepted_stored_jobs_write(spark, tables):
     assert_rows(writers, accepted.collect())
 
 
+def test_the_records_of_the_sample_jobs(spark, data_root):
+    tables = str(data_root / "sf0.001")
+    scores, names = _valid(tables, SCORES), _valid(tables, SCORES, {"name": "string"})
+    steps = _valid(tables, ACTIVITY, {"course": "string", "action": "string"})
+    used = ("name", "joined", "active", "tags", "labels")
+    profiles = _valid(tables, PROFILES, {name: TOPIC_SCHEMAS[PROFILES][name] for name in used})
+
+    def best(record):
+        return json.dumps(max({*record["score"]} - {None}, default=None))
+
+    longest = sorted({record["name"] for record in names}, key=lambda name: (-len(name), name))
+    labels = Counter(f"{step['course']}|{step['action']}" for step in steps)
+    expected = {
+        "maso": [(name, len(name)) for name in longest[:20]],
+        "meti": [(r["name"], r["age"]) for r in scores if r["age"] >= 60],
+        "raku": [
+            (age, len({r["name"] for r in scores if r["age"] == age}), records)
+            for age, records in Counter(r["age"] for r in scores).items()
+        ],
+        "reme": [(r["name"] + "_new", r["age"], []) for r in scores if not r["score"]],
+        "risi": [(r["name"], at) for r in scores for at, n in enumerate(r["score"]) if n == 100],
+        "sive": [(f"{r['name']}|{r['age']}|{best(r)}",) for r in scores if 40 <= r["age"] <= 45],
+        "tika": [(label, records) for label, records in labels.items() if records > 1],
+        "tosi": [
+            (r["name"], str(r["joined"]), False, r["tags"], (r["labels"] or {}).get("team"))
+            for r in profiles
+            if not r["active"]
+        ],
+    }
+    written = configured.configured_jobs_run(spark, tables).collect()
+    assert Counter((job, str([*json.loads(text).values()])) for job, _, text in written) == Counter(
+        (f"{job}_feed", str([value for value in row if value is not None]))
+        for job, rows in expected.items()
+        for row in rows
+    )
+
+
 def test_clustered_activity_counts_steps_and_slots(spark, tables):
     events = {(r["name"], r["event_time"], r["message_id"]) for r in _valid(tables, ACTIVITY)}
     exported = exports.clustered_activity_export(spark, tables)
