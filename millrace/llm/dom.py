@@ -10,6 +10,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
+from string import digits
 from typing import NamedTuple
 
 import xxhash
@@ -20,7 +21,7 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-_NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_WORD_BREAK = re.compile("[^A-Za-z0-9]+|(?<=[a-z])(?=[A-Z][a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # Elements whose content is neither markup nor shown as text.
@@ -66,7 +67,8 @@ class Box:
     """An element that lays out text.
 
     Attributes:
-        label: the tag with its class and id, without digits, which often number the page.
+        label: the tag with its class and id, without final digits, which often number the page.
+        classes: its class attribute as it is.
         key: names the box's place in the layout; equal on all pages of a site that have it.
         furniture: whether the markup says that this box, or one around it, isn't the article.
         article: the surrounding box that the markup calls the article or the main part, if any.
@@ -77,6 +79,7 @@ class Box:
     parent: Box | None
     tag: str
     label: str
+    classes: str = ""
     depth: int = 0
     key: int = 0
     furniture: bool = False
@@ -201,7 +204,7 @@ def _new_box(parent: Box, tag: str, attributes: dict[str, str]) -> Box | None:
     if not attributes and not lays_out:
         return None
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-    words = [word.lower() for word in _NAME_WORD.findall(names)]
+    words = [word.lower().rstrip(digits) for word in _WORD_BREAK.split(names) if word]
     hints = _FURNITURE_WORDS.intersection(words)
     marked = tag in _FURNITURE_TAGS
     if parent.article:
@@ -212,7 +215,7 @@ def _new_box(parent: Box, tag: str, attributes: dict[str, str]) -> Box | None:
     styled = tag in _BLOCKS and ("class" in attributes or bool(hints) and tag not in _HEADINGS)
     if not (lays_out or marked or styled):
         return None
-    box = Box(parent, tag, ".".join([tag, *words]), parent.depth + 1)
+    box = Box(parent, tag, ".".join([tag, *words]), attributes.get("class", ""), parent.depth + 1)
     box.furniture, box.named_furniture = marked, bool(hints) or tag == "form"
     is_main = tag == "main" or attributes.get("role") == "main"
     is_article = tag == "article" or attributes.get("itemprop") == "articleBody"

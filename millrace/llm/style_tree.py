@@ -35,7 +35,7 @@ _SENTENCE_END = re.compile(r"[.!?|·] ")
 _ATTENUATION = 0.9
 # Lets the longest text be the main one where all of a page repeats.
 _LEAST_WEIGHT = 0.05
-# How much more likely the main text is in a box that the markup calls the article.
+# How much more likely the main text is in a marked article, or in one box with a title.
 _ARTICLE_ODDS = 4
 _MAX_LINK_SHARE = 0.8
 _UNSEEN = {"content": 1.0, "importance": 1.0}
@@ -50,13 +50,13 @@ class Pruning:
     Attributes:
         threshold: a branch goes if its importance is below this share of that of the page's main
             text. A page that is a copy of others thus keeps its article.
-        min_pages, min_share: a box is judged only if it is on that many pages, and on that share
-            of its host's pages. Any other has importance 1. The share also bounds a host's tree
-            by a multiple of its average page, however many pages there are.
+        min_pages, min_share: a box is judged only if it is on that share of its host's pages, and
+            on that many or, for a smaller host, on all of at least two. Any other has importance 1.
+            The share also bounds a host's tree by a multiple of its average page.
     """
 
     threshold: float = 0.35
-    min_pages: int = 2
+    min_pages: int = 3
     min_share: float = 0.05
 
 
@@ -84,7 +84,7 @@ def site_style_trees(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFram
             F.expr("sum(IF(place IS NULL, chars, 0)) AS own_chars"),
             F.expr("sum(IF(place IS NULL, chars * ln(uses), 0)) AS text_sum"),
         )
-        .where(F.col("pages") >= max(2, pruning.min_pages))
+        .where("pages > 1")
         .selectExpr(
             *("place.*", "node", "pages", "styles", "own_chars", "branch_chars"),
             "round(1 - style_sum / pages / ln(pages), 9) AS presentation",
@@ -93,7 +93,8 @@ def site_style_trees(pages: DataFrame, pruning: Pruning = Pruning()) -> DataFram
     )
     with stored(counted) as nodes:
         sizes = nodes.where("depth = 0").selectExpr("host", "pages AS host_pages")
-        common = F.col("pages") >= F.col("host_pages") * pruning.min_share
+        fewest = F.least("host_pages", F.lit(pruning.min_pages))
+        common = F.col("pages") >= F.greatest(fewest, F.col("host_pages") * pruning.min_share)
         judged = lookup(nodes, sizes, "host").where(common).drop("host_pages")
         schema = T.StructType([*judged.schema, T.StructField("importance", T.DoubleType())])
         return materialize(judged.groupBy("host").applyInArrow(_with_importance, schema))
@@ -195,10 +196,13 @@ def _main_blocks(page: Page, tree: Mapping[int, dict], threshold: float) -> list
     texts = {box for box in plain if linked[box] <= _MAX_LINK_SHARE * (linked[box] + plain[box])}
     if not texts:
         return []
+    titles = {block.box for block in page.blocks if block.is_title}
+    titled = titles.intersection(block.box for block in page.blocks if not block.is_title)
 
     def weight(box: Box) -> tuple[bool, float]:
         novel = (_LEAST_WEIGHT + tree.get(box.key, _UNSEEN)["content"]) * plain[box]
-        return (box.article.has_title, novel * _ARTICLE_ODDS) if box.article else (False, novel)
+        odds = _ARTICLE_ODDS if box.article or box in titled else 1
+        return bool(box.article and box.article.has_title), novel * odds
 
     main = max((box for box in page.boxes if box in texts), key=weight)
     least = threshold * tree.get(main.key, _UNSEEN)["content"]
@@ -212,15 +216,20 @@ def _main_blocks(page: Page, tree: Mapping[int, dict], threshold: float) -> list
 
 
 def _around(main: Box, blocks: list[Block], page: Page) -> list[Block]:
-    """The ``blocks`` in the marked article, or else in the box that has ``main`` and its title."""
+    """The ``blocks`` in the marked article, or else in the box that has ``main`` and its title.
+
+    Siblings of the same class belong to that box, as an advert may have cut the article in two.
+    """
     last = max(place for place, block in enumerate(blocks) if block.box is main)
     title = next((block for block in reversed(blocks[: last + 1]) if block.is_title), None)
     if not main.article and not title:
         return blocks
     trunk = set(_path(main))
-    inside = {main.article or next(box for box in _path(title.box) if box in trunk)}
+    focus = main.article or next(box for box in _path(title.box) if box in trunk)
+    inside = {focus}
     for box in page.boxes:
-        if box.parent in inside:
+        continues = box.parent is focus.parent and box.classes and box.classes == focus.classes
+        if continues or box.parent in inside:
             inside.add(box)
     return [block for block in blocks if block.box in inside or block is title]
 

@@ -42,6 +42,8 @@ def unmarked_page(number):
         ("<p>a</p><ul><li><a href=/>one</a><li><a href=/>two</a></ul>", "a"),
         ("<form><div class=has-sidebar><h1>T</h1>body<div id=sidebar>s</div></div>", "T body"),
         ("<div>stray</div><div><div><h1>T</h1></div><div>longest text</div>", "T longest text"),
+        ("<div class=p1><h1>T</h1>a</div><div class=p2>buy</div><div class=p1>b</div>", "T a b"),
+        ("<div class=c3ad7><h1>T</h1>short</div><div class=x>a longer remark</div>", "T short"),
         (
             "<div>a long stray line of text</div><article><header><h1><a href=/>T</a></h1></header>"
             "<ul><li>x<li>y</ul><table><tr><td>1<td>2</table>"
