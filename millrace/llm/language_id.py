@@ -169,6 +169,10 @@ def keep_languages(
     return docs.where(guess["language"].isin(sorted(wanted)) & (guess["score"] >= min_score))
 
 
+def has_letter(text: Column) -> Column:
+    return text.rlike(r"\p{L}")
+
+
 def _sample(examples: DataFrame, counts: dict[str, int], per_label: int) -> DataFrame:
     """The texts with the least hashes of each label, and their ``place`` in that order.
 
@@ -180,7 +184,7 @@ def _sample(examples: DataFrame, counts: dict[str, int], per_label: int) -> Data
     return (
         examples.withColumn("hash", F.xxhash64("text") / 2.0**64 + 0.5)
         .where(F.col("hash") <= share.cast("map<string, double>")[F.col("label")])
-        .where(F.col("text").rlike(r"\p{L}"))
+        .where(has_letter(F.col("text")))
         .distinct()
         .withColumn("place", place)
         .where(F.col("place") <= per_label)
