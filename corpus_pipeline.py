@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from millrace.llm.decontamination import drop_contaminated
 from millrace.llm.jobs import learn_languages, pack_and_verify, production_mixture, read_table
-from millrace.llm.language_id import keep_languages
+from millrace.llm.language_id import has_letter, keep_languages
 from millrace.llm.mixing import mix_sources
 from millrace.llm.simhash import drop_near_duplicates
 from millrace.operators.sizing import spread
-from millrace.storage import Folder, materialize, scratch_folder
+from millrace.storage import Folder, materialize, releasing_intermediates, shared_folder
 
 MIN_LANGUAGE_SCORE = 0.3
 
@@ -25,9 +25,12 @@ MIN_LANGUAGE_SCORE = 0.3
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that have no letters or resemble none of the labelled languages.
 
-    Without any labelled document there is no language to resemble, and all go.
+    If no document is labelled, there is nothing to compare with, and all that have a letter stay.
     """
-    return keep_languages(spread(docs), learn_languages(docs), MIN_LANGUAGE_SCORE)
+    model = learn_languages(docs)
+    if not model.languages:
+        return docs.where(has_letter(docs["text"]))
+    return keep_languages(spread(docs), model, MIN_LANGUAGE_SCORE)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,10 +72,10 @@ def run(spark: SparkSession, sf_dir: str, output: Folder | None = None) -> DataF
     """
     *filters, (_, write_shards) = STAGES
     docs = read_table(spark, sf_dir, "documents")
-    with scratch_folder(spark) as scratch:
-        for name, stage in filters:
-            docs = materialize(stage(spark, docs, sf_dir), scratch / name)
-        return materialize(write_shards(spark, docs, sf_dir, output))
+    with releasing_intermediates(spark):
+        for _, stage in filters:
+            docs = materialize(stage(spark, docs, sf_dir))
+        return materialize(write_shards(spark, docs, sf_dir, output), shared_folder(spark))
 
 
 def main() -> None:
