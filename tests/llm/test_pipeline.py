@@ -40,3 +40,8 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tables):
 def test_an_empty_corpus(spark, tables):
     table(spark, [], DOCUMENTS).write.parquet(f"{tables}/documents.parquet")
     assert_rows(corpus_pipeline.run(spark, tables), [])
+
+
+def test_without_labels_only_letterless_documents_go(spark, tables):
+    docs = table(spark, [(1, "words", None, None), (2, "123", None, None)], DOCUMENTS)
+    assert_rows(corpus_pipeline.identify_languages(spark, docs, tables).select("doc_id"), [(1,)])
