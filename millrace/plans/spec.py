@@ -65,10 +65,10 @@ class JobSpec:
             the field out.
         run_idle: run the statement for intervals without messages too. On an archive these are
             all the intervals of the dates on which anything arrived.
-        by_batch_start: in interval scope, ``source`` holds many intervals at once and has the column
-            batch_start, by which the statement itself joins and groups, and which it returns. The
-            table ``intervals`` lists their starts. This makes one plan of any statement, also of
-            one that Spark can't rewrite so on its own.
+        by_batch_start: in interval scope, ``source`` holds many intervals at once and has the
+            column batch_start, by which the statement itself joins and groups, and which it
+            returns. The table ``intervals`` lists their starts. This makes one plan of any
+            statement, also of one that Spark can't rewrite so on its own.
         grace_seconds: how long a live interval stays open after its end, for messages in transit.
         echo: print each written record to the log of the executor that wrote it.
         source_fields: the fields that ``source`` has, if not all. The others are still checked,

@@ -47,7 +47,7 @@ class KafkaBroker(Broker):
 
 @dataclass(frozen=True)
 class FileBroker(Broker):
-    """Topics as Parquet tables: ``topics`` are read by name, and each job writes below ``output``."""
+    """Topics as Parquet tables: ``topics`` are read by name, and jobs write below ``output``."""
 
     topics: Mapping[str, str]
     output: Folder
