@@ -1,6 +1,6 @@
 """Encoding batches of texts with a tokenizer of the ``tokenizers`` library."""
 
-from itertools import batched
+import string
 
 import numpy as np
 import pyarrow as pa
@@ -11,10 +11,10 @@ from millrace.llm.arrays import as_strings
 
 _IDS = pa.list_(pa.uint32())
 _REMEMBERED_BYTES = 64 << 20
-_TEXTS_PER_CALL = 128
-# Stands between the words of one call, so that their ids can be told apart.
-_SEPARATOR = "\x01"
-_PROBE = " It's 12 o'clock,\tisn't it?\r\n\nNew  York . cafe\u0301 \u0301 中文 end "
+_MAX_ENDING_CHARS = 4
+# The Latin, Greek and Cyrillic letters.
+_LETTERS = [char for char in map(chr, range(0x530)) if char.isalpha()]
+_PROBE = " It's 12 o'clock,\tisn't it?!\r\n\nNew  York . CAFÉ, ΟΔΟΣ dogs' \u0301 中文 end "
 
 
 class TextEncoder:
@@ -29,13 +29,14 @@ class TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
+        self._model = self._tokenizer.model
         self._words, self._word_ids = pa.array([], pa.large_string()), pa.array([], _IDS)
-        self._separator = self._ids(_SEPARATOR)
-        self._by_word = (
-            bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
-            and len(self._separator) == 1
-            and self._ids(_PROBE) == [each for word in _PROBE.split() for each in self._ids(word)]
-        )
+        self._endings: dict[str, list[int]] = {}
+        marks_words = bool(getattr(self._model, "end_of_word_suffix", None))
+        self._spellings = self._letter_spellings() if marks_words else {}
+        self._letters = frozenset(map(chr, self._spellings))
+        by_word = [each for word in _PROBE.split() for each in self._ids_of_word(word)]
+        self._by_word = marks_words and by_word == self._ids(_PROBE)
 
     def largest_id(self) -> int:
         return max(self._tokenizer.get_vocab().values())
@@ -44,7 +45,7 @@ class TextEncoder:
         """The number of ids of each text, and all ids one after the other. Null counts as empty."""
         strings = as_strings(texts)
         if not self._by_word:
-            ids = self._encode_each(strings)
+            ids = pa.array(map(self._ids, strings), _IDS, size=len(strings))
             return np.diff(ids.offsets), ids.values.to_numpy()
         words = pc.ascii_split_whitespace(pa.array(strings, pa.large_string()))
         coded = words.values.dictionary_encode()
@@ -57,26 +58,42 @@ class TextEncoder:
         known = places.drop_null().to_numpy()
         new = np.delete(np.arange(len(words)), known)
         new_words = words.take(new)
-        encoded = map(self._encode_together, batched(new_words.to_pylist(), _TEXTS_PER_CALL))
-        new_ids = pa.concat_arrays([pa.array([], _IDS), *encoded])
+        encoded = map(self._ids_of_word, new_words.to_numpy(zero_copy_only=False))
+        new_ids = pa.array(encoded, _IDS, size=len(new))
         ids = pa.concat_arrays([self._word_ids.filter(places.is_valid()), new_ids])
         if self._words.nbytes + self._word_ids.nbytes < _REMEMBERED_BYTES:
             self._words = pa.concat_arrays([self._words, new_words])
             self._word_ids = pa.concat_arrays([self._word_ids, new_ids])
         return ids.take(np.argsort(np.concatenate([known, new])))
 
-    def _encode_together(self, words: tuple[str, ...]) -> pa.ListArray:
-        """Encode words in one call, which costs much less than a call for each."""
-        ids = np.array(self._ids(f" {_SEPARATOR} ".join([*words, ""])), np.uint32)
-        separating = ids == self._separator[0]
-        ends = np.flatnonzero(separating)
-        if len(ends) != len(words):
-            return self._encode_each(words)
-        offsets = np.append(0, ends - np.arange(len(ends))).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, ids[~separating])
-
-    def _encode_each(self, texts: list[str] | tuple[str, ...]) -> pa.ListArray:
-        return pa.array((np.array(self._ids(text), np.uint32) for text in texts), _IDS)
+    def _ids_of_word(self, word: str) -> list[int]:
+        """Plain letters go straight to the tokenizer's model, at a third of the cost."""
+        stem = word.rstrip(string.punctuation)
+        ending = word[len(stem) :]
+        if not stem or len(ending) > _MAX_ENDING_CHARS or not self._letters.issuperset(stem):
+            return self._ids(word)
+        if ending not in self._endings:
+            self._endings[ending] = self._ids(ending)
+        tokens = self._model.tokenize(stem.translate(self._spellings))
+        return [token.id for token in tokens] + self._endings[ending]
+
+    def _letter_spellings(self) -> dict[int, str]:
+        """What the model is given for each letter that is treated alike anywhere in a word."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if not splitter or any(token.content[:1].isalpha() for token in added):
+            return {}
+
+        def pieces(text: str) -> list[str]:
+            normal = normalizer.normalize_str(text) if normalizer else text
+            return [piece for piece, _ in splitter.pre_tokenize_str(normal)]
+
+        alone = {letter: "".join(pieces(letter)) for letter in _LETTERS}
+        return {
+            ord(letter): spelled
+            for letter, spelled in alone.items()
+            if spelled and pieces(f"{letter}a{letter}") == [f"{spelled}a{spelled}"]
+        }
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
