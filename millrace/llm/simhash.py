@@ -19,7 +19,7 @@ from itertools import combinations, islice, repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.llm.arrays import as_bytes, whole_runs
@@ -215,8 +215,12 @@ def drop_near_duplicates(
         prints = materialize(docs.select(identity, fingerprint), scratch)
         grouped = lookup(prints, _leaders(prints, F.col("identity"), method), "fingerprint")
         beaten = materialize(grouped.where("identity <> leader").select("identity").distinct())
-    rows = docs.select(identity, F.struct("*").alias("row")).dropDuplicates(["identity"])
-    return rows.join(beaten, "identity", "anti").select("row.*")
+    # A beaten identity's marker sorts before its rows, so one shuffle removes both the beaten rows
+    # and the repeated ones. Spark keeps one row per identity before that shuffle too.
+    rows = docs.select(identity, F.struct("*").alias("row"))
+    marked = rows.unionByName(beaten, allowMissingColumns=True)
+    place = F.row_number().over(Window.partitionBy("identity").orderBy(F.isnotnull("row")))
+    return marked.withColumn("place", place).where("place = 1 AND row IS NOT NULL").select("row.*")
 
 
 def _leaders(prints: DataFrame, rank: Column, method: SimHash) -> DataFrame:
