@@ -228,7 +228,8 @@ def _leaders(prints: DataFrame, rank: Column, method: SimHash) -> DataFrame:
     with scratch_folder(prints.sparkSession) as scratch:
         summary = [F.min(rank).alias("least"), F.count("*").alias("copies")]
         points = materialize(prints.groupBy("fingerprint").agg(*summary), scratch)
-        forest = connected_components(method.links(points))
+        # Stored first, as two Python steps in one stage would double the workers on each executor.
+        forest = connected_components(materialize(method.links(points), scratch))
         roots = forest.selectExpr("root AS node", "root").distinct()
         linked = forest.unionByName(roots).withColumnRenamed("node", "fingerprint")
         members = materialize(
