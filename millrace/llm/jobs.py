@@ -31,11 +31,23 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 2
 QUERY_EVERY = 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time, unless the session says otherwise.
+
+    Spark's default suits short rows. With documents, every batch would be held several times over,
+    outside the heap and in the worker, and both keep that memory.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "3m")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, whether it holds benchmark items, how many, and the closest copy."""
     texts = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"))
@@ -67,6 +79,7 @@ def held_out() -> Column:
 
 def learn_languages(docs: DataFrame) -> LanguageModel:
     """A model of the languages of the labelled documents that aren't held out."""
+    use_small_batches(docs.sparkSession)
     return fit_language_model(docs.where(~held_out()))
 
 
@@ -89,6 +102,7 @@ def pack_and_verify(
     Returns each document's place in the token stream and a checksum of its ids. By default the
     shards go to a new folder below the shared one, and the tokenizer is in ``$TOKENIZER_DIR``.
     """
+    use_small_batches(docs.sparkSession)
     tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     folder = folder or run_folder(docs.sparkSession, "tokens")
     write_token_shards(docs, folder, tokenizer, END_OF_DOCUMENT)

@@ -21,8 +21,8 @@ from millrace.llm.files import create_file, open_file, tasks_for
 from millrace.llm.tokenizing import TextEncoder
 from millrace.storage import Folder
 
-_TEXT_BYTES_AT_ONCE = 6 << 20
-_IDS_READ_AT_ONCE = 1 << 21
+_TEXT_BYTES_AT_ONCE = 4 << 20
+_IDS_READ_AT_ONCE = 1 << 19
 _SHARDS = "file string, documents long, tokens long"
 
 
@@ -62,6 +62,7 @@ def write_token_shards(
                 lengths, ids = per_worker.value["encoder"].encode(batch["text"][some])
                 doc_ids = pa.concat_arrays([batch["doc_id"][some]])
                 yield doc_ids, lengths + 1, np.insert(ids, np.cumsum(lengths), end_id)
+        pa.default_memory_pool().release_unused()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoded = encode(batches)

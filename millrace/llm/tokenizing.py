@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from millrace.llm.arrays import as_strings
 
 _IDS = pa.list_(pa.uint32())
-_REMEMBERED_BYTES = 64 << 20
+_REMEMBERED_BYTES = 32 << 20
 _MAX_ENDING_CHARS = 4
 # The Latin, Greek and Cyrillic letters.
 _LETTERS = [char for char in map(chr, range(0x530)) if char.isalpha()]
