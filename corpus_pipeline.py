@@ -12,7 +12,13 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.llm.decontamination import drop_contaminated
-from millrace.llm.jobs import learn_languages, pack_and_verify, production_mixture, read_table
+from millrace.llm.jobs import (
+    learn_languages,
+    pack_and_verify,
+    production_mixture,
+    read_table,
+    use_small_batches,
+)
 from millrace.llm.language_id import has_letter, keep_languages
 from millrace.llm.mixing import mix_sources
 from millrace.llm.simhash import drop_near_duplicates
@@ -35,11 +41,13 @@ def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group whose SimHashes are linked: that with the smallest id."""
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold an item of the table ``benchmark``, verbatim or lightly edited."""
+    use_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
 
 
