@@ -112,12 +112,18 @@ def _one_by_one(
         return statement.apply(source).select(start, "*")
 
     # A result may repeat a column name, which a stored table can't.
-    nothing = result_of(Row(micros=None, text=None)).limit(0)
-    slots = nothing.toDF(*(f"_{index}" for index in range(len(nothing.columns))))
+    when_idle = result_of(Row(micros=None, text=None))
+    slots = when_idle.toDF(*(f"_{index}" for index in range(len(when_idle.columns))))
+    # All idle intervals have the same result, so the statement runs once for them together.
+    busy = records.select(BATCH_START).distinct()
+    idle_rows = slots.select(F.collect_list(F.struct(*slots.columns[1:]))).scalar()
+    idle = intervals.join(busy, BATCH_START, "anti").select(BATCH_START, idle_rows.alias("rows"))
     results = scratch.fresh("results")
-    results.create()
-    starts = intervals.select(epoch_micros(BATCH_START), F.col(BATCH_START).cast("string"))
+    idle.select(F.col(BATCH_START).alias("_0"), F.inline("rows")).write.parquet(results.path)
+    due = intervals.join(busy, BATCH_START, "semi")
+    starts = due.select(epoch_micros(BATCH_START), F.col(BATCH_START).cast("string"))
     for some in batched(starts.toDF("micros", "text").toLocalIterator(), _INTERVALS_PER_WRITE):
-        reduce(DataFrame.union, map(result_of, some), slots).write.parquet(results.path, "append")
+        together = reduce(DataFrame.union, map(result_of, some), slots.limit(0))
+        together.write.parquet(results.path, "append")
     stored = records.sparkSession.read.schema(slots.schema).parquet(results.path)
-    return stored.toDF(*nothing.columns)
+    return stored.toDF(*when_idle.columns)
