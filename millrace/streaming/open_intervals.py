@@ -4,10 +4,13 @@ Micro-batches end wherever the trigger happens to fall, and a backlog comes as o
 interval scope must see each interval whole, so its messages pass through :class:`IntervalGate`.
 """
 
+from __future__ import annotations
+
 import time
 from collections import deque
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
+from threading import Timer
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,13 +28,14 @@ _CLOCK_FILE = "_clock"
 
 @dataclass(frozen=True)
 class _Clock:
-    """The topic's time, and the end of the last closed interval, in microseconds since 1970."""
+    """The topic's time, its latest arrival and the end of the closed intervals, in microseconds."""
 
     now: int
+    latest_arrival: int
     closed_until: int
 
     @classmethod
-    def of(cls, state: Folder) -> "_Clock":
+    def of(cls, state: Folder) -> _Clock:
         return cls(*map(int, (state / _CLOCK_FILE).read().split()))
 
 
@@ -53,7 +57,8 @@ class IntervalGate:
         self._states, self._alarms = folder / "states", folder / "alarms"
         self._length = spec.batch_seconds * MICROS_PER_SECOND
         self._last_call: float | None = None
-        self._made: deque[list[Folder]] = deque()
+        self._timer: Timer | None = None
+        self._made: deque[list[Folder]] = deque([[]])
 
     def has_run(self) -> bool:
         return self._states.exists()
@@ -67,7 +72,10 @@ class IntervalGate:
 
     def wake(self) -> None:
         """Have the next trigger run a batch, whether or not there are new messages."""
-        self._made.append([self._ring()])
+        draft, alarm = self._alarms.fresh("_draft"), self._alarms.fresh("alarm")
+        draft.write("wake")
+        draft.publish_as(alarm)
+        self._made[-1].append(alarm)
 
     def following(self, deliveries: Iterable[bool], resuming: bool) -> Iterator[bool]:
         """Go by the deliveries of a finished source, of which the last closes every interval."""
@@ -84,6 +92,9 @@ class IntervalGate:
     def __call__(self, arrived: DataFrame, batch_id: int) -> None:
         before, after = (self._states / f"{number:012}" for number in (batch_id - 1, batch_id))
         spark, arrival, made = arrived.sparkSession, epoch_micros("arrived_at"), []
+        under_way = self._last_call is not None
+        if self._timer:
+            self._timer.cancel()
         with cached(arrived) as messages:
             first, latest = arrived.select(F.min(arrival), F.max(arrival)).first()
             if before.exists():
@@ -96,27 +107,29 @@ class IntervalGate:
             if not after.exists():
                 clock, draft = self._advanced(earlier, latest), self._states.fresh("_draft")
                 messages.where(arrival >= clock.closed_until).write.parquet(draft.path)
-                (draft / _CLOCK_FILE).write(f"{clock.now} {clock.closed_until}")
+                (draft / _CLOCK_FILE).write(" ".join(map(str, astuple(clock))))
                 draft.publish_as(after)
                 made.append(after)
-            until = _Clock.of(after).closed_until
-            starts = spark.range(earlier.closed_until, until, self._length)
+            clock = _Clock.of(after)
+            starts = spark.range(earlier.closed_until, clock.closed_until, self._length)
             elapsed = starts.select(from_epoch_micros("id").alias(BATCH_START))
-            self._process(messages.where(arrival < until), batch_id, elapsed)
-            still_open = messages.where(arrival >= until)
-            if self._live and (self._spec.run_idle or not still_open.isEmpty()):
-                made.append(self._ring())
+            self._process(messages.where(arrival < clock.closed_until), batch_id, elapsed)
         self._retire(made)
-
-    def _ring(self) -> Folder:
-        draft, alarm = self._alarms.fresh("_draft"), self._alarms.fresh("alarm")
-        draft.write("wake")
-        draft.publish_as(alarm)
-        return alarm
+        if self._live and (self._spec.run_idle or clock.latest_arrival >= clock.closed_until):
+            self._ensure_next_batch(busy=under_way and latest is not None)
+
+    def _ensure_next_batch(self, busy: bool) -> None:
+        """Spark remembers every alarm, so a busy topic gets one only if it falls silent."""
+        if not busy:
+            self.wake()
+            return
+        self._timer = Timer(2 * self._spec.batch_seconds, self.wake)
+        self._timer.daemon = True
+        self._timer.start()
 
     def _starting_at(self, first_arrival: int | None) -> _Clock:
         start = time.time_ns() // 1000 if first_arrival is None else first_arrival
-        return _Clock(start, start - start % self._length)
+        return _Clock(start, start, start - start % self._length)
 
     def _advanced(self, clock: _Clock, latest_arrival: int | None) -> _Clock:
         previous_call, self._last_call = self._last_call, time.monotonic()
@@ -128,10 +141,12 @@ class IntervalGate:
             now = clock.now + round((self._last_call - previous_call) * MICROS_PER_SECOND)
         grace = self._spec.grace_seconds * MICROS_PER_SECOND
         settled = now + self._length if self._input_has_ended else now - grace
-        return _Clock(now, max(clock.closed_until, settled - settled % self._length))
+        latest = clock.latest_arrival if latest_arrival is None else latest_arrival
+        closed_until = max(clock.closed_until, settled - settled % self._length)
+        return _Clock(now, max(clock.latest_arrival, latest), closed_until)
 
     def _retire(self, made: list[Folder]) -> None:
         self._made.append(made)
-        if len(self._made) > _STATES_KEPT:
+        while len(self._made) > _STATES_KEPT:
             for folder in self._made.popleft():
                 folder.remove()
