@@ -9,11 +9,12 @@ from millrace.operators.skew import lookup
 from millrace.storage import materialize
 
 
-def trace_roots(links: DataFrame, node: str, parent: str) -> DataFrame:
+def trace_roots(links: DataFrame, node: str, parent: str, branching: bool = True) -> DataFrame:
     """``node``, ``root`` and ``depth`` for each row of ``links``, in which nodes are unique.
 
     A node whose parent is null or no node is a root. Root and depth are null where the chain
-    runs into a ring.
+    runs into a ring. Without ``branching``, no two nodes may have the same parent, which spares
+    each pass the search for hot keys.
 
     Each node knows its farthest ancestor so far and that one's parent, ``next``. A pass adds
     what ``next`` knows, which doubles the distance covered, so a chain of length n takes
@@ -22,11 +23,12 @@ def trace_roots(links: DataFrame, node: str, parent: str) -> DataFrame:
     """
     latest = links.selectExpr(f"{node} AS node", f"{node} AS root", "0L AS depth", f"{parent} next")
     finished: list[DataFrame] = []
+    join = lookup if branching else DataFrame.join
     while True:
         known = reduce(DataFrame.unionByName, finished, latest)
         finished.append(latest.where("next IS NULL"))
         ahead = known.selectExpr("node AS next", "root _root", "depth _depth", "next _next")
-        extended = lookup(latest.where("next IS NOT NULL"), ahead, "next").selectExpr(
+        extended = join(latest.where("next IS NOT NULL"), ahead, "next", "left").selectExpr(
             "node",
             "coalesce(_root, root) AS root",
             "depth + coalesce(_depth + 1, 0) AS depth",

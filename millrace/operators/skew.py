@@ -15,6 +15,7 @@ SAMPLE_FRACTION = 0.01
 _MIN_SAMPLED_ROWS = 20
 # Salts are hashed to partitions and may collide, so each is given a fraction of a partition.
 _SALTS_PER_WAY = 4
+_LOOKUP_JOINS = ("left", "inner", "semi", "anti")
 
 
 def sample_of(rows: DataFrame) -> DataFrame:
@@ -64,11 +65,22 @@ def lookup(
     Hot keys are estimated from ``sample``. Pass one if it can be had for less than computing
     all the facts, as when messages are sampled before they are decoded.
     """
-    if how not in ("left", "inner", "semi", "anti"):
+    if how in _LOOKUP_JOINS and fits_broadcast(table):
+        return facts.join(F.broadcast(table), keys if isinstance(keys, str) else list(keys), how)
+    return salted_join(facts, table, keys, how, sample)
+
+
+def salted_join(
+    facts: DataFrame,
+    table: DataFrame,
+    keys: str | Sequence[str],
+    how: str = "left",
+    sample: DataFrame | None = None,
+) -> DataFrame:
+    """A :func:`lookup` that asks for no broadcast, for a table that grows with the facts."""
+    if how not in _LOOKUP_JOINS:
         raise ValueError(f"a lookup can't be a {how} join")
     keys = [keys] if isinstance(keys, str) else list(keys)
-    if fits_broadcast(table):
-        return facts.join(F.broadcast(table), keys, how)
     hot = hot_keys(sample_of(facts) if sample is None else sample, keys)
     if hot is None:
         return facts.join(table, keys, how)
