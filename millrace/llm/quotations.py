@@ -18,7 +18,8 @@ CHAT_TEMPLATE = "<|%s|>\n%s<|end|>\n"
 _QUOTE_MARKS = r"\A(?:[ \t]*+>)++[ \t]?"
 # A line such as "On Monday, Kim wrote:" that introduces a quote one level deeper than itself.
 _ATTRIBUTION = (
-    r"(?md)^((?:[ \t]*+>)*+)[^\n]{0,200}\b(?:wrote|writes|said|schrieb|a écrit|escribió)"
+    r"(?md)^(?=[^\n:]*+:)((?:[ \t]*+>)*+)"
+    r"[^\n]{0,200}\b(?:wrote|writes|said|schrieb|a écrit|escribió)"
     r"[^\n:]{0,80}:[ \t]*+(?=\n(?:\1[ \t]*+\n)?\1[ \t]*+>)"
 )
 _SENTENCE_END = r"(?<=[.!?])\s+|(?<=[。！？])|\n[ \t]*+\n"
@@ -48,10 +49,13 @@ def link_quotations(messages: DataFrame) -> DataFrame:
     """
     own_text = F.regexp_replace(F.btrim(_text_at(F.lit(0)), F.lit(" \t\n")), r"\n{3,}", "\n\n")
     parsed = _parse(messages)
-    cleaned = parsed.select("message", "role", own_text.alias("text")).dropDuplicates(["message"])
+    cleaned = parsed.select("message", "role", own_text.alias("text"))
     with stored(_passages(parsed)) as passages:
-        linked = cleaned.join(_parents(passages), "message", "left")
-        return materialize(linked.select("message.conv_id", "message.turn", "*"))
+        both = cleaned.unionByName(_votes(passages), allowMissingColumns=True)
+        best = both.groupBy("message").agg(*(F.max(name).alias(name) for name in both.columns[1:]))
+        link = "vote.parent", f"nullif(vote.level, {_NO_QUOTE}) AS quote_level"
+        own = "message.conv_id", "message.turn", "role", "text", "message"
+        return materialize(best.selectExpr(*own, *link))
 
 
 def build_dialogues(linked: DataFrame, max_turns: int = 256) -> DataFrame:
@@ -67,7 +71,7 @@ def build_dialogues(linked: DataFrame, max_turns: int = 256) -> DataFrame:
     replies = linked.where("parent IS NOT NULL")
     continuing = replies.groupBy("parent").agg(F.min("message").alias("message"))
     steps = materialize(linked.select("message").join(continuing, "message", "left"))
-    placed = linked.join(trace_roots(steps, "message", "parent"), "message")
+    placed = linked.join(trace_roots(steps, "message", "parent", branching=False), "message")
     starts = replies.join(steps.where("parent IS NULL"), "message", "semi")
     branching = starts.selectExpr("message AS root", "parent AS message")
     context = lookup(materialize(branching), linked, "message").withColumn("depth", F.lit(-1))
@@ -116,7 +120,8 @@ def _passages(parsed: DataFrame) -> DataFrame:
     own_and_last = F.array(F.lit(0), F.lit(_NO_QUOTE))
     sentences = F.transform(
         F.split(F.lower(_text_at(F.col("level"))), _SENTENCE_END),
-        lambda sentence: F.regexp_replace(sentence, r"[^\p{L}\p{N}]+", ""),
+        # Spaces are most of what goes, and need no pattern.
+        lambda sentence: F.regexp_replace(F.replace(sentence, F.lit(" ")), r"[^\p{L}\p{N}]+", ""),
     )
     said = F.array_union("sentences", F.array(F.array_join("sentences", ""), F.lit("")))
     return (
@@ -128,8 +133,11 @@ def _passages(parsed: DataFrame) -> DataFrame:
     )
 
 
-def _parents(passages: DataFrame) -> DataFrame:
-    """Match quotes with originals by a sweep along each passage's uses, which forms no pairs."""
+def _votes(passages: DataFrame) -> DataFrame:
+    """A ``vote`` for each original that a ``message`` quotes at some level; the greatest wins.
+
+    Quotes meet their originals in a sweep along each passage's uses, which forms no pairs.
+    """
     uses = passages.selectExpr("message.*", "passage", "level", "level = 0 AS offered", "chars")
     message = F.struct("conv_id", "turn", "digest")
     swept = OrderedGroups(uses, ["conv_id", "passage"], ["turn", "digest", "offered"]).fold(
@@ -139,7 +147,5 @@ def _parents(passages: DataFrame) -> DataFrame:
         swept.where("NOT offered AND parent IS NOT NULL")
         .groupBy(message.alias("message"), "level", "parent")
         .agg(F.sum("chars").alias("chars"))
-        .groupBy("message")
-        .agg(F.max(F.struct(-F.col("level"), "chars", "parent", "level")).alias("best"))
-        .selectExpr("message", "best.parent", f"nullif(best.level, {_NO_QUOTE}) AS quote_level")
+        .selectExpr("message", "struct(-level AS shallowness, chars, parent, level) AS vote")
     )
