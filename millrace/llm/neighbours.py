@@ -29,14 +29,15 @@ class TreeSearch:
         factor: relaxes the pruning. A branch is skipped unless the triangle inequality lets it hold
             a point this many times nearer than the worst neighbour so far. 1 is an exact search.
         shard_numbers: about how many vector components a tree holds.
-        block_numbers: about how many vector components a block of queries holds.
+        block_numbers: about how many vector components a block of queries holds. Every tree is sent
+            to every block, so blocks much smaller than trees multiply the shuffle.
         leaf_size: the most points in a leaf, which is searched by one matrix product.
     """
 
     neighbours: int = 20
     factor: float = 1.5
     shard_numbers: int = 1 << 20
-    block_numbers: int = 1 << 16
+    block_numbers: int = 1 << 19
     leaf_size: int = 256
 
     def __post_init__(self) -> None:
