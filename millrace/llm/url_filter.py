@@ -8,7 +8,7 @@ the work grows with the plausible matches and not with addresses times rules.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.skew import lookup
+from millrace.operators.skew import lookup, salted_join
 from millrace.storage import materialize, scratch_folder
 
 ALLOW, BLOCK = "allow", "block"
@@ -70,7 +70,9 @@ def judge_urls(
         )
     keyed = parted.select("host", "path", F.struct("*").alias("row"))
     verdict = F.coalesce("verdict", F.lit(default)).alias("verdict")
-    return lookup(keyed, decided, ["host", "path"]).select("row.*", "rule", verdict)
+    # Addresses compress so well that their files would pass for small enough to broadcast.
+    joined = salted_join(keyed, decided.hint("merge"), ["host", "path"])
+    return joined.select("row.*", "rule", verdict)
 
 
 def _compile(rules: DataFrame) -> DataFrame:
