@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.operators.sizing import fits_broadcast, shuffle_partitions
+from millrace.storage import cached, materialize
 
 SAMPLE_FRACTION = 0.01
 
@@ -27,7 +28,8 @@ def hot_keys(sample: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     """The keys that would fill more than one shuffle partition, or None if there are none.
 
     Column ``_ways`` says how many partitions each would fill. By that definition there are
-    fewer hot keys than partitions, so the result is safe to hold locally and to broadcast.
+    fewer hot keys than partitions, so the result is safe to broadcast. It is stored, so that both
+    sides of a join and every retry see the same keys.
     """
     spark = sample.sparkSession
     counts = sample.groupBy(*keys).agg(F.count("*").alias("_rows"))
@@ -37,8 +39,8 @@ def hot_keys(sample: DataFrame, keys: Sequence[str]) -> DataFrame | None:
         .select(*keys, F.ceil(share * shuffle_partitions(spark)).cast("int").alias("_ways"))
         .where("_ways > 1")
     )
-    found = hot.toArrow()
-    return spark.createDataFrame(found, hot.schema) if found.num_rows else None
+    with cached(hot):
+        return materialize(hot) if hot.count() else None
 
 
 def with_ways(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
