@@ -28,13 +28,18 @@ def as_of_join(
     """Add to each row the latest change of its key at or before its time, as the struct ``into``.
 
     Both inputs have the columns ``key``, ``time`` and ``row_id``, none of them null. Of changes
-    at the same time, the greatest id wins. ``into`` is null where nothing has changed yet.
+    at the same time, the greatest id wins. ``into`` is null where nothing has changed yet. Copies
+    of a row lie side by side on the timeline, and only the first is kept.
     """
     updates = changes.select(key, time, row_id, F.lit(0).alias("_step"), F.struct("*").alias(into))
     probes = rows.withColumn("_step", F.lit(1))
     timeline = materialize(probes.unionByName(updates, allowMissingColumns=True))
-    swept = OrderedGroups(timeline, [key], [time, "_step", row_id]).fold(**{into: Nearest(into)})
-    return swept.where("_step = 1").select(*rows.columns, into)
+    order = [time, "_step", row_id]
+    swept = OrderedGroups(timeline, [key], order).fold(
+        **{into: Nearest(into, Span.BEFORE)}, _previous=Nearest(F.struct(*order), Span.BEFORE)
+    )
+    is_copy = F.struct(*order).eqNullSafe(F.col("_previous"))
+    return swept.where((F.col("_step") == 1) & ~is_copy).select(*rows.columns, into)
 
 
 def events_within(spans: DataFrame, events: DataFrame, sums: Mapping[str, Column]) -> DataFrame:

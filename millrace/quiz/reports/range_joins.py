@@ -42,8 +42,8 @@ def activity_during_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scores_with_profile_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each result with its sender's city and points as they stood when the result arrived."""
-    scores = records(spark, data_dir, SCORES).select("message_id", "arrived_at", "name").distinct()
-    changes = profile_changes(decoded(spark, data_dir, PROFILES)).distinct()
+    scores = records(spark, data_dir, SCORES).select("message_id", "arrived_at", "name")
+    changes = profile_changes(decoded(spark, data_dir, PROFILES))
     joined = as_of_join(scores, changes, "name", "arrived_at", "message_id", into="profile")
     return joined.selectExpr(
         "message_id",

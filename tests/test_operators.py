@@ -92,7 +92,7 @@ def test_folds_over_hot_groups_equal_plain_windows(spark):
 
 def test_as_of_join_takes_the_latest_change_at_or_before(spark):
     rows, changes = _rows(900), _rows(300, seed=1)
-    frames = (spark.createDataFrame(each, COLUMNS) for each in (rows, changes))
+    frames = (spark.createDataFrame(each + each[::2], COLUMNS) for each in (rows, changes))
     joined = as_of_join(*frames, "key", "time", "id", into="change")
 
     def latest(key, time):
