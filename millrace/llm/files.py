@@ -7,7 +7,7 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from millrace.operators.sizing import shuffle_partitions
 
@@ -30,11 +30,14 @@ def create_file(location: str) -> Iterator[pa.NativeFile]:
     file_system.move(draft, path)
 
 
+def task_limit(spark: SparkSession) -> int:
+    """How many tasks it takes to keep the cluster busy."""
+    return max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+
+
 def tasks_for(files: DataFrame) -> int:
     """How many tasks should share a list of files. Spark would go by the size of the list."""
-    spark = files.sparkSession
-    most = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    return max(1, min(files.count(), most))
+    return max(1, min(files.count(), task_limit(files.sparkSession)))
 
 
 def _resolve(location: str) -> tuple[fs.FileSystem, str]:

@@ -1,36 +1,41 @@
 """Nearest neighbours by inner product, with a vantage-point tree for each shard of the vectors.
 
 Vectors and queries are dealt by id into shards and blocks of bounded size, so copies of one vector
-make no task larger. Every block searches every shard's tree, and the best results are merged.
-Nothing is collected or broadcast.
+make no task larger. Each tree is written once, to a shared folder. A block of queries reads the
+trees one after another, and what it has found so far prunes the next. No tree is shuffled,
+collected or broadcast, so the shuffle grows with vectors plus queries and not with their product.
 """
 
+from __future__ import annotations
+
 import io
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millrace.llm.vptree import VantageTree
-from millrace.operators.sizing import shuffle_partitions
-from millrace.storage import materialize
+from millrace.llm.files import create_file, open_file, task_limit
+from millrace.llm.vptree import VantageTree, search_forest
+from millrace.storage import Folder, materialize, scratch_folder, stored
+
+_FOUND = "query_id long, vec_id long, score double"
 
 
 @dataclass(frozen=True)
 class TreeSearch:
-    """How neighbours are searched.
+    """How neighbours are indexed and searched.
 
     Attributes:
         neighbours: how many are wanted for each query.
         factor: relaxes the pruning. A branch is skipped unless the triangle inequality lets it hold
             a point this many times nearer than the worst neighbour so far. 1 is an exact search.
         shard_numbers: about how many vector components a tree holds.
-        block_numbers: about how many vector components a block of queries holds. Every tree is sent
-            to every block, so blocks much smaller than trees multiply the shuffle.
+        block_numbers: about how many vector components a block of queries holds. Every block reads
+            every tree, so blocks much smaller than trees multiply the reading.
         leaf_size: the most points in a leaf, which is searched by one matrix product.
     """
 
@@ -45,6 +50,82 @@ class TreeSearch:
             raise ValueError("the factor and all sizes must be at least 1")
 
 
+@dataclass(frozen=True)
+class VectorIndex:
+    """A folder with one file per tree, which any later job can search.
+
+    The Parquet table ``manifest`` lists the shards. It is written last and marks the index as
+    complete. Odd rows are treated as :func:`nearest_neighbours` describes.
+    """
+
+    folder: Folder
+
+    @classmethod
+    def build(
+        cls,
+        vectors: DataFrame,
+        folder: Folder,
+        search: TreeSearch = TreeSearch(),
+        id_column: str = "vec_id",
+        vector_column: str = "embedding",
+    ) -> VectorIndex:
+        """Index all ``vectors`` in ``folder``, which must be new and shared by all executors."""
+        if folder.names():
+            raise FileExistsError(f"{folder.path} isn't empty")
+        location = folder.uri
+
+        def write_tree(rows: pa.Table, listed: pa.Table) -> pa.Table:
+            with create_file(_tree_file(location, listed["shard"][0].as_py())) as stream:
+                if len(rows):
+                    tree = VantageTree.build(rows["id"].to_numpy(), _matrix(rows), search.leaf_size)
+                    np.savez(packed := io.BytesIO(), **vars(tree))
+                    stream.write(packed.getbuffer())
+            return listed.append_column("vectors", [[len(rows)]])
+
+        with stored(_usable(vectors, id_column, vector_column)) as points:
+            shards = _groups_needed(points, search.shard_numbers)
+            dealt = points.withColumn("shard", _group_of_id(shards)).groupBy("shard")
+            # A shard without vectors gets an empty file, so a missing file is always an error.
+            every_shard = folder.spark.range(shards).toDF("shard").groupBy("shard")
+            written = dealt.cogroup(every_shard).applyInArrow(write_tree, "shard long, vectors long")
+            written.write.parquet((folder / "manifest").path)
+        return cls(folder)
+
+    def nearest(
+        self,
+        queries: DataFrame,
+        search: TreeSearch = TreeSearch(),
+        id_column: str = "vec_id",
+        vector_column: str = "embedding",
+    ) -> DataFrame:
+        """The result of :func:`nearest_neighbours`, read lazily from the index."""
+        spark, location = queries.sparkSession, self.folder.uri
+        shards = spark.read.parquet((self.folder / "manifest").path).count()
+        asked = materialize(_usable(queries, id_column, vector_column))
+        blocks = _groups_needed(asked, search.block_numbers)
+        # Too few blocks to keep the cluster busy are copied into lanes, which share the trees.
+        lanes = min(shards, math.ceil(task_limit(spark) / blocks))
+
+        def search_lane(block: pa.Table) -> pa.Table:
+            trees = _read_trees(location, range(block["lane"][0].as_py(), shards, lanes))
+            # One more is asked for, as the query's own vector may be among them.
+            query, *best = search_forest(trees, _matrix(block), search.neighbours + 1, search.factor)
+            return pa.table([block["id"].take(query), *best], ["query_id", "vec_id", "score"])
+
+        lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane")
+        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        return (
+            asked.select("*", _group_of_id(blocks).alias("block"), lane)
+            # The tasks are fixed, as a row stands for far more work than its size suggests.
+            .repartition(blocks * lanes, "block", "lane")
+            .groupBy("block", "lane")
+            .applyInArrow(search_lane, _FOUND)
+            .where("vec_id <> query_id")
+            .select("query_id", F.row_number().over(nearest_first).alias("rank"), "vec_id", "score")
+            .where(F.col("rank") <= search.neighbours)
+        )
+
+
 def nearest_neighbours(
     queries: DataFrame,
     vectors: DataFrame,
@@ -60,42 +141,12 @@ def nearest_neighbours(
     Rows take no part if the id or the vector is null, or the vector is zero or holds a null or
     non-finite number. Shorter vectors are padded with zeros. Of rows with the same id, that with
     the least vector counts. Other columns are ignored, and an empty side gives no rows.
+
+    The index is removed afterwards; build a :class:`VectorIndex` to search it again.
     """
-    points, asked = (_usable(side, id_column, vector_column) for side in (vectors, queries))
-    (point_count, point_width), (query_count, query_width) = _shape(points), _shape(asked)
-    width = max(point_width, query_width)
-    shards = max(1, math.ceil(point_count * width / search.shard_numbers))
-    blocks = max(1, math.ceil(query_count * width / search.block_numbers))
-
-    def pack_tree(key: tuple, shard: pa.Table) -> pa.Table:
-        tree = VantageTree.build(shard["id"].to_numpy(), _matrix(shard, width), search.leaf_size)
-        return pa.table({"shard": [key[0]], "tree": [_to_bytes(vars(tree))]})
-
-    def pack_queries(key: tuple, block: pa.Table) -> pa.Table:
-        packed = _to_bytes({"ids": block["id"].to_numpy(), "vectors": _matrix(block, width)})
-        return pa.table({"block": [key[0]], "queries": [packed]})
-
-    def search_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for packed_tree, packed_block in zip(batch["tree"], batch["queries"]):
-                tree, block = VantageTree(**_from_bytes(packed_tree)), _from_bytes(packed_block)
-                # One more is asked for, as the query's own vector may be among them.
-                query, *best = tree.search(block["vectors"], search.neighbours + 1, search.factor)
-                yield pa.record_batch([block["ids"][query], *best], ["query_id", "vec_id", "score"])
-
-    trees = _dealt(points, shards).applyInArrow(pack_tree, "shard long, tree binary")
-    packed = _dealt(asked, blocks).applyInArrow(pack_queries, "block long, queries binary")
-    tasks = min(shards * blocks, shuffle_partitions(vectors.sparkSession))
-    pairs = _for_each(trees, "block", blocks, tasks).join(
-        _for_each(packed, "shard", shards, tasks).hint("merge"), ["shard", "block"]
-    )
-    found = pairs.mapInArrow(search_pairs, "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return (
-        found.where("vec_id <> query_id")
-        .select("query_id", rank.alias("rank"), "vec_id", "score")
-        .where(F.col("rank") <= search.neighbours)
-    )
+    with scratch_folder(vectors.sparkSession) as scratch:
+        index = VectorIndex.build(vectors, scratch, search, id_column, vector_column)
+        return materialize(index.nearest(queries, search, id_column, vector_column))
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
@@ -111,34 +162,34 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     )
     finite = F.forall("vector", lambda x: x.isNotNull() & (F.abs(x) < math.inf))
     usable = typed.where(F.col("id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
-    return materialize(usable.groupBy("id").agg(F.min("vector").alias("vector")))
-
-
-def _shape(rows: DataFrame) -> tuple[int, int]:
-    return rows.selectExpr("count(*)", "coalesce(max(size(vector)), 1)").first()
+    return usable.groupBy("id").agg(F.min("vector").alias("vector"))
 
 
-def _dealt(rows: DataFrame, groups: int):
-    return rows.groupBy(F.pmod(F.xxhash64("id"), F.lit(groups)).alias("group"))
+def _groups_needed(rows: DataFrame, numbers: int) -> int:
+    """Into how many matrices of about so many ``numbers`` the padded vectors fit."""
+    count, width = rows.selectExpr("count(*)", "coalesce(max(size(vector)), 0)").first()
+    return max(1, math.ceil(count * width / numbers))
 
 
-def _for_each(rows: DataFrame, name: str, count: int, tasks: int) -> DataFrame:
-    """A copy of each row for every partner. The tasks are fixed, as a row stands for much work."""
-    numbers = F.sequence(F.lit(0).cast("long"), F.lit(count - 1))
-    return rows.withColumn(name, F.explode(numbers)).repartition(tasks, "shard", "block")
+def _group_of_id(groups: int) -> Column:
+    return F.pmod(F.xxhash64("id"), F.lit(groups))
 
 
-def _matrix(rows: pa.Table, width: int) -> np.ndarray:
+def _matrix(rows: pa.Table) -> np.ndarray:
     vectors = rows["vector"].combine_chunks()
-    matrix = np.zeros((len(vectors), width))
-    matrix[np.arange(width) < vectors.value_lengths().to_numpy()[:, None]] = vectors.flatten()
+    lengths = vectors.value_lengths().to_numpy()
+    matrix = np.zeros((len(vectors), lengths.max()))
+    matrix[np.arange(lengths.max()) < lengths[:, None]] = vectors.flatten()
     return matrix
 
 
-def _to_bytes(arrays: dict[str, np.ndarray]) -> bytes:
-    np.savez(buffer := io.BytesIO(), **arrays)
-    return buffer.getvalue()
+def _tree_file(location: str, shard: int) -> str:
+    return f"{location}/tree-{shard:08d}.npz"
 
 
-def _from_bytes(packed: pa.BinaryScalar) -> dict[str, np.ndarray]:
-    return dict(np.load(io.BytesIO(packed.as_py())))
+def _read_trees(location: str, shards: Iterable[int]) -> Iterator[VantageTree]:
+    for shard in shards:
+        with open_file(_tree_file(location, shard)) as stream:
+            packed = stream.read()
+        if packed:
+            yield VantageTree(**np.load(io.BytesIO(packed)))

@@ -7,7 +7,8 @@ triangle inequality applies.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterable
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -75,34 +76,64 @@ class VantageTree:
             first, last = 2 * first + 1, 2 * last + 2
         return tuple(self.leaf_bounds[[first - len(self.radii), last + 1 - len(self.radii)]])
 
-    def search(self, queries: np.ndarray, count: int, factor: float) -> tuple[np.ndarray, ...]:
+    def padded(self, width: int) -> VantageTree:
+        """The same tree over vectors that are filled up with zeros to ``width``."""
+        vantages = np.column_stack([_padded(self.vantages[:, :-1], width), self.vantages[:, -1]])
+        return replace(self, points=_padded(self.points, width), vantages=vantages)
+
+    def search(
+        self, queries: np.ndarray, count: int, factor: float, floors: np.ndarray | float = -np.inf
+    ) -> tuple[np.ndarray, ...]:
         """Query numbers, ids and inner products of the ``count`` best ids found for each query.
 
         A branch is skipped if it can't hold a point ``factor`` times nearer than the worst one
-        kept so far. With a factor of 1 the search is exact. Ties go to the smaller id.
+        kept so far. With a factor of 1 the search is exact. Ties go to the smaller id. Inner
+        products below a query's floor are not looked for.
         """
-        search = _Search(self, queries, count, factor)
+        search = _Search(self, queries, count, factor, floors)
         search.run()
         query, slot = np.nonzero(search.best_points >= 0)
         points, scores = search.best_points[query, slot], search.best_scores[query, slot]
         copies = np.minimum(np.diff(self.id_bounds)[points], count - slot)
         ids = self.ids[np.repeat(self.id_bounds[points], copies) + _places(copies)]
-        query, scores = np.repeat(query, copies), np.repeat(scores, copies)
-        order = np.lexsort([ids, -scores, query])
-        order = order[_places(np.bincount(query)) < count]
-        return query[order], ids[order], scores[order]
+        return _best(np.repeat(query, copies), ids, np.repeat(scores, copies), count)
 
 
-class _Search:
-    """The state of a block of queries on its way through a tree."""
+def search_forest(
+    trees: Iterable[VantageTree], queries: np.ndarray, count: int, factor: float
+) -> tuple[np.ndarray, ...]:
+    """:meth:`VantageTree.search` over trees of any widths, of which one is held at a time.
+
+    Once a query has ``count`` results, the worst of them is its floor in the next tree.
+    """
+    found = np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)
+    floors = np.full(len(queries), -np.inf)
+    for tree in trees:
+        width = max(queries.shape[1], tree.points.shape[1])
+        more = tree.padded(width).search(_padded(queries, width), count, factor, floors)
+        query, _, scores = found = _best(*map(np.append, found, more), count)
+        worst = _places(np.bincount(query)) == count - 1
+        floors[query[worst]] = scores[worst]
+    return found
+
 
-    def __init__(self, tree: VantageTree, queries: np.ndarray, count: int, factor: float):
+class _Search:
+    """The state of a block of queries on its way through a tree. Free slots hold the point -1."""
+
+    def __init__(
+        self,
+        tree: VantageTree,
+        queries: np.ndarray,
+        count: int,
+        factor: float,
+        floors: np.ndarray | float,
+    ):
         self._tree, self._queries, self._factor = tree, queries, factor
         lengths = _lengths(queries)
         self._directions = queries / lengths[:, None]
         self._score_units = lengths * tree.scale
         self._least_ids = np.append(tree.ids[tree.id_bounds[:-1]], np.iinfo(np.int64).max)
-        self.best_scores = np.full((len(queries), count), -np.inf)
+        self.best_scores = np.full((len(queries), count), np.reshape(floors, (-1, 1)))
         self.best_points = np.full((len(queries), count), -1)
 
     def run(self) -> None:
@@ -162,6 +193,18 @@ class _Search:
         return scores
 
 
+def _best(
+    query: np.ndarray, ids: np.ndarray, scores: np.ndarray, count: int
+) -> tuple[np.ndarray, ...]:
+    order = np.lexsort([ids, -scores, query])
+    order = order[_places(np.bincount(query)) < count]
+    return query[order], ids[order], scores[order]
+
+
+def _padded(vectors: np.ndarray, width: int) -> np.ndarray:
+    return np.pad(vectors, [(0, 0), (0, width - vectors.shape[1])])
+
+
 def _lengths(vectors: np.ndarray) -> np.ndarray:
     largest = np.abs(vectors).max(axis=1)
     return largest * np.linalg.norm(vectors / largest[:, None], axis=1)

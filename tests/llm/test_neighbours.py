@@ -2,11 +2,12 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 
 from millrace.llm import vptree
 from millrace.llm.jobs import nearest_embeddings, read_table
-from millrace.llm.neighbours import TreeSearch, nearest_neighbours, recall
-from millrace.llm.vptree import VantageTree
+from millrace.llm.neighbours import TreeSearch, VectorIndex, nearest_neighbours, recall
+from millrace.llm.vptree import VantageTree, search_forest
 from tests.compare import assert_rows
 from tests.llm.corpus import table, with_clashing_columns
 
@@ -33,16 +34,27 @@ def test_a_factor_of_one_is_exact_despite_ties_and_unequal_lengths(dimensions):
         assert scores[query == number].tolist() == products[best].tolist()
 
 
-def test_pruning_spares_most_leaves_and_a_larger_factor_spares_more(monkeypatch):
-    vectors = np.random.default_rng(0).normal(size=(4096, 4))
-    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
-    tree, scan, visits = VantageTree.build(np.arange(4096), vectors, 16), vptree._Search._scan, []
+@pytest.fixture
+def visits(monkeypatch):
+    """Adds to its last number whenever a query scans a branch."""
+    counts, scan = [], vptree._Search._scan
 
     def counting(search, leaf, active):
-        visits[-1] += len(active)
+        counts[-1] += len(active)
         scan(search, leaf, active)
 
     monkeypatch.setattr(vptree._Search, "_scan", counting)
+    return counts
+
+
+def unit_vectors(count):
+    vectors = np.random.default_rng(0).normal(size=(count, 4))
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def test_pruning_spares_most_leaves_and_a_larger_factor_spares_more(visits):
+    vectors = unit_vectors(4096)
+    tree = VantageTree.build(np.arange(4096), vectors, 16)
     found = []
     for factor in (1, TreeSearch().factor):
         visits.append(0)
@@ -51,6 +63,34 @@ def test_pruning_spares_most_leaves_and_a_larger_factor_spares_more(monkeypatch)
     assert len(found[0] & found[1]) >= 0.9 * len(found[0])
 
 
+def test_results_from_earlier_trees_prune_later_ones(visits):
+    vectors = unit_vectors(16_384)
+    trees = [VantageTree.build(ids, vectors[ids], 8) for ids in np.arange(16_384).reshape(16, -1)]
+    visits.append(0)
+    for tree in trees:
+        tree.search(vectors[:100], 20, factor=1)
+    visits.append(0)
+    query, ids, _ = search_forest(trees, vectors[:100], 20, factor=1)
+    assert visits[1] < visits[0] / 3
+    assert ids.tolist() == np.argsort(-vectors[:100] @ vectors.T)[:, :20].ravel().tolist()
+    relaxed = search_forest(trees, vectors[:100], 20, TreeSearch().factor)
+    assert len(set(zip(query, ids)) & set(zip(*relaxed[:2]))) >= 0.9 * len(ids)
+
+
+def test_a_stored_index_answers_later_queries_of_any_width(spark, folder):
+    vectors = table(spark, [(1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [-1.0])], VECTORS)
+    search = TreeSearch(neighbours=2, shard_numbers=1)
+    VectorIndex.build(vectors, folder, search)
+    queries = table(spark, [(8, [2.0]), (9, [1.0, 3.0, 5.0])], VECTORS)
+    expected = [(8, 1, 1, 2.0), (8, 2, 2, 0.0), (9, 1, 2, 3.0), (9, 2, 1, 1.0)]
+    assert_rows(VectorIndex(folder).nearest(queries, search), expected)
+    with pytest.raises(FileExistsError):
+        VectorIndex.build(vectors, folder)
+    (folder / folder.names()[-1]).remove()
+    with pytest.raises(PythonException, match="FileNotFoundError"):
+        VectorIndex(folder).nearest(queries, search).collect()
+
+
 def test_odd_rows_over_many_shards(no_broadcast):
     vectors = {key: [float(key % 5 - 2), float(key % 3), 1.0] for key in range(60)}
     vectors |= {key: [1.0, 1.0, 1.0] for key in range(100, 130)} | {-1: [9.0, 0.0, 0.0]}
@@ -62,6 +102,7 @@ def test_odd_rows_over_many_shards(no_broadcast):
     few = rows.where("vec_id IN (1, 2)")
     assert_rows(nearest_neighbours(few, few), [(1, 1, 2, 3.0), (2, 1, 1, 3.0)])
     assert_rows(nearest_neighbours(rows, rows.limit(0)), [])
+    assert_rows(nearest_neighbours(rows.limit(0), rows), [])
 
 
 def test_the_job_finds_what_brute_force_finds(spark, sample_dir):
