@@ -45,12 +45,10 @@ def link_quotations(messages: DataFrame) -> DataFrame:
 
     A null text counts as empty, the null thread is a thread, and null turns come first. Repeated
     rows count once; different messages with the same turn are ordered by their digests. No rows
-    give no rows. A long thread is never gathered in one task.
+    give no rows. ``messages`` is read once, and a long thread is never gathered in one task.
     """
-    own_text = F.regexp_replace(F.btrim(_text_at(F.lit(0)), F.lit(" \t\n")), r"\n{3,}", "\n\n")
-    parsed = _parse(messages)
-    cleaned = parsed.select("message", "role", own_text.alias("text"))
-    with stored(_passages(parsed)) as passages:
+    with stored(_passages(_parse(messages))) as passages:
+        cleaned = passages.where(F.col("level") == _NO_QUOTE).select("message", "own.*")
         both = cleaned.unionByName(_votes(passages), allowMissingColumns=True)
         best = both.groupBy("message").agg(*(F.max(name).alias(name) for name in both.columns[1:]))
         link = "vote.parent", f"nullif(vote.level, {_NO_QUOTE}) AS quote_level"
@@ -70,15 +68,16 @@ def build_dialogues(linked: DataFrame, max_turns: int = 256) -> DataFrame:
     """
     replies = linked.where("parent IS NOT NULL")
     continuing = replies.groupBy("parent").agg(F.min("message").alias("message"))
-    steps = materialize(linked.select("message").join(continuing, "message", "left"))
-    placed = linked.join(trace_roots(steps, "message", "parent", branching=False), "message")
-    starts = replies.join(steps.where("parent IS NULL"), "message", "semi")
-    branching = starts.selectExpr("message AS root", "parent AS message")
-    context = lookup(materialize(branching), linked, "message").withColumn("depth", F.lit(-1))
+    answers = linked.selectExpr("message", "parent AS answered")
+    with stored(answers.join(continuing, "message", "left")) as steps:
+        branches = steps.where("parent IS NULL AND answered IS NOT NULL")
+        context = branches.selectExpr("answered AS message", "message AS root", "-1L AS depth")
+        chains = trace_roots(steps, "message", "parent", branching=False)
+        places = materialize(chains.unionByName(context))
     entry = F.struct("turn", "role", "text", F.expr("depth < 0 AS is_context")).alias("entry")
     part = F.floor(F.greatest("depth", F.lit(0)) / max_turns).alias("part")
     return (
-        placed.unionByName(context)
+        lookup(places, linked, "message")
         .groupBy("root", part)
         .agg(F.sort_array(F.collect_list(F.struct("depth", entry)))["entry"].alias("messages"))
         .selectExpr("root.conv_id", "root.turn AS first_turn", "part", "messages")
@@ -116,7 +115,12 @@ def _text_at(level: Column) -> Column:
 
 
 def _passages(parsed: DataFrame) -> DataFrame:
-    """``message``, ``level``, ``passage`` (a hash) and ``chars`` of what each message says."""
+    """``message``, ``level``, ``passage`` (a hash) and ``chars`` of what each message says.
+
+    A message's one row at the last level also has ``own``: its role and its text without quotes.
+    """
+    text = F.regexp_replace(F.btrim(_text_at(F.lit(0)), F.lit(" \t\n")), r"\n{3,}", "\n\n")
+    own = F.when(F.col("level") == _NO_QUOTE, F.struct("role", text.alias("text")))
     own_and_last = F.array(F.lit(0), F.lit(_NO_QUOTE))
     sentences = F.transform(
         F.split(F.lower(_text_at(F.col("level"))), _SENTENCE_END),
@@ -126,10 +130,10 @@ def _passages(parsed: DataFrame) -> DataFrame:
     said = F.array_union("sentences", F.array(F.array_join("sentences", ""), F.lit("")))
     return (
         parsed.withColumn("level", F.explode(F.array_union("lines.level", own_and_last)))
-        .select("message", "level", sentences.alias("sentences"))
-        .select("message", "level", F.explode(said).alias("said"))
+        .select("message", "level", own.alias("own"), sentences.alias("sentences"))
+        .select("message", "level", "own", F.explode(said).alias("said"))
         .where((F.col("said") != "") | F.array_contains(own_and_last, F.col("level")))
-        .selectExpr("message", "level", "xxhash64(said) AS passage", "length(said) AS chars")
+        .selectExpr("message", "level", "own", "xxhash64(said) AS passage", "length(said) AS chars")
     )
 
 
