@@ -10,9 +10,22 @@ from millrace.storage import Folder
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+# A mounted folder renames atomically, and Hadoop keeps checksums of its files. Spark's safeguards
+# for other stores would only add shell commands, several for every file of progress or state.
+_ON_MOUNTED_FOLDERS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 
 def batch_writer(stream: DataFrame, handle: BatchHandler, progress: Folder) -> DataStreamWriter:
     """A query that hands each micro-batch to ``handle`` and then records it in ``progress``."""
+    if progress.uri.startswith("file:"):
+        settings = stream.sparkSession.conf
+        for key, value in _ON_MOUNTED_FOLDERS.items():
+            settings.set(key, settings.get(key, value))
     return stream.writeStream.foreachBatch(handle).option("checkpointLocation", progress.path)
 
 
