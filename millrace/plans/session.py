@@ -40,8 +40,13 @@ def job_session(spark: SparkSession, settings: Mapping[str, str] | None = None)
     """A session with the settings of ``spark`` but with views and functions of its own."""
     session = spark.newSession()
     current = _settings_of(session)
-    for key, value in {**_TUNING, **_settings_of(spark), **_SEMANTICS, **(settings or {})}.items():
+    for key, value in {**_TUNING, **_settings_of(spark), **_SEMANTICS}.items():
         if current.get(key) != value:
+            # A builder that finds Spark running leaves cluster settings in the session, such as
+            # the shared folder. They must come along, and ``conf.set`` would refuse them.
+            session._jconf.setConfString(key, value)
+    for key, value in (settings or {}).items():
+        if session.conf.get(key, None) != value:
             session.conf.set(key, value)
     return session
 
