@@ -14,7 +14,8 @@ BatchHandler = Callable[[DataFrame, int], None]
 # for other stores would only add shell commands, several for every file of progress or state.
 _ON_MOUNTED_FOLDERS = {
     "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
     ),
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
 }
