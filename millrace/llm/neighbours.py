@@ -22,6 +22,7 @@ from millrace.llm.files import create_file, open_file, task_limit
 from millrace.llm.vptree import VantageTree, search_forest
 from millrace.storage import Folder, materialize, scratch_folder, stored
 
+_SHARDS = "shard long, vectors long"
 _FOUND = "query_id long, vec_id long, score double"
 
 
@@ -87,7 +88,7 @@ class VectorIndex:
             dealt = points.withColumn("shard", _group_of_id(shards)).groupBy("shard")
             # A shard without vectors gets an empty file, so a missing file is always an error.
             every_shard = folder.spark.range(shards).toDF("shard").groupBy("shard")
-            written = dealt.cogroup(every_shard).applyInArrow(write_tree, "shard long, vectors long")
+            written = dealt.cogroup(every_shard).applyInArrow(write_tree, _SHARDS)
             written.write.parquet((folder / "manifest").path)
         return cls(folder)
 
@@ -109,7 +110,8 @@ class VectorIndex:
         def search_lane(block: pa.Table) -> pa.Table:
             trees = _read_trees(location, range(block["lane"][0].as_py(), shards, lanes))
             # One more is asked for, as the query's own vector may be among them.
-            query, *best = search_forest(trees, _matrix(block), search.neighbours + 1, search.factor)
+            wanted = search.neighbours + 1
+            query, *best = search_forest(trees, _matrix(block), wanted, search.factor)
             return pa.table([block["id"].take(query), *best], ["query_id", "vec_id", "score"])
 
         lane = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane")
