@@ -55,6 +55,17 @@ def test_each_branch_becomes_a_dialogue(linked):
     assert_rows(chat, [("<|user|>\nSomething from another thread.<|end|>\n",)])
 
 
+def test_a_single_sentence_is_found_however_it_ends(spark):
+    endings = [". ", "?\n", "!\t ", "。", "！", "\n \n", "\n", ".5 "]
+    rows = [
+        (thread, turn, "user", text)
+        for thread, ending in enumerate(endings)
+        for turn, text in enumerate([f"One{ending}two", "Other", "> one\nYes"])
+    ]
+    replies = link_quotations(table(spark, rows, MESSAGES)).where("turn = 2")
+    assert_rows(replies.select("conv_id", "parent.turn"), enumerate([0, 0, 0, 0, 0, 0, 1, 1]))
+
+
 def test_a_long_thread_with_a_line_that_every_message_has(no_broadcast):
     def said(turn):
         return f"Point number {turn} is this. Regards."
