@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from millrace.llm.decontamination import find_benchmark_items
 from millrace.llm.language_id import LanguageModel, fit_language_model
 from millrace.llm.mixing import Mixture, cycling_weights, plan_mixture
-from millrace.llm.neighbours import nearest_neighbours
+from millrace.llm.neighbours import TreeSearch, nearest_neighbours
 from millrace.llm.simhash import near_duplicate_components
 from millrace.llm.style_tree import extract_main_text
 from millrace.llm.token_shards import read_token_shards, write_token_shards
@@ -129,7 +129,8 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 embeddings with the largest inner product, for every twentieth id as the query."""
     vectors = read_table(spark, data_dir, "embeddings")
-    return nearest_neighbours(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors)
+    queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
+    return nearest_neighbours(queries, vectors, TreeSearch(factor=1))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

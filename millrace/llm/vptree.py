@@ -87,8 +87,9 @@ class VantageTree:
         """Query numbers, ids and inner products of the ``count`` best ids found for each query.
 
         A branch is skipped if it can't hold a point ``factor`` times nearer than the worst one
-        kept so far. With a factor of 1 the search is exact. Ties go to the smaller id. Inner
-        products below a query's floor are not looked for.
+        kept so far, as measured among vectors of the tree's shortest length. With a factor of 1
+        the search is exact. Ties go to the smaller id. Inner products below a query's floor are
+        not looked for.
         """
         search = _Search(self, queries, count, factor, floors)
         search.run()
@@ -132,6 +133,7 @@ class _Search:
         lengths = _lengths(queries)
         self._directions = queries / lengths[:, None]
         self._score_units = lengths * tree.scale
+        self._shortest = _lengths(tree.points).min() / tree.scale
         self._least_ids = np.append(tree.ids[tree.id_bounds[:-1]], np.iinfo(np.int64).max)
         self.best_scores = np.full((len(queries), count), np.reshape(floors, (-1, 1)))
         self.best_points = np.full((len(queries), count), -1)
@@ -152,7 +154,7 @@ class _Search:
         pending = [(0, everyone, np.zeros(len(everyone)))]
         while pending:
             node, active, at_least = pending.pop()
-            reach = _distance(self._worst_cosine(active)) / self._factor + _DISTANCE_SLACK
+            reach = _distance(self._wanted_cosine(active)) + _DISTANCE_SLACK
             wanted = (at_least <= reach) & (home[active] != node)
             active, at_least = active[wanted], at_least[wanted]
             if node >= inner_nodes:
@@ -166,6 +168,16 @@ class _Search:
     def _worst_cosine(self, active: np.ndarray) -> np.ndarray:
         return self.best_scores[active, -1] / self._score_units[active]
 
+    def _wanted_cosine(self, active: np.ndarray) -> np.ndarray:
+        """What a branch must be able to reach to be searched.
+
+        The factor narrows only the gap, a squared distance, between the worst score kept and the
+        best that the shortest vector could have. The rest of a lifted distance comes from the
+        longest vector's length and says nothing about how well a point matches.
+        """
+        worst = self._worst_cosine(active)
+        return np.maximum(worst, self._shortest - (self._shortest - worst) / self._factor**2)
+
     def _scan(self, node: int, active: np.ndarray) -> None:
         first, stop = self._tree.extent(node)
         cosines = self._directions[active] @ (self._tree.points[first:stop] / self._tree.scale).T

@@ -47,8 +47,8 @@ def visits(monkeypatch):
     return counts
 
 
-def unit_vectors(count):
-    vectors = np.random.default_rng(0).normal(size=(count, 4))
+def unit_vectors(count, dimensions=4):
+    vectors = np.random.default_rng(0).normal(size=(count, dimensions))
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
@@ -77,6 +77,26 @@ def test_results_from_earlier_trees_prune_later_ones(visits):
     assert len(set(zip(query, ids)) & set(zip(*relaxed[:2]))) >= 0.9 * len(ids)
 
 
+@pytest.mark.parametrize("stretch", [3, 4, 10])
+def test_a_few_long_vectors_hide_no_others_from_a_relaxed_search(stretch):
+    vectors, search = unit_vectors(8000, 64), TreeSearch()
+    vectors[999::1000] *= stretch
+    shards = np.arange(8000).reshape(2, -1)
+    trees = [VantageTree.build(ids, vectors[ids], search.leaf_size) for ids in shards]
+    query, ids, _ = search_forest(trees, vectors[:100], 20, search.factor)
+    exact = np.argsort(-vectors[:100] @ vectors.T)[:, :20]
+    assert (exact[query] == ids[:, None]).sum() >= 0.99 * exact.size
+
+
+def test_the_job_is_exact_with_a_long_vector(spark, tmp_path):
+    points = (unit_vectors(2000, 64) * 100).round()
+    points[7] *= 3
+    vectors = dict(enumerate(points.tolist()))
+    table(spark, [*vectors.items()], VECTORS).write.parquet(f"{tmp_path}/embeddings.parquet")
+    exact = brute_force(vectors, range(0, 2000, 20), 20)
+    assert_rows(nearest_embeddings(spark, str(tmp_path)), exact)
+
+
 def test_a_stored_index_answers_later_queries_of_any_width(spark, folder):
     vectors = table(spark, [(1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [-1.0])], VECTORS)
     search = TreeSearch(neighbours=2, shard_numbers=1)
