@@ -102,25 +102,42 @@ class LanguageModel:
         unlike every learned language. Ties go to the first language. A text that is null or has
         no letter gets ``und`` and 0, and so does every text if no language was learned.
         """
+        return self.assess(text).dropFields("familiarity")
 
-        @F.arrow_udf("language string, score double")
+    def assess(self, text: Column) -> Column:
+        """The struct of :meth:`predict` with the text's ``familiarity``, from 0 to 1.
+
+        That is the share of its n-grams that the model knows, beyond those that match by a hash
+        collision. Unlike the score, it doesn't shrink for short texts.
+        """
+        fields = {"language": pa.string(), "score": pa.float64(), "familiarity": pa.float64()}
+
+        @F.arrow_udf("language string, score double, familiarity double")
         def language_of(texts: pa.Array) -> pa.Array:
             guesses = []
             for start in range(0, len(texts), _TEXTS_AT_ONCE):
                 guesses += self._classify(as_strings(texts[start : start + _TEXTS_AT_ONCE]))
-            return pa.array(guesses, pa.struct({"language": pa.string(), "score": pa.float64()}))
+            return pa.array(guesses, pa.struct(fields))
 
         return language_of(text)
 
-    def _classify(self, texts: list[str]) -> list[tuple[str, float]]:
-        outputs = self.spectrum.features(texts, self.columns) @ self.weights
+    def _classify(self, texts: list[str]) -> list[tuple[str, float, float]]:
+        features = self.spectrum.features(texts, self.columns)
+        outputs = features @ self.weights
         return [
-            (self.languages[output.argmax()], min(1.0, max(0.0, float(output.max()))))
+            (self.languages[output.argmax()], min(1.0, max(0.0, float(output.max()))), familiarity)
             if self.languages and any(map(str.isalpha, text))
-            else (UNDETERMINED, 0.0)
-            for text, output in zip(texts, outputs)
+            else (UNDETERMINED, 0.0, 0.0)
+            for text, output, familiarity in zip(texts, outputs, self._familiarities(features))
         ]
 
+    def _familiarities(self, features: np.ndarray) -> list[float]:
+        known = np.einsum("ij,ij->i", features, features)
+        by_chance = len(self.columns) / (1 << self.spectrum.hash_bits)
+        if by_chance == 1:
+            return [0.0] * len(known)
+        return ((known - by_chance) / (1 - by_chance)).clip(0, 1).tolist()
+
 
 def fit_language_model(
     labelled: DataFrame,
@@ -159,14 +176,18 @@ def keep_languages(
     min_score: float,
     languages: Sequence[str] | None = None,
     text_column: str = "text",
+    min_familiarity: float = 0.8,
 ) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose text is in one of ``languages`` with ``min_score``.
+    """The rows of ``docs``, unchanged, whose text is recognised as one of ``languages``.
 
-    By default every learned language is wanted. Null and letterless texts always go.
+    A text needs ``min_score`` or, as a few words score low however clean they are,
+    ``min_familiarity``; see :meth:`LanguageModel.assess`. By default every learned language is
+    wanted. Null and letterless texts always go.
     """
-    guess = model.predict(docs[text_column])
+    guess = model.assess(docs[text_column])
     wanted = set(model.languages if languages is None else languages) - {UNDETERMINED}
-    return docs.where(guess["language"].isin(sorted(wanted)) & (guess["score"] >= min_score))
+    recognised = (guess["score"] >= min_score) | (guess["familiarity"] >= min_familiarity)
+    return docs.where(guess["language"].isin(sorted(wanted)) & recognised)
 
 
 def has_letter(text: Column) -> Column:

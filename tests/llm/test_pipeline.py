@@ -37,6 +37,18 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tables):
     assert_rows(tokens.select("doc_id"), mixed.select("doc_id").collect())
 
 
+def test_clean_texts_of_a_few_words_stay_and_foreign_ones_go(spark, tables):
+    short = [
+        (number, prose(number, 1 + number // 3 % 3, language), None, "x")
+        for number, language in enumerate([*SYLLABLES] * 30, 200)
+    ]
+    # Gibberish and other scripts, made up for the test.
+    texts = ["xkqjv", "bzzgk jjxw", "язык", "語言"]
+    foreign = [(number, text, None, "x") for number, text in enumerate(texts, 300)]
+    docs = table(spark, CLEAN + short + foreign, DOCUMENTS)
+    assert_rows(corpus_pipeline.identify_languages(spark, docs, tables), CLEAN + short)
+
+
 def test_an_empty_corpus(spark, tables):
     table(spark, [], DOCUMENTS).write.parquet(f"{tables}/documents.parquet")
     assert_rows(corpus_pipeline.run(spark, tables), [])
