@@ -26,6 +26,8 @@ _MULTIPLIER = np.uint32(0x9E3779B1)
 # Each task of the fit returns a matrix of landmarks by landmarks, so there are only a few.
 _FITTING_TASKS = 8
 _OVERSAMPLING = 1.5
+# Oversampling alone would often leave a share of a few rows unfilled.
+_SPARE_ROWS = 32
 
 
 @dataclass(frozen=True)
@@ -153,9 +155,10 @@ def fit_language_model(
     spectrum = Spectrum(folding_table("LM"), training.longest_ngram, training.hash_bits)
     examples = labelled.select(
         labelled[label_column].cast("string").alias("label"), labelled[text_column].alias("text")
-    ).where("label IS NOT NULL")
+    ).where(F.col("label").isNotNull() & has_letter(F.col("text")))
     most = min(training.landmarks, training.max_rows)
-    counts = dict(examples.groupBy("label").count().take(most + 1))
+    distinct_texts = F.approx_count_distinct(F.xxhash64("text"))
+    counts = dict(examples.groupBy("label").agg(distinct_texts).take(most + 1))
     if len(counts) > most:
         raise ValueError("every language needs at least one landmark and one training row")
     labels = max(1, len(counts))
@@ -197,15 +200,16 @@ def has_letter(text: Column) -> Column:
 def _sample(examples: DataFrame, counts: dict[str, int], per_label: int) -> DataFrame:
     """The texts with the least hashes of each label, and their ``place`` in that order.
 
-    A label's count tells about where its least hashes end, so few other texts are shuffled.
+    A label's count of distinct texts tells about where its least hashes end, so few other texts
+    are shuffled.
     """
-    shares = [F.lit(_OVERSAMPLING * per_label / count) for count in counts.values()]
+    drawn = _OVERSAMPLING * per_label + _SPARE_ROWS
+    shares = [F.lit(drawn / count) for count in counts.values()]
     share = F.map_from_arrays(F.array(*map(F.lit, counts)), F.array(*shares))
     place = F.row_number().over(Window.partitionBy("label").orderBy("hash"))
     return (
         examples.withColumn("hash", F.xxhash64("text") / 2.0**64 + 0.5)
         .where(F.col("hash") <= share.cast("map<string, double>")[F.col("label")])
-        .where(has_letter(F.col("text")))
         .distinct()
         .withColumn("place", place)
         .where(F.col("place") <= per_label)

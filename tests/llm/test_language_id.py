@@ -59,6 +59,16 @@ def test_odd_rows(spark):
     assert_rows(keep_languages(docs, model, 0.3, ["fr"]).select("doc_id"), [(5,)])
 
 
+def test_copies_and_letterless_rows_leave_the_model_as_it_is(spark):
+    distinct = table(spark, LABELLED[:30], DOCUMENTS).select("text", "lang")
+    copies = spark.range(20_000).select(F.lit(LABELLED[1][1]), F.lit("de"))
+    letterless = spark.range(20_000).select(F.col("id").cast("string"), F.lit("fr"))
+    training = Training(max_rows=24, landmarks=12)
+    model = fit_language_model(distinct.union(copies).union(letterless), training)
+    assert model.languages == ["de", "en", "fr"]
+    assert model.weights == pytest.approx(fit_language_model(distinct, training).weights, abs=1e-5)
+
+
 def test_held_out_documents_teach_nothing(spark):
     held_out = [row for row in LABELLED if zlib.crc32(b"%d" % row[0]) % 4 == 2]
     docs = table(spark, held_out, DOCUMENTS)
