@@ -4,18 +4,21 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Collection, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import UTC, datetime
 from enum import StrEnum
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from millrace.concurrency import side_by_side
 from millrace.operators.decode import decode
 from millrace.operators.sizing import spread
+from millrace.operators.timestamps import floor_time
+from millrace.plans.intervals import BATCH_START, results_by_batch_start
 from millrace.plans.job import SPARK_ERRORS, Job, compile_job, first_line
 from millrace.plans.screening import SideOutputs, accepted, rejected, with_rejected
-from millrace.plans.spec import JobSpec, SpecError
+from millrace.plans.spec import JobSpec, Scope, SpecError
 from millrace.sinks.folders import JsonFolder
 from millrace.sources.base import Source
 from millrace.storage import Folder, materialize, scratch_folder
@@ -34,6 +37,8 @@ STORED_COLUMNS = (
     "function_info",
     "sql_text",
 )
+# A table may also have this boolean column; absent or null means false.
+BY_BATCH_START = "by_batch_start"
 # What one job may raise without harming the others.
 JOB_ERRORS = (*SPARK_ERRORS, OSError, ValueError)
 
@@ -72,7 +77,8 @@ def compile_stored(
 
     A configuration becomes a query plan, which no task can build, so ``specs`` is collected. It
     has one row per job and doesn't grow with the topics. Sink fields are matched by name here;
-    their types are checked by :func:`run_stored`.
+    their types are checked by :func:`run_stored`. A row that sets by_batch_start gets interval
+    scope, so that its statement runs as one plan for all intervals.
     """
 
     def attempt(spec: JobSpec) -> Job | SpecError:
@@ -82,7 +88,9 @@ def compile_stored(
             log.warning("job %s is refused: %s", spec.job_name, error)
             return error
 
-    configured = [JobSpec(**row.asDict()) for row in specs.select(*STORED_COLUMNS).collect()]
+    keyed = specs[BY_BATCH_START] if BY_BATCH_START in specs.columns else F.lit(False)
+    rows = specs.select(*STORED_COLUMNS, keyed.try_cast("boolean").alias(BY_BATCH_START))
+    configured = [_spec_of(row) for row in rows.collect()]
     outcomes = side_by_side(specs.sparkSession, attempt, configured)
     return {spec.job_name: outcome for spec, outcome in zip(configured, outcomes)}
 
@@ -127,7 +135,7 @@ def run_stored(
             return Outcome.failure(name, decoded)
         (records, counts), output = decoded, JsonFolder(folder.named("job", name).fresh("output"))
         try:
-            output.write(job.sink_rows(job.statement.apply(records)), 0)
+            output.write(job.sink_rows(_as_one_batch(job, records)), 0)
         except JOB_ERRORS as error:
             return Outcome.failure(name, error)
         return Outcome(name, Status.DONE, output=output, **counts)
@@ -136,3 +144,18 @@ def run_stored(
     with scratch_folder(folder.spark) as scratch:
         inputs = dict(zip(readers, side_by_side(folder.spark, decode_input, readers.values())))
         return side_by_side(folder.spark, run, jobs)
+
+
+def _spec_of(row: Row) -> JobSpec:
+    spec = JobSpec(**{name: row[name] for name in STORED_COLUMNS})
+    return replace(spec, scope=Scope.INTERVAL, by_batch_start=True) if row[BY_BATCH_START] else spec
+
+
+def _as_one_batch(job: Job, records: DataFrame) -> DataFrame:
+    """The statement's result. One that keeps intervals apart finds all in the current interval."""
+    if not job.spec.by_batch_start:
+        return job.statement.apply(records)
+    now = f"TIMESTAMP_NTZ '{datetime.now(UTC):%Y-%m-%d %H:%M:%S}'"
+    start = floor_time(now, job.spec.batch_seconds).alias(BATCH_START)
+    interval = records.sparkSession.range(1).select(start)
+    return results_by_batch_start(job.statement, records.select(start, "*"), interval)

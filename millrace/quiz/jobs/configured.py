@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from millrace.functions.builtin import CLASSES
 from millrace.plans.job import Job, compile_job
 from millrace.plans.spec import JobSpec, SpecError
-from millrace.plans.stored import Outcome, compile_stored, run_stored, sort_out
-from millrace.quiz.tables import SCORES, TOPIC_SCHEMAS, archive, table
+from millrace.plans.stored import BY_BATCH_START, Outcome, compile_stored, run_stored, sort_out
+from millrace.quiz.tables import SCORES, TABLE_SCHEMAS, TOPIC_SCHEMAS, archive, table, table_path
 from millrace.storage import run_folder
 from millrace.streaming.brokers import FileBroker
 from millrace.streaming.stored import replay_stored
@@ -106,7 +106,9 @@ def stored_jobs_live(spark: SparkSession, data_dir: str, min_slices: int = 1) ->
 
 
 def _compile_all(spark: SparkSession, data_dir: str) -> dict[str, Job | SpecError]:
-    return compile_stored(table(spark, data_dir, "job_specs"), TOPIC_SCHEMAS, _ALLOWED_CLASSES)
+    columns = f"{TABLE_SCHEMAS['job_specs']}, {BY_BATCH_START} BOOLEAN"
+    specs = spark.read.schema(columns).parquet(table_path(data_dir, "job_specs"))
+    return compile_stored(specs, TOPIC_SCHEMAS, _ALLOWED_CLASSES)
 
 
 def _united(spark: SparkSession, columns: str, parts: Iterable[DataFrame]) -> DataFrame:

@@ -169,6 +169,29 @@ def test_stored_jobs_run_every_interval_from_the_first_arrival_to_the_last(spark
     )
 
 
+def test_a_stored_job_keyed_by_batch_start_runs_as_one_plan(spark, tmp_path, monkeypatch):
+    monkeypatch.delattr("millrace.plans.intervals._one_by_one")
+    hours = 3600
+    oldest = """
+        SELECT batch_start, coalesce(age, 0) AS v FROM intervals LEFT JOIN (
+            SELECT * FROM source
+            WHERE (batch_start, age) IN (SELECT batch_start, max(age) FROM source GROUP BY 1)
+        ) USING (batch_start)
+    """
+    specs = stored_jobs(tmp_path, 12 * hours, keyed=oldest, plain="SELECT age AS v FROM source")
+    pd.read_parquet(specs).assign(by_batch_start=[True, None]).to_parquet(specs)
+    sent = [(0, score("a", 7)), (1, score("b", 9)), (25 * hours, score("c", 5))]
+    data_dir = tables(tmp_path, SCORES, *sent)
+    expected = [("keyed", 0, 9), ("keyed", 1, 0), ("keyed", 2, 5)]
+    expected += [("plain", 0, 7), ("plain", 0, 9), ("plain", 2, 5)]
+    assert_rows(
+        configured.stored_jobs_live(spark, data_dir),
+        [(job, "out", at((12 * n - 2) * hours), f'{{"v":{value}}}') for job, n, value in expected],
+    )
+    as_one_batch = configured.configured_jobs_run(spark, data_dir)
+    assert_rows(as_one_batch.where("job_name = 'keyed'"), [("keyed", "out", '{"v":9}')])
+
+
 def test_a_live_stored_job_outlasts_one_that_fails(spark, tmp_path, folder):
     specs = stored_jobs(tmp_path, good="SELECT 1 AS v", unfit="SELECT score AS v FROM source")
     jobs, _ = sort_out(compile_stored(spark.read.parquet(specs)))
