@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.operators.skew import lookup
+from millrace.operators.skew import lookup, sample_of
 from millrace.sources.remote import Connection, Endpoint, Transport
 from millrace.sqltext import column
 from millrace.storage import Folder, materialize
@@ -30,25 +30,30 @@ def enrich(
     transport: Transport,
     into: str = "reply",
     folder: Folder | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add column ``into``: the body of the service's reply for the row's ``key``.
 
     ``key`` is the name of a column, or a list of SQL expressions for the parts of the key.
+    If the same keys can be had for less than computing ``rows``, as before an earlier reply was
+    joined to them, pass those rows as ``keys_from``.
 
     The body is kept whatever the status code. It is the empty text if the request fails or a part
     of the key is null. Replies are stored below ``folder`` before they are joined back, so equal
     keys get equal replies and no request is repeated when a later task has to be retried.
     """
     parts = [column(key)] if isinstance(key, str) else map(F.expr, key)
-    keyed = rows.withColumn("_key", F.array(*(part.cast("string") for part in parts)))
+    whole_key = F.array(*(part.cast("string") for part in parts)).alias("_key")
+    asking = rows if keys_from is None else keys_from
     # Requests take far longer than their few bytes suggest, so the task count is fixed here
     # instead of being coalesced by size. Repartitioning after `distinct` keeps hot keys cheap.
-    complete = keyed.select("_key").where(F.forall("_key", F.isnotnull)).distinct()
+    complete = asking.select(whole_key).where(F.forall("_key", F.isnotnull)).distinct()
     keys = complete.selectExpr("_key AS parts", "_key[0] AS key")
     cores = rows.sparkSession.sparkContext.defaultParallelism
     calls = transport.prepare(keys).repartition(cores)
     replies = calls.mapInArrow(partial(_ask_all, endpoint, transport), _REPLIES)
-    joined = lookup(keyed, materialize(replies, folder), "_key")
+    keyed, sample = rows.withColumn("_key", whole_key), sample_of(asking).select(whole_key)
+    joined = lookup(keyed, materialize(replies, folder), "_key", sample=sample)
     return joined.withColumn(into, F.expr("coalesce(_reply, '')")).drop("_key", "_reply")
 
 

@@ -31,16 +31,17 @@ def hot_keys(sample: DataFrame, keys: Sequence[str]) -> DataFrame | None:
     fewer hot keys than partitions, so the result is safe to broadcast. It is stored, so that both
     sides of a join and every retry see the same keys.
     """
-    spark = sample.sparkSession
-    counts = sample.groupBy(*keys).agg(F.count("*").alias("_rows"))
-    share = F.col("_rows") / counts.select(F.sum("_rows")).scalar()
-    hot = (
-        counts.where(F.col("_rows") >= _MIN_SAMPLED_ROWS)
-        .select(*keys, F.ceil(share * shuffle_partitions(spark)).cast("int").alias("_ways"))
-        .where("_ways > 1")
-    )
-    with cached(hot):
-        return materialize(hot) if hot.count() else None
+    partitions = shuffle_partitions(sample.sparkSession)
+    # Drawing a sample computes all the rows below it, so it is drawn only once.
+    with cached(sample.groupBy(*keys).agg(F.count("*").alias("_rows"))) as counts:
+        total, most = counts.select(F.sum("_rows"), F.max("_rows")).first()
+        if not total or most < _MIN_SAMPLED_ROWS or most / total * partitions <= 1:
+            return None
+        return materialize(
+            counts.where(F.col("_rows") >= _MIN_SAMPLED_ROWS)
+            .select(*keys, F.ceil(F.col("_rows") / total * partitions).cast("int").alias("_ways"))
+            .where("_ways > 1")
+        )
 
 
 def with_ways(rows: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -39,7 +39,9 @@ class BatchProcessor:
         self._by_arrival = job.spec.scope == Scope.INTERVAL
         self._keep = [*([BATCH_START] if self._by_arrival else []), *job.spec.message_columns]
         self._hold = hold
-        self._screen = Screen(job.spec.on_invalid, self._keep, side_outputs, hold)
+        self._screen = Screen(
+            job.spec.on_invalid, self._keep, side_outputs, hold, overlap=not job.remote_lookups
+        )
 
     def __call__(
         self, messages: DataFrame, batch_id: int, elapsed: DataFrame | None = None
@@ -52,8 +54,7 @@ class BatchProcessor:
             self._records(screened.passed) as records,
             scratch_folder(messages.sparkSession) as scratch,
         ):
-            for ask in job.remote_lookups:
-                records = enrich(records, ask.keys, ask.endpoint, ask.transport, ask.into, scratch)
+            records = self._with_replies(records, scratch)
             if self._by_arrival:
                 intervals = self._intervals(messages, elapsed, screened.skipped)
                 if job.spec.by_batch_start:
@@ -81,6 +82,15 @@ class BatchProcessor:
             return self._hold(records)
         return nullcontext(records)
 
+    def _with_replies(self, records: DataFrame, scratch: Folder) -> DataFrame:
+        """Add each lookup's reply. Keys that need no earlier reply are found without its join."""
+        rows, replies = records, []
+        for ask in self._job.remote_lookups:
+            keys_from = rows if any(map(ask.may_read, replies)) else records
+            rows = enrich(rows, ask.keys, ask.endpoint, ask.transport, ask.into, scratch, keys_from)
+            replies.append(ask.into)
+        return rows
+
     def _intervals(
         self, messages: DataFrame, elapsed: DataFrame | None, skipped: DataFrame | None
     ) -> DataFrame:

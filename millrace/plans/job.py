@@ -38,6 +38,11 @@ class RemoteLookup:
     endpoint: Endpoint
     transport: Transport
 
+    def may_read(self, name: str) -> bool:
+        """False only if no part of the key can depend on the column ``name``."""
+        text = " ".join(self.keys).replace("`", "").casefold()
+        return "*" in text or name.replace("`", "").casefold() in text
+
 
 @dataclass(frozen=True)
 class Job:

@@ -53,13 +53,16 @@ class Screened:
 class Screen:
     """Sorts out decoded messages, which ``hold`` keeps so that none is decoded twice.
 
-    Those that pass have at least ``record`` and the columns in ``keep``.
+    Those that pass have at least ``record`` and the columns in ``keep``. With ``overlap``, messages
+    are set aside while the others are processed. That ends a batch sooner, but each of the two
+    passes decodes whatever the other hasn't cached yet.
     """
 
     policy: str
     keep: Sequence[str]
     side_outputs: SideOutputs
     hold: Hold
+    overlap: bool = True
 
     def __call__(self, decoded: DataFrame, batch_id: int) -> AbstractContextManager[Screened]:
         """Screen messages with a batch_start. Side outputs are complete after the ``with``."""
@@ -109,7 +112,10 @@ class Screen:
 
     def _setting_aside(self, messages: DataFrame, batch_id: int) -> AbstractContextManager[None]:
         write = self.side_outputs.quarantine.write
-        return meanwhile(messages.sparkSession, write, messages, batch_id)
+        if self.overlap:
+            return meanwhile(messages.sparkSession, write, messages, batch_id)
+        write(messages, batch_id)
+        return nullcontext()
 
 
 def with_rejected(decoded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

@@ -24,8 +24,9 @@ from millrace.operators.ordered import (
 from millrace.operators.peers import compare_with_peers
 from millrace.operators.ranges import range_join
 from millrace.operators.sketch import CountMin
-from millrace.operators.skew import lookup
+from millrace.operators.skew import hot_keys, lookup
 from millrace.operators.timeline import as_of_join, events_within, trailing_sums
+from millrace.storage import cached
 from tests.compare import assert_rows, largest_task_share, physical_plan
 from tests.topics import at
 
@@ -59,6 +60,27 @@ def test_a_lookup_beyond_the_broadcast_limit_spreads_hot_keys(no_broadcast, how)
     assert largest_task_share(ordinary) == 1
 
 
+@pytest.mark.parametrize(
+    "keys, expected",
+    [
+        ([], None),
+        (["few"] * 19, None),
+        ([*"abcdefgh"] * 20, None),
+        (["hot"] * 40 + [None] * 20 + ["few"] * 19 + [""], [("hot", 4), (None, 2)]),
+    ],
+)
+def test_hot_keys_compute_their_sample_once(spark, keys, expected):
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda key: reads.add(1) or key).asNondeterministic()
+    with cached(spark.createDataFrame(zip(keys), "key STRING")) as rows:
+        hot = hot_keys(rows.select(counted("key").alias("key")), ["key"])
+    assert reads.value == len(keys)
+    if expected:
+        assert_rows(hot, expected)
+    else:
+        assert hot is None
+
+
 def test_a_lookup_broadcasts_only_a_table_within_the_limit(spark):
     facts = spark.range(10**7)
     assert "Broadcast" in physical_plan(lookup(facts, spark.range(10), "id"))

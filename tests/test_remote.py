@@ -10,8 +10,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark import cloudpickle
 
+from millrace.operators import skew
 from millrace.operators.enrich import enrich
+from millrace.plans.batch import run_batch
+from millrace.plans.job import compile_job
+from millrace.plans.screening import QUARANTINED, SideOutputs
+from millrace.sinks.folders import JsonFolder
 from millrace.sources.remote import Connection, Endpoint, HttpTransport, Request, Transport
+from tests.compare import assert_rows, physical_plan
+from tests.topics import message, score, spec, topic
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -43,6 +50,34 @@ class NumberedConnection(Connection):
         self._open[os.getpid()] -= 1
 
 
+class BracketingService(Transport, Connection):
+    def connect(self):
+        return self
+
+    def send(self, request, call):
+        return f"<{call['key']}>".encode()
+
+
+@pytest.fixture
+def ask_twice(no_broadcast, tmp_path, folder):
+    """Runs a job with a lookup by name and one by ``key``. The broken payload is made up."""
+
+    def run(into: str, key: str):
+        endpoint = {"url": URL, "key_parameter": "name"}
+        lookups = [
+            {"key": "name", "into": into, "endpoint": endpoint},
+            {"key": [key], "into": "later", "endpoint": endpoint},
+        ]
+        asking = spec(remote_lookup=lookups, sink_schema={into: "string", "later": "string"})
+        job = compile_job(no_broadcast, asking, transport=BracketingService())
+        sent = [*[message(1, score("ann", 7, 1))] * 2, message(2, score("", 9)), message(3, "cut")]
+        sink = JsonFolder(folder / "output")
+        run_batch(job, topic(tmp_path, sent), sink, folder)
+        return sink.read(job.sink_schema)
+
+    return run
+
+
 @pytest.fixture
 def wire(monkeypatch):
     """In place of the network. Each of ``replies`` is a body, a redirect's target or an error."""
@@ -155,3 +190,28 @@ def test_each_key_is_asked_once_over_at_most_five_connections(no_broadcast):
     for name, reply in replies.items():
         connections, _, key = reply.split(" ")
         assert int(connections) <= 5 and key == name
+
+
+def test_a_second_lookup_repeats_no_earlier_work(ask_twice, folder, monkeypatch):
+    quarantine, hot_keys, seen = SideOutputs(folder).quarantine, skew.hot_keys, []
+
+    def watched(sample, keys):
+        seen.append(("Join" in physical_plan(sample), quarantine.batch_ids()))
+        return hot_keys(sample, keys)
+
+    monkeypatch.setattr(skew, "hot_keys", watched)
+    assert_rows(ask_twice("reply", "score[0]"), [("<ann>", "<1>")] * 2 + [("<>", "")])
+    assert seen == [(False, [0])] * 2
+    assert_rows(quarantine.read(QUARANTINED).select("message_id"), [(3,)])
+
+
+@pytest.mark.parametrize(
+    "into, key, expected",
+    [
+        ("reply", "`REPLY`", ["<<ann>>", "<<>>"]),
+        ("name", "name", ["<<ann>>", "<<>>"]),
+        ("reply", "contains(to_json(struct(*)), '<ann>')", ["<true>", "<false>"]),
+    ],
+)
+def test_a_key_may_be_built_from_an_earlier_reply(ask_twice, into, key, expected):
+    assert_rows(ask_twice(into, key), [("<ann>", expected[0])] * 2 + [("<>", expected[1])])
