@@ -3,6 +3,7 @@
 from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from millrace.plans.batch import BatchProcessor, run_batch
 from millrace.plans.job import compile_job
@@ -11,7 +12,7 @@ from millrace.sinks.folders import JsonFolder
 from millrace.sources.files import QuarantinedMessages
 from millrace.storage import shared_folder, stored
 from millrace.streaming.runner import run_stream
-from tests.compare import assert_rows
+from tests.compare import assert_rows, physical_plan
 from tests.topics import at, message, score, spec, topic, written
 
 # The broken payloads are made up for these tests.
@@ -124,3 +125,29 @@ def test_a_batch_too_large_to_cache_is_stored_and_cleared_away(spark, tmp_path,
     assert written(sink) == [score("ann"), score("bo")]
     assert_rows(_quarantine(folder), REJECTED)
     assert shared_folder(spark).names() == before
+
+
+class PlanKeepingFolder(JsonFolder):
+    def write(self, rows, batch_id):
+        self.plan = physical_plan(rows)
+        super().write(rows, batch_id)
+
+
+def test_skip_batch_reads_once_and_shuffles_no_record_if_few_batches_fail(spark, tmp_path, folder):
+    clean = [message(n, score("di"), n) for n in range(10, 3000)]
+    undated = [message(6, score("ed"), arrived_at=None), message(7, None, arrived_at=None)]
+    source = topic(tmp_path, MESSAGES * 2 + clean + undated)
+    # Too little for the report on all batches, and enough for the failed ones.
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "2k"}
+    strict = spec(on_invalid="skip_batch", scope="interval", settings=settings)
+    job = compile_job(spark, replace(strict, sql_text="SELECT name, age, score FROM source"))
+    reads = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda number: reads.add(1) or True, "boolean").asNondeterministic()
+    sink, before = PlanKeepingFolder(folder / "output"), shared_folder(spark).names()
+    messages = source.read(job.session).where(counted("message_id"))
+    BatchProcessor(job, sink, SideOutputs(folder))(messages, 0)
+    assert written(sink) == [score("ann")] * 2 + [score("di")] * len(clean)
+    assert_rows(_quarantine(folder), [(2, "failed_batch", None), *REJECTED] * 2)
+    assert reads.value == len(MESSAGES * 2 + clean + undated)
+    assert "hashpartitioning" not in sink.plan
+    assert shared_folder(spark).names() == before

@@ -13,7 +13,7 @@ from millrace.plans.job import compile_job
 from millrace.plans.statement import Statement
 from millrace.sources.tables import FileTable
 from millrace.storage import materialize
-from tests.compare import assert_rows
+from tests.compare import assert_rows, physical_plan
 from tests.topics import at, message, score, spec, topic
 
 _CHANCE = random.Random(7)
@@ -187,6 +187,38 @@ def test_all_intervals_at_once_equal_one_run_for_each(job, records, folder, capl
     assert name not in ONE_PLAN or "once for each interval" not in caplog.text
 
 
+@pytest.mark.parametrize(
+    "sql_text, row_by_row",
+    [
+        ("SELECT name, age FROM source;", True),
+        ("select\nupper(s.name) from source s where age > 1 -- a comment", True),
+        ("SELECT name, n FROM source LATERAL VIEW OUTER explode(sequence(1, age)) AS n", True),
+        ("SELECT to_json(struct(*)) FROM source", False),
+        ("SELECT  DISTINCT name FROM source", False),
+        ("SELECT max(age) FROM source", False),
+        ("SELECT name FROM source GROUP BY 1, name", False),
+        ("SELECT age FROM source ORDER BY 1 DESC LIMIT 1", False),
+        ("SELECT rank() OVER (ORDER BY age) FROM source", False),
+        ("SELECT name FROM (SELECT name FROM source)", False),
+        ("SELECT name, age FROM source |> SELECT age", False),
+        ("SELECT 1", False),
+    ],
+)
+def test_only_a_row_by_row_statement_needs_no_intervals(job, folder, sql_text, row_by_row):
+    rows = [*[(at(0), "a", 2)] * 2, (at(0), None, None), (at(2), "a", 3), (None, "undated", 4)]
+    records = job.session.createDataFrame(rows, "batch_start TIMESTAMP_NTZ, name STRING, age INT")
+    start = f"TIMESTAMP_NTZ '{at(0)}' + id * INTERVAL 1 SECOND"
+    intervals = job.session.range(3).selectExpr(f"{start} AS batch_start")
+    statement = Statement(job.statement.session, sql_text)
+    result = results_per_interval(statement, records, intervals, folder)
+    expected = []
+    for time in map(at, range(3)):
+        batch = records.where(f"batch_start = TIMESTAMP_NTZ '{time}'").drop(BATCH_START)
+        expected += [(time, *row) for row in statement.apply(batch).collect()]
+    assert_rows(result, expected)
+    assert not row_by_row or "Range" not in physical_plan(result)
+
+
 def test_built_in_functions_give_null_instead_of_ending_the_job(job, records):
     statement = Statement(job.statement.session, f"SELECT {', '.join(EXPRESSIONS)} FROM source")
     assert list(statement.apply(records).first()) == list(EXPRESSIONS.values())
